@@ -1,0 +1,204 @@
+"""What one task does for one tree on its share of the rows: weigh, route, tally and split.
+
+All randomness is a hash of the tree's seed with a row's key or a node's number. A tree is thus
+the same whichever tasks work on it, and its bootstrap sample never has to be stored.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+ROOT = 1
+BINS = 256
+# A tree is an array of splits. Bins up to ``cut`` go left; ``n`` and ``mean`` describe both sides.
+SPLIT = np.dtype(
+    [("node", "<i4"), ("predictor", "<i2"), ("cut", "u1"), ("n", "<f4", 2), ("mean", "<f8", 2)]
+)
+# Gains this close are equal up to the order of summation, and the first one tried is used.
+_SAME_GAIN = 1e-9
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)]) * 2.0**64
+
+
+def row_type(n_predictors: int) -> np.dtype:
+    """A training row as it is packed for tasks: a random key, the label and a bin per predictor."""
+    return np.dtype([("key", "<u8"), ("label", "<f8"), ("bins", "u1", (n_predictors,))])
+
+
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Random-looking 64-bit numbers, one for each input (the SplitMix64 output function)."""
+    bits = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> np.uint64(31))
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The rows of a bootstrap sample; a row's ``mass`` is its count + 1j * its label sum.
+
+    One complex number per row lets a single addition update both totals.
+    """
+
+    bins: np.ndarray
+    mass: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Sample:
+        return Sample(self.bins.take(rows, axis=0), self.mass.take(rows))
+
+
+@dataclass(frozen=True)
+class TreeRecipe:
+    """All that determines one tree, given the rows. Labels are summed around ``centre``."""
+
+    seed: int
+    n_predictors: int
+    mtry: int
+    min_split: int
+    max_depth: int
+    centre: float
+
+    def draws(self, keys: np.ndarray) -> np.ndarray:
+        """How often each row is in the bootstrap sample: Poisson with mean 1."""
+        return np.searchsorted(_POISSON_STEPS, scramble(keys ^ np.uint64(self.seed)).astype(float))
+
+    def sample(self, rows: np.ndarray) -> Sample:
+        draws = self.draws(rows["key"])
+        mass = draws * (1 + 1j * (rows["label"] - self.centre))
+        return Sample(rows["bins"], mass).take(np.flatnonzero(draws))
+
+    def tried(self, nodes: np.ndarray) -> np.ndarray:
+        """The ``mtry`` predictors that each node may split on."""
+        tickets = nodes.astype(np.int64)[:, None] * self.n_predictors + np.arange(self.n_predictors)
+        lots = scramble(tickets.astype(np.uint64) + np.uint64(self.seed))
+        return np.argsort(lots, axis=1)[:, : self.mtry]
+
+
+def route(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The number of the deepest node that each row reaches."""
+    depth = int(splits["node"].max(initial=0)).bit_length()
+    # A leaf leads to itself: no bin is above its cut.
+    left, predictor = np.arange(2 << depth), np.zeros(2 << depth, np.intp)
+    cut = np.full(2 << depth, BINS - 1, np.uint8)
+    inner = splits["node"]
+    left[inner], predictor[inner], cut[inner] = 2 * inner, splits["predictor"], splits["cut"]
+    flat, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
+    nodes = np.full(len(bins), ROOT)
+    for _ in range(depth):
+        nodes = left.take(nodes) + (flat.take(starts + predictor.take(nodes)) > cut.take(nodes))
+    return nodes
+
+
+def node_values(splits: np.ndarray, root_value: float, min_split: int) -> np.ndarray:
+    """The prediction at every node number, ignoring splits of nodes under ``min_split`` rows."""
+    depth = int(splits["node"].max(initial=0)).bit_length()
+    kept = splits[splits["n"].sum(axis=1) >= min_split]
+    values = np.full(2 << depth, np.nan)
+    values[ROOT] = root_value
+    values.reshape(-1, 2)[kept["node"]] = kept["mean"]
+    for level in range(depth if len(kept) < len(splits) else 0):
+        parents, children = values[1 << level : 2 << level], values[2 << level : 4 << level]
+        np.copyto(children, parents.repeat(2), where=np.isnan(children))
+    return values
+
+
+def add_histograms(totals: np.ndarray, sample: Sample, slots: np.ndarray, tried: np.ndarray) -> None:
+    """Add each row's mass to ``totals[its slot, attempt, its bin]``, for every attempt."""
+    for cells in _cells(sample, slots, tried):
+        np.add.at(totals.reshape(-1), cells, sample.mass)
+
+
+def split_histograms(totals: np.ndarray, nodes: np.ndarray, recipe: TreeRecipe) -> np.ndarray:
+    """The best split of each node that has one, from its complete histograms."""
+    cells = np.flatnonzero(totals.real.reshape(-1) > 0)
+    return _best_splits(cells, np.cumsum(totals.reshape(-1)[cells]), nodes, recipe)
+
+
+def grow_branch(sample: Sample, top: int, recipe: TreeRecipe) -> np.ndarray:
+    """All splits at and below node ``top``, given all of its rows."""
+    nodes, slots = np.array([top]), np.zeros(len(sample.mass), np.intp)
+    found = [np.empty(0, SPLIT)]
+    for _ in range(top.bit_length() - 1, recipe.max_depth):
+        if len(found) > 1:
+            sample, nodes, slots = _to_children(sample, nodes, slots, found[-1], recipe.min_split)
+        if not len(slots):
+            break
+        found.append(_split_level(sample, nodes, slots, recipe))
+    return np.concatenate(found)
+
+
+def _cells(sample: Sample, slots: np.ndarray, tried: np.ndarray):
+    """Per attempt, each row's position in the flattened (slot, attempt, bin) histograms."""
+    flat, starts = sample.bins.ravel(), np.arange(0, sample.bins.size, sample.bins.shape[1])
+    first_cell = slots * (tried.shape[1] * BINS)
+    for predictors in np.ascontiguousarray(tried.T):
+        yield first_cell + flat.take(starts + predictors.take(slots))
+        first_cell += BINS
+
+
+def _split_level(
+    sample: Sample, nodes: np.ndarray, slots: np.ndarray, recipe: TreeRecipe
+) -> np.ndarray:
+    tried = recipe.tried(nodes)
+    if len(nodes) * BINS <= 4 * len(slots):
+        totals = np.zeros((len(nodes), recipe.mtry, BINS), complex)
+        add_histograms(totals, sample, slots, tried)
+        return split_histograms(totals, nodes, recipe)
+    # Deep in a tree most bins are empty, and sorting the rows is cheaper than visiting them all.
+    rows = np.arange(len(slots))
+    packed = np.sort(np.concatenate([cells << 32 | rows for cells in _cells(sample, slots, tried)]))
+    cells, running = packed >> 32, np.cumsum(sample.mass.take(packed & 0xFFFFFFFF))
+    last = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
+    return _best_splits(cells[last], running[last], nodes, recipe)
+
+
+def _best_splits(
+    cells: np.ndarray, running: np.ndarray, nodes: np.ndarray, recipe: TreeRecipe
+) -> np.ndarray:
+    """Choose splits from the occupied histogram cells, in order, and the running mass over them."""
+    histogram = cells // BINS
+    ends = np.flatnonzero(np.append(histogram[1:] != histogram[:-1], True))
+    lengths, before = np.diff(ends, prepend=-1), np.append(0, running[ends[:-1]])
+    left = running - before.repeat(lengths)
+    right = running[ends].repeat(lengths) - running
+    n_left, n_right = left.real, right.real
+    excess = left.imag * n_right - right.imag * n_left
+    gain = excess * excess / np.maximum(n_left * n_right, 1)
+
+    per_node = lengths.reshape(-1, recipe.mtry).sum(axis=1)
+    starts = np.cumsum(per_node) - per_node
+    enough = np.maximum.reduceat(gain, starts) * (1 - _SAME_GAIN)
+    good = np.flatnonzero(gain >= enough.repeat(per_node))
+    best = good[np.searchsorted(good, starts)]
+
+    sides = np.column_stack([left[best], right[best]])
+    means = sides.imag / np.maximum(sides.real, 1)
+    # Sides that differ by no more than the rounding error of the running sums have equal labels.
+    noise = 1e-13 * np.abs(running.imag).max() / np.maximum(sides.real.min(axis=1), 1)
+    worthwhile = (gain[best] > 0) & (np.abs(means[:, 0] - means[:, 1]) > noise)
+    chosen = np.flatnonzero(worthwhile & (sides.real.sum(axis=1) >= recipe.min_split))
+    best = best[chosen]
+
+    splits = np.empty(len(chosen), SPLIT)
+    splits["node"], splits["n"] = nodes[chosen], sides.real[chosen]
+    splits["mean"] = means[chosen] + recipe.centre
+    splits["predictor"] = recipe.tried(nodes).ravel()[histogram[best]]
+    splits["cut"] = (cells[best] % BINS + cells[best + 1] % BINS - 1) // 2
+    return splits
+
+
+def _to_children(
+    sample: Sample, nodes: np.ndarray, slots: np.ndarray, splits: np.ndarray, min_split: int
+) -> tuple[Sample, np.ndarray, np.ndarray]:
+    """Move rows down a level, keeping those in children large enough to be split."""
+    at = np.searchsorted(nodes, splits["node"])
+    predictor, cut = np.zeros(len(nodes), np.intp), np.zeros(len(nodes), np.uint8)
+    growing = np.zeros((len(nodes), 2), bool)
+    predictor[at], cut[at], growing[at] = splits["predictor"], splits["cut"], splits["n"] >= min_split
+    starts = np.arange(0, sample.bins.size, sample.bins.shape[1])
+    child = 2 * slots + (sample.bins.ravel().take(starts + predictor.take(slots)) > cut.take(slots))
+    kept = np.flatnonzero(growing.ravel().take(child))
+    children = (2 * nodes[:, None] + np.arange(2))[growing]
+    return sample.take(kept), children, (np.cumsum(growing) - 1).take(child.take(kept))

@@ -1,0 +1,121 @@
+"""Stand-in splits: for each split of a tree, the thresholds on other predictors that mimic it.
+
+They place rows whose predictor is missing, and they credit a predictor that a correlated one
+has crowded out of the tree.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyfit.models.tree import MIDPOINT, ROOT, Rule, Tree, predictor_values
+from tallyfit.operators.ordering import running_totals
+from tallyfit.operators.profile import numeric_columns
+from tallyfit.runtime import local_frame
+
+# A stand-in has to send at least this many rows each way.
+MIN_SIDE = 2
+
+
+@dataclass(frozen=True)
+class Surrogate:
+    """``agreement`` is the share of the node's rows that the rule sends the right way.
+
+    ``adjusted`` is its lead over following the majority, from 0 (none) to 1 (a perfect copy).
+    """
+
+    rule: Rule
+    agreement: float
+    adjusted: float
+
+
+@dataclass(frozen=True)
+class Surrogates:
+    """The stand-ins of each inner node of a tree, best first."""
+
+    plain_tree: Tree
+    by_node: Mapping[int, Sequence[Surrogate]]
+
+    @property
+    def tree(self) -> Tree:
+        """The tree that falls back on these stand-ins when it predicts."""
+        stand_ins = {node: [each.rule for each in found] for node, found in self.by_node.items()}
+        return replace(self.plain_tree, stand_ins=stand_ins)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """One row per split (``choice`` 0) and stand-in (1 upwards), with the gain it is credited."""
+        rows = []
+        for node, rule in sorted(self.plain_tree.rules.items()):
+            for choice, each in enumerate([Surrogate(rule, 1.0, 1.0), *self.by_node.get(node, ())]):
+                split = each.rule.predictor, each.rule.threshold, not each.rule.flipped
+                credit = self.plain_tree.gain(node) * each.adjusted
+                rows.append((node, choice, *split, each.agreement, each.adjusted, credit))
+        return local_frame(
+            spark,
+            rows,
+            "node int, choice int, predictor string, threshold double, below_goes_left boolean, "
+            "agreement double, adjusted_agreement double, gain double",
+        )
+
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """Rank all predictors by their own gain plus their credit as stand-ins."""
+        tree = self.plain_tree
+        own, credit = (dict.fromkeys(tree.predictors, 0.0) for _ in range(2))
+        for node, rule in tree.rules.items():
+            own[rule.predictor] += tree.gain(node)
+            for each in self.by_node.get(node, ()):
+                credit[each.rule.predictor] += tree.gain(node) * each.adjusted
+        total = sum(own.values()) + sum(credit.values()) or 1.0
+        ranked = sorted(tree.predictors, key=lambda name: (-own[name] - credit[name], name))
+        rows = [
+            (name, own[name], credit[name], (own[name] + credit[name]) / total, place)
+            for place, name in enumerate(ranked, 1)
+        ]
+        schema = "predictor string, split_gain double, stand_in_gain double, share double, place int"
+        return local_frame(spark, rows, schema)
+
+
+def find_surrogates(frame: DataFrame, tree: Tree, per_split: int = 5) -> Surrogates:
+    """Search the rows a tree was grown on for each split's best numeric stand-ins, in one pass."""
+    numeric = numeric_columns(frame.select(*tree.predictors))
+    by_node: dict[int, list[Surrogate]] = defaultdict(list)
+    offers = _best_agreements(frame, tree, numeric).collect() if tree.rules and numeric else []
+    for offer in sorted(offers, key=lambda offer: (-offer.agreeing, offer.predictor)):
+        node, name = offer.node, numeric[offer.predictor]
+        n, majority = tree.nodes[node].n, max(tree.nodes[2 * node].n, tree.nodes[2 * node + 1].n)
+        if name != tree.rules[node].predictor and offer.agreeing > majority:
+            adjusted = (offer.agreeing - majority) / (n - majority)
+            rule = Rule(name, offer.threshold, flipped=offer.flipped)
+            by_node[node].append(Surrogate(rule, offer.agreeing / n, adjusted))
+    return Surrogates(tree, {node: found[:per_split] for node, found in by_node.items()})
+
+
+def _best_agreements(frame: DataFrame, tree: Tree, predictors: Sequence[str]) -> DataFrame:
+    """Per inner node and predictor, the threshold that sends the most rows the node's own way."""
+    # A leaf's number spells its path, so counts per leaf give those of all its ancestors.
+    tally = (
+        frame.select(tree.leaf().alias("leaf"), predictor_values(predictors))
+        .groupBy("leaf", "predictor", "value")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, {tree.settings.max_depth - 1})) AS up")
+        .selectExpr("*", "shiftright(leaf, up) AS child")
+        .where(f"child > {ROOT}")
+        .groupBy(F.expr("shiftright(child, 1) AS node"), "predictor", "value")
+        .agg(F.sum("count").alias("n"), F.expr("sum(if(child % 2 = 0, count, 0)) AS lefts"))
+    )
+    keys, largest = ["node", "predictor"], tree.nodes[ROOT].n
+    best = f"named_struct('threshold', {MIDPOINT}, 'flipped', agreeing > same, 'agreeing', agreeing)"
+    return (
+        running_totals(tally, keys, ["value"], ["n", "lefts"], largest_group=largest, lead="value")
+        .where(f"least(n_upto, n_total - n_upto) >= {MIN_SIDE}")
+        .selectExpr("*", "lefts_upto + (n_total - n_upto) - (lefts_total - lefts_upto) AS same")
+        .selectExpr("*", "greatest(same, n_total - same) AS agreeing")
+        .groupBy(*keys)
+        .agg(F.expr(f"max_by({best}, struct(agreeing, -n_upto)) AS best"))
+        .select(*keys, "best.*")
+    )

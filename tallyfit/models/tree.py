@@ -1,0 +1,312 @@
+"""A regression tree with exact splits (Breiman, Friedman, Olshen and Stone 1984).
+
+The tree grows a level at a time. Rows are reduced to one per node, predictor and value, running
+totals over those give the gain of every possible threshold, and only each predictor's best is
+fetched. Nothing is binned or sampled, and no node is gathered in one task.
+
+Nodes are numbered as in a heap: the root is 1, and the children of node k are 2k and 2k + 1.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tallyfit.functions.literals import sql_double, sql_text, text_array
+from tallyfit.functions.numbers import denoised_variance
+from tallyfit.operators.encoding import levels_of, ordinal_code
+from tallyfit.operators.ordering import running_totals
+from tallyfit.runtime import cached, local_frame
+
+ROOT = 1
+# Rounds a gain to 40 bits, about 1e-12 of its size, so that rounding errors break no ties.
+_COMPARABLE_GAIN = "gain * 8193D - (gain * 8193D - gain)"
+# Predictors that part a node's rows in the same way tie, and the first one listed is used.
+_SAME_GAIN = 1e-9
+# Between neighbouring doubles there is no midpoint, and the upper one has to serve.
+MIDPOINT = "if(value / 2 + value_next / 2 > value, value / 2 + value_next / 2, value_next)"
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """``min_gain`` is the share of the root's squared error that a split must earn on average."""
+
+    max_depth: int = 5
+    min_split: int = 20
+    min_leaf: int = 7
+    min_gain: float = 0.01
+
+
+@dataclass(frozen=True)
+class Rule:
+    """Sends left the values below a threshold, or the given levels; or right, if ``flipped``."""
+
+    predictor: str
+    threshold: float | None = None
+    levels: tuple[str, ...] = ()
+    flipped: bool = False
+
+    @property
+    def goes_left(self) -> str:
+        """The rule in SQL; null if the predictor is."""
+        if self.threshold is None:
+            test = f"{self.predictor} IN ({', '.join(map(sql_text, self.levels))})"
+        else:
+            test = f"{self.predictor} < {sql_double(self.threshold)}"
+        return f"NOT ({test})" if self.flipped else test
+
+
+@dataclass(frozen=True)
+class Node:
+    """The count, mean label and summed squared deviations of the rows that reach a node."""
+
+    n: int
+    mean: float | None
+    sse: float
+
+    def __add__(self, other: Node) -> Node:
+        n, gap = self.n + other.n, other.mean - self.mean
+        between = gap * gap * self.n * other.n / n
+        return Node(n, self.mean + gap * other.n / n, self.sse + other.sse + between)
+
+
+@dataclass(frozen=True)
+class Tree:
+    """``stand_ins`` lists, per inner node, the rules to try when its own predictor is null."""
+
+    predictors: tuple[str, ...]
+    settings: TreeSettings
+    nodes: Mapping[int, Node]
+    rules: Mapping[int, Rule]
+    stand_ins: Mapping[int, Sequence[Rule]] = field(default_factory=dict)
+
+    @property
+    def n_leaves(self) -> int:
+        return len(self.nodes) - len(self.rules)
+
+    def gain(self, node: int) -> float:
+        """The squared error that an inner node's split removes."""
+        return self.nodes[node].sse - self.nodes[2 * node].sse - self.nodes[2 * node + 1].sse
+
+    def leaf(self) -> Column:
+        """The number of the leaf that a row reaches."""
+        return F.expr(_descend(self._tests(), {node: str(node) for node in self.nodes}))
+
+    def prediction(self) -> Column:
+        """The mean label of a row's leaf. A row that no rule can place follows the majority."""
+        means = {node: sql_double(figures.mean) for node, figures in self.nodes.items()}
+        return F.expr(_descend(self._tests(), means))
+
+    def pruned(self, max_depth: int) -> Tree:
+        """The tree as if grown to a lower depth, without the branches that do not earn their keep."""
+        price = self.settings.min_gain * self.nodes[ROOT].sse
+        profit: dict[int, float] = {}
+        for node in sorted((at for at in self.rules if depth_of(at) < max_depth), reverse=True):
+            below = sum(max(profit.get(child, 0.0), 0.0) for child in (2 * node, 2 * node + 1))
+            profit[node] = self.gain(node) - price + below
+        rules: dict[int, Rule] = {}
+        for node in sorted(profit):
+            if profit[node] >= 0 and (node == ROOT or node // 2 in rules):
+                rules[node] = self.rules[node]
+        nodes = {at: node for at, node in self.nodes.items() if at == ROOT or at // 2 in rules}
+        return Tree(self.predictors, replace(self.settings, max_depth=max_depth), nodes, rules)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """One row per node. ``goes_left`` spells out an inner node's rule; leaves have none."""
+        rows = []
+        for at, node in sorted(self.nodes.items()):
+            rule = self.rules.get(at)
+            split = (rule.predictor, rule.threshold, rule.goes_left) if rule else (None, None, None)
+            rows.append((at, depth_of(at), *split, node.n, node.mean, node.sse))
+        return local_frame(
+            spark,
+            rows,
+            "node int, depth int, predictor string, threshold double, goes_left string, "
+            "n bigint, mean double, sse double",
+        )
+
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """Rank all predictors by the squared error that their splits remove."""
+        gains: dict[str, list[float]] = {name: [] for name in self.predictors}
+        for node, rule in self.rules.items():
+            gains[rule.predictor].append(self.gain(node))
+        total = sum(map(sum, gains.values())) or 1.0
+        ranked = sorted(gains.items(), key=lambda entry: (-sum(entry[1]), entry[0]))
+        rows = [
+            (name, len(own), float(sum(own)), sum(own) / total, place)
+            for place, (name, own) in enumerate(ranked, 1)
+        ]
+        schema = "predictor string, n_splits int, gain double, share double, place int"
+        return local_frame(spark, rows, schema)
+
+    def _tests(self) -> dict[int, str]:
+        tests = {}
+        for node, rule in self.rules.items():
+            tried = [each.goes_left for each in (rule, *self.stand_ins.get(node, ()))]
+            majority = self.nodes[2 * node].n >= self.nodes[2 * node + 1].n
+            tests[node] = f"coalesce({', '.join(tried)}, {majority})"
+        return tests
+
+
+def depth_of(node: int) -> int:
+    return node.bit_length() - 1
+
+
+def grow_tree(
+    frame: DataFrame, label: str, predictors: Sequence[str], settings: TreeSettings = TreeSettings()
+) -> Tree:
+    """Grow and prune a tree on complete rows. Text predictors are split into two sets of levels."""
+    types = dict(frame.dtypes)
+    levels = {name: levels_of(frame, name) for name in predictors if types[name] == "string"}
+    codes = {f"_code_{name}": ordinal_code(name, known) for name, known in levels.items()}
+    scanned = [f"_code_{name}" if name in levels else name for name in predictors]
+
+    with cached(frame.select(label, *predictors).withColumns(codes)) as rows:
+        rules: dict[int, Rule] = {}
+        root = _describe_nodes(rows, label, rules)[ROOT]
+        sizes = {ROOT: (root.n, root.sse)}
+        for _ in range(settings.max_depth):
+            # A branch cannot remove more squared error than its top node has.
+            growing = {
+                node: n
+                for node, (n, sse) in sizes.items()
+                if n >= settings.min_split and sse > 0 and sse >= settings.min_gain * root.sse
+            }
+            if not growing:
+                break
+            placed = rows.withColumn("_node", _reached(rules)).where(F.col("_node").isin(*growing))
+            offers = _best_offers(
+                placed, label, root.mean, scanned, list(codes), settings.min_leaf, max(growing.values())
+            )
+            sizes = {}
+            for node, offer in _winners(offers.collect()).items():
+                rules[node] = _rule_from(offer, predictors[offer.predictor], levels)
+                sizes[2 * node] = (offer.n_left, offer.sse_left)
+                sizes[2 * node + 1] = (offer.n_right, offer.sse_right)
+        nodes = _describe_nodes(rows, label, rules)
+    return Tree(tuple(predictors), settings, nodes, rules).pruned(settings.max_depth)
+
+
+def best_thresholds(
+    frame: DataFrame, label: str, predictors: Sequence[str], min_leaf: int
+) -> DataFrame:
+    """For each numeric predictor, the threshold that removes the most squared error."""
+    n, mean = frame.agg(F.count("*"), F.avg(label)).first()
+    rows = frame.withColumn("_node", F.lit(ROOT))
+    return _best_offers(rows, label, mean, predictors, [], min_leaf, n).select(
+        F.get(text_array(predictors), "predictor").alias("predictor"),
+        *("threshold", "gain", "n_left", "n_right", "mean_left", "mean_right"),
+    )
+
+
+def predictor_values(predictors: Sequence[str]) -> Column:
+    """Generator: a row per predictor, with its position as ``predictor`` and its ``value``."""
+    values = ", ".join(f"double({name})" for name in predictors)
+    return F.posexplode(F.expr(f"array({values})")).alias("predictor", "value")
+
+
+def _best_offers(
+    rows: DataFrame,
+    label: str,
+    centre: float | None,
+    predictors: Sequence[str],
+    unordered: Sequence[str],
+    min_leaf: int,
+    largest_node: int,
+) -> DataFrame:
+    """The best allowed split per node and predictor; of equals, the lowest threshold.
+
+    The levels of an unordered predictor are sorted by mean label, since the best of all two-way
+    groupings is a cut in that order.
+    """
+    positions = [-1, *map(list(predictors).index, unordered)]
+    is_unordered = f"predictor IN ({', '.join(map(str, positions))})"
+    tally = (
+        rows.select(
+            "_node", F.expr(f"{label} - {sql_double(centre)} AS _y"), predictor_values(predictors)
+        )
+        .groupBy("_node", "predictor", "value")
+        .agg(F.count("*").alias("n"), F.sum("_y").alias("y"), F.expr("sum(_y * _y) AS yy"))
+        .withColumn("position", F.expr(f"if({is_unordered}, y / n, value)"))
+    )
+    keys, order = ["_node", "predictor"], ["position", "value"]
+    totals = running_totals(
+        tally, keys, order, ["n", "y", "yy"], largest_group=largest_node, lead="value"
+    )
+    excess = "(y_upto - y_total * n_upto / n_total)"
+    cuts = totals.selectExpr(
+        "*", "n_total - n_upto AS n_right", "y_total - y_upto AS y_right"
+    ).selectExpr(
+        "*",
+        f"""CASE WHEN least(n_upto, n_right) < {max(min_leaf, 1)} THEN NULL
+            WHEN {excess} * {excess} <= 1e-26 * yy_total * n_total THEN 0D
+            ELSE {excess} * {excess} * n_total / n_upto / n_right END AS gain""",
+    )
+    offer = f"""named_struct(
+        'threshold', {MIDPOINT}, 'gain', gain, 'last_left', value,
+        'n_left', n_upto, 'n_right', n_right,
+        'mean_left', {sql_double(centre)} + y_upto / n_upto,
+        'mean_right', {sql_double(centre)} + try_divide(y_right, n_right),
+        'sse_left', yy_upto - y_upto * y_upto / n_upto,
+        'sse_right', yy_total - yy_upto - try_divide(y_right * y_right, n_right))"""
+    merit = f"if(gain IS NULL, NULL, struct({_COMPARABLE_GAIN}, -n_upto))"
+    return (
+        cuts.groupBy(*keys)
+        .agg(
+            F.expr(f"max_by({offer}, {merit}) AS best"),
+            F.expr(f"collect_list(if({is_unordered}, struct(n_upto, value), NULL)) AS codes"),
+        )
+        .where("best IS NOT NULL")
+        .selectExpr("_node AS node", "predictor", "best.*", "sort_array(codes).value AS codes")
+    )
+
+
+def _winners(offers: Sequence[Row]) -> dict[int, Row]:
+    by_node = defaultdict(list)
+    for offer in sorted(offers, key=lambda offer: offer.predictor):
+        if offer.gain > 0:
+            by_node[offer.node].append(offer)
+    winners = {}
+    for node, own in by_node.items():
+        enough = max(offer.gain for offer in own) * (1 - _SAME_GAIN)
+        winners[node] = next(offer for offer in own if offer.gain >= enough)
+    return winners
+
+
+def _rule_from(offer: Row, predictor: str, levels: Mapping[str, Sequence[str]]) -> Rule:
+    if predictor not in levels:
+        return Rule(predictor, offer.threshold)
+    ordered = [levels[predictor][int(code) - 1] for code in offer.codes]
+    cut = offer.codes.index(offer.last_left) + 1
+    # Listing the smaller side sends levels that training never saw with the majority.
+    flipped = offer.n_left > offer.n_right
+    listed = ordered[cut:] if flipped else ordered[:cut]
+    return Rule(predictor, levels=tuple(sorted(listed)), flipped=flipped)
+
+
+def _descend(tests: Mapping[int, str], values: Mapping[int, str], node: int = ROOT) -> str:
+    if node not in tests:
+        return values[node]
+    left, right = (_descend(tests, values, child) for child in (2 * node, 2 * node + 1))
+    return f"if({tests[node]}, {left}, {right})"
+
+
+def _reached(rules: Mapping[int, Rule]) -> Column:
+    numbers = {at: str(at) for node in rules for at in (2 * node, 2 * node + 1)}
+    tests = {node: rule.goes_left for node, rule in rules.items()}
+    return F.expr(_descend(tests, {ROOT: str(ROOT), **numbers}))
+
+
+def _describe_nodes(rows: DataFrame, label: str, rules: Mapping[int, Rule]) -> dict[int, Node]:
+    """Measure the leaves in one pass and add them up towards the root."""
+    leaves = rows.groupBy(_reached(rules).alias("_node")).agg(
+        F.count("*"), F.avg(label), denoised_variance(F.col(label)) * F.count("*")
+    )
+    nodes = {at: Node(*figures) for at, *figures in leaves.collect()}
+    for node in sorted(rules, reverse=True):
+        nodes[node] = nodes[2 * node] + nodes[2 * node + 1]
+    return nodes or {ROOT: Node(0, None, 0.0)}
