@@ -7,6 +7,7 @@ the same whichever tasks work on it, and its bootstrap sample never has to be st
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,11 @@ def row_type(n_predictors: int) -> np.dtype:
     return np.dtype([("key", "<u8"), ("label", "<f8"), ("bins", "u1", (n_predictors,))])
 
 
+def bins_of(rows: np.ndarray) -> np.ndarray:
+    """The bins of packed rows, as ``bins[predictor, row]``."""
+    return np.ascontiguousarray(rows["bins"].T)
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Random-looking 64-bit numbers, one for each input (the SplitMix64 output function)."""
     bits = numbers.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
@@ -37,16 +43,16 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Sample:
-    """The rows of a bootstrap sample; a row's ``mass`` is its count + 1j * its label sum.
+    """The rows of a bootstrap sample: ``bins[predictor, row]`` and a ``mass`` per row.
 
-    One complex number per row lets a single addition update both totals.
+    The mass is the row's count + 1j * its label sum, so a single addition updates both totals.
     """
 
     bins: np.ndarray
     mass: np.ndarray
 
     def take(self, rows: np.ndarray) -> Sample:
-        return Sample(self.bins.take(rows, axis=0), self.mass.take(rows))
+        return Sample(self.bins.take(rows, axis=1), self.mass.take(rows))
 
 
 @dataclass(frozen=True)
@@ -66,8 +72,9 @@ class TreeRecipe:
 
     def sample(self, rows: np.ndarray) -> Sample:
         draws = self.draws(rows["key"])
-        mass = draws * (1 + 1j * (rows["label"] - self.centre))
-        return Sample(rows["bins"], mass).take(np.flatnonzero(draws))
+        drawn = np.flatnonzero(draws > 0)
+        sampled = rows.take(drawn)
+        return Sample(bins_of(sampled), draws.take(drawn) * (1 + 1j * (sampled["label"] - self.centre)))
 
     def tried(self, nodes: np.ndarray) -> np.ndarray:
         """The ``mtry`` predictors that each node may split on."""
@@ -84,10 +91,9 @@ def route(splits: np.ndarray, bins: np.ndarray) -> np.ndarray:
     cut = np.full(2 << depth, BINS - 1, np.uint8)
     inner = splits["node"]
     left[inner], predictor[inner], cut[inner] = 2 * inner, splits["predictor"], splits["cut"]
-    flat, starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
-    nodes = np.full(len(bins), ROOT)
+    nodes = np.full(bins.shape[1], ROOT)
     for _ in range(depth):
-        nodes = left.take(nodes) + (flat.take(starts + predictor.take(nodes)) > cut.take(nodes))
+        nodes = left.take(nodes) + (_bins_at(bins, predictor, nodes) > cut.take(nodes))
     return nodes
 
 
@@ -106,8 +112,17 @@ def node_values(splits: np.ndarray, root_value: float, min_split: int) -> np.nda
 
 def add_histograms(totals: np.ndarray, sample: Sample, slots: np.ndarray, tried: np.ndarray) -> None:
     """Add each row's mass to ``totals[its slot, attempt, its bin]``, for every attempt."""
-    for cells in _cells(sample, slots, tried):
-        np.add.at(totals.reshape(-1), cells, sample.mass)
+    if 2 * tried.shape[1] <= len(sample.bins) or len(slots) < len(tried) * BINS:
+        for cells in _cells(sample, slots, tried):
+            np.add.at(totals.reshape(-1), cells, sample.mass)
+        return
+    # When most predictors are tried, tallying whole columns is cheaper than picking from them.
+    first_cell = slots * BINS
+    for predictor, bins in enumerate(sample.bins):
+        column = np.zeros((len(tried), BINS), complex)
+        np.add.at(column.reshape(-1), first_cell + bins, sample.mass)
+        slot, attempt = np.nonzero(tried == predictor)
+        totals[slot, attempt] += column[slot]
 
 
 def split_histograms(totals: np.ndarray, nodes: np.ndarray, recipe: TreeRecipe) -> np.ndarray:
@@ -129,12 +144,18 @@ def grow_branch(sample: Sample, top: int, recipe: TreeRecipe) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _cells(sample: Sample, slots: np.ndarray, tried: np.ndarray):
+def _bins_at(bins: np.ndarray, predictors: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Each row's bin of the predictor that its slot asks for."""
+    positions = (predictors * bins.shape[1]).take(slots)
+    positions += np.arange(bins.shape[1])
+    return bins.ravel().take(positions)
+
+
+def _cells(sample: Sample, slots: np.ndarray, tried: np.ndarray) -> Iterator[np.ndarray]:
     """Per attempt, each row's position in the flattened (slot, attempt, bin) histograms."""
-    flat, starts = sample.bins.ravel(), np.arange(0, sample.bins.size, sample.bins.shape[1])
     first_cell = slots * (tried.shape[1] * BINS)
-    for predictors in np.ascontiguousarray(tried.T):
-        yield first_cell + flat.take(starts + predictors.take(slots))
+    for predictors in tried.T:
+        yield first_cell + _bins_at(sample.bins, predictors, slots)
         first_cell += BINS
 
 
@@ -197,8 +218,9 @@ def _to_children(
     predictor, cut = np.zeros(len(nodes), np.intp), np.zeros(len(nodes), np.uint8)
     growing = np.zeros((len(nodes), 2), bool)
     predictor[at], cut[at], growing[at] = splits["predictor"], splits["cut"], splits["n"] >= min_split
-    starts = np.arange(0, sample.bins.size, sample.bins.shape[1])
-    child = 2 * slots + (sample.bins.ravel().take(starts + predictor.take(slots)) > cut.take(slots))
-    kept = np.flatnonzero(growing.ravel().take(child))
+    child = 2 * slots + (_bins_at(sample.bins, predictor, slots) > cut.take(slots))
     children = (2 * nodes[:, None] + np.arange(2))[growing]
+    if growing.all():
+        return sample, children, child
+    kept = np.flatnonzero(growing.ravel().take(child))
     return sample.take(kept), children, (np.cumsum(growing) - 1).take(child.take(kept))

@@ -13,9 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.tree import MIDPOINT, ROOT, Rule, Tree, predictor_values
+from tallyfit.models.tree import MIDPOINT, ROOT, Rule, Tree
 from tallyfit.operators.ordering import running_totals
 from tallyfit.operators.profile import numeric_columns
+from tallyfit.operators.reshape import predictor_values
 from tallyfit.runtime import local_frame
 
 # A stand-in has to send at least this many rows each way.

@@ -16,10 +16,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.literals import sql_double, sql_text, text_array
+from tallyfit.functions.literals import sql_double, sql_text
 from tallyfit.functions.numbers import denoised_variance
 from tallyfit.operators.encoding import levels_of, ordinal_code
 from tallyfit.operators.ordering import running_totals
+from tallyfit.operators.reshape import predictor_name, predictor_values
 from tallyfit.runtime import cached, local_frame
 
 ROOT = 1
@@ -198,17 +199,11 @@ def best_thresholds(
     n, mean = frame.agg(F.count("*"), F.avg(label)).first()
     rows = frame.withColumn("_node", F.lit(ROOT))
     return _best_offers(rows, label, mean, predictors, [], min_leaf, n).select(
-        F.get(text_array(predictors), "predictor").alias("predictor"),
+        predictor_name(predictors),
         *("threshold", "gain", "n_left", "n_right", "mean_left", "mean_right"),
     )
 
 
-def predictor_values(predictors: Sequence[str]) -> Column:
-    """Generator: a row per predictor, with its position as ``predictor`` and its ``value``."""
-    values = ", ".join(f"double({name})" for name in predictors)
-    return F.posexplode(F.expr(f"array({values})")).alias("predictor", "value")
-
-
 def _best_offers(
     rows: DataFrame,
     label: str,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import lookup
-from tallyfit.operators.quantiles import approximate_quantiles, count_values, exact_quantiles
+from tallyfit.operators.quantiles import count_values, exact_quantiles, sketched_quantiles
 from tallyfit.runtime import materialise
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
@@ -25,10 +25,10 @@ def box_stats(
     """
     if rank_error is None:
         counts = count_values(frame, keys, value)
-        values, quartiles = counts.frame, exact_quantiles(counts, keys, value)
+        values, quartiles = counts.frame.where(F.isnotnull(value)), exact_quantiles(counts, keys, value)
     else:
         values = frame.where(F.isnotnull(value)).selectExpr(*keys, value, "1L AS copies")
-        quartiles = approximate_quantiles(frame, keys, value, rank_error)
+        quartiles = values.groupBy(*keys).agg(F.count("*").alias("n"), *sketched_quantiles(value, rank_error))
     inside = f"{value} BETWEEN fence_low AND fence_high"
     return (
         _with_fences(values, quartiles, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import denoised_variance, is_finite
 from tallyfit.operators.moments import Term, moments_of
-from tallyfit.operators.reshape import to_long
+from tallyfit.operators.reshape import predictor_name, predictor_values
 from tallyfit.runtime import local_frame
 
 
@@ -38,7 +38,8 @@ def screen_predictors(
     predictors whose correlation exceeds ``threshold`` in size.
     """
     sums = (
-        to_long(frame, predictors, "predictor", "x", keep=[label])
+        frame.select(label, predictor_values(predictors))
+        .withColumnRenamed("value", "x")
         .where(is_finite("x") & is_finite(label))
         .groupBy("predictor")
         .agg(
@@ -49,6 +50,7 @@ def screen_predictors(
             denoised_variance(F.col(label)).alias("y_variance"),
             F.covar_pop("x", label).alias("covariance"),
         )
+        .withColumn("predictor", predictor_name(predictors))
     )
     names = local_frame(frame.sparkSession, zip(predictors), "predictor string")
     r = "try_divide(covariance, sqrt(x_variance) * sqrt(y_variance))"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import centred_bin, equal_width_bin, is_finite
 from tallyfit.operators.joins import lookup
-from tallyfit.operators.reshape import to_long
+from tallyfit.operators.reshape import predictor_name, predictor_values
 from tallyfit.runtime import materialise
 
 
@@ -79,8 +79,10 @@ def scatter_grid(
     frame: DataFrame, predictors: Sequence[str], label: str, bins: int = 30
 ) -> DataFrame:
     """Reduce each predictor's scatter plot against the label to the occupied cells of a grid."""
-    points = to_long(frame, predictors, "predictor", "x", keep=[label]).where(
-        is_finite("x") & is_finite(label)
+    points = (
+        frame.select(label, predictor_values(predictors))
+        .withColumnRenamed("value", "x")
+        .where(is_finite("x") & is_finite(label))
     )
     axes = ("x", label)
     ranges = points.groupBy("predictor").agg(
@@ -95,6 +97,7 @@ def scatter_grid(
         .withColumns(cell)
         .groupBy("predictor", *cell)
         .agg(F.count("*").alias("n"), *(F.avg(axis).alias(f"mean_{axis}") for axis in axes))
+        .withColumn("predictor", predictor_name(predictors))
     )
 
 

@@ -83,4 +83,4 @@ def on_subset(subset: str, figure: str) -> Column:
 
 def place_by(*order: Column | str) -> Column:
     """The rank from 1, ties sharing it, in a table with one row per model or setting."""
-    return F.rank().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return F.rank().over(Window.orderBy(*order))

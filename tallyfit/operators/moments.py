@@ -82,6 +82,16 @@ class Moments:
         mean, scatter = np.pad(self.mean, (0, 1)), np.pad(self.scatter, (0, 1))
         return Moments(self.n, tuple(terms), mean[picked], scatter[np.ix_(picked, picked)])
 
+    def with_ordinal_codes(self, variable: str) -> Moments:
+        """Turn a category into a number: its level's position, from 1, among those that occur."""
+        others = [term for term in self.terms if term.variable != variable]
+        indicators = [Term(variable, level) for level in self.levels(variable)]
+        ordered = self.select([*others, *indicators])
+        coding = np.eye(len(others) + 1, len(ordered.terms))
+        coding[-1, len(others) :] = np.arange(1, len(indicators) + 1)
+        terms = (*others, Term(variable))
+        return Moments(self.n, terms, coding @ ordered.mean, coding @ ordered.scatter @ coding.T)
+
     def is_numeric(self, variable: str) -> bool:
         return Term(variable) in self.terms
 

@@ -38,7 +38,7 @@ def running_totals(
         frame, largest_group = counted.frame, counted.rows
     if largest_group > TASK_ROWS.of(frame.sparkSession):
         return _totals_by_slice(frame, keys, order, measures, lead)
-    ordered = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
     added = {f"{name}_upto": F.sum(name).over(_so_far(ordered)) for name in measures}
     added |= {f"{name}_total": F.sum(name).over(_whole(ordered)) for name in measures}
     if lead:
@@ -81,7 +81,7 @@ def _carried_over(
     lead: str | None,
 ) -> DataFrame:
     """Per group and slice, what the slice needs to know about the group's other slices."""
-    across = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_slice")
+    across = Window.partitionBy(*keys).orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     own = [F.sum(name).alias(name) for name in measures]
     carried = [F.sum(name).over(_whole(across)).alias(f"{name}_total") for name in measures]
@@ -127,5 +127,5 @@ def first_per_group(
     Up to a count of 1,000 Spark applies the limit in every map task as well, so a large group
     is cut down before it is shuffled.
     """
-    position = F.row_number().over(Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_position", position).where(f"_position <= {count}").drop("_position")

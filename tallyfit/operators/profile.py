@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyfit.functions.numbers import is_missing
-from tallyfit.operators.quantiles import approximate_quantiles, count_values, exact_quantiles
+from tallyfit.functions.numbers import is_missing, nan_to_null
+from tallyfit.operators.quantiles import count_values, exact_quantiles, sketched_quantiles
 from tallyfit.operators.reshape import to_long
+from tallyfit.runtime import local_frame
 
 SUMMARY_FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
 
@@ -60,26 +61,37 @@ def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.agg(F.count("*"), *counts).toDF("n_rows", *columns)
 
 
-def summary(frame: DataFrame, rank_error: float | None = None) -> DataFrame:
-    """Per column: its ``kind``, counts and, if it is numeric, extremes, quartiles and mean.
-
-    Quartiles are exact unless a ``rank_error`` is allowed.
-    """
+def summary(frame: DataFrame) -> DataFrame:
+    """Per column: its ``kind``, counts and, if it is numeric, extremes, exact quartiles and mean."""
     numeric, keys = numeric_columns(frame), ["column_name"]
-    values = to_long(frame, numeric, "column_name", "value").where("NOT isnan(value)")
-    if rank_error is None:
-        figures = exact_quantiles(count_values(values, keys, "value"), keys, "value")
-    else:
-        figures = approximate_quantiles(values, keys, "value", rank_error)
-    kind = F.when(F.col("column_name").isin(numeric), "numeric").otherwise("text")
-    return (
-        missing_counts(frame)
-        .join(figures.drop("n"), keys, "left")
-        .select(
-            "column_name",
-            kind.alias("kind"),
-            F.expr("n_rows - n_missing AS n"),
-            "n_missing",
-            *SUMMARY_FIGURES,
-        )
+    # Other columns are reduced to present or missing, so that one scan counts them too.
+    numbers = {
+        name: F.when(~is_missing(name, data_type), F.col(name) if name in numeric else 0)
+        for name, data_type in frame.dtypes
+    }
+    values = to_long(frame.withColumns(numbers), frame.columns, "column_name", "value")
+    counts = count_values(values, keys, "value")
+    is_numeric = F.col("column_name").isin(numeric)
+    sizes = counts.frame.groupBy(*keys).agg(
+        F.when(is_numeric, "numeric").otherwise("text").alias("kind"),
+        F.expr("sum(if(value IS NULL, 0, copies)) AS n"),
+        F.expr("sum(if(value IS NULL, copies, 0)) AS n_missing"),
     )
+    if not counts.rows:
+        kinds = [(name, "numeric" if name in numeric else "text", 0, 0) for name in frame.columns]
+        sizes = local_frame(frame.sparkSession, kinds, sizes.schema.toDDL())
+    figures = exact_quantiles(counts, keys, "value").where(is_numeric)
+    return sizes.join(figures.select(*keys, *SUMMARY_FIGURES), keys, "left")
+
+
+def approximate_summary(frame: DataFrame, rank_error: float) -> DataFrame:
+    """Per numeric column: ``n``, exact extremes and mean, and quartiles within ``rank_error``."""
+    numeric = numeric_columns(frame)
+
+    def figures(name: str) -> Column:
+        q1, median, q3 = sketched_quantiles(name, rank_error)
+        own = F.lit(name), F.count(name), F.min(name), q1, median, F.avg(name), q3, F.max(name)
+        return F.struct(*(part.alias(at) for part, at in zip(own, ("column_name", "n", *SUMMARY_FIGURES))))
+
+    values = frame.withColumns({name: nan_to_null(f"double({name})") for name in numeric})
+    return values.agg(F.array(*map(figures, numeric)).alias("figures")).select(F.inline("figures"))

@@ -14,9 +14,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def count_values(frame: DataFrame, keys: Sequence[str], value: str) -> Measured:
-    """Reduce rows to one per group and non-null value, with its number of ``copies``."""
-    present = frame.where(F.isnotnull(value))
-    return materialise(present.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    """Reduce rows to one per group and value, with its number of ``copies``."""
+    return materialise(frame.groupBy(*keys, value).agg(F.count("*").alias("copies")))
 
 
 def exact_quantiles(
@@ -27,9 +26,11 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group of :func:`count_values`: ``n``, ``minimum``, ``mean``, ``maximum`` and quantiles.
 
-    The p-quantile lies at position 1 + (n - 1)p of the sorted values, interpolated linearly.
+    Nulls are ignored. The p-quantile lies at position 1 + (n - 1)p of the sorted values,
+    interpolated linearly.
     """
-    ranked = running_totals(counts.frame, keys, [value], ["copies"], largest_group=counts.rows)
+    present = counts.frame.where(F.isnotnull(value))
+    ranked = running_totals(present, keys, [value], ["copies"], largest_group=counts.rows)
     return ranked.groupBy(*keys).agg(
         F.sum("copies").alias("n"),
         F.min(value).alias("minimum"),
@@ -46,27 +47,12 @@ def _interpolated(value: str, probability: float) -> Column:
     return F.expr(f"{below} + (double({above}) - {below}) * max({offset} - floor({offset}))")
 
 
-def approximate_quantiles(
-    frame: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    rank_error: float,
-    probabilities: Mapping[str, float] = QUARTILES,
-) -> DataFrame:
-    """The columns of :func:`exact_quantiles` from one pass that shuffles only sketches.
+def sketched_quantiles(
+    value: str, rank_error: float, probabilities: Mapping[str, float] = QUARTILES
+) -> list[Column]:
+    """Aggregates: values whose ranks are off by at most ``rank_error`` times n.
 
-    Each quantile is a value whose rank is off by at most ``rank_error`` times n.
+    They share one sketch of bounded size, so no value is shuffled.
     """
-    accuracy = round(2 / rank_error)
-    sketched = F.percentile_approx(value, list(probabilities.values()), accuracy)
-    return (
-        frame.where(F.isnotnull(value))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(value).alias("minimum"),
-            F.avg(value).alias("mean"),
-            F.max(value).alias("maximum"),
-            *(sketched[at].alias(name) for at, name in enumerate(probabilities)),
-        )
-    )
+    sketch = F.percentile_approx(value, list(probabilities.values()), round(2 / rank_error))
+    return [sketch[at].alias(name) for at, name in enumerate(probabilities)]

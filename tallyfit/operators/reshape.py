@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.literals import text_array
 from tallyfit.session import TASK_ROWS
 
 
@@ -29,6 +30,19 @@ def to_long(
     return numbers.unpivot(list(keep), list(columns), name, value)
 
 
+def predictor_values(predictors: Sequence[str]) -> Column:
+    """Generator: a row per predictor, with its position as ``predictor`` and its ``value``.
+
+    Grouping by position is cheaper than by name; :func:`predictor_name` restores that afterwards.
+    """
+    values = ", ".join(f"double({name})" for name in predictors)
+    return F.posexplode(F.expr(f"array({values})")).alias("predictor", "value")
+
+
+def predictor_name(predictors: Sequence[str]) -> Column:
+    return F.get(text_array(predictors), "predictor").alias("predictor")
+
+
 def pieces(text: str, separator: str) -> Column:
     """A text's pieces exactly as written, empty ones included; one null piece for a null text."""
     return F.coalesce(F.split(text, rf"\Q{separator}\E"), F.expr("array(string(NULL))"))

@@ -30,26 +30,16 @@ def clean_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     A house's age counts from its renovation if it had one. What cannot be read becomes null,
     as do NaN and infinities. Columns that are not fields of a sale are kept in front.
     """
-    kept = [name for name in sales.columns if name not in SALE_FIELDS]
-    built = "if(yr_renovated = 0, yr_built, yr_renovated)"
-    derived = {
-        "zipcode": F.expr("string(zipcode)"),
-        "renovated": F.expr("int(yr_renovated != 0)"),
-        "sale_year": F.year("sale_date"),
-        "sale_month": zero_padded(F.month("sale_date"), 2),
-        "sale_day": F.day("sale_date"),
-        "age": F.expr(f"try_subtract({as_of_year}, {built})"),
-    }
-    return _converted(sales).withColumns(derived).selectExpr(*kept, *CLEAN_COLUMNS)
+    return _with_derived(_with_finite_numbers(sales).withColumns(_from_text()), as_of_year)
 
 
-def _converted(sales: DataFrame) -> DataFrame:
-    finite = {name: finite_or_null(name) for name, kind in SALE_FIELDS.items() if kind == "double"}
-    return sales.withColumns({**_from_text(), **finite})
-
-
-def _from_text() -> dict[str, Column]:
-    return {"price": parse_money("price"), "sale_date": compact_date("sale_date")}
+def clean_complete_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+    """The rows of :func:`clean_sales` that have no null."""
+    # Filters are not pushed through a generator, so the filter does not parse the text again.
+    parsed = F.struct(*(value.alias(name) for name, value in _from_text().items()))
+    others = [name for name in sales.columns if name not in _from_text()]
+    converted = _with_finite_numbers(sales).select(*others, F.inline(F.array(parsed)))
+    return _with_derived(converted, as_of_year).where(is_complete())
 
 
 def is_complete() -> Column:
@@ -58,11 +48,34 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in checked))
 
 
+def _from_text() -> dict[str, Column]:
+    return {"price": parse_money("price"), "sale_date": compact_date("sale_date")}
+
+
+def _with_finite_numbers(sales: DataFrame) -> DataFrame:
+    doubles = [name for name, kind in SALE_FIELDS.items() if kind == "double"]
+    return sales.withColumns({name: finite_or_null(name) for name in doubles})
+
+
+def _with_derived(converted: DataFrame, as_of_year: int) -> DataFrame:
+    kept = [name for name in converted.columns if name not in SALE_FIELDS]
+    derived = {
+        "zipcode": F.expr("string(zipcode)"),
+        "renovated": F.expr("int(yr_renovated != 0)"),
+        "sale_year": F.year("sale_date"),
+        "sale_month": zero_padded(F.month("sale_date"), 2),
+        "sale_day": F.day("sale_date"),
+        "age": F.expr(f"try_subtract({as_of_year}, if(yr_renovated = 0, yr_built, yr_renovated))"),
+    }
+    return converted.withColumns(derived).selectExpr(*kept, *CLEAN_COLUMNS)
+
+
 def conversion_audit(sales: DataFrame) -> DataFrame:
     """Missing values per column before and after cleaning, and the text most often lost."""
     raw = sales.select(*SALE_FIELDS).drop("house_id")
     before = missing_counts(raw).selectExpr("column_name", "n_missing AS missing_before")
-    after = missing_counts(_converted(raw)).selectExpr("column_name", "n_missing AS missing_after")
+    converted = _with_finite_numbers(raw).withColumns(_from_text())
+    after = missing_counts(converted).selectExpr("column_name", "n_missing AS missing_after")
     commonest = {
         name: raw.where(F.isnotnull(name) & F.isnull(value))
         .groupBy(F.col(name).alias("commonest_lost"))
@@ -86,7 +99,7 @@ def house_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales without any null: the rows that models learn from."""
-    return house_clean(spark, data_dir).where(is_complete())
+    return clean_complete_sales(read_table(spark, data_dir, "houses"))
 
 
 def house_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:

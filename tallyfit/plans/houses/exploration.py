@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.operators.boxplots import box_outliers, box_stats
 from tallyfit.operators.correlation import correlation_matrix, screen_predictors
 from tallyfit.operators.histograms import cell_grid, histogram, scatter_grid
-from tallyfit.operators.profile import SUMMARY_FIGURES, summary
+from tallyfit.operators.profile import approximate_summary, summary
 from tallyfit.operators.reshape import to_long
 from tallyfit.plans.houses.cleaning import KEY, LABEL, NUMERIC_COLUMNS, complete_sales, house_clean
 
@@ -40,8 +40,7 @@ def house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the numeric columns, with quartiles from sketches."""
-    numbers = house_clean(spark, data_dir).select(*NUMERIC_COLUMNS)
-    return summary(numbers, SUMMARY_RANK_ERROR).select("column_name", "n", *SUMMARY_FIGURES)
+    return approximate_summary(house_clean(spark, data_dir).drop(KEY), SUMMARY_RANK_ERROR)
 
 
 def house_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.hashing import random_fold
 from tallyfit.operators.encoding import indicator_slots, levels_of, ordinal_code
+from tallyfit.operators.moments import Moments, moments_of
 from tallyfit.operators.splits import Split, exact_split
 from tallyfit.plans.houses.cleaning import CATEGORIES, KEY, LABEL, PREDICTORS, complete_sales
 from tallyfit.sources.tables import read_table
@@ -28,7 +29,17 @@ def numeric_sales(sales: DataFrame, months: Sequence[str] | None = None) -> Data
     The code is the month's position among ``months``, by default those that occur in the sales.
     """
     month = ordinal_code("sale_month", levels_of(sales, "sale_month") if months is None else months)
-    return sales.withColumns({"zipcode": F.expr("int(zipcode)"), "sale_month": month})
+    return _with_numeric_zipcode(sales).withColumn("sale_month", month)
+
+
+def numeric_moments(sales: DataFrame) -> Moments:
+    """The moments of :func:`numeric_sales`, without its pass to find the months."""
+    moments = moments_of(_with_numeric_zipcode(sales), [*PREDICTORS, LABEL])
+    return moments.with_ordinal_codes("sale_month")
+
+
+def _with_numeric_zipcode(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("zipcode", F.expr("int(zipcode)"))
 
 
 def house_exact_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.moments import moments_by, moments_of
 from tallyfit.operators.reshape import stack_named
 from tallyfit.plans.houses.cleaning import KEY, LABEL, PREDICTORS, complete_sales
-from tallyfit.plans.houses.features import SEED, numeric_sales
+from tallyfit.plans.houses.features import SEED, numeric_moments
 from tallyfit.plans.houses.study import Study, predictions_of
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import table_path
@@ -61,7 +61,7 @@ def price_ols_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_ols_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fit on all 23 numeric predictors that names the redundant ones instead of failing."""
-    fit = fit_price(numeric_sales(complete_sales(spark, data_dir)), PREDICTORS)
+    fit = least_squares(numeric_moments(complete_sales(spark, data_dir)), LABEL, PREDICTORS)
     return fit.coefficients(spark).selectExpr(
         "term", "ordinal", "ordinal > 0 AND estimate IS NULL AS aliased", "estimate"
     )

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.metrics import on_subset, place_by, regression_metrics
 from tallyfit.operators.reshape import stack_named, with_row_key
-from tallyfit.plans.houses.cleaning import KEY, LABEL, clean_sales, conversion_audit, is_complete
+from tallyfit.plans.houses.cleaning import (
+    KEY,
+    LABEL,
+    clean_complete_sales,
+    clean_sales,
+    conversion_audit,
+    is_complete,
+)
 from tallyfit.plans.houses.features import SEED
 from tallyfit.plans.houses.forests import predict_forest
 from tallyfit.plans.houses.linear import predict_linear
@@ -42,10 +49,9 @@ def run_house_price_job(
     """
     store = Store.for_job(spark, "house-price-job", output, [sale_files], seed)
     parsed = store.write("parsed", with_row_key(parse_sale_lines(read_lines(spark, sale_files)), KEY))
-    cleaned = clean_sales(parsed)
     prepared = {
-        "sales": lambda: spread(cleaned.where(is_complete())),
-        "incomplete": lambda: cleaned.where(~is_complete()),
+        "sales": lambda: spread(clean_complete_sales(parsed)),
+        "incomplete": lambda: clean_sales(parsed).where(~is_complete()),
         "missing_values": lambda: conversion_audit(parsed),
     }
     study = Study(store, store.tables(prepared)["sales"], seed)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfit.functions.dates import year_month
 from tallyfit.models.linear import least_squares
 from tallyfit.operators.moments import Moments, moments_of
-from tallyfit.plans.houses.cleaning import LABEL, clean_sales, is_complete
+from tallyfit.plans.houses.cleaning import LABEL, clean_complete_sales
 from tallyfit.plans.houses.linear import FINAL
 from tallyfit.plans.houses.scoring import load_price_model, score_sale_lines
 from tallyfit.sources.store import Snapshots, Store
@@ -56,5 +56,5 @@ def start_price_model_refresh(
         fit = least_squares(moments, LABEL, FINAL)
         Snapshots(store, FIGURES).advance(number, lambda _: fit.coefficients(spark))
 
-    sales = clean_sales(stream_table(spark, house_files, "houses", pace)).where(is_complete())
+    sales = clean_complete_sales(stream_table(spark, house_files, "houses", pace))
     return start(sales.select(*FINAL, LABEL).writeStream.foreachBatch(absorb), store, pace)

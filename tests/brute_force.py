@@ -25,10 +25,12 @@ class Regression:
         self.levels = {n: sorted(set(rows[n])) for n in predictors if rows[n].dtype == object}
         design = self.design(rows)
         self.terms, self.kept = list(design), ["intercept"]
-        scaled = ((design - design.mean()) / design.std()).assign(intercept=1.0)
-        for term in self.terms[1:]:
-            trial = scaled[[*self.kept, term]]
-            if design[term].nunique() > 1 and np.linalg.matrix_rank(trial, 1e-6) > len(self.kept):
+        spanned = np.full((1, len(rows)), len(rows) ** -0.5)
+        for term, column in zip(self.terms, design.to_numpy().T):
+            rest = (column - column.mean()) / column.std() if np.ptp(column) else 0 * column
+            rest -= spanned @ rest @ spanned
+            if np.linalg.norm(rest) > 1e-6:
+                spanned = np.vstack([spanned, rest / np.linalg.norm(rest)])
                 self.kept.append(term)
         self.q, r = np.linalg.qr(design[self.kept].to_numpy())
         self.estimates = pd.Series(np.linalg.solve(r, self.q.T @ rows[label]), self.kept)

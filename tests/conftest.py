@@ -17,7 +17,14 @@ EXTRA = ["extra"] if "EXTRA_TABLES_DIR" in os.environ else []
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tiny tables finish before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
