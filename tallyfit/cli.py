@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyfit import plans
 from tallyfit.plans.houses.loading import load_sale_files
 from tallyfit.plans.houses.price_job import run_house_price_job
 from tallyfit.plans.houses.report import house_exploration_report
@@ -19,6 +21,7 @@ from tallyfit.plans.ratings.loading import load_movie_file, load_rating_files
 from tallyfit.plans.ratings.model_job import run_rating_model_job
 from tallyfit.plans.ratings.report import rating_exploration_report
 from tallyfit.plans.ratings.scoring import save_rating_model
+from tallyfit.plans.ratings.upkeep import merge_catalogue_delivery, merge_feed_delivery
 from tallyfit.session import get_session
 from tallyfit.streaming import houses, ratings
 from tallyfit.streaming.running import Pace
@@ -33,6 +36,8 @@ COMMANDS: dict[str, Callable] = {
     "rating-dataset": build_rating_dataset,
     "rating-model-job": run_rating_model_job,
     "house-price-job": run_house_price_job,
+    "merge-catalogue": merge_catalogue_delivery,
+    "merge-feed": merge_feed_delivery,
     "save-rating-model": save_rating_model,
     "save-price-model": save_price_model,
     "stream-rating-ingest": ratings.start_rating_ingest,
@@ -44,15 +49,25 @@ COMMANDS: dict[str, Callable] = {
 }
 PREVIEW_ROWS = 20
 _NUMBER_TYPES = {"int": int, "float": float}
+_QUERY_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "output"])
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run one query of tallyfit.plans by name, such as ratings.exploration.genre_counts."""
-    module, _, function = name.rpartition(".")
-    try:
-        query = getattr(importlib.import_module(f"tallyfit.plans.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise SystemExit(f"no such query: {name}") from None
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of :mod:`tallyfit.plans` that turn a data folder into a table."""
+    found = {}
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        found |= {name: function for name, function in members if _is_query(name, function)}
+    return dict(sorted(found.items()))
+
+
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run one of the queries that the command 'queries' lists."""
+    query = find_queries().get(name)
+    if query is None:
+        raise SystemExit(f"no such query: {name}")
     if "output" in inspect.signature(query).parameters:
         return query(spark, data_dir, output)
     result = query(spark, data_dir)
@@ -67,15 +82,20 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in {**COMMANDS, "query": run_query}.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_purpose(function), description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
+    commands.add_parser("queries", help="List the queries by name, with what each returns.")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    if "function" not in options:
+        for name, query in find_queries().items():
+            print(f"{name}: {_purpose(query)}")
+        return
     function, spark = options.pop("function"), get_session()
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
@@ -88,15 +108,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(PREVIEW_ROWS)
 
 
+def _is_query(name: str, function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_folder = list(signature.parameters) in _QUERY_PARAMETERS
+    return takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_")
+
+
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    kind = _NUMBER_TYPES.get(parameter.annotation, str)
     if parameter.name == "pace":
         command.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
-        return
-    required = parameter.default is parameter.empty
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_NUMBER_TYPES.get(parameter.annotation, str),
-        required=required,
-        default=None if required else parameter.default,
-    )
+    elif parameter.annotation == "bool":
+        command.add_argument(flag, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=kind, required=True)
+    else:
+        command.add_argument(flag, type=kind, default=parameter.default)

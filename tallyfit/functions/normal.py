@@ -45,11 +45,12 @@ def _rational(coefficients: Sequence[Sequence[float]], x: str) -> str:
 def normal_quantile(probability: str) -> Column:
     """The value below which a standard normal variable falls with the given probability."""
     off_centre = f"({probability} - 0.5D)"
+    squared = f"{off_centre} * {off_centre}"
     depth = f"sqrt(-ln(least({probability}, 1 - {probability})))"
     return F.expr(
         f"""CASE
             WHEN abs({off_centre}) <= 0.425D
-                THEN {off_centre} * {_rational(_CENTRE, f"0.180625D - pow({off_centre}, 2)")}
+                THEN {off_centre} * {_rational(_CENTRE, f"0.180625D - {squared}")}
             WHEN {depth} <= 5 THEN sign({off_centre}) * {_rational(_TAIL, f"{depth} - 1.6D")}
             ELSE sign({off_centre}) * {_rational(_FAR_TAIL, f"{depth} - 5")}
         END"""

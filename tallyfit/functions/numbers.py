@@ -33,23 +33,29 @@ def nan_to_null(column: str) -> Column:
     return F.expr(f"nanvl({column}, NULL)")
 
 
-def equal_width_bin(value: Column, least: Column, greatest: Column, bins: int) -> Column:
+def equal_width_bin(value: str, least: str, greatest: str, bins: int) -> Column:
     """The bin, from 0, of a value in a range cut into equal bins; the last holds both its ends."""
-    position = F.floor(bins * (value - least) / (greatest - least) + EDGE_NUDGE)
-    return F.when(greatest > least, F.least(position, F.lit(bins - 1))).otherwise(0).cast("int")
+    position = f"floor({bins} * ({value} - {least}) / ({greatest} - {least}) + {EDGE_NUDGE}D)"
+    return F.expr(f"int(if({greatest} > {least}, least({position}, {bins - 1}), 0))")
 
 
-def centred_bin(value: Column, width: float) -> Column:
+def centred_bin(value: str, width: float) -> Column:
     """Which multiple of ``width`` a value is nearest to; halfway values go to the lower one."""
-    scaled = value / width
+    scaled = F.expr(value) / width
     below = F.floor(scaled)
     return F.when(scaled > below + 0.5, F.ceil(scaled)).otherwise(below)
 
 
-def denoised_variance(value: Column) -> Column:
+def midpoint(lower: str, upper: str) -> Column:
+    """A threshold above ``lower``: halfway to ``upper``, or ``upper`` if no double lies between."""
+    halfway = f"{lower} / 2 + {upper} / 2"
+    return F.expr(f"if({halfway} > {lower}, {halfway}, {upper})")
+
+
+def denoised_variance(value: str) -> Column:
     """Aggregate: the population variance, exactly 0 for a constant column."""
-    variance = F.var_pop(value)
-    return F.when(variance <= F.pow(F.avg(value) * CONSTANT_NOISE, 2), 0.0).otherwise(variance)
+    variance, noise = f"var_pop({value})", f"pow(avg({value}) * {CONSTANT_NOISE}D, 2)"
+    return F.expr(f"if({variance} <= {noise}, 0D, {variance})")
 
 
 def plain_decimal(number: str) -> Column:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
+WHOLE_TYPES = ("int", "bigint")
 # Spark's casts also take 'NaN', '1d' and hexadecimal, so the notation is checked first.
 # Possessive quantifiers keep the check linear on very long fields.
 _DECIMAL = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -16,17 +14,31 @@ _SIGNED_DIGITS = r"^ *+[+-]?+[0-9]++ *+\z"
 
 
 def parse_as(text: str, data_type: str) -> Column:
-    """Read a text as ``string``, ``double`` or a whole-number type.
+    """Read a text as ``string``, ``double``, ``int`` or ``bigint``.
 
     A number is ASCII decimal notation with optional sign, fraction, exponent and surrounding
     spaces. Whole-number types drop the fraction, and a number beyond its type is null.
     """
-    return F.expr(_parser(text, data_type))
+    return F.expr(parser_sql(text, data_type))
 
 
-def parse_each_as(texts: Sequence[str], data_type: str) -> Column:
-    """An array with :func:`parse_as` of several texts, from a single copy of the parser."""
-    return F.expr(f"transform(array({', '.join(texts)}), _text -> {_parser('_text', data_type)})")
+def parser_sql(text: str, data_type: str) -> str:
+    """The SQL of :func:`parse_as`, for use inside a larger expression."""
+    if data_type == "string":
+        return text
+    value = f"try_cast({text} AS double)"
+    if data_type == "double":
+        return f"if({text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)"
+    if data_type not in WHOLE_TYPES:
+        raise ValueError(f"cannot parse text as {data_type}")
+    # No result passes through a double, so identifiers above 2**53 stay exact.
+    return f"""CASE
+        WHEN {text} RLIKE r'{_WITHOUT_EXPONENT}'
+            THEN try_cast(substring_index({text}, '.', 1) AS {data_type})
+        WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL
+        WHEN abs({value}) < 1 THEN CAST(0 AS {data_type})
+        WHEN abs({value}) < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 19)) AS {data_type})
+    END"""
 
 
 def parse_money(text: str) -> Column:
@@ -35,43 +47,18 @@ def parse_money(text: str) -> Column:
 
 
 def narrowest_type(text: str) -> Column:
-    """``integer`` for signed digits within 32 bits, ``double`` for other numbers, else ``string``."""
+    """``integer`` for signed digits within 32 bits, ``double`` for other numbers, or ``string``."""
     return F.expr(
         f"""CASE
-            WHEN octet_length({text}) BETWEEN 1 AND 9 AND {_only_digits(text)} THEN 'integer'
-            WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN 'string'
             WHEN {text} RLIKE r'{_SIGNED_DIGITS}'
                 AND try_cast({text} AS double) BETWEEN -2147483648D AND 2147483647D THEN 'integer'
-            WHEN {text} IS NOT NULL THEN 'double'
+            WHEN {text} RLIKE r'{_DECIMAL}' THEN 'double'
+            WHEN {text} IS NOT NULL THEN 'string'
         END"""
     )
 
 
 def title_year(title: str) -> Column:
     """The four digits before a title's last character, as in ``Harbour Lights (1987)``."""
-    digits = f"substring({title}, -5, 4)"
-    return F.expr(f"CASE WHEN {digits} RLIKE '[0-9]{{4}}' THEN try_cast({digits} AS int) END")
-
-
-def _parser(text: str, data_type: str) -> str:
-    if data_type == "string":
-        return text
-    value = f"try_cast({text} AS double)"
-    if data_type == "double":
-        return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END"
-    if data_type not in WHOLE_TYPES:
-        raise ValueError(f"cannot parse text as {data_type}")
-    # No value passes through a double, so identifiers above 2**53 stay exact.
-    return f"""CASE
-        WHEN {text} != '' AND {_only_digits(text)} THEN try_cast({text} AS {data_type})
-        WHEN {text} RLIKE r'{_WITHOUT_EXPONENT}'
-            THEN try_cast(substring_index({text}, '.', 1) AS {data_type})
-        WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL
-        WHEN abs({value}) < 1 THEN CAST(0 AS {data_type})
-        WHEN abs({value}) < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 19)) AS {data_type})
-    END"""
-
-
-def _only_digits(text: str) -> str:
-    """The usual case, recognised for a fraction of the cost of a regular expression."""
-    return f"trim(LEADING '0123456789' FROM {text}) = ''"
+    digits = F.substring(title, -5, 4)
+    return F.when(digits.rlike("[0-9]{4}"), digits.try_cast("int"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
 from tallyfit.functions.normal import normal_quantile
+from tallyfit.functions.numbers import equal_width_bin
 from tallyfit.models.linear import LeastSquares
 from tallyfit.operators.ordering import with_place
+from tallyfit.operators.quantiles import QUARTILES, count_values, exact_quantiles
+from tallyfit.operators.reshape import each_value, name_at
+from tallyfit.runtime import materialise
 
 # The fit passes through a row with a leverage above this, so its residual says nothing.
 FULL_LEVERAGE = 1 - 1e-6
@@ -75,15 +80,55 @@ def normal_qq(frame: DataFrame, value: str, key: str) -> DataFrame:
 
     ``key`` only breaks ties, which lets a long run of equal values span several tasks.
     """
+    # Storing before filtering keeps Spark from computing the values a second time for the filter.
+    values = materialise(frame.select(key, value)).where(f"{value} IS NOT NULL")
     shift = f"if(places <= {SMALL_SAMPLE}, 0.375D, 0.5D)"
     # Both halves are computed from the lower tail, where probabilities keep all their digits.
+    tails = with_place(values, [value, key]).selectExpr(
+        "place AS ordinal",
+        value,
+        "if(2 * place > places + 1, -1, 1) AS side",
+        f"(least(place, places + 1 - place) - {shift}) / (places + 1 - 2 * {shift}) AS tail",
+    )
+    quantile = F.col("side") * normal_quantile("tail")
+    return tails.select("ordinal", value, quantile.alias("normal_quantile"))
+
+
+def residual_trends(frame: DataFrame, fit: LeastSquares, key: str, bins: int = 30) -> DataFrame:
+    """The diagnostic plots of any number of rows, as one row per occupied bin of fitted values.
+
+    A ``mean_residual`` that bends shows a missing non-linear term, and a ``mean_scale_location``
+    that rises shows errors that grow with the prediction.
+    """
+    fitted = fit.model.prediction()
+    least, greatest = map(sql_double, frame.agg(F.min(fitted), F.max(fitted)).first())
     return (
-        with_place(frame.select(key, value).dropna(), [value, key])
-        .selectExpr(
-            "place AS ordinal",
-            value,
-            "if(2 * place > places + 1, -1, 1) AS side",
-            f"(least(place, places + 1 - place) - {shift}) / (places + 1 - 2 * {shift}) AS tail",
+        residual_diagnostics(frame, fit, key)
+        .groupBy(equal_width_bin("fitted", least, greatest, bins).alias("bin"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("fitted").alias("mean_fitted"),
+            F.avg("residual").alias("mean_residual"),
+            F.avg("scale_location").alias("mean_scale_location"),
+            F.max("leverage").alias("max_leverage"),
+            F.max("cooks_distance").alias("max_cooks_distance"),
         )
-        .select("ordinal", value, (F.col("side") * normal_quantile("tail")).alias("normal_quantile"))
     )
+
+
+def most_influential(frame: DataFrame, fit: LeastSquares, key: str, count: int) -> DataFrame:
+    """The diagnostics of the rows with the greatest Cook's distance: those worth a second look."""
+    ranked = residual_diagnostics(frame, fit, key).orderBy(F.desc_nulls_last("cooks_distance"), key)
+    return ranked.limit(count).where("cooks_distance IS NOT NULL")
+
+
+def residual_quartiles(frame: DataFrame, fits: Mapping[str, LeastSquares]) -> DataFrame:
+    """Per named ``model``, the extremes and exact quartiles of its ``n`` residuals."""
+    residuals = frame.select(
+        [(F.col(fit.label) - fit.model.prediction()).alias(name) for name, fit in fits.items()]
+    )
+    values = residuals.select(each_value([f"`{name}`" for name in fits], "model"))
+    probabilities = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
+    counts = count_values(values, ["model"], "value")
+    quartiles = exact_quantiles(counts, ["model"], "value", probabilities)
+    return quartiles.withColumn("model", name_at("model", fits))

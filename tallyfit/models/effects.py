@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
-from tallyfit.operators.joins import lookup
+from tallyfit.operators.joins import lookup, reusable_lookup
 from tallyfit.operators.reshape import stack
 from tallyfit.runtime import Measured, local_frame, materialise, size_figures
 
@@ -46,14 +46,18 @@ class Effects:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every factor's effect to new rows; null for a level that was not learned."""
+        joined = rows
         for factor, table in self.tables.items():
             effects = table.select(factor.key, *map(factor.effect, range(self.n_variants)))
-            rows = lookup(rows, effects, factor.key, match_nulls=factor.null_is_level)
-        return rows
+            joined = lookup(
+                joined, effects, factor.key, match_nulls=factor.null_is_level, keys_as_in=rows
+            )
+        return joined
 
     def prediction(self, factors: Sequence[Factor] | None = None, variant: int = 0) -> Column:
         """The mean plus the attached effects of some factors, by default all."""
-        effects = [factor.effect(variant) for factor in (self.tables if factors is None else factors)]
+        chosen = self.tables if factors is None else factors
+        effects = [factor.effect(variant) for factor in chosen]
         return F.expr(" + ".join([sql_double(self.mean), *effects]))
 
     def by_level(self, level_type: str, factors: Sequence[Factor] | None = None) -> DataFrame:
@@ -71,12 +75,16 @@ class Effects:
 
     def to_frame(self) -> DataFrame:
         """The mean and all effects as one table, for storing. Keys keep their own columns."""
-        return stack([*(self._listed(factor, factor.key) for factor in self.tables), self.overall()])
+        levels = [self._listed(factor, factor.key) for factor in self.tables]
+        return stack([*levels, self.overall()])
 
     @staticmethod
     def from_frame(frame: DataFrame, factors: Sequence[Factor]) -> Effects:
+        """The effects in a stored :meth:`to_frame`, with each factor's table measured again."""
         figures = frame.groupBy("kind").agg(
-            F.max("n").alias("n"), F.max("effect").alias("effect"), *size_figures(frame.drop("kind"))
+            F.max("n").alias("n"),
+            F.max("effect").alias("effect"),
+            *size_figures(frame.drop("kind")),
         )
         kinds = {row.kind: row for row in figures.collect()}
         tables = {}
@@ -84,13 +92,15 @@ class Effects:
             levels = frame.where(F.col("kind") == factor.name).selectExpr(
                 factor.key, "n", f"effect AS {factor.effect()}"
             )
-            size = kinds.get(factor.name)
-            tables[factor] = Measured(levels, size.rows, size.text_bytes) if size else Measured(levels, 0)
+            size = kinds.get(factor.name, Row(rows=0, text_bytes=0))
+            tables[factor] = Measured(levels, size.rows, size.text_bytes)
         return Effects(kinds[MEAN_KIND].n, kinds[MEAN_KIND].effect, tables)
 
     def _listed(self, factor: Factor, level: str) -> DataFrame:
         return self.tables[factor].frame.select(
-            F.lit(factor.name).alias("kind"), F.expr(level), "n", F.col(factor.effect()).alias("effect")
+            F.lit(factor.name).alias("kind"), F.expr(level), "n", F.col(factor.effect()).alias(
+                "effect"
+            )
         )
 
 
@@ -100,40 +110,53 @@ def fit_effects(
     factors: Sequence[Factor],
     shrinkage: float | Sequence[float],
     attributes: Mapping[Factor, DataFrame] | None = None,
+    keep: Sequence[str] = (),
 ) -> tuple[Effects, DataFrame]:
-    """Learn the effects of the factors in order; return them, and the rows with them attached.
+    """Learn the effects of the factors in order.
 
+    Returns them, and the rows with their label, keys, effects and any columns to ``keep``.
     Several shrinkages are learned side by side in the same passes, as variants 0, 1, 2 and so on.
 
     ``attributes`` gives a factor a table with one row per level, holding columns that later
     factors use as keys. These travel with the factor's effect, which saves a join of all rows.
     """
     shrinkages = list(shrinkage) if isinstance(shrinkage, Sequence) else [shrinkage]
-    variants = range(len(shrinkages))
+    needed = {label, *keep, *(factor.key for factor in factors)}
+    rows = rows.select(*(column for column in rows.columns if column in needed))
     tables: dict[Factor, Measured] = {}
+    n, mean = 0, None
     for factor in factors:
-        left_over = [" - ".join([label, *(done.effect(v) for done in tables)]) for v in variants]
-        sums = rows.groupBy(factor.key).agg(
-            F.count("*").alias("n"), *(F.expr(f"sum({left_over[v]}) AS _sum_{v}") for v in variants)
-        )
+        sums = _left_over_sums(rows, label, factor, list(tables), len(shrinkages))
         carried = []
         if attributes and factor in attributes:
             sums = sums.join(attributes[factor], factor.key, "left")
-            carried = [column for column in attributes[factor].columns if column != factor.key]
+            carried = attributes[factor].drop(factor.key).columns
         summed = materialise(sums, n=F.sum("n"), total=F.sum("_sum_0"))
-        if not tables:
-            n = summed.figures["n"] or 0
-            mean = summed.figures["total"] / n if n else None
+        if not tables and summed.rows:
+            n, mean = summed.figures["n"], summed.figures["total"] / summed.figures["n"]
 
         effects = [
-            F.expr(f"(_sum_{v} - n * {sql_double(mean)}) / (n + {sql_double(shrinkages[v])})")
-            .alias(factor.effect(v))
-            for v in variants
+            shrunken_effect(f"_sum_{variant}", mean, amount).alias(factor.effect(variant))
+            for variant, amount in enumerate(shrinkages)
         ]
         tables[factor] = summed.select(factor.key, "n", *carried, *effects)
-        joined = tables[factor].select(factor.key, *carried, *map(factor.effect, variants))
-        rows = lookup(rows, joined, factor.key, match_nulls=factor.null_is_level)
-        if not joined.fits_broadcast and factor != factors[-1]:
-            # Later passes would repeat this shuffle; a broadcast join is cheaper to redo.
-            rows = materialise(rows).frame
+        attach = lookup if factor == factors[-1] else reusable_lookup
+        attached = summed.select(factor.key, *carried, *effects)
+        rows = attach(rows, attached, factor.key, match_nulls=factor.null_is_level)
     return Effects(n, mean, tables, len(shrinkages)), rows
+
+
+def shrunken_effect(total: str, mean: float | None, shrinkage: float) -> Column:
+    """A level's effect, from the ``total`` of its ``n`` values and the overall mean."""
+    return F.expr(f"({total} - n * {sql_double(mean)}) / (n + {sql_double(shrinkage)})")
+
+
+def _left_over_sums(
+    rows: DataFrame, label: str, factor: Factor, earlier: Sequence[Factor], n_variants: int
+) -> DataFrame:
+    """Per level: ``n``, and for each variant the sum of the label less the earlier effects."""
+    sums = []
+    for variant in range(n_variants):
+        left_over = " - ".join([label, *(done.effect(variant) for done in earlier)])
+        sums.append(F.expr(f"sum({left_over}) AS _sum_{variant}"))
+    return rows.groupBy(factor.key).agg(F.count("*").alias("n"), *sums)

@@ -41,7 +41,8 @@ class LinearModel:
         gaps = [f"{name} IS NULL" for name in (*self.slopes, *self.offsets)]
         status = F.when(F.expr(" OR ".join(["false", *gaps])), "missing_input")
         for name in sorted(self.offsets):
-            status = status.when(number_by_text(self.offsets[name], name).isNull(), f"unseen_{name}")
+            offset = number_by_text(self.offsets[name], name)
+            status = status.when(offset.isNull(), f"unseen_{name}")
         return status.otherwise("scored")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -49,7 +50,8 @@ class LinearModel:
         return local_frame(
             spark,
             [(self.intercept, self.slopes, self.offsets)],
-            "intercept double, slopes map<string, double>, offsets map<string, map<string, double>>",
+            "intercept double, slopes map<string, double>, "
+            "offsets map<string, map<string, double>>",
         )
 
     @staticmethod

@@ -46,7 +46,8 @@ def ablation(spark: SparkSession, fit: LeastSquares) -> DataFrame:
     rows = []
     for name in fit.predictors:
         without = fit.without(name).r2
-        rows.append((name, fit.r2, without, None if without is None else max(fit.r2 - without, 0.0)))
+        loss = None if without is None else max(fit.r2 - without, 0.0)
+        rows.append((name, fit.r2, without, loss))
     schema = "predictor string, r2_with double, r2_without double, r2_loss double"
     return local_frame(spark, rows, schema)
 

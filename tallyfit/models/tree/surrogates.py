@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.tree import MIDPOINT, ROOT, Rule, Tree
+from tallyfit.functions.numbers import midpoint
+from tallyfit.models.tree.model import ROOT, Rule, Tree
 from tallyfit.operators.ordering import running_totals
 from tallyfit.operators.profile import numeric_columns
-from tallyfit.operators.reshape import predictor_values
+from tallyfit.operators.reshape import each_value
 from tallyfit.runtime import local_frame
 
 # A stand-in has to send at least this many rows each way.
@@ -49,7 +50,7 @@ class Surrogates:
         return replace(self.plain_tree, stand_ins=stand_ins)
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """One row per split (``choice`` 0) and stand-in (1 upwards), with the gain it is credited."""
+        """One row per split (``choice`` 0) and stand-in (1 upwards), with its credited gain."""
         rows = []
         for node, rule in sorted(self.plain_tree.rules.items()):
             for choice, each in enumerate([Surrogate(rule, 1.0, 1.0), *self.by_node.get(node, ())]):
@@ -77,8 +78,11 @@ class Surrogates:
             (name, own[name], credit[name], (own[name] + credit[name]) / total, place)
             for place, name in enumerate(ranked, 1)
         ]
-        schema = "predictor string, split_gain double, stand_in_gain double, share double, place int"
-        return local_frame(spark, rows, schema)
+        return local_frame(
+            spark,
+            rows,
+            "predictor string, split_gain double, stand_in_gain double, share double, place int",
+        )
 
 
 def find_surrogates(frame: DataFrame, tree: Tree, per_split: int = 5) -> Surrogates:
@@ -100,7 +104,7 @@ def _best_agreements(frame: DataFrame, tree: Tree, predictors: Sequence[str]) ->
     """Per inner node and predictor, the threshold that sends the most rows the node's own way."""
     # A leaf's number spells its path, so counts per leaf give those of all its ancestors.
     tally = (
-        frame.select(tree.leaf().alias("leaf"), predictor_values(predictors))
+        frame.select(tree.leaf().alias("leaf"), each_value(predictors, "predictor"))
         .groupBy("leaf", "predictor", "value")
         .count()
         .selectExpr("*", f"explode(sequence(0, {tree.settings.max_depth - 1})) AS up")
@@ -110,12 +114,13 @@ def _best_agreements(frame: DataFrame, tree: Tree, predictors: Sequence[str]) ->
         .agg(F.sum("count").alias("n"), F.expr("sum(if(child % 2 = 0, count, 0)) AS lefts"))
     )
     keys, largest = ["node", "predictor"], tree.nodes[ROOT].n
-    best = f"named_struct('threshold', {MIDPOINT}, 'flipped', agreeing > same, 'agreeing', agreeing)"
+    best = "struct(threshold, agreeing > same AS flipped, agreeing)"
     return (
         running_totals(tally, keys, ["value"], ["n", "lefts"], largest_group=largest, lead="value")
         .where(f"least(n_upto, n_total - n_upto) >= {MIN_SIDE}")
         .selectExpr("*", "lefts_upto + (n_total - n_upto) - (lefts_total - lefts_upto) AS same")
         .selectExpr("*", "greatest(same, n_total - same) AS agreeing")
+        .withColumn("threshold", midpoint("value", "value_next"))
         .groupBy(*keys)
         .agg(F.expr(f"max_by({best}, struct(agreeing, -n_upto)) AS best"))
         .select(*keys, "best.*")

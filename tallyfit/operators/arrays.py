@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 
 # The most task results that are fetched; beyond that they are first added up on the executors.
 FETCHED_PARTS = 32
+# Every task hands on a whole array, so their number follows the cluster and not the table.
+TASKS_PER_CORE = 4
 
 
 def sum_over_batches(
-    frame: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int
+    frame: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:
-    """Add up ``of_batch``, a flat array of doubles, over a table of ``n_partitions`` partitions."""
+    """Add up ``of_batch``, a flat array of doubles, over a table that has rows."""
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_record(map(of_batch, batches))
@@ -23,8 +25,9 @@ def sum_over_batches(
     def add_parts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_record(_arrays_in(records))
 
-    parts = frame.mapInArrow(add_batches, "total binary")
-    if n_partitions > FETCHED_PARTS:
+    n_tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
+    parts = frame.coalesce(n_tasks).mapInArrow(add_batches, "total binary")
+    if n_tasks > FETCHED_PARTS:
         parts = parts.repartition(FETCHED_PARTS).mapInArrow(add_parts, "total binary")
     return sum(_arrays_in(parts.toArrow().to_batches()))
 

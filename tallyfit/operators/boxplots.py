@@ -25,10 +25,12 @@ def box_stats(
     """
     if rank_error is None:
         counts = count_values(frame, keys, value)
-        values, quartiles = counts.frame.where(F.isnotnull(value)), exact_quantiles(counts, keys, value)
+        values = counts.frame.where(F.isnotnull(value))
+        quartiles = exact_quantiles(counts, keys, value)
     else:
         values = frame.where(F.isnotnull(value)).selectExpr(*keys, value, "1L AS copies")
-        quartiles = values.groupBy(*keys).agg(F.count("*").alias("n"), *sketched_quantiles(value, rank_error))
+        sketched = sketched_quantiles(value, rank_error)
+        quartiles = values.groupBy(*keys).agg(F.count("*").alias("n"), *sketched)
     inside = f"{value} BETWEEN fence_low AND fence_high"
     return (
         _with_fences(values, quartiles, keys)
@@ -58,7 +60,5 @@ def box_outliers(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def _with_fences(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     reach = f"{FENCE_REACH}D * (q3 - q1)"
-    fences = quartiles.drop("minimum", "mean", "maximum").selectExpr(
-        "*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
-    )
+    fences = quartiles.selectExpr("*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high")
     return lookup(values, materialise(fences), keys, match_nulls=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import denoised_variance, is_finite
 from tallyfit.operators.moments import Term, moments_of
-from tallyfit.operators.reshape import predictor_name, predictor_values
+from tallyfit.operators.reshape import each_value, name_at
 from tallyfit.runtime import local_frame
 
 
@@ -38,19 +38,18 @@ def screen_predictors(
     predictors whose correlation exceeds ``threshold`` in size.
     """
     sums = (
-        frame.select(label, predictor_values(predictors))
-        .withColumnRenamed("value", "x")
+        frame.select(label, each_value(predictors, "predictor", "x"))
         .where(is_finite("x") & is_finite(label))
         .groupBy("predictor")
         .agg(
             F.count("*").alias("n"),
             F.avg("x").alias("x_mean"),
             F.avg(label).alias("y_mean"),
-            denoised_variance(F.col("x")).alias("x_variance"),
-            denoised_variance(F.col(label)).alias("y_variance"),
+            denoised_variance("x").alias("x_variance"),
+            denoised_variance(label).alias("y_variance"),
             F.covar_pop("x", label).alias("covariance"),
         )
-        .withColumn("predictor", predictor_name(predictors))
+        .withColumn("predictor", name_at("predictor", predictors))
     )
     names = local_frame(frame.sparkSession, zip(predictors), "predictor string")
     r = "try_divide(covariance, sqrt(x_variance) * sqrt(y_variance))"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import text_array
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.ordering import with_place
-from tallyfit.runtime import Measured, collect_bounded, materialise
+from tallyfit.runtime import collect_bounded, materialise
 
 # A model holds parameters for every level, so a category with more is refused.
 MAX_LEVELS = 4_096
@@ -36,8 +36,8 @@ def indicator_slots(frame: DataFrame, key: str, variables: Sequence[str]) -> Dat
     """
     values = frame.unpivot(key, list(variables), "variable", "level")
     levels = materialise(values.select("variable", "level").dropna().distinct())
-    coding = with_place(levels.frame, ["level"], ["variable"], largest_group=levels.rows).selectExpr(
+    coding = with_place(levels, ["level"], ["variable"]).selectExpr(
         "variable", "level", "int(places - 1) AS width", "int(nullif(place - 1, 0)) AS slot"
     )
-    coded = lookup(values, Measured(coding, levels.rows, levels.text_bytes), ["variable", "level"])
-    return coded.withColumn("term", F.expr("if(slot IS NULL, NULL, concat(variable, level))"))
+    named = coding.withColumn("term", F.expr("if(slot IS NULL, NULL, concat(variable, level))"))
+    return lookup(values, materialise(named), ["variable", "level"])

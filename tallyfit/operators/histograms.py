@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import centred_bin, equal_width_bin, is_finite
 from tallyfit.operators.joins import lookup
-from tallyfit.operators.reshape import predictor_name, predictor_values
+from tallyfit.operators.reshape import each_value, name_at
 from tallyfit.runtime import materialise
 
 
@@ -28,7 +28,7 @@ def histogram(
         values.groupBy(series).agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
     )
     filled = lookup(values, ranges, series, match_nulls=True).withColumn(
-        "bin", equal_width_bin(F.col("value"), F.col("least"), F.col("greatest"), bins)
+        "bin", equal_width_bin("value", "least", "greatest", bins)
     )
     empty = ranges.frame.selectExpr("*", "0L AS n", f"explode(sequence(0, {bins - 1})) AS bin")
     width = f"(max(greatest) - max(least)) / {bins}"
@@ -49,7 +49,7 @@ def centred_histogram(frame: DataFrame, value: str, width: float = 1) -> DataFra
 
     One row per occupied bin: its ``centre``, count ``n`` and ``share`` of all values.
     """
-    centre = (centred_bin(F.col(value), width) * width).alias("centre")
+    centre = (centred_bin(value, width) * width).alias("centre")
     counts = materialise(
         frame.where(is_finite(value)).groupBy(centre).agg(F.count("*").alias("n")),
         total=F.sum("n"),
@@ -57,16 +57,10 @@ def centred_histogram(frame: DataFrame, value: str, width: float = 1) -> DataFra
     return counts.frame.withColumn("share", F.col("n") / (counts.figures["total"] or 1))
 
 
-def frequency_histogram(frame: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
-    """For each key column, how many keys have how many rows, in bins on a logarithmic scale."""
-    keys_per_count = materialise(
-        frame.unpivot([], list(columns), "key_column", "key")
-        .groupBy("key_column", "key")
-        .agg(F.log10(F.count("*")).alias("log_count"))
-        .groupBy("key_column", "log_count")
-        .count()
-    )
-    return histogram(keys_per_count.frame, "key_column", "log_count", bins, "count").selectExpr(
+def frequency_histogram(frequencies: DataFrame, bins: int = 30) -> DataFrame:
+    """Put the result of ``key_frequencies`` into bins on a logarithmic scale."""
+    logged = materialise(frequencies.withColumn("log_rows", F.log10("n_rows"))).frame
+    return histogram(logged, "key_column", "log_rows", bins, weight="n_keys").selectExpr(
         "key_column",
         "bin",
         "pow(10, lower_edge) AS lower_count",
@@ -79,25 +73,21 @@ def scatter_grid(
     frame: DataFrame, predictors: Sequence[str], label: str, bins: int = 30
 ) -> DataFrame:
     """Reduce each predictor's scatter plot against the label to the occupied cells of a grid."""
-    points = (
-        frame.select(label, predictor_values(predictors))
-        .withColumnRenamed("value", "x")
-        .where(is_finite("x") & is_finite(label))
-    )
-    axes = ("x", label)
+    pairs, axes = frame.select(label, each_value(predictors, "predictor", "x")), ("x", label)
+    points = pairs.where(is_finite("x") & is_finite(label))
     ranges = points.groupBy("predictor").agg(
-        *(F.expr(f"double({end}({axis})) AS {end}_{axis}") for axis in axes for end in ("min", "max"))
+        *(F.min(axis).cast("double").alias(f"min_{axis}") for axis in axes),
+        *(F.max(axis).cast("double").alias(f"max_{axis}") for axis in axes),
     )
     cell = {
-        f"{axis}_bin": equal_width_bin(F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}"), bins)
-        for axis in axes
+        f"{axis}_bin": equal_width_bin(axis, f"min_{axis}", f"max_{axis}", bins) for axis in axes
     }
     return (
         lookup(points, materialise(ranges), "predictor")
         .withColumns(cell)
         .groupBy("predictor", *cell)
         .agg(F.count("*").alias("n"), *(F.avg(axis).alias(f"mean_{axis}") for axis in axes))
-        .withColumn("predictor", predictor_name(predictors))
+        .withColumn("predictor", name_at("predictor", predictors))
     )
 
 

@@ -2,77 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import Measured, materialise
+from tallyfit.runtime import Measured, concurrently, materialise
 from tallyfit.session import TASK_ROWS
 
 # Only the most frequent keys are salted. Any other holds under 1/10,000 of the rows and is
 # joined unsalted, so this bounds a broadcast and never the result.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+# Key frequencies steer only the plan, so they are estimated from this many rows per task load.
+_PROBES_PER_TASK = 100
 
 
 def lookup(
-    rows: DataFrame, table: Measured, keys: str | Sequence[str], *, match_nulls: bool = False
+    rows: DataFrame,
+    table: Measured,
+    keys: str | Sequence[str],
+    *,
+    match_nulls: bool = False,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join the columns of ``table`` to ``rows``.
 
     A table within the broadcast limit is broadcast, so ``rows`` is not shuffled. A larger one is
-    shuffled, with the frequent keys of ``rows`` split over several tasks. With ``match_nulls``,
-    null is a key like any other.
+    shuffled, with the frequent keys of ``rows`` split over several tasks.
+
+    With ``match_nulls``, null is a key like any other. In a chain of lookups, give the rows from
+    before the first as ``keys_as_in``, so that finding frequent keys repeats no join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if table.fits_broadcast:
         return _left_join(rows, F.broadcast(table.frame), keys, match_nulls)
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
     if not hot.rows:
         return _left_join(rows, table.frame, keys, match_nulls)
 
-    def with_salt_count(frame: DataFrame) -> DataFrame:
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(F.broadcast(hot.frame), F.xxhash64(*keys) == F.col("_hot"), "left")
-        return marked.fillna({"_salts": 1}).drop("_hot")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
 
     # The partition number also parts identical rows, and stays the same when a task is rerun.
-    left = with_salt_count(rows).withColumn("_salt", F.expr("pmod(spark_partition_id(), _salts)"))
-    right = with_salt_count(table.frame).withColumn(
-        "_salt", F.expr("explode(sequence(0, _salts - 1))")
-    )
-    joined = _left_join(left.drop("_salts"), right.drop("_salts"), [*keys, "_salt"], match_nulls)
-    return joined.drop("_salt")
+    left = salted(rows, "pmod(spark_partition_id(), _salts)")
+    right = salted(table.frame, "explode(sequence(0, _salts - 1))")
+    return _left_join(left, right, [*keys, "_salt"], match_nulls).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
-    """The hashes of keys too frequent for one task, and over how many tasks to split each."""
-    task_rows = TASK_ROWS.of(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("count") / task_rows), F.lit(MAX_SALTS))
-    return materialise(
-        rows.groupBy(F.xxhash64(*keys).alias("_hot"))
-        .count()
-        .where(F.col("count") > task_rows)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot", salts.cast("int").alias("_salts"))
-    )
+def reusable_lookup(
+    rows: DataFrame, table: Measured, key: str, *, match_nulls: bool = False
+) -> DataFrame:
+    """A :func:`lookup` whose result is read several times.
 
+    A broadcast join is cheaper to repeat than to store. A shuffled one is computed only once.
+    """
+    joined = lookup(rows, table, key, match_nulls=match_nulls)
+    return joined if table.fits_broadcast else materialise(joined).frame
 
-def _left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], match_nulls: bool
-) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), "left")
-    return joined.drop(*renamed.values())
 
+def flag_members(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a flag per entry of ``members``: whether the row's key is in that one-column table.
 
-def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row's key is one of the distinct keys in ``members``."""
-    marked = materialise(members.select(key)).select(key, F.lit(True).alias(flag))
-    return lookup(rows, marked, key).fillna({flag: False})
+    Each table lists distinct keys, under the name of the column of ``rows`` that it is to match.
+    """
+    storing = {flag: partial(materialise, keys) for flag, keys in members.items()}
+    flagged = rows
+    for flag, keys in concurrently(rows.sparkSession, storing).items():
+        marked = keys.select("*", F.lit(True).alias(flag))
+        flagged = lookup(flagged, marked, keys.frame.columns, keys_as_in=rows)
+    return flagged.fillna(False, list(members))
 
 
 def upsert(stored: DataFrame, changes: Measured, key: str) -> DataFrame:
@@ -87,5 +88,33 @@ def without_keys(batch: Measured, stored: DataFrame, key: str) -> DataFrame:
     taken, keys = stored.select(key), batch.select(key)
     if keys.fits_broadcast:
         # An anti-join cannot broadcast its left side, so the large table is narrowed first.
-        taken = taken.join(F.broadcast(keys.frame), key, "left_semi")
+        # What is left of it is a subset of the batch's keys, and thus fits as well.
+        taken = F.broadcast(taken.join(F.broadcast(keys.frame), key, "left_semi"))
     return batch.frame.join(taken, key, "left_anti")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """The hashes of keys too frequent for one task, and over how many tasks to split each."""
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    probes = min(_PROBES_PER_TASK, task_rows)
+    salts = F.least(F.ceil(F.col("count") / probes), F.lit(MAX_SALTS))
+    return materialise(
+        rows.select(F.xxhash64(*keys).alias("_hot"))
+        .sample(probes / task_rows, seed=0)
+        .groupBy("_hot")
+        .count()
+        .where(F.col("count") > probes)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot", salts.cast("int").alias("_salts"))
+    )
+
+
+def _left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], match_nulls: bool
+) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    equals = "<=>" if match_nulls else "="
+    condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), "left")
+    return joined.drop(*renamed.values())

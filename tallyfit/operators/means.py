@@ -12,29 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.numbers import is_finite
+from tallyfit.functions.numbers import finite_or_null
+
+
+def part_figures(value: str) -> list[Column]:
+    """Aggregates: the ``n``, ``mean`` and ``squares`` of a group's finite values."""
+    finite = finite_or_null(value)
+    return [
+        F.count(finite).alias("n"),
+        F.avg(finite).alias("mean"),
+        (F.var_pop(finite) * F.count(finite)).alias("squares"),
+    ]
 
 
 def mean_parts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One part per group, over its finite values."""
-    return (
-        frame.where(is_finite(value))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.expr(f"var_pop({value}) * count(*) AS squares"),
-        )
-    )
+    """One part per group."""
+    return frame.groupBy(*keys).agg(*part_figures(value))
 
 
 def pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pool parts into one per group, without the cancellation of raw sums of squares.
+    """Pool the non-empty parts of each group, without the cancellation of raw sums of squares.
 
     Parts of equal size are pooled first. That leaves a group of N values fewer than sqrt(2N)
     rows, which a window can hold however large the group is.
     """
-    by_size = parts.groupBy(*keys, F.col("n").alias("size")).agg(
+    filled = parts.where("n > 0")
+    by_size = filled.groupBy(*keys, F.col("n").alias("size")).agg(
         F.sum("n").alias("n"),
         F.avg("mean").alias("mean"),
         F.expr("sum(squares) + sum(n) * var_pop(mean) AS squares"),

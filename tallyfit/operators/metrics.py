@@ -37,8 +37,8 @@ def regression_metrics(
         F.expr("avg(_predicted - _actual) AS bias"),
         F.expr("var_pop(_predicted - _actual) AS error_variance"),
         F.expr("covar_pop(_actual, _predicted) AS covariance"),
-        denoised_variance(F.col("_actual")).alias("variance"),
-        denoised_variance(F.col("_predicted")).alias("predicted_variance"),
+        denoised_variance("_actual").alias("variance"),
+        denoised_variance("_predicted").alias("predicted_variance"),
     )
     return sums.selectExpr(
         *by,
@@ -59,10 +59,11 @@ def regression_metrics(
 def metrics_per_setting(
     frame: DataFrame, actual: str, predictions: Column, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Metrics of several models in one pass; ``setting`` is a position in the array of predictions."""
+    """Metrics of several models in one pass; ``setting`` is a position in their array."""
     wide = frame.select(*by, actual, predictions.alias("_predictions"))
-    long = wide.select(*by, actual, F.posexplode("_predictions").alias("setting", "prediction"))
-    return regression_metrics(long, actual, by=["setting", *by])
+    # A plain explode would add a filter on the array, for which Spark would compute it again.
+    each = F.posexplode_outer("_predictions").alias("setting", "prediction")
+    return regression_metrics(wide.select(*by, actual, each), actual, by=["setting", *by])
 
 
 def train_test_scores(split_rows: DataFrame, actual: str, predictions: Column) -> DataFrame:

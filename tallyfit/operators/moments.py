@@ -13,7 +13,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import product
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfit.functions.numbers import CONSTANT_NOISE
+from tallyfit.functions.numbers import CONSTANT_NOISE, is_finite
 
 # A set of moments holds a square matrix of terms, so a wider design is refused.
 MAX_TERMS = 4_096
@@ -124,7 +126,7 @@ class Moments:
 
 
 def moments_of(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of the rows that have a value in all the columns."""
+    """The moments of the rows that have a finite value or a level in all the columns."""
     numeric = [name for name, kind in frame.select(*columns).dtypes if kind != "string"]
     if len(numeric) == len(columns) <= NARROW_COLUMNS:
         return _narrow_moments(frame, columns)
@@ -148,7 +150,7 @@ def moments_by(frame: DataFrame, columns: Sequence[str], group: str) -> dict[int
 def _narrow_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
     pairs = [sorted(pair) for pair in product(columns, repeat=2)]
     n, mean, covariance = (
-        frame.dropna(subset=list(columns))
+        frame.where(reduce(and_, map(is_finite, columns)))
         .agg(
             F.count("*"),
             F.array(*(F.avg(column) for column in columns)),
@@ -180,40 +182,48 @@ def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _batch_moments(batch: pa.RecordBatch) -> Moments:
     """Moments of complete rows. Indicator blocks come from counts, not from a dense matrix."""
-    n, numbers, categories = batch.num_rows, {}, {}
+    n, numbers, indicators, slots = batch.num_rows, {}, [], []
     for name, column in zip(batch.schema.names, batch.columns):
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-            categories[name] = column.dictionary_encode()
+            coded = column.dictionary_encode()
+            slots.append(coded.indices.to_numpy().astype(np.int64) + len(indicators))
+            indicators += [Term(name, level) for level in coded.dictionary.to_pylist()]
         else:
             numbers[name] = column.to_numpy(zero_copy_only=False)
+    _check_width(len(numbers) + len(indicators))
 
     # Measuring from the first row leaves exact zeros in a constant column.
     values = np.array(list(numbers.values()), dtype=float).reshape(-1, n)
     shifted = values - values[:, :1]
     centred = shifted - shifted.mean(axis=1, keepdims=True)
 
-    indicators, slots = [], []
-    for name, coded in categories.items():
-        slots.append(coded.indices.to_numpy().astype(np.int64) + len(indicators))
-        indicators += [Term(name, level) for level in coded.dictionary.to_pylist()]
-    width = len(indicators)
-    _check_width(len(numbers) + width)
-    mixed, together = np.zeros((len(numbers), width)), np.zeros(width * width)
-    for slot, row in product(slots, range(len(numbers))):
-        mixed[row] += np.bincount(slot, centred[row], width)
-    for first, second in product(slots, repeat=2):
-        together += np.bincount(first * width + second, minlength=width * width)
-    together = together.reshape(width, width)
-    counts = np.diag(together)
-
+    sums, pairs = _level_sums(centred, slots, len(indicators))
+    counts = np.diag(pairs)
+    among_levels = pairs - np.outer(counts, counts) / n
     return Moments(
         n,
         (*map(Term, numbers), *indicators),
         np.concatenate([values[:, 0] + shifted.mean(axis=1), counts / n]),
-        np.block([[centred @ centred.T, mixed], [mixed.T, together - np.outer(counts, counts) / n]]),
+        np.block([[centred @ centred.T, sums], [sums.T, among_levels]]),
     )
 
 
+def _level_sums(
+    numbers: np.ndarray, slots: Sequence[np.ndarray], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each number's sum per level, and the rows per pair of levels.
+
+    ``slots`` holds, per category, every row's position among all ``width`` levels.
+    """
+    sums, pairs = np.zeros((len(numbers), width)), np.zeros(width * width)
+    for slot in slots:
+        for total, values in zip(sums, numbers):
+            total += np.bincount(slot, values, width)
+        for other in slots:
+            pairs += np.bincount(slot * width + other, minlength=width * width)
+    return sums, pairs.reshape(width, width)
+
+
 def _check_width(n_terms: int) -> None:
     if n_terms > MAX_TERMS:
         raise ValueError(f"more than {MAX_TERMS} numeric columns and category levels")

@@ -12,32 +12,76 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import materialise
+from tallyfit.operators.joins import lookup
+from tallyfit.runtime import Measured, materialise
 from tallyfit.session import TASK_ROWS
 
+# A ranking of a whole table is a single group, so it is sliced long before it would fill a task.
+SMALL_RANKING = 10_000
+
+Order = Sequence[Column | str]
+
 
 def running_totals(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     measures: Sequence[str],
     *,
     largest_group: int | None = None,
     lead: str | None = None,
 ) -> DataFrame:
-    """Total each measure ``m`` within the groups of ``keys``, along ``order``.
+    """Total each measure ``m`` within the groups of ``keys``, along the rising ``order``.
 
     Adds ``m_upto``, the sum up to and including the row, and ``m_total``, that of the group.
     For a column ``lead``, adds ``<lead>_next``: its value in the group's next row.
 
-    ``largest_group`` is an upper bound on the rows of a group, if the caller knows one.
-    Without it the table is computed once and counted.
+    ``largest_group`` is an upper bound on the rows of a group, if the caller knows one. Unless
+    it shows that every group fits a task, the table is computed once and its groups are counted.
     """
-    if largest_group is None:
-        counted = materialise(frame)
-        frame, largest_group = counted.frame, counted.rows
-    if largest_group > TASK_ROWS.of(frame.sparkSession):
-        return _totals_by_slice(frame, keys, order, measures, lead)
+    limit = TASK_ROWS.of(frame.sparkSession)
+    if largest_group is None or largest_group > limit:
+        stored = materialise(frame)
+        frame = stored.frame
+        if stored.rows > limit and _largest_group(frame, keys) > limit:
+            return _totals_by_slice(frame, keys, order, measures, lead)
+    if keys:
+        # Windows are slow per byte, so partitions that are sized by bytes would leave cores idle.
+        frame = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return _totals_by_window(frame, keys, order, measures, lead)
+
+
+def with_place(table: Measured, order: Order, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``place``, from 1 along ``order`` within each group, and the group's ``places``."""
+    if table.rows > min(SMALL_RANKING, TASK_ROWS.of(table.frame.sparkSession)):
+        return _places_by_slice(table.frame, keys, order)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return table.frame.withColumns(
+        {"place": F.count("*").over(_so_far(ordered)), "places": F.count("*").over(_whole(ordered))}
+    )
+
+
+def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
+    """Keep each group's first ``count`` rows.
+
+    Up to a count of 1,000 Spark applies the limit in every map task as well, so a large group
+    is cut down before it is shuffled.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
+
+
+def _largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
+    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0]
+
+
+def _totals_by_window(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Sequence[str],
+    lead: str | None = None,
+) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     added = {f"{name}_upto": F.sum(name).over(_so_far(ordered)) for name in measures}
     added |= {f"{name}_total": F.sum(name).over(_whole(ordered)) for name in measures}
@@ -49,52 +93,45 @@ def running_totals(
 def _totals_by_slice(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     measures: Sequence[str],
     lead: str | None,
 ) -> DataFrame:
-    # The range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = materialise(
-        frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).frame
-    carried = _carried_over(sliced, keys, order, measures, lead)
-    renamed = {key: f"_of_{key}" for key in (*keys, "_slice")}
-    same_slice = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = sliced.join(carried.withColumnsRenamed(renamed), F.expr(same_slice))
-
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    added = {
-        f"{name}_upto": F.col(f"_{name}_before") + F.sum(name).over(_so_far(within))
-        for name in measures
-    }
-    added |= {f"{name}_total": F.col(f"{name}_total") for name in measures}
+    sliced, slice_keys = _sliced(frame, keys, order), [*keys, "_slice"]
+    # Each slice is reduced to one row, and these few rows are totalled across the group.
+    own = {f"_slice_{name}": F.sum(name) for name in measures}
+    start = F.min_by(lead or order[0], F.struct(*order)).alias("_start")
+    slices = sliced.groupBy(*slice_keys).agg(start, *(own[name].alias(name) for name in own))
+    across = materialise(_totals_by_window(slices, keys, ["_slice"], list(own), "_start"))
+
+    corrected = {}
+    for name in measures:
+        corrected[f"{name}_upto"] = F.expr(f"_slice_{name}_upto - _slice_{name} + {name}_upto")
+        corrected[f"{name}_total"] = F.col(f"_slice_{name}_total")
     if lead:
-        added[f"{lead}_next"] = F.coalesce(F.lead(lead).over(within), "_next_slice_starts")
-    return joined.select(*frame.columns, *(value.alias(name) for name, value in added.items()))
+        corrected[f"{lead}_next"] = F.coalesce(f"{lead}_next", "_start_next")
+    within = _totals_by_window(sliced.drop("_line"), slice_keys, order, measures, lead)
+    joined = lookup(within, across, slice_keys, match_nulls=True, keys_as_in=sliced)
+    return joined.withColumns(corrected).select(*within.columns).drop("_slice")
 
 
-def _carried_over(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: Sequence[str],
-    lead: str | None,
-) -> DataFrame:
-    """Per group and slice, what the slice needs to know about the group's other slices."""
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    own = [F.sum(name).alias(name) for name in measures]
-    carried = [F.sum(name).over(_whole(across)).alias(f"{name}_total") for name in measures]
-    carried += [
-        F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_before")
-        for name in measures
-    ]
-    if lead:
-        if not all(isinstance(column, str) for column in order):
-            raise ValueError("lead needs an order given as column names")
-        own.append(F.min_by(lead, F.struct(*order)).alias("_starts"))
-        carried.append(F.lead("_starts").over(across).alias("_next_slice_starts"))
-    return sliced.groupBy(*keys, "_slice").agg(*own).select(*keys, "_slice", *carried)
+def _places_by_slice(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    sliced, slice_keys = _sliced(frame, keys, order), [*keys, "_slice"]
+    slices = sliced.groupBy(*slice_keys).agg(
+        F.count("*").alias("_rows"), F.max("_line").alias("_last_line")
+    )
+    across = materialise(_totals_by_window(slices, keys, ["_slice"], ["_rows"]))
+    return lookup(sliced, across, slice_keys, match_nulls=True).selectExpr(
+        *frame.columns, "_rows_upto - (_last_line - _line) AS place", "_rows_total AS places"
+    )
+
+
+def _sliced(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows into numbered slices, within which ``_line`` rises in steps of one."""
+    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    numbers = {"_slice": F.spark_partition_id(), "_line": F.monotonically_increasing_id()}
+    # The range bounds come from a sample, so the slices are stored before they are read twice.
+    return materialise(ranges.withColumns(numbers)).frame
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -103,29 +140,3 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def with_place(
-    frame: DataFrame,
-    order: Sequence[Column | str],
-    keys: Sequence[str] = (),
-    *,
-    largest_group: int | None = None,
-) -> DataFrame:
-    """Add ``place``, from 1 along ``order`` within each group, and the group's ``places``."""
-    counted = running_totals(
-        frame.withColumn("_row", F.lit(1)), keys, order, ["_row"], largest_group=largest_group
-    )
-    return counted.withColumnsRenamed({"_row_upto": "place", "_row_total": "places"}).drop("_row")
-
-
-def first_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """Keep each group's first ``count`` rows.
-
-    Up to a count of 1,000 Spark applies the limit in every map task as well, so a large group
-    is cut down before it is shuffled.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("_position", position).where(f"_position <= {count}").drop("_position")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tallyfit.functions.numbers import is_missing, nan_to_null
 from tallyfit.operators.quantiles import count_values, exact_quantiles, sketched_quantiles
-from tallyfit.operators.reshape import to_long
+from tallyfit.operators.reshape import each_value, name_at, stack_named
 from tallyfit.runtime import local_frame
 
 SUMMARY_FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
@@ -36,62 +36,97 @@ def shape(frame: DataFrame) -> DataFrame:
     )
 
 
-def missing_counts(frame: DataFrame, weight: str | None = None) -> DataFrame:
-    """Per ``column_name``: ``n_rows`` and the ``n_missing`` null or NaN values, in one pass.
+def missing_counts(frame: DataFrame) -> DataFrame:
+    """Per ``column_name``: ``n_rows`` and the ``n_missing`` null or NaN values, in one pass."""
+    gaps = {name: is_missing(name, data_type).cast("int") for name, data_type in frame.dtypes}
+    return total_missing(frame, gaps, F.lit(1))
 
-    If ``weight`` names a column, each row stands for that many rows.
+
+def total_missing(groups: DataFrame, gaps: Mapping[str, Column], n_rows: Column) -> DataFrame:
+    """:func:`missing_counts` from groups of ``n_rows`` rows, each with so many gaps per column."""
+    totals = groups.agg(
+        F.sum(n_rows).alias("n_rows"), F.array(*map(F.sum, gaps.values())).alias("gaps")
+    )
+    return (
+        totals.select("n_rows", F.posexplode("gaps").alias("column_name", "n_missing"))
+        .select(name_at("column_name", gaps), "n_rows", "n_missing")
+        .fillna(0)
+    )
+
+
+def key_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``key_column``: how many keys, ``n_keys``, occur in exactly ``n_rows`` rows.
+
+    Null is a key. A table of N rows gives fewer than sqrt(2N) rows per column.
     """
-    copies = F.col(weight) if weight else F.lit(1)
-    n_rows = F.coalesce(F.sum(copies), F.lit(0))
-    figures = [
-        F.struct(F.lit(name), n_rows, F.sum(F.when(is_missing(name, data_type), copies)))
-        for name, data_type in frame.dtypes
-        if name != weight
-    ]
-    counts = frame.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    return counts.toDF("column_name", "n_rows", "n_missing").fillna(0)
 
+    def frequencies(column: str) -> DataFrame:
+        per_key = frame.groupBy(column).agg(F.count("*").alias("n_rows"))
+        return per_key.groupBy("n_rows").agg(F.count("*").alias("n_keys"))
+
+    return stack_named("key_column", {column: frequencies(column) for column in columns})
 
-def distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: ``n_rows`` and each column's exact number of values, null counting as one."""
-    counts = [
-        F.count_distinct(column) + F.least(F.count_if(F.isnull(column)), F.lit(1))
-        for column in columns
-    ]
-    return frame.agg(F.count("*"), *counts).toDF("n_rows", *columns)
+
+def distinct_counts(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row from :func:`key_frequencies`: ``n_rows`` and each column's exact number of keys."""
+
+    def total(column: str, figure: str) -> Column:
+        return F.sum(F.when(F.col("key_column") == column, F.expr(figure)))
+
+    keys = [total(column, "n_keys").alias(column) for column in columns]
+    return frequencies.agg(total(columns[0], "n_keys * n_rows").alias("n_rows"), *keys).fillna(0)
 
 
 def summary(frame: DataFrame) -> DataFrame:
-    """Per column: its ``kind``, counts and, if it is numeric, extremes, exact quartiles and mean."""
-    numeric, keys = numeric_columns(frame), ["column_name"]
+    """Per column: its ``kind``, counts and, if numeric, its extremes, exact quartiles and mean."""
+    numeric = numeric_columns(frame)
     # Other columns are reduced to present or missing, so that one scan counts them too.
-    numbers = {
-        name: F.when(~is_missing(name, data_type), F.col(name) if name in numeric else 0)
-        for name, data_type in frame.dtypes
-    }
-    values = to_long(frame.withColumns(numbers), frame.columns, "column_name", "value")
-    counts = count_values(values, keys, "value")
-    is_numeric = F.col("column_name").isin(numeric)
-    sizes = counts.frame.groupBy(*keys).agg(
-        F.when(is_numeric, "numeric").otherwise("text").alias("kind"),
-        F.expr("sum(if(value IS NULL, 0, copies)) AS n"),
+    numbers = [
+        f"nanvl({name}, NULL)" if name in numeric else f"if({name} IS NULL, NULL, 0)"
+        for name in frame.columns
+    ]
+    counts = count_values(frame.select(each_value(numbers, "position")), ["position"], "value")
+    totals = counts.frame.groupBy("position").agg(
         F.expr("sum(if(value IS NULL, copies, 0)) AS n_missing"),
+        F.expr("sum(value * copies) AS total"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+    )
+    columns = local_frame(
+        frame.sparkSession,
+        [(at, name, name in numeric) for at, name in enumerate(frame.columns)],
+        "position int, column_name string, is_numeric boolean",
+    )
+    return (
+        columns.join(totals, "position", "left")
+        .join(exact_quantiles(counts, ["position"], "value"), "position", "left")
+        .withColumn("mean", F.col("total") / F.col("n"))
+        .selectExpr(
+            "column_name",
+            "if(is_numeric, 'numeric', 'text') AS kind",
+            "coalesce(n, 0) AS n",
+            "coalesce(n_missing, 0) AS n_missing",
+            *(f"if(is_numeric, {figure}, NULL) AS {figure}" for figure in SUMMARY_FIGURES),
+        )
     )
-    if not counts.rows:
-        kinds = [(name, "numeric" if name in numeric else "text", 0, 0) for name in frame.columns]
-        sizes = local_frame(frame.sparkSession, kinds, sizes.schema.toDDL())
-    figures = exact_quantiles(counts, keys, "value").where(is_numeric)
-    return sizes.join(figures.select(*keys, *SUMMARY_FIGURES), keys, "left")
 
 
 def approximate_summary(frame: DataFrame, rank_error: float) -> DataFrame:
     """Per numeric column: ``n``, exact extremes and mean, and quartiles within ``rank_error``."""
-    numeric = numeric_columns(frame)
 
     def figures(name: str) -> Column:
         q1, median, q3 = sketched_quantiles(name, rank_error)
-        own = F.lit(name), F.count(name), F.min(name), q1, median, F.avg(name), q3, F.max(name)
-        return F.struct(*(part.alias(at) for part, at in zip(own, ("column_name", "n", *SUMMARY_FIGURES))))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n"),
+            F.min(name).alias("minimum"),
+            q1,
+            median,
+            F.avg(name).alias("mean"),
+            q3,
+            F.max(name).alias("maximum"),
+        )
 
+    numeric = numeric_columns(frame)
     values = frame.withColumns({name: nan_to_null(f"double({name})") for name in numeric})
     return values.agg(F.array(*map(figures, numeric)).alias("figures")).select(F.inline("figures"))

@@ -1,21 +1,37 @@
-"""Quantiles per group, exact or approximate, without gathering a group's values in one place."""
+"""Quantiles per group, exact or approximate, without gathering a group's values in one place.
+
+Exact quantiles sort very little. Rows are counted per value, and the counts are added up in
+narrow bands of values. Only the values of the few bands that hold a quantile are then ordered.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import lookup
 from tallyfit.operators.ordering import running_totals
 from tallyfit.runtime import Measured, materialise
+from tallyfit.session import TASK_ROWS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# Up to this many distinct values, ordering them all is quicker than finding the bands.
+FEW_VALUES = 100_000
+# A band spans about half a percent. Doubles of either sign cover fewer than 2,200 doublings,
+# which bounds the bands of a group whatever the data.
+_BANDS_PER_DOUBLING = 128
+_DOUBLINGS = 2_200
+_MAX_BANDS = 2 * _DOUBLINGS * _BANDS_PER_DOUBLING
+
 
+def count_values(frame: DataFrame, keys: Sequence[str], value: str, **figures: Column) -> Measured:
+    """Reduce rows to one per group and value, with its number of ``copies``.
 
-def count_values(frame: DataFrame, keys: Sequence[str], value: str) -> Measured:
-    """Reduce rows to one per group and value, with its number of ``copies``."""
-    return materialise(frame.groupBy(*keys, value).agg(F.count("*").alias("copies")))
+    Any ``figures`` are taken over the reduced rows, as by :func:`materialise`.
+    """
+    return materialise(frame.groupBy(*keys, value).agg(F.count("*").alias("copies")), **figures)
 
 
 def exact_quantiles(
@@ -24,27 +40,16 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
-    """Per group of :func:`count_values`: ``n``, ``minimum``, ``mean``, ``maximum`` and quantiles.
+    """Per group of :func:`count_values` with a non-null value: ``n`` and the named quantiles.
 
-    Nulls are ignored. The p-quantile lies at position 1 + (n - 1)p of the sorted values,
-    interpolated linearly.
+    The p-quantile lies at position 1 + (n - 1)p of the sorted values, interpolated linearly.
     """
-    present = counts.frame.where(F.isnotnull(value))
-    ranked = running_totals(present, keys, [value], ["copies"], largest_group=counts.rows)
-    return ranked.groupBy(*keys).agg(
-        F.sum("copies").alias("n"),
-        F.min(value).alias("minimum"),
-        F.expr(f"try_divide(sum(double({value}) * copies), sum(copies))").alias("mean"),
-        F.max(value).alias("maximum"),
-        *(_interpolated(value, p).alias(name) for name, p in probabilities.items()),
-    )
-
-
-def _interpolated(value: str, probability: float) -> Column:
-    offset = f"(copies_total - 1) * {probability!r}D"
-    below = f"min(if(copies_upto > floor({offset}), {value}, NULL))"
-    above = f"min(if(copies_upto > ceil({offset}), {value}, NULL))"
-    return F.expr(f"{below} + (double({above}) - {below}) * max({offset} - floor({offset}))")
+    values, largest = counts.frame.where(F.isnotnull(value)), counts.rows
+    if largest > min(FEW_VALUES, TASK_ROWS.of(values.sparkSession)):
+        values, largest = _pool_other_bands(values, keys, value, probabilities.values())
+    quantiles = [_interpolated(value, p).alias(name) for name, p in probabilities.items()]
+    ranked = running_totals(values, keys, [value], ["copies"], largest_group=largest)
+    return ranked.groupBy(*keys).agg(F.sum("copies").alias("n"), *quantiles)
 
 
 def sketched_quantiles(
@@ -56,3 +61,41 @@ def sketched_quantiles(
     """
     sketch = F.percentile_approx(value, list(probabilities.values()), round(2 / rank_error))
     return [sketch[at].alias(name) for at, name in enumerate(probabilities)]
+
+
+def _pool_other_bands(
+    values: DataFrame, keys: Sequence[str], value: str, probabilities: Iterable[float]
+) -> tuple[DataFrame, int]:
+    """Reduce each band without a quantile to one row. Returns the rows and how many they are."""
+    size = f"(log2(abs(double({value}))) + {_DOUBLINGS // 2}) * {_BANDS_PER_DOUBLING}"
+    banded = values.selectExpr("*", f"coalesce(sign({value}) * rint({size}), 0) AS _band")
+    bands = banded.groupBy(*keys, "_band").agg(
+        F.min(value).alias(value), F.sum("copies").alias("copies"), F.count("*").alias("_values")
+    )
+    holds_quantile = " OR ".join(
+        f"(copies_upto > floor({_offset(p)}) AND copies_upto - copies <= ceil({_offset(p)}))"
+        for p in probabilities
+    )
+    ranked = running_totals(bands, keys, ["_band"], ["copies"], largest_group=_MAX_BANDS)
+    marked = materialise(
+        ranked.selectExpr(*bands.columns, f"{holds_quantile} AS _wanted"),
+        wanted=F.count_if("_wanted"),
+        remaining=F.expr("coalesce(sum(if(_wanted, _values, 1)), 0)"),
+    )
+    wanted = marked.where("_wanted", marked.figures["wanted"]).select(*keys, "_band", "_wanted")
+    kept = lookup(banded, wanted, [*keys, "_band"], match_nulls=True).where("_wanted")
+    pooled = marked.frame.where("NOT _wanted")
+    rows = kept.select(*values.columns).union(pooled.select(*values.columns))
+    return rows, marked.figures["remaining"]
+
+
+def _offset(probability: float) -> str:
+    """SQL for the quantile's position among a group's sorted values, counted from 0."""
+    return f"((copies_total - 1) * {probability!r}D)"
+
+
+def _interpolated(value: str, probability: float) -> Column:
+    offset = _offset(probability)
+    below = f"min(if(copies_upto > floor({offset}), {value}, NULL))"
+    above = f"min(if(copies_upto > ceil({offset}), {value}, NULL))"
+    return F.expr(f"{below} + (double({above}) - {below}) * max({offset} - floor({offset}))")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import flag_members, lookup
 from tallyfit.operators.ordering import first_per_group, with_place
-from tallyfit.runtime import Measured, materialise, measure
+from tallyfit.runtime import Measured, materialise
 
 BLOCK = 64
 _SEEN_BIT = f"shiftleft(1L, int(_rank % {BLOCK}))"
@@ -30,30 +30,37 @@ def top_unseen(
     item: str,
     order: Sequence[Column | str],
     count: int,
+    user_details: DataFrame | None = None,
 ) -> DataFrame:
     """For every user in ``seen``, the first ``count`` of ``items`` that they have not seen.
 
     ``items`` has one row per item, and ``order`` must leave no ties among them. The result has
-    the user, the ``place`` from 1, and the columns of ``items``.
+    the user, the columns of their row in ``user_details``, the ``place`` from 1, and the columns
+    of ``items``.
     """
-    ranking = materialise(with_place(items, order).selectExpr(*items.columns, "place - 1 AS _rank"))
-    top = measure(ranking.frame.where(f"_rank < {BLOCK}"))
+    placed = with_place(materialise(items), order)
+    ranking = materialise(placed.selectExpr(*items.columns, "place - 1 AS _rank"))
+    top = ranking.where(f"_rank < {BLOCK}", at_most=BLOCK)
     pairs = seen.select(user, item)
-    masks = materialise(
+    users = (
         lookup(pairs, top.select(item, "_rank"), item)
         .groupBy(user)
-        .agg(F.expr(f"coalesce(bit_or({_SEEN_BIT}), 0L) AS _mask")),
-        most_seen=F.max(F.bit_count("_mask")),
+        .agg(F.expr(f"coalesce(bit_or({_SEEN_BIT}), 0L) AS _mask"))
     )
+    if user_details is not None:
+        users = users.join(user_details, user, "left")
+    masks = materialise(users, most_seen=F.max(F.bit_count("_mask")))
+
     room = BLOCK - count if ranking.rows > BLOCK else BLOCK
     settled = masks.frame.where(F.bit_count("_mask") <= room)
-    found = _pick(settled.selectExpr(user, f"{_FREE_BITS} AS _free"), top, user, count)
+    found = _pick(settled.withColumn("_free", F.expr(_FREE_BITS)), top, count)
     if (masks.figures["most_seen"] or 0) > room:
         avid = masks.frame.where(F.bit_count("_mask") > room)
-        their_pairs = flag_members(pairs, avid, user, "_avid").where("_avid")
+        their_pairs = flag_members(pairs, {"_avid": avid.select(user)}).where("_avid")
         ranks = lookup(their_pairs, ranking.select(item, "_rank"), item)
-        found = found.unionByName(_pick(_free_ranks(ranks, avid, user, count), ranking, user, count))
-    return found.select(user, "place", *items.columns)
+        free = avid.join(_free_ranks(ranks, avid, user, count), user)
+        found = found.unionByName(_pick(free, ranking, count))
+    return found.select(*users.drop("_mask").columns, "place", *items.columns)
 
 
 def _free_ranks(ranks: DataFrame, users: DataFrame, user: str, count: int) -> DataFrame:
@@ -81,11 +88,12 @@ def _free_ranks(ranks: DataFrame, users: DataFrame, user: str, count: int) -> Da
     )
 
 
-def _pick(free: DataFrame, ranking: Measured, user: str, count: int) -> DataFrame:
-    """Turn each user's rising free ranks into rows with the items at those ranks."""
+def _pick(users: DataFrame, ranking: Measured, count: int) -> DataFrame:
+    """Turn each user's rising ``_free`` ranks into rows with the items at those ranks."""
     picked = (
-        free.select(user, F.posexplode(F.slice("_free", 1, count)).alias("_before", "_rank"))
+        users.select("*", F.posexplode(F.slice("_free", 1, count)).alias("place", "_rank"))
         .where(F.col("_rank") < ranking.rows)
-        .selectExpr(user, "_before + 1 AS place", "bigint(_rank) AS _rank")
+        .withColumns({"place": F.col("place") + 1, "_rank": F.col("_rank").cast("bigint")})
+        .drop("_free")
     )
     return lookup(picked, ranking, "_rank")

@@ -22,25 +22,18 @@ def stack_named(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
 
 
-def to_long(
-    frame: DataFrame, columns: Sequence[str], name: str, value: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per input row and column: the column's ``name`` and its ``value`` as a double."""
-    numbers = frame.selectExpr(*keep, *(f"try_cast({c} AS double) AS {c}" for c in columns))
-    return numbers.unpivot(list(keep), list(columns), name, value)
+def each_value(columns: Sequence[str], position: str, value: str = "value") -> Column:
+    """Generator: the long form of a row, as each column's ``position`` and its double ``value``.
 
-
-def predictor_values(predictors: Sequence[str]) -> Column:
-    """Generator: a row per predictor, with its position as ``predictor`` and its ``value``.
-
-    Grouping by position is cheaper than by name; :func:`predictor_name` restores that afterwards.
+    Grouping by position is cheaper than by name, which :func:`name_at` restores afterwards.
     """
-    values = ", ".join(f"double({name})" for name in predictors)
-    return F.posexplode(F.expr(f"array({values})")).alias("predictor", "value")
+    values = ", ".join(f"double({column})" for column in columns)
+    return F.posexplode(F.expr(f"array({values})")).alias(position, value)
 
 
-def predictor_name(predictors: Sequence[str]) -> Column:
-    return F.get(text_array(predictors), "predictor").alias("predictor")
+def name_at(position: str, names: Iterable[str]) -> Column:
+    """The column ``position`` with each position, from 0, replaced by the name there."""
+    return F.get(text_array(names), position).alias(position)
 
 
 def pieces(text: str, separator: str) -> Column:

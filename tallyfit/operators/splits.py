@@ -41,6 +41,10 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where("subset = 'test'")
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Split:
+        """The same split with other columns; ``change`` must keep every row."""
+        return Split(change(self.rows), self.n_train, self.n_test)
+
 
 def exact_split(frame: DataFrame, key: str, train_share: float, seed: int) -> Split:
     """Put exactly ``train_share`` of the rows, rounded to the nearest, into the training set."""
@@ -56,8 +60,9 @@ def quartile_strata(frame: DataFrame, value: str) -> Column:
 
     An interval includes its upper end, and the first also its lower end.
     """
-    figures = exact_quantiles(count_values(frame, [], value), [], value).first()
-    cuts = {figures.q1, figures.median, figures.q3} - {figures.minimum, figures.maximum}
+    counts = count_values(frame, [], value, least=F.min(value), greatest=F.max(value))
+    quartiles = exact_quantiles(counts, [], value).drop("n").first()
+    cuts = set(quartiles) - set(counts.figures.values())
     return sum(((F.col(value) > cut).cast("int") for cut in sorted(cuts)), F.lit(1))
 
 
@@ -83,10 +88,13 @@ def closed_world_holdout(
     Every other row is ``kept``, so a model learned from those knows each entity it is tested on.
     Only the drawn rows are joined, and only to the few entities that have no undrawn row.
     """
-    drawn = frame.where("drawn")
-    for entity in entities:
-        unseen = frame.groupBy(entity).agg(F.bool_and("drawn").alias("unseen")).where("unseen")
-        drawn = flag_members(drawn, unseen, entity, f"_unseen_{entity}")
+
+    def unseen(entity: str) -> DataFrame:
+        per_entity = frame.groupBy(entity).agg(F.bool_and("drawn").alias("all_drawn"))
+        return per_entity.where("all_drawn").select(entity)
+
+    strangers = {f"_unseen_{entity}": unseen(entity) for entity in entities}
+    drawn = flag_members(frame.where("drawn"), strangers)
     cold = F.expr(" OR ".join(f"_unseen_{entity} OR {entity} IS NULL" for entity in entities))
     tested = drawn.select(*frame.columns, F.when(cold, kept).otherwise(held).alias("subset"))
     return frame.where("NOT drawn").withColumn("subset", F.lit(kept)).unionByName(tested)

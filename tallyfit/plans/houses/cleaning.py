@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import compact_date, zero_padded
-from tallyfit.functions.numbers import finite_or_null
+from tallyfit.functions.numbers import finite_or_null, is_missing
 from tallyfit.functions.parsing import parse_money
-from tallyfit.operators.profile import missing_counts
-from tallyfit.operators.reshape import stack_named
+from tallyfit.operators.ordering import first_per_group
+from tallyfit.runtime import materialise
 from tallyfit.sources.tables import SALE_FIELDS, read_table
 
 # Ages are counted up to this year.
@@ -17,11 +17,14 @@ AS_OF_YEAR = 2024
 
 KEY = "sale_id"
 LABEL = "price"
-_DERIVED = ("renovated", "sale_year", "sale_month", "sale_day", "age")
-CLEAN_COLUMNS = (*(name for name in SALE_FIELDS if name not in ("house_id", "sale_date")), *_DERIVED)
+CLEAN_COLUMNS = (
+    *(name for name in SALE_FIELDS if name not in ("house_id", "sale_date")),
+    *("renovated", "sale_year", "sale_month", "sale_day", "age"),
+)
 CATEGORIES = ("zipcode", "sale_month")
 NUMERIC_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in CATEGORIES)
 PREDICTORS = tuple(name for name in CLEAN_COLUMNS if name != LABEL)
+_TEXT_FIELDS = ("price", "sale_date")
 
 
 def clean_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -30,16 +33,17 @@ def clean_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     A house's age counts from its renovation if it had one. What cannot be read becomes null,
     as do NaN and infinities. Columns that are not fields of a sale are kept in front.
     """
-    return _with_derived(_with_finite_numbers(sales).withColumns(_from_text()), as_of_year)
+    return _with_derived(sales.withColumns(_conversions()), as_of_year)
 
 
 def clean_complete_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The rows of :func:`clean_sales` that have no null."""
+    conversions = _conversions()
+    converted = F.struct(*(value.alias(name) for name, value in conversions.items()))
+    others = [name for name in sales.columns if name not in conversions]
     # Filters are not pushed through a generator, so the filter does not parse the text again.
-    parsed = F.struct(*(value.alias(name) for name, value in _from_text().items()))
-    others = [name for name in sales.columns if name not in _from_text()]
-    converted = _with_finite_numbers(sales).select(*others, F.inline(F.array(parsed)))
-    return _with_derived(converted, as_of_year).where(is_complete())
+    rows = sales.select(*others, F.inline(F.array(converted)))
+    return _with_derived(rows, as_of_year).where(is_complete())
 
 
 def is_complete() -> Column:
@@ -48,13 +52,57 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in checked))
 
 
-def _from_text() -> dict[str, Column]:
-    return {"price": parse_money("price"), "sale_date": compact_date("sale_date")}
+def conversion_audit(sales: DataFrame) -> DataFrame:
+    """Missing values per column before and after cleaning, and the text most often lost.
+
+    One pass counts the gaps for each pair of lost price and lost date, mostly none of either.
+    """
+    fields = {name: kind for name, kind in SALE_FIELDS.items() if name != "house_id"}
+    missing = {name: is_missing(name, kind) for name, kind in fields.items()}
+    lost = {name: ~missing[name] & value.isNull() for name, value in _conversions().items()}
+    flags = sales.select(
+        *_TEXT_FIELDS,
+        *(missing[name].alias(f"missing_{name}") for name in fields),
+        *(lost[name].alias(f"lost_{name}") for name in lost),
+    )
+    texts = [F.expr(f"if(lost_{name}, {name}, NULL) AS {name}") for name in _TEXT_FIELDS]
+    counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flags.columns[len(texts) :]]
+    groups = materialise(flags.groupBy(*texts).agg(*counts)).frame
+
+    columns = ", ".join(
+        f"""struct('{name}' AS column_name, coalesce(sum(missing_{name}), 0) AS missing_before,
+            coalesce(sum({f"lost_{name}" if name in lost else 0}), 0) AS n_lost)"""
+        for name in fields
+    )
+    totals = groups.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+    return totals.join(_commonest_lost(groups), "column_name", "left").selectExpr(
+        "column_name",
+        "missing_before",
+        "missing_before + n_lost AS missing_after",
+        "n_lost",
+        "commonest_lost",
+    )
+
+
+def house_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales, cleaned."""
+    return clean_sales(read_table(spark, data_dir, "houses"))
+
+
+def complete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales without any null: the rows that models learn from."""
+    return clean_complete_sales(read_table(spark, data_dir, "houses"))
+
+
+def house_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that cleaning loses, per column."""
+    return conversion_audit(read_table(spark, data_dir, "houses"))
 
 
-def _with_finite_numbers(sales: DataFrame) -> DataFrame:
-    doubles = [name for name, kind in SALE_FIELDS.items() if kind == "double"]
-    return sales.withColumns({name: finite_or_null(name) for name in doubles})
+def _conversions() -> dict[str, Column]:
+    """The fields whose values cleaning may lose, as they are after it."""
+    doubles = {name: finite_or_null(name) for name, kind in SALE_FIELDS.items() if kind == "double"}
+    return {"price": parse_money("price"), "sale_date": compact_date("sale_date"), **doubles}
 
 
 def _with_derived(converted: DataFrame, as_of_year: int) -> DataFrame:
@@ -70,38 +118,14 @@ def _with_derived(converted: DataFrame, as_of_year: int) -> DataFrame:
     return converted.withColumns(derived).selectExpr(*kept, *CLEAN_COLUMNS)
 
 
-def conversion_audit(sales: DataFrame) -> DataFrame:
-    """Missing values per column before and after cleaning, and the text most often lost."""
-    raw = sales.select(*SALE_FIELDS).drop("house_id")
-    before = missing_counts(raw).selectExpr("column_name", "n_missing AS missing_before")
-    converted = _with_finite_numbers(raw).withColumns(_from_text())
-    after = missing_counts(converted).selectExpr("column_name", "n_missing AS missing_after")
-    commonest = {
-        name: raw.where(F.isnotnull(name) & F.isnull(value))
-        .groupBy(F.col(name).alias("commonest_lost"))
-        .count()
-        .orderBy(F.desc("count"), "commonest_lost")
-        .limit(1)
-        .drop("count")
-        for name, value in _from_text().items()
-    }
-    return (
-        before.join(after, "column_name")
-        .withColumn("n_lost", F.expr("missing_after - missing_before"))
-        .join(stack_named("column_name", commonest), "column_name", "left")
+def _commonest_lost(groups: DataFrame) -> DataFrame:
+    """Per text field, the text lost most often; of equals, the first in byte order."""
+    losses = ", ".join(f"'{name}', {name}, lost_{name}" for name in _TEXT_FIELDS)
+    per_text = (
+        groups.selectExpr(f"stack({len(_TEXT_FIELDS)}, {losses}) AS (column_name, text, n)")
+        .where("n > 0")
+        .groupBy("column_name", "text")
+        .agg(F.sum("n").alias("n"))
     )
-
-
-def house_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sales, cleaned."""
-    return clean_sales(read_table(spark, data_dir, "houses"))
-
-
-def complete_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales without any null: the rows that models learn from."""
-    return clean_complete_sales(read_table(spark, data_dir, "houses"))
-
-
-def house_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that cleaning loses, per column."""
-    return conversion_audit(read_table(spark, data_dir, "houses"))
+    commonest = first_per_group(per_text, ["column_name"], [F.desc("n"), "text"], 1)
+    return commonest.selectExpr("column_name", "text AS commonest_lost")

@@ -9,7 +9,7 @@ from tallyfit.operators.boxplots import box_outliers, box_stats
 from tallyfit.operators.correlation import correlation_matrix, screen_predictors
 from tallyfit.operators.histograms import cell_grid, histogram, scatter_grid
 from tallyfit.operators.profile import approximate_summary, summary
-from tallyfit.operators.reshape import to_long
+from tallyfit.operators.reshape import each_value, name_at
 from tallyfit.plans.houses.cleaning import KEY, LABEL, NUMERIC_COLUMNS, complete_sales, house_clean
 
 NUMERIC_PREDICTORS = tuple(name for name in NUMERIC_COLUMNS if name != LABEL)
@@ -33,6 +33,22 @@ BOX_RANK_ERROR = 0.005
 _BOX_KEYS = ("category", "level")
 
 
+def screen_prices(sales: DataFrame) -> DataFrame:
+    return screen_predictors(sales, NUMERIC_PREDICTORS, LABEL, SCREEN_THRESHOLD)
+
+
+def bin_prices(sales: DataFrame) -> DataFrame:
+    return histogram(sales.withColumn("series", F.lit(0)), "series", LABEL).drop("series")
+
+
+def box_prices(sales: DataFrame, rank_error: float | None = None) -> DataFrame:
+    return _named(box_stats(_prices_by_level(sales), _BOX_KEYS, LABEL, rank_error))
+
+
+def map_prices(sales: DataFrame) -> DataFrame:
+    return cell_grid(sales, "lon", "lat", LABEL, CELLS_PER_DEGREE)
+
+
 def house_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, extremes, exact quartiles and mean of every cleaned column."""
     return summary(house_clean(spark, data_dir).drop(KEY))
@@ -50,8 +66,7 @@ def house_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric column's own correlation and least-squares line with price."""
-    sales = house_clean(spark, data_dir)
-    return screen_predictors(sales, NUMERIC_PREDICTORS, LABEL, SCREEN_THRESHOLD)
+    return screen_prices(house_clean(spark, data_dir))
 
 
 def price_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,30 +76,33 @@ def price_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales in 30 price bins of equal width."""
-    prices = house_clean(spark, data_dir).withColumn("series", F.lit(LABEL))
-    return histogram(prices, "series", LABEL).drop("series")
+    return bin_prices(house_clean(spark, data_dir))
 
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of price for every level of nine categories."""
-    return box_stats(_prices_by_level(spark, data_dir), _BOX_KEYS, LABEL)
+    return box_prices(house_clean(spark, data_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot figures with quartiles from sketches, which shuffles no prices."""
-    return box_stats(_prices_by_level(spark, data_dir), _BOX_KEYS, LABEL, BOX_RANK_ERROR)
+    return box_prices(house_clean(spark, data_dir), BOX_RANK_ERROR)
 
 
 def price_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale, once for every category in whose level its price is an outlier."""
-    outliers = box_outliers(_prices_by_level(spark, data_dir), _BOX_KEYS, LABEL)
-    return outliers.select(KEY, *_BOX_KEYS, LABEL, "side", "fence")
+    outliers = box_outliers(_prices_by_level(house_clean(spark, data_dir)), _BOX_KEYS, LABEL)
+    return _named(outliers).select(KEY, *_BOX_KEYS, LABEL, "side", "fence")
 
 
 def price_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices per cell of a longitude and latitude grid."""
-    return cell_grid(house_clean(spark, data_dir), "lon", "lat", LABEL, CELLS_PER_DEGREE)
+    return map_prices(house_clean(spark, data_dir))
+
+
+def _prices_by_level(sales: DataFrame) -> DataFrame:
+    return sales.select(KEY, LABEL, each_value(BOX_CATEGORIES, *_BOX_KEYS))
 
 
-def _prices_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_long(house_clean(spark, data_dir), BOX_CATEGORIES, *_BOX_KEYS, keep=[KEY, LABEL])
+def _named(figures: DataFrame) -> DataFrame:
+    return figures.withColumn("category", name_at("category", BOX_CATEGORIES))

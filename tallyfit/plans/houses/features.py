@@ -29,16 +29,16 @@ def numeric_sales(sales: DataFrame, months: Sequence[str] | None = None) -> Data
     The code is the month's position among ``months``, by default those that occur in the sales.
     """
     month = ordinal_code("sale_month", levels_of(sales, "sale_month") if months is None else months)
-    return _with_numeric_zipcode(sales).withColumn("sale_month", month)
+    return with_numeric_zipcode(sales).withColumn("sale_month", month)
 
 
 def numeric_moments(sales: DataFrame) -> Moments:
     """The moments of :func:`numeric_sales`, without its pass to find the months."""
-    moments = moments_of(_with_numeric_zipcode(sales), [*PREDICTORS, LABEL])
+    moments = moments_of(with_numeric_zipcode(sales), [*PREDICTORS, LABEL])
     return moments.with_ordinal_codes("sale_month")
 
 
-def _with_numeric_zipcode(sales: DataFrame) -> DataFrame:
+def with_numeric_zipcode(sales: DataFrame) -> DataFrame:
     return sales.withColumn("zipcode", F.expr("int(zipcode)"))
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.hashing import random_fold
-from tallyfit.models.diagnostics import normal_qq, residual_diagnostics
+from tallyfit.models import diagnostics
 from tallyfit.models.linear import LeastSquares, least_squares, out_of_fold_prediction
 from tallyfit.models.selection import ablation, backward_elimination, inflation_factors
 from tallyfit.operators.metrics import regression_metrics
@@ -17,9 +17,10 @@ from tallyfit.plans.houses.cleaning import KEY, LABEL, PREDICTORS, complete_sale
 from tallyfit.plans.houses.features import SEED, numeric_moments
 from tallyfit.plans.houses.study import Study, predictions_of
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import table_path
+from tallyfit.sources.tables import table_paths
 
 CV_FOLDS = 5
+INFLUENTIAL_SALES = 20
 
 
 def _except(names: Sequence[str], *dropped: str) -> tuple[str, ...]:
@@ -75,12 +76,30 @@ def price_vif(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_ols_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sale's residual, leverage and influence in the full model."""
     sales = complete_sales(spark, data_dir)
-    return residual_diagnostics(sales, fit_price(sales, FULL), KEY)
+    return diagnostics.residual_diagnostics(sales, fit_price(sales, FULL), KEY)
 
 
 def price_residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's ordered standardised residuals against normal quantiles."""
-    return normal_qq(price_ols_diagnostics(spark, data_dir), "std_residual", KEY)
+    return diagnostics.normal_qq(price_ols_diagnostics(spark, data_dir), "std_residual", KEY)
+
+
+def price_residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extremes and exact quartiles of the residuals of the three nested models."""
+    sales = complete_sales(spark, data_dir)
+    return diagnostics.residual_quartiles(sales, fit_nested_models(sales))
+
+
+def price_residual_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the full model's residuals and their spread change over 30 bins of fitted price."""
+    sales = complete_sales(spark, data_dir)
+    return diagnostics.residual_trends(sales, fit_price(sales, FULL), KEY)
+
+
+def price_influential_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty sales that move the full model the most, by Cook's distance."""
+    sales = complete_sales(spark, data_dir)
+    return diagnostics.most_influential(sales, fit_price(sales, FULL), KEY, INFLUENTIAL_SALES)
 
 
 def price_model_equation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +131,7 @@ def price_ols_cross_validation(
 
     Stores ``predictions`` and the ``metrics`` of each fold.
     """
-    store = Store.for_job(spark, "linear-cross-validation", output, [table_path(data_dir, "houses")])
+    store = Store.for_job(spark, "linear-cross-validation", output, table_paths(data_dir, "houses"))
 
     def predict() -> DataFrame:
         sales = complete_sales(spark, data_dir).withColumn("fold", random_fold(KEY, CV_FOLDS, SEED))
@@ -134,15 +153,18 @@ def house_linear_study(spark: SparkSession, data_dir: str, output: str | None =
     study = Study.open(spark, "linear-study", data_dir, output)
     split = study.split
     fits = fit_nested_models(split.train)
-    predictions = split.rows.select(
-        KEY, LABEL, "subset", *(fit.model.prediction().alias(f"pred_{name}") for name, fit in fits.items())
-    )
+    predicted = [fit.model.prediction().alias(f"pred_{name}") for name, fit in fits.items()]
+    predictions = split.rows.select(KEY, LABEL, "subset", *predicted)
+
+    def per_model(table: Callable[[LeastSquares, SparkSession], DataFrame]) -> DataFrame:
+        return stack_named("model", {name: table(fit, spark) for name, fit in fits.items()})
+
     tables = {
         "predictions": lambda: predictions,
-        "diagnostics": lambda: residual_diagnostics(split.train, fits["full"], KEY),
+        "diagnostics": lambda: diagnostics.residual_diagnostics(split.train, fits["full"], KEY),
         "metrics": lambda: regression_metrics(predictions, LABEL, "pred_final", by=["subset"]),
-        "coefficients": lambda: stack_named("model", {n: fit.coefficients(spark) for n, fit in fits.items()}),
-        "summaries": lambda: stack_named("model", {n: fit.summary(spark) for n, fit in fits.items()}),
+        "coefficients": lambda: per_model(LeastSquares.coefficients),
+        "summaries": lambda: per_model(LeastSquares.summary),
         "inflation_factors": lambda: _inflation_factors(spark, fits),
         "equation": lambda: fits["final"].equation(spark),
     }
@@ -150,4 +172,5 @@ def house_linear_study(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _inflation_factors(spark: SparkSession, fits: dict[str, LeastSquares]) -> DataFrame:
-    return stack_named("model", {name: inflation_factors(spark, fits[name]) for name in ("full", "reduced")})
+    factors = {name: inflation_factors(spark, fits[name]) for name in ("full", "reduced")}
+    return stack_named("model", factors)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from tallyfit.plans.houses.penalised import L1_SHARES, validate_penalties
 from tallyfit.plans.houses.study import Study, predictions_of
 from tallyfit.plans.houses.svr import predict_svr
 from tallyfit.plans.houses.trees import predict_tree
-from tallyfit.runtime import concurrently, local_frame, spread
+from tallyfit.runtime import local_frame, spread, together
 from tallyfit.sources.store import Store
 from tallyfit.sources.text import read_lines
 
@@ -48,19 +47,15 @@ def run_house_price_job(
     A rerun fits only the models whose predictions are not there yet.
     """
     store = Store.for_job(spark, "house-price-job", output, [sale_files], seed)
-    parsed = store.write("parsed", with_row_key(parse_sale_lines(read_lines(spark, sale_files)), KEY))
-    prepared = {
-        "sales": lambda: spread(clean_complete_sales(parsed)),
-        "incomplete": lambda: clean_sales(parsed).where(~is_complete()),
-        "missing_values": lambda: conversion_audit(parsed),
-    }
-    study = Study(store, store.tables(prepared)["sales"], seed)
-    store.write("split", study.numeric_split.rows.select(KEY, "subset"))
-
-    fits = {name: partial(_predict_with, study, name, model) for name, model in SINGLE_MODELS.items()}
-    done = concurrently(spark, {**fits, "penalised": partial(_predict_penalised, study)})
-    predictions = {**done.pop("penalised"), **done}
-    return store.write("leaderboard", leaderboard(predictions))
+    study = Study(store, _store_sales(store, sale_files), seed)
+    split = study.numeric_split.rows.select(KEY, "subset")
+    *single, penalised, _ = together(
+        spark,
+        *(partial(_predict_with, study, name) for name in SINGLE_MODELS),
+        lambda: _predict_penalised(study),
+        lambda: store.write("split", split),
+    )
+    return store.write("leaderboard", leaderboard(dict(zip(SINGLE_MODELS, single)) | penalised))
 
 
 def leaderboard(predictions: dict[str, DataFrame]) -> DataFrame:
@@ -87,8 +82,20 @@ def leaderboard(predictions: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _predict_with(study: Study, name: str, predict: Callable[[Study], DataFrame]) -> DataFrame:
-    return study.store.table(_predictions_table(name), lambda: predict(study))
+def _store_sales(store: Store, sale_files: str) -> DataFrame:
+    """Parse the files once, report on their gaps, and return the complete sales."""
+    sales = parse_sale_lines(read_lines(store.spark, sale_files))
+    parsed = store.write("parsed", with_row_key(sales, KEY))
+    tables = {
+        "sales": lambda: clean_complete_sales(spread(parsed, KEY)),
+        "incomplete": lambda: clean_sales(parsed).where(~is_complete()),
+        "missing_values": lambda: conversion_audit(parsed),
+    }
+    return store.tables(tables)["sales"]
+
+
+def _predict_with(study: Study, model: str) -> DataFrame:
+    return study.store.table(_predictions_table(model), lambda: SINGLE_MODELS[model](study))
 
 
 def _predict_penalised(study: Study) -> dict[str, DataFrame]:

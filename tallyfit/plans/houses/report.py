@@ -2,49 +2,70 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.functions.numbers import plain_decimal
-from tallyfit.operators.profile import SUMMARY_FIGURES
+from tallyfit.operators.correlation import correlation_matrix
+from tallyfit.operators.profile import SUMMARY_FIGURES, summary
 from tallyfit.operators.reshape import stack_named
-from tallyfit.plans.houses import cleaning, exploration
-from tallyfit.sources.store import Store
-from tallyfit.sources.tables import table_path
-
-REPORT_TABLES = (
-    exploration.house_summary,
-    exploration.price_box_stats,
-    exploration.house_correlation_matrix,
-    exploration.price_feature_screen,
-    exploration.price_histogram,
-    exploration.price_geo_grid,
-    cleaning.house_conversion_audit,
-    cleaning.house_clean,
+from tallyfit.plans.houses.cleaning import (
+    KEY,
+    NUMERIC_COLUMNS,
+    clean_sales,
+    conversion_audit,
+    is_complete,
 )
+from tallyfit.plans.houses.exploration import bin_prices, box_prices, map_prices, screen_prices
+from tallyfit.sources.store import Store
+from tallyfit.sources.tables import read_table, table_paths
 
 
 def house_exploration_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the cleaned sales and each exploration query as tables; return their main figures."""
-    store = Store.for_job(spark, "house-report", output, [table_path(data_dir, "houses")])
-    tables = store.tables({query.__name__: partial(query, spark, data_dir) for query in REPORT_TABLES})
+    """Store seven exploration queries as tables under their names; return their main figures.
+
+    The sales are cleaned once, into ``house_clean``, and the exploration reads that table.
+    """
+    store = Store.for_job(spark, "house-report", output, table_paths(data_dir, "houses"))
+    raw = read_table(spark, data_dir, "houses")
+    tables = store.tables(
+        {
+            "house_clean": lambda: clean_sales(raw),
+            "house_conversion_audit": lambda: conversion_audit(raw),
+        }
+    )
+    sales = tables["house_clean"]
+    complete = sales.where(is_complete())
+    tables |= store.tables(
+        {
+            "house_summary": lambda: summary(sales.drop(KEY)),
+            "price_box_stats": lambda: box_prices(sales),
+            "house_correlation_matrix": lambda: correlation_matrix(complete, NUMERIC_COLUMNS),
+            "price_feature_screen": lambda: screen_prices(sales),
+            "price_histogram": lambda: bin_prices(sales),
+            "price_geo_grid": lambda: map_prices(sales),
+        }
+    )
+    return _digest(tables)
+
+
+def _digest(tables: Mapping[str, DataFrame]) -> DataFrame:
     audit = tables["house_conversion_audit"].selectExpr(
         "column_name", "missing_before AS before", "missing_after AS after"
     )
     numeric = tables["house_summary"].where("kind = 'numeric'")
+    boxes, cells = tables["price_box_stats"], tables["price_geo_grid"]
     sections = {
         "missing": audit.unpivot("column_name", ["before", "after"], "item", "value"),
         "summary": numeric.unpivot("column_name", SUMMARY_FIGURES, "item", "value"),
         "correlation": tables["house_correlation_matrix"].select("column_a", "column_b", "r"),
         "scatter": tables["price_feature_screen"].selectExpr("predictor", "'slope'", "slope"),
         "histogram": tables["price_histogram"].selectExpr("'price'", "string(bin)", "n"),
-        "box_median": tables["price_box_stats"].select("category", plain_decimal("level"), "median"),
-        "map": tables["price_geo_grid"].selectExpr(
-            "'price'", "concat(lon_cell, ',', lat_cell)", "mean_price"
-        ),
+        "box_median": boxes.select("category", plain_decimal("level"), "median"),
+        "map": cells.selectExpr("'price'", "concat(lon_cell, ',', lat_cell)", "mean_price"),
     }
     named = {name: section.toDF("variable", "item", "value") for name, section in sections.items()}
     return stack_named("section", named)

@@ -10,12 +10,12 @@ from tallyfit.plans.houses.cleaning import LABEL, clean_sales, complete_sales
 from tallyfit.plans.houses.linear import FINAL, fit_price
 from tallyfit.plans.houses.loading import parse_sale_lines
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import read_table, table_path
+from tallyfit.sources.tables import read_table, table_paths
 
 
 def save_price_model(spark: SparkSession, data_dir: str, output: str) -> None:
     """Fit the final model on all complete sales and store it with its category levels."""
-    store = Store.for_job(spark, "price-model", output, [table_path(data_dir, "houses")])
+    store = Store.for_job(spark, "price-model", output, table_paths(data_dir, "houses"))
     store.table(
         "weights", lambda: fit_price(complete_sales(spark, data_dir), FINAL).model.to_frame(spark)
     )
@@ -36,7 +36,7 @@ def house_batch_scoring(spark: SparkSession, data_dir: str, output: str | None =
 
     Stores ``model``, ``scored_sales`` and ``status_counts``.
     """
-    inputs = [table_path(data_dir, name) for name in ("houses", "house_lines")]
+    inputs = table_paths(data_dir, "houses", "house_lines")
     store = Store.for_job(spark, "price-scoring", output, inputs)
     save_price_model(spark, data_dir, store.path("model"))
     model = load_price_model(spark, store.path("model"))

@@ -132,7 +132,8 @@ SELECT predictor, count(x) AS n,
        if(min(x) < max(x), regr_slope(price, x), NULL) AS slope,
        if(min(x) < max(x), regr_intercept(price, x), NULL) AS intercept,
        coalesce(abs(r) > 0.2, false) AS selected
-FROM (SELECT unnest({list(NUMERIC_PREDICTORS)}) AS predictor) LEFT JOIN ({_POINTS}) USING (predictor)
+FROM (SELECT unnest({list(NUMERIC_PREDICTORS)}) AS predictor)
+LEFT JOIN ({_POINTS}) USING (predictor)
 GROUP BY predictor"""
 
 PRICE_SCATTER_GRID = f"""{_WITH_SALES}

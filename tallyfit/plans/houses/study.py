@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyfit.operators.encoding import levels_of
 from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.splits import Split
-from tallyfit.plans.houses.cleaning import KEY, LABEL, complete_sales
+from tallyfit.plans.houses.cleaning import KEY, LABEL, clean_complete_sales
 from tallyfit.plans.houses.features import SEED, numeric_sales, split_sales
 from tallyfit.runtime import spread
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import table_path
+from tallyfit.sources.tables import read_table, table_paths
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,15 @@ class Study:
     seed: int = SEED
 
     @staticmethod
-    def open(spark: SparkSession, job: str, data_dir: str, output: str | None) -> Study:
-        """Start or resume a job on the ``houses`` table."""
-        store = Store.for_job(spark, job, output, [table_path(data_dir, "houses")])
-        return Study(store, store.table("sales", lambda: spread(complete_sales(spark, data_dir))))
+    def open(spark: SparkSession, job: str, data_dir: str, output: str | None = None) -> Study:
+        """Start or resume a job on the ``houses`` table, which is cleaned once into ``sales``."""
+        store = Store.for_job(spark, job, output, table_paths(data_dir, "houses"))
+        raw = read_table(spark, data_dir, "houses")
+        return Study(store, store.table("sales", lambda: clean_complete_sales(spread(raw, KEY))))
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.store.spark
 
     @cached_property
     def split(self) -> Split:
@@ -39,7 +45,15 @@ class Study:
     @cached_property
     def numeric_split(self) -> Split:
         """The same split, with every predictor as a number."""
-        return replace(self.split, rows=numeric_sales(self.split.rows))
+        return self.split.transform(self.as_numbers)
+
+    @cached_property
+    def months(self) -> list[str]:
+        return levels_of(self.sales, "sale_month")
+
+    def as_numbers(self, sales: DataFrame) -> DataFrame:
+        """Any cleaned sales with every predictor as a number, coded as in this study."""
+        return numeric_sales(sales, self.months)
 
     def publish(self, predict: Callable[[Study], DataFrame]) -> DataFrame:
         """Store a model's ``predictions`` and its ``metrics`` per subset; return the former."""

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.reshape import stack, with_row_key
 from tallyfit.operators.splits import closed_world_holdout, stratified_draw
-from tallyfit.plans.ratings.enrichment import is_usable
-from tallyfit.plans.ratings.loading import parse_movie_lines, parse_rating_lines
-from tallyfit.plans.ratings.splits import ENTITIES, HELD_SHARE, SEED
-from tallyfit.runtime import measure
+from tallyfit.plans.ratings.enrichment import ENTITIES, is_usable
+from tallyfit.plans.ratings.loading import parse_movie_lines, sort_out_rating_lines
+from tallyfit.plans.ratings.splits import HELD_SHARE, SEED
+from tallyfit.runtime import materialise, together
 from tallyfit.sources.store import Store
+from tallyfit.sources.tables import RATING_FIELDS
 from tallyfit.sources.text import read_lines
 
 SUBSETS = ("work", "holdout")
@@ -36,36 +37,38 @@ def build_rating_dataset(
     return stack(store_dataset(store, rating_files, movie_file, seed)).drop("row_key")
 
 
-def store_dataset(
-    store: Store, rating_files: str, movie_file: str, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Write the tables of :func:`build_rating_dataset`; return the working set and the holdout."""
-    lines = parse_rating_lines(read_lines(store.spark, rating_files))
-    catalogue = parse_movie_lines(read_lines(store.spark, movie_file)).drop("raw_line")
-    loaded = store.tables(
-        {
-            # The text is parsed once, and kept only where the line is of no use.
-            "parsed": lambda: lines.withColumn("raw_line", F.when(~is_usable(), F.col("raw_line"))),
-            "catalogue": lambda: with_row_key(catalogue, "entry_key"),
-        }
+def store_dataset(store: Store, rating_files: str, movie_file: str, seed: int) -> list[DataFrame]:
+    """Write the tables of :func:`build_rating_dataset`; return the working set and the holdout.
+
+    The text is parsed once, into ``joined``, which all later steps read.
+    """
+    joined = store.table("joined", lambda: _join_files(store.spark, rating_files, movie_file))
+    unusable = joined.where(~is_usable()).select("raw_line", *RATING_FIELDS)
+    subsets, _ = together(
+        store.spark,
+        lambda: _store_subsets(store, joined.where(is_usable()).drop("raw_line"), seed),
+        lambda: store.write("set_aside", unusable),
+    )
+    return subsets
+
+
+def _join_files(spark: SparkSession, rating_files: str, movie_file: str) -> DataFrame:
+    """One keyed row per usable rating and matching catalogue line, and one per other line."""
+    entries = parse_movie_lines(read_lines(spark, movie_file)).drop("raw_line")
+    catalogue = with_row_key(entries, "entry_key").withColumnRenamed("movie_id", "listed_as")
+    lines = with_row_key(sort_out_rating_lines(read_lines(spark, rating_files)), "row_key")
+    named = lines.withColumn("listed_as", F.when(is_usable(), F.col("movie_id")))
+    return (
+        lookup(named, materialise(catalogue), "listed_as")
+        .withColumn("row_key", F.xxhash64("row_key", "entry_key"))
+        .drop("entry_key", "listed_as")
     )
-    parsed = loaded["parsed"]
-    ratings = store.tables(
-        {
-            "set_aside": lambda: parsed.where(~is_usable()),
-            "joined": lambda: _joined(parsed.where(is_usable()).drop("raw_line"), loaded["catalogue"]),
-        }
-    )["joined"]
 
+
+def _store_subsets(store: Store, ratings: DataFrame, seed: int) -> list[DataFrame]:
     if all(map(store.has, SUBSETS)):
-        return store.read("work"), store.read("holdout")
+        return [store.read(name) for name in SUBSETS]
     drawn = stratified_draw(ratings, "row_key", "rating", HELD_SHARE, seed, purpose="holdout")
     split = closed_world_holdout(drawn.drop("stratum"), ENTITIES, *SUBSETS)
-    subsets = store.tables({name: partial(split.where, F.col("subset") == name) for name in SUBSETS})
-    return subsets["work"], subsets["holdout"]
-
-
-def _joined(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """One keyed row per rating and matching catalogue line. Keys come first, on narrow rows."""
-    rows = lookup(with_row_key(ratings, "row_key"), measure(catalogue), "movie_id")
-    return rows.withColumn("row_key", F.xxhash64("row_key", "entry_key")).drop("entry_key")
+    builds = {name: partial(split.where, F.col("subset") == name) for name in SUBSETS}
+    return list(store.tables(builds).values())

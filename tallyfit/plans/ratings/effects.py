@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.literals import sql_double
 from tallyfit.models.backfitting import fit_joint_effects
 from tallyfit.models.blend import regress_on_effects
-from tallyfit.models.effects import Effects, Factor, fit_effects
+from tallyfit.models.effects import Effects, Factor, fit_effects, shrunken_effect
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.recommend import top_unseen
 from tallyfit.plans.ratings.enrichment import movie_age, movie_ages, rating_year
@@ -35,12 +34,20 @@ FURTHER_FACTORS = (
 )
 
 
+def meets_goal() -> Column:
+    """Whether a row's ``rmse`` is below the goal."""
+    return (F.col("rmse") < RMSE_GOAL).alias("meets_goal")
+
+
 def learn_effects(
-    spark: SparkSession, data_dir: str, shrinkage: float | Sequence[float] = SHRINKAGE
+    spark: SparkSession,
+    data_dir: str,
+    shrinkage: float | Sequence[float] = SHRINKAGE,
+    keep: Sequence[str] = (),
 ) -> tuple[Effects, DataFrame]:
     """The three effects learned from all usable ratings, and those ratings with them attached."""
     ages = {MOVIE: movie_ages(read_table(spark, data_dir, "movies"))}
-    return fit_effects(usable_ratings(spark, data_dir), "rating", FACTORS, shrinkage, ages)
+    return fit_effects(usable_ratings(spark, data_dir), "rating", FACTORS, shrinkage, ages, keep)
 
 
 def movie_totals(usable: DataFrame, *further: Column) -> DataFrame:
@@ -50,14 +57,15 @@ def movie_totals(usable: DataFrame, *further: Column) -> DataFrame:
 
 
 def with_movie_effects(totals: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
-    """Add to :func:`movie_totals` the ``mean_rating``, the overall mean ``mu`` and the ``effect``."""
+    """Add to :func:`movie_totals` ``mean_rating``, the overall mean ``mu`` and the ``effect``."""
     summed = materialise(totals, mu=F.expr("try_divide(sum(total), sum(n))"))
-    mu = sql_double(summed.figures["mu"])
-    return summed.frame.selectExpr(
-        "*",
-        "total / n AS mean_rating",
-        f"{mu} AS mu",
-        f"(total - n * {mu}) / (n + {sql_double(shrinkage)}) AS effect",
+    mu = summed.figures["mu"]
+    return summed.frame.withColumns(
+        {
+            "mean_rating": F.col("total") / F.col("n"),
+            "mu": F.lit(mu).cast("double"),
+            "effect": shrunken_effect("total", mu, shrinkage),
+        }
     )
 
 
@@ -74,7 +82,7 @@ def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effects_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating with its three effects and the residual they leave."""
-    effects, rows = learn_effects(spark, data_dir)
+    effects, rows = learn_effects(spark, data_dir, keep=["rating_id"])
     residual = (F.col("rating") - effects.prediction()).alias("residual")
     return rows.select("rating_id", "rating", *(factor.effect() for factor in FACTORS), residual)
 
@@ -123,6 +131,6 @@ def top_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         "movie_id",
         [F.expr("round(b_movie + b_age, 9)").desc(), "movie_id"],
         RECOMMENDATIONS,
+        user_details=effects.tables[USER].frame.select("user_id", "b_user"),
     )
-    scored = lookup(picks, effects.tables[USER].select("user_id", "b_user"), "user_id")
-    return scored.select("user_id", "place", "movie_id", effects.prediction().alias("score"))
+    return picks.select("user_id", "place", "movie_id", effects.prediction().alias("score"))

@@ -18,11 +18,13 @@ from tallyfit.sources.tables import read_table
 AS_OF_YEAR = 2024
 UTC_OFFSET_HOURS = -5
 GENRE_SEPARATOR = "|"
+ENTITIES = ("user_id", "movie_id")
 
 
 def is_usable() -> Column:
     """Whether a model can learn from a rating: it has a user, a movie and a finite value."""
-    return F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL") & is_finite("rating")
+    filled = F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL")
+    return filled & is_finite("rating")
 
 
 def rating_date() -> Column:
@@ -42,9 +44,15 @@ def movie_ages(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", movie_age().alias("movie_age"))
 
 
+def per_genre(rows: DataFrame) -> DataFrame:
+    """Replace ``genres`` by one row per ``genre`` as written; a null one if it is null."""
+    return separate_rows(rows, "genres", GENRE_SEPARATOR, "genre")
+
+
 def enrich(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Give every rating its movie's title, genres, release year and age, and its own year."""
-    return lookup(ratings, measure(movies), "movie_id").select(
+    dated = measure(movies).select("*", title_year("title").alias("release_year"))
+    return lookup(ratings, dated, "movie_id").select(
         "rating_id",
         "user_id",
         "movie_id",
@@ -52,8 +60,8 @@ def enrich(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR)
         "title",
         "genres",
         rating_year().alias("rating_year"),
-        title_year("title").alias("release_year"),
-        movie_age(as_of_year).alias("movie_age"),
+        "release_year",
+        (as_of_year - F.col("release_year")).alias("movie_age"),
     )
 
 
@@ -73,5 +81,5 @@ def rating_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating once per genre of its movie, or once with a null genre if it has none."""
     ratings = read_table(spark, data_dir, "ratings").withColumn("rating", nan_to_null("rating"))
     genres = measure(read_table(spark, data_dir, "movies").select("movie_id", "genres"))
-    rows = separate_rows(lookup(ratings, genres, "movie_id"), "genres", GENRE_SEPARATOR, "genre")
+    rows = per_genre(lookup(ratings, genres, "movie_id"))
     return rows.select("rating_id", "ordinal", "user_id", "movie_id", "rating", "genre")

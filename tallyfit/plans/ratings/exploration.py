@@ -1,7 +1,8 @@
 """What the ratings look like: counts, gaps, distributions, and means by genre and age.
 
-Ratings are reduced to one row per movie before they meet the catalogue. The large table is
-therefore never joined or exploded, and a hit movie is one row like any other.
+Most figures come from :func:`movie_profiles`, which reduces the ratings to one row per movie
+before they meet the catalogue. A hit movie is then one row like any other. Spark computes only
+the columns of a profile that a figure uses.
 """
 
 from __future__ import annotations
@@ -9,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.numbers import finite_or_null
+from tallyfit.functions.numbers import is_missing
 from tallyfit.functions.parsing import title_year
 from tallyfit.operators.histograms import centred_histogram, frequency_histogram
 from tallyfit.operators.loess import loess
-from tallyfit.operators.means import mean_parts, pool, standard_error
+from tallyfit.operators.means import part_figures, pool, standard_error
 from tallyfit.operators.ordering import with_place
-from tallyfit.operators.profile import distinct_counts, missing_counts
-from tallyfit.operators.reshape import pieces, separate_rows
-from tallyfit.plans.ratings.enrichment import GENRE_SEPARATOR, movie_age
-from tallyfit.sources.tables import read_table
+from tallyfit.operators.profile import distinct_counts, key_frequencies, total_missing
+from tallyfit.operators.reshape import stack_named
+from tallyfit.plans.ratings.enrichment import ENTITIES, movie_age, per_genre, rating_genre_rows
+from tallyfit.runtime import materialise
+from tallyfit.sources.tables import RATING_FIELDS, read_table
 
 # Error bars reach this many standard errors to either side.
 ERROR_BAR_REACH = 2
@@ -26,57 +28,95 @@ ERROR_BAR_REACH = 2
 SKETCH_BITS = 14
 
 
+def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rated movie, null included, with its title and genres.
+
+    ``n_rows`` counts its ratings and ``missing_<field>`` their gaps. ``n``, ``mean`` and
+    ``squares`` describe the finite ones.
+    """
+    gaps = [
+        F.count_if(is_missing(name, data_type)).alias(f"missing_{name}")
+        for name, data_type in RATING_FIELDS.items()
+    ]
+    return (
+        read_table(spark, data_dir, "ratings")
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n_rows"), *part_figures("rating"), *gaps)
+        .join(read_table(spark, data_dir, "movies"), "movie_id", "left")
+    )
+
+
+def activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users, and how many movies, have each number of ratings."""
+    return key_frequencies(read_table(spark, data_dir, "ratings"), ENTITIES)
+
+
+def count_entities(frequencies: DataFrame) -> DataFrame:
+    return distinct_counts(frequencies, ENTITIES).toDF("n_ratings", "unique_users", "unique_movies")
+
+
+def count_gaps(profiles: DataFrame) -> DataFrame:
+    gaps = {name: F.col(f"missing_{name}") for name in RATING_FIELDS}
+    gaps |= {name: F.when(F.isnull(name), F.col("n_rows")) for name in ("title", "genres")}
+    return total_missing(profiles, gaps, F.col("n_rows"))
+
+
+def rank_genres_by_count(profiles: DataFrame) -> DataFrame:
+    return _ranked(per_genre(profiles).groupBy("genre").agg(F.sum("n_rows").alias("n")), "n")
+
+
+def rank_genres_by_mean(profiles: DataFrame) -> DataFrame:
+    bars = (
+        pool(per_genre(profiles), ["genre"])
+        .select("genre", "n", F.col("mean").alias("mean_rating"), standard_error().alias("se"))
+        .selectExpr(
+            "*",
+            f"mean_rating - {ERROR_BAR_REACH} * se AS lower_limit",
+            f"mean_rating + {ERROR_BAR_REACH} * se AS upper_limit",
+        )
+    )
+    return _ranked(bars, "round(mean_rating, 9)")
+
+
+def average_by_age(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(movie_age().alias("movie_age")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n").alias("n_rated"),
+        F.expr("try_divide(sum(n * mean), sum(n)) AS mean_rating"),
+    )
+
+
+def smooth_over_age(profiles: DataFrame) -> DataFrame:
+    return loess(average_by_age(profiles), "movie_age", "mean_rating")
+
+
 def rating_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of ratings, users and movies; null counts as one user or movie."""
-    counts = distinct_counts(read_table(spark, data_dir, "ratings"), ["user_id", "movie_id"])
-    return counts.toDF("n_ratings", "unique_users", "unique_movies")
+    return count_entities(activity(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users and movies overall and per genre, by merging one user sketch per movie."""
-    per_movie = read_table(spark, data_dir, "ratings").groupBy("movie_id").agg(
-        F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
-    )
-    # A genre named twice doubles the movie's ratings, but not the movie or its users.
-    mentions = """inline(concat(
-        array(named_struct('scope', 'all', 'genre', string(NULL), 'times', 1)),
-        transform(array_distinct(listed), genre -> named_struct(
-            'scope', 'genre', 'genre', genre, 'times', size(filter(listed, g -> g <=> genre))))))"""
-    rows = (
-        _with_catalogue(per_movie, data_dir)
-        .withColumn("listed", pieces("genres", GENRE_SEPARATOR))
-        .selectExpr("movie_id", "n", "users", mentions)
-    )
-    overall = spark.range(1, numPartitions=1).selectExpr("'all' AS scope", "0L AS n", "0 AS times")
-    return (
-        rows.unionByName(overall, allowMissingColumns=True)
-        .groupBy("scope", "genre")
-        .agg(
-            F.expr("sum(n * times) AS n"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-            F.count("movie_id").alias("approx_movies"),
-        )
-    )
+    """Distinct users and movies overall and per genre, from sketches of a fixed size."""
+    figures = [
+        F.count("*").alias("n"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", SKETCH_BITS)).alias("approx_movies"),
+    ]
+    scopes = {
+        "genre": rating_genre_rows(spark, data_dir).groupBy("genre").agg(*figures),
+        "all": read_table(spark, data_dir, "ratings").agg(*figures),
+    }
+    return stack_named("scope", scopes)
 
 
 def rating_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the ratings joined to their movies."""
-    # Zeroing what is present leaves a movie one row per pattern of gaps.
-    patterns = (
-        read_table(spark, data_dir, "ratings")
-        .groupBy(
-            F.expr("user_id * 0 AS user_id"),
-            "movie_id",
-            F.expr("if(rating IS NULL OR isnan(rating), NULL, 0) AS rating"),
-            F.expr("rated_at * 0 AS rated_at"),
-        )
-        .count()
-    )
-    return missing_counts(_with_catalogue(patterns, data_dir), weight="count")
+    return count_gaps(movie_profiles(spark, data_dir))
 
 
 def rating_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that a model will miss: ``unlisted``, with ``no_year``, or ``unrated``."""
+    rated = read_table(spark, data_dir, "ratings").groupBy("movie_id").agg(F.count("*").alias("n"))
     listed = read_table(spark, data_dir, "movies").select(
         "movie_id", title_year("title").isNotNull().alias("has_year")
     )
@@ -84,13 +124,13 @@ def rating_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         if(has_year IS NULL, 'unlisted', NULL),
         if(NOT has_year, 'no_year', NULL),
         if(n IS NULL, 'unrated', NULL)))) AS problem"""
-    movies = _ratings_per_movie(spark, data_dir).join(listed, "movie_id", "full")
+    movies = rated.join(listed, "movie_id", "full")
     return movies.selectExpr("movie_id", problems, "coalesce(n, 0) AS n_ratings")
 
 
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users and movies have how many ratings, in 30 logarithmic bins."""
-    return frequency_histogram(read_table(spark, data_dir, "ratings"), ["user_id", "movie_id"])
+    return frequency_histogram(activity(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,59 +140,24 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres ranked by their number of ratings; ratings without a genre form the null genre."""
-    by_genre = _per_genre(_with_catalogue(_ratings_per_movie(spark, data_dir), data_dir))
-    return _ranked(by_genre.groupBy("genre").agg(F.sum("n").alias("n")), "n")
+    return rank_genres_by_count(movie_profiles(spark, data_dir))
 
 
 def genre_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres ranked by mean rating, with limits two standard errors to either side."""
-    per_movie = mean_parts(read_table(spark, data_dir, "ratings"), ["movie_id"], "rating")
-    bars = (
-        pool(_per_genre(_with_catalogue(per_movie, data_dir)), ["genre"])
-        .select("genre", "n", F.col("mean").alias("mean_rating"), standard_error().alias("se"))
-        .selectExpr(
-            "*",
-            f"mean_rating - {ERROR_BAR_REACH} * se AS lower_limit",
-            f"mean_rating + {ERROR_BAR_REACH} * se AS upper_limit",
-        )
-    )
-    return _ranked(bars, "round(mean_rating, 9)")
+    return rank_genres_by_mean(movie_profiles(spark, data_dir))
 
 
 def movie_age_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean finite rating per movie age; unknown ages form one group."""
-    rating = finite_or_null("rating")
-    per_movie = read_table(spark, data_dir, "ratings").groupBy("movie_id").agg(
-        F.count("*").alias("n_rows"), F.count(rating).alias("n_rated"), F.sum(rating).alias("total")
-    )
-    return (
-        _with_catalogue(per_movie, data_dir)
-        .groupBy(movie_age().alias("movie_age"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_rated").alias("n_rated"),
-            F.expr("try_divide(sum(total), sum(n_rated)) AS mean_rating"),
-        )
-    )
+    return average_by_age(movie_profiles(spark, data_dir))
 
 
 def movie_age_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating smoothed over movie age. Four-digit years allow at most 10,000 points."""
-    return loess(movie_age_means(spark, data_dir), "movie_age", "mean_rating")
-
-
-def _ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ratings").groupBy("movie_id").agg(F.count("*").alias("n"))
-
-
-def _with_catalogue(per_movie: DataFrame, data_dir: str) -> DataFrame:
-    return per_movie.join(read_table(per_movie.sparkSession, data_dir, "movies"), "movie_id", "left")
-
-
-def _per_genre(per_movie: DataFrame) -> DataFrame:
-    return separate_rows(per_movie, "genres", GENRE_SEPARATOR, "genre")
+    return smooth_over_age(movie_profiles(spark, data_dir))
 
 
 def _ranked(genres: DataFrame, figure: str) -> DataFrame:
-    placed = with_place(genres, [F.expr(figure).desc(), F.asc_nulls_last("genre")])
+    placed = with_place(materialise(genres), [F.expr(figure).desc(), F.asc_nulls_last("genre")])
     return placed.selectExpr(*genres.columns, "int(place) AS place")

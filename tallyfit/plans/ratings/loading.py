@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfit.plans.ratings.enrichment import is_usable
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import MOVIE_FIELDS, RATING_FIELDS
 from tallyfit.sources.text import parse_delimited, read_lines
@@ -15,17 +17,26 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines, RATING_FIELDS, FIELD_SEPARATOR)
 
 
+def sort_out_rating_lines(lines: DataFrame) -> DataFrame:
+    """Parse rating lines, and keep ``raw_line`` only where a model cannot use the rating."""
+    return parse_rating_lines(lines).withColumn("raw_line", F.when(~is_usable(), F.col("raw_line")))
+
+
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines, MOVIE_FIELDS, FIELD_SEPARATOR)
 
 
-def load_rating_files(spark: SparkSession, rating_files: str, output: str | None = None) -> DataFrame:
+def load_rating_files(
+    spark: SparkSession, rating_files: str, output: str | None = None
+) -> DataFrame:
     """Store rating files as the typed table ``ratings``: a row per line, bad fields as nulls."""
     store = Store.for_job(spark, "rating-files", output, [rating_files])
-    return store.write("ratings", parse_rating_lines(read_lines(spark, rating_files)).drop("raw_line"))
+    ratings = parse_rating_lines(read_lines(spark, rating_files))
+    return store.write("ratings", ratings.drop("raw_line"))
 
 
 def load_movie_file(spark: SparkSession, movie_file: str, output: str | None = None) -> DataFrame:
     """Store a catalogue file as the typed table ``movies``, with titles exactly as written."""
     store = Store.for_job(spark, "movie-file", output, [movie_file])
-    return store.write("movies", parse_movie_lines(read_lines(spark, movie_file)).drop("raw_line"))
+    movies = parse_movie_lines(read_lines(spark, movie_file))
+    return store.write("movies", movies.drop("raw_line"))

@@ -10,10 +10,10 @@ from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.profile import missing_counts
 from tallyfit.operators.splits import closed_world_holdout, stratified_draw
 from tallyfit.plans.ratings.dataset import store_dataset
-from tallyfit.plans.ratings.effects import FACTORS, RMSE_GOAL, SHRINKAGE
-from tallyfit.plans.ratings.enrichment import movie_age
-from tallyfit.plans.ratings.splits import ENTITIES, HELD_SHARE, SEED
-from tallyfit.runtime import concurrently
+from tallyfit.plans.ratings.effects import FACTORS, SHRINKAGE, meets_goal
+from tallyfit.plans.ratings.enrichment import ENTITIES, movie_age
+from tallyfit.plans.ratings.splits import HELD_SHARE, SEED
+from tallyfit.runtime import together
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import RATING_FIELDS
 
@@ -25,49 +25,45 @@ def run_rating_model_job(
     output: str | None = None,
     seed: int = SEED,
     shrinkage: float = SHRINKAGE,
+    refit: bool = False,
 ) -> DataFrame:
     """Build the dataset, learn and test the model on the working set, then score the holdout.
 
-    The regression is fitted once, on the training rows. For the holdout its coefficients are
-    kept, and only the effects are learned again from the whole working set.
+    For the holdout, the effects are learned again from the whole working set. The regression on
+    them keeps the coefficients from the training rows, unless ``refit`` is set.
 
     Besides the dataset's tables this stores ``missing_values``, ``split``, ``model``,
-    ``final_effects``, ``predictions`` and ``metrics``, which says whether the goal is met.
+    ``final_model``, ``predictions`` and ``metrics``, which says whether the goal is met.
     Returns the predictions.
     """
-    inputs = [rating_files, movie_file]
-    store = Store.for_job(spark, "rating-model-job", output, inputs, (seed, float(shrinkage)))
-    work, holdout = store_dataset(store, rating_files, movie_file, seed)
-    gaps = missing_counts(work.select(*RATING_FIELDS, "title", "genres"))
-    work, holdout = _model_columns(work), _model_columns(holdout)
-
-    def score_working_set() -> tuple[DataFrame, BlendedEffects]:
-        split = store.table("split", lambda: _train_and_test(work, seed))
-        model = _trained_model(store.folder("model"), split.where("subset = 'train'"), shrinkage)
-        return model.score(split), model
-
-    def relearn_effects() -> Effects:
-        stored = store.table(
-            "final_effects", lambda: fit_effects(work, "rating", FACTORS, shrinkage)[0].to_frame()
-        )
-        return Effects.from_frame(stored, FACTORS)
-
-    done = concurrently(
+    inputs, settings = [rating_files, movie_file], (seed, float(shrinkage), refit)
+    store = Store.for_job(spark, "rating-model-job", output, inputs, settings)
+    full_work, full_holdout = store_dataset(store, rating_files, movie_file, seed)
+    gaps = missing_counts(full_work.select(*RATING_FIELDS, "title", "genres"))
+    work, holdout = _model_columns(full_work), _model_columns(full_holdout)
+
+    (model, split), effects, _ = together(
         spark,
-        {
-            "working set": score_working_set,
-            "final effects": relearn_effects,
-            "gaps": lambda: store.write("missing_values", gaps),
-        },
+        lambda: _trained_model(store, work, seed, shrinkage),
+        lambda: _final_effects(store.folder("final_model"), work, shrinkage),
+        lambda: store.write("missing_values", gaps),
     )
-    scored, model = done["working set"]
-    validated = BlendedEffects(done["final effects"], model.blend).score(holdout)
-    columns = [*RATING_FIELDS, "movie_age", "subset", "prediction"]
-    predictions = store.write("predictions", scored.unionByName(validated).select(*columns))
-    metrics = regression_metrics(predictions, "rating", by=["subset"]).selectExpr(
-        "subset", "n", "n_unscored", "rmse", f"rmse < {RMSE_GOAL}D AS meets_goal"
+    blend = model.blend
+    if refit:
+        blend = regress_on_effects(effects.attach(work), "rating", effects).model
+    final_model = BlendedEffects(effects, blend)
+
+    def predict() -> DataFrame:
+        scored = model.score(split).unionByName(final_model.score(holdout))
+        return scored.select(*RATING_FIELDS, "movie_age", "subset", "prediction")
+
+    predictions, _ = together(
+        spark,
+        lambda: store.table("predictions", predict),
+        lambda: final_model.save(store.folder("final_model")),
     )
-    store.write("metrics", metrics)
+    metrics = regression_metrics(predictions, "rating", by=["subset"])
+    store.write("metrics", metrics.select("subset", "n", "n_unscored", "rmse", meets_goal()))
     return predictions
 
 
@@ -76,16 +72,29 @@ def _model_columns(rows: DataFrame) -> DataFrame:
 
 
 def _train_and_test(work: DataFrame, seed: int) -> DataFrame:
-    drawn = stratified_draw(work.drop("subset"), "row_key", "rating", HELD_SHARE, seed, purpose="test")
+    rows = work.drop("subset")
+    drawn = stratified_draw(rows, "row_key", "rating", HELD_SHARE, seed, purpose="test")
     return closed_world_holdout(drawn, ENTITIES).drop("stratum", "drawn")
 
 
-def _trained_model(store: Store, train: DataFrame, shrinkage: float) -> BlendedEffects:
-    if BlendedEffects.is_saved(store):
-        return BlendedEffects.load(store, FACTORS)
-    effects, rows = fit_effects(train, "rating", FACTORS, shrinkage)
+def _trained_model(
+    store: Store, work: DataFrame, seed: int, shrinkage: float
+) -> tuple[BlendedEffects, DataFrame]:
+    """Split the working set and learn from its training rows; return the model and the split."""
+    split = store.table("split", lambda: _train_and_test(work, seed))
+    folder = store.folder("model")
+    if BlendedEffects.is_saved(folder):
+        return BlendedEffects.load(folder, FACTORS), split
+    effects, rows = fit_effects(split.where("subset = 'train'"), "rating", FACTORS, shrinkage)
     regression = regress_on_effects(rows, "rating", effects)
-    store.write("coefficients", regression.coefficients(store.spark))
+    folder.write("coefficients", regression.coefficients(store.spark))
     model = BlendedEffects(effects, regression.model)
-    model.save(store)
-    return model
+    model.save(folder)
+    return model, split
+
+
+def _final_effects(folder: Store, work: DataFrame, shrinkage: float) -> Effects:
+    if BlendedEffects.is_saved(folder):
+        return BlendedEffects.load(folder, FACTORS).effects
+    effects, _ = fit_effects(work, "rating", FACTORS, shrinkage)
+    return effects

@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.operators.histograms import frequency_histogram
 from tallyfit.operators.reshape import stack
 from tallyfit.plans.ratings import exploration
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import table_path
-
-REPORT_TABLES = (
-    exploration.rating_distinct_counts,
-    exploration.rating_missing_counts,
-    exploration.activity_histogram,
-    exploration.rating_histogram,
-    exploration.movie_age_means,
-    exploration.movie_age_loess,
-    exploration.genre_counts,
-    exploration.genre_error_bars,
-)
+from tallyfit.sources.tables import table_paths
 
 # The digest: from which table to take which section, item and value.
 _DIGEST = (
@@ -40,10 +28,32 @@ _DIGEST = (
 def rating_exploration_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store each exploration query as a report table, and return their main figures."""
-    inputs = [table_path(data_dir, name) for name in ("ratings", "movies")]
+    """Store eight exploration queries as tables under their names; return their main figures.
+
+    The ratings are read only for the histogram and for two reductions, ``movie_profiles`` and
+    ``activity``. The other seven queries follow from those.
+    """
+    inputs = table_paths(data_dir, "ratings", "movies")
     store = Store.for_job(spark, "rating-report", output, inputs)
-    tables = store.tables({query.__name__: partial(query, spark, data_dir) for query in REPORT_TABLES})
+    tables = store.tables(
+        {
+            "movie_profiles": lambda: exploration.movie_profiles(spark, data_dir),
+            "activity": lambda: exploration.activity(spark, data_dir),
+            "rating_histogram": lambda: exploration.rating_histogram(spark, data_dir),
+        }
+    )
+    profiles, activity = tables["movie_profiles"], tables["activity"]
+    tables |= store.tables(
+        {
+            "rating_distinct_counts": lambda: exploration.count_entities(activity),
+            "activity_histogram": lambda: frequency_histogram(activity),
+            "rating_missing_counts": lambda: exploration.count_gaps(profiles),
+            "movie_age_means": lambda: exploration.average_by_age(profiles),
+            "movie_age_loess": lambda: exploration.smooth_over_age(profiles),
+            "genre_counts": lambda: exploration.rank_genres_by_count(profiles),
+            "genre_error_bars": lambda: exploration.rank_genres_by_mean(profiles),
+        }
+    )
     return stack(
         tables[name].selectExpr(
             f"{section} AS section", f"string({item}) AS item", f"double({value}) AS value"

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.models.blend import BlendedEffects, regress_on_effects
-from tallyfit.operators.joins import lookup
+from tallyfit.operators.joins import reusable_lookup
 from tallyfit.plans.ratings.effects import FACTORS, learn_effects
 from tallyfit.plans.ratings.enrichment import movie_ages
 from tallyfit.runtime import measure
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import read_table, table_path
+from tallyfit.sources.tables import read_table, table_paths
 
 
 def save_rating_model(spark: SparkSession, data_dir: str, output: str) -> None:
     """Learn the effects and their regression from all stored ratings, and store both."""
-    inputs = [table_path(data_dir, name) for name in ("ratings", "movies")]
+    inputs = table_paths(data_dir, "ratings", "movies")
     store = Store.for_job(spark, "rating-model", output, inputs)
     if not BlendedEffects.is_saved(store):
         effects, rows = learn_effects(spark, data_dir)
@@ -31,15 +31,17 @@ class RatingScorer:
 
     def score(self, ratings: DataFrame) -> DataFrame:
         """Add the effects and the ``prediction``; rows that cannot be scored stay, with nulls."""
-        return self._model.score(lookup(ratings, self._ages, "movie_id"))
+        return self._model.score(reusable_lookup(ratings, self._ages, "movie_id"))
 
 
-def rating_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rating_batch_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the model, load it again and predict every distinct rating of the feed.
 
     Stores ``model``, ``predictions``, and in ``coverage`` the number of rows without one.
     """
-    inputs = [table_path(data_dir, name) for name in ("ratings", "movies", "rating_feed")]
+    inputs = table_paths(data_dir, "ratings", "movies", "rating_feed")
     store = Store.for_job(spark, "rating-scoring", output, inputs)
     save_rating_model(spark, data_dir, store.path("model"))
 

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tallyfit.functions.numbers import is_finite
 from tallyfit.operators.joins import flag_members, without_keys
 from tallyfit.operators.splits import closed_world_holdout, stratified_draw
-from tallyfit.plans.ratings.enrichment import is_usable
+from tallyfit.plans.ratings.enrichment import ENTITIES, is_usable
 from tallyfit.runtime import materialise
 from tallyfit.sources.tables import read_table
 
 HELD_SHARE = 0.1
 SEED = 1
-ENTITIES = ("user_id", "movie_id")
 
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings that a model can learn from."""
     return read_table(spark, data_dir, "ratings").where(is_usable())
 
 
@@ -30,20 +30,25 @@ def new_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact, repeatable tenth of the finite ratings, stratified by rating quartile."""
-    rated = read_table(spark, data_dir, "ratings").where(is_finite("rating"))
-    return stratified_draw(rated.select("rating_id", "rating"), "rating_id", "rating", HELD_SHARE, SEED)
+    rated = read_table(spark, data_dir, "ratings").select("rating_id", "rating")
+    finite = rated.where(is_finite("rating"))
+    return stratified_draw(finite, "rating_id", "rating", HELD_SHARE, SEED)
 
 
 def rating_closed_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stratified test set whose users and movies all occur in training."""
-    drawn = stratified_draw(usable_ratings(spark, data_dir), "rating_id", "rating", HELD_SHARE, SEED)
+    usable = usable_ratings(spark, data_dir)
+    drawn = stratified_draw(usable, "rating_id", "rating", HELD_SHARE, SEED)
     return closed_world_holdout(drawn.select("rating_id", *ENTITIES, "stratum", "drawn"), ENTITIES)
 
 
 def feed_closed_world_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """New ratings, as ``validation`` if their user and movie are known, else ``cold_start``."""
-    known, rows = usable_ratings(spark, data_dir), new_feed_ratings(spark, data_dir)
-    for entity, flag in zip(ENTITIES, ("user_known", "movie_known")):
-        rows = flag_members(rows, known.select(entity).distinct(), entity, flag)
+    learned = usable_ratings(spark, data_dir)
+    known = {
+        "user_known": learned.select("user_id").distinct(),
+        "movie_known": learned.select("movie_id").distinct(),
+    }
+    rows = flag_members(new_feed_ratings(spark, data_dir), known)
     subset = F.expr("if(user_known AND movie_known, 'validation', 'cold_start')")
     return rows.withColumn("subset", subset)

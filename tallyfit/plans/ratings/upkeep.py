@@ -15,7 +15,7 @@ from tallyfit.plans.ratings.enrichment import is_usable
 from tallyfit.plans.ratings.loading import parse_movie_lines
 from tallyfit.runtime import materialise, measure
 from tallyfit.sources.store import Snapshots, Store
-from tallyfit.sources.tables import MOVIE_FIELDS, TABLES, read_table, table_path
+from tallyfit.sources.tables import MOVIE_FIELDS, TABLES, read_table, table_paths
 
 
 class Catalogue:
@@ -24,7 +24,7 @@ class Catalogue:
     def __init__(self, store: Store, initial: DataFrame):
         self._store = store
         self._snapshots = Snapshots(store, "catalogue")
-        self._snapshots.advance(0, lambda _: initial.withColumn("status", F.lit("inserted")))
+        self._snapshots.publish(0, lambda: initial.withColumn("status", F.lit("inserted")))
 
     def current(self) -> DataFrame:
         return self._snapshots.latest().drop("status")
@@ -70,11 +70,12 @@ class RatingLedger:
     def merge(self, feed: DataFrame, delivery: int) -> DataFrame:
         """Apply feed rows by ``rating_id``, and return the refreshed movie effects."""
         rows = feed.select(*self._base.columns).distinct()
-        overrides = self._overrides.advance(
-            delivery,
-            lambda earlier: rows if earlier is None else upsert(earlier, materialise(rows), "rating_id"),
-        )
-        return self._effects.advance(delivery, lambda _: self._movie_effects(overrides))
+
+        def override(earlier: DataFrame | None) -> DataFrame:
+            return rows if earlier is None else upsert(earlier, materialise(rows), "rating_id")
+
+        overrides = self._overrides.advance(delivery, override)
+        return self._effects.publish(delivery, lambda: self._movie_effects(overrides))
 
     def _merged(self, overrides: DataFrame | None) -> DataFrame:
         base = self._base.withColumn("from_feed", F.lit(False))
@@ -84,21 +85,38 @@ class RatingLedger:
 
     def _movie_effects(self, overrides: DataFrame) -> DataFrame:
         usable = self._merged(overrides).where(is_usable())
-        return with_movie_effects(movie_totals(usable, F.count_if("from_feed").alias("n_from_feed")))
+        from_feed = F.count_if("from_feed").alias("n_from_feed")
+        return with_movie_effects(movie_totals(usable, from_feed))
 
 
-def movie_catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the delivered catalogue lines into a stored copy of the catalogue."""
-    inputs = [table_path(data_dir, name) for name in ("movies", "movie_lines")]
-    store = Store.for_job(spark, "catalogue-upsert", output, inputs)
+def merge_catalogue_delivery(
+    spark: SparkSession, data_dir: str, delivery_dir: str, delivery: int, output: str | None = None
+) -> DataFrame:
+    """Merge a delivery's ``movie_lines`` into the copy of ``movies`` kept in ``output``."""
+    store = Store.for_job(spark, "catalogue", output, table_paths(data_dir, "movies"))
+    store.claim(f"_deliveries/{delivery}", table_paths(delivery_dir, "movie_lines"))
     catalogue = Catalogue(store, read_table(spark, data_dir, "movies"))
-    return catalogue.merge(read_table(spark, data_dir, "movie_lines"), delivery=1)
+    return catalogue.merge(read_table(spark, delivery_dir, "movie_lines"), delivery)
 
 
-def ratings_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge new and corrected ratings into a stored copy, and refresh the movie effects."""
-    inputs = [table_path(data_dir, name) for name in ("ratings", "rating_feed")]
-    store = Store.for_job(spark, "feed-merge", output, inputs)
+def merge_feed_delivery(
+    spark: SparkSession, data_dir: str, delivery_dir: str, delivery: int, output: str | None = None
+) -> DataFrame:
+    """Merge a delivery's ``rating_feed`` into the copy of ``ratings`` kept in ``output``."""
+    store = Store.for_job(spark, "ledger", output, table_paths(data_dir, "ratings"))
+    store.claim(f"_deliveries/{delivery}", table_paths(delivery_dir, "rating_feed"))
     ledger = RatingLedger(store, read_table(spark, data_dir, "ratings"))
-    effects = ledger.merge(read_table(spark, data_dir, "rating_feed"), delivery=1)
+    return ledger.merge(read_table(spark, delivery_dir, "rating_feed"), delivery)
+
+
+def movie_catalog_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The catalogue after its first delivery, with what that did to each movie."""
+    return merge_catalogue_delivery(spark, data_dir, data_dir, 1, output)
+
+
+def ratings_feed_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The movie effects after the first delivery of new and corrected ratings."""
+    effects = merge_feed_delivery(spark, data_dir, data_dir, 1, output)
     return effects.select("movie_id", "n", "n_from_feed", "mean_rating", "effect")

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.models.blend import regress_on_effects
 from tallyfit.models.effects import Effects
-from tallyfit.operators.joins import lookup
+from tallyfit.operators.joins import reusable_lookup
 from tallyfit.operators.metrics import metrics_per_setting, place_by
-from tallyfit.plans.ratings.effects import FACTORS, MOVIE, RMSE_GOAL, learn_effects
+from tallyfit.plans.ratings.effects import FACTORS, MOVIE, SHRINKAGE, learn_effects, meets_goal
 from tallyfit.plans.ratings.splits import new_feed_ratings
-from tallyfit.runtime import concurrently, local_frame
+from tallyfit.runtime import local_frame, together
 
 SHRINKAGES = range(11)
 
 
 def effects_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each added effect, and then the regression, improves the predictions."""
-    (effects, training), arrived = _model_and_new_ratings(spark, data_dir)
+    effects, training, arrived = _model_and_new_ratings(spark, data_dir, SHRINKAGE)
     stages = {"mean": effects.prediction([])}
-    stages |= {f.name: effects.prediction(FACTORS[:upto]) for upto, f in enumerate(FACTORS, 1)}
+    for count, factor in enumerate(FACTORS, 1):
+        stages[factor.name] = effects.prediction(FACTORS[:count])
     stages["regression"] = regress_on_effects(training, "rating", effects).model.prediction()
-    return _errors(_with_known_effects(arrived, effects), stages).selectExpr(
-        "candidate AS stage", "n", "sse", "rmse", "r2_sse AS r2", f"rmse < {RMSE_GOAL}D AS meets_goal"
-    )
+    errors = _errors(_with_known_effects(arrived, effects), stages)
+    named = errors.withColumnsRenamed({"candidate": "stage", "r2_sse": "r2"})
+    return named.select("stage", "n", "sse", "rmse", "r2", meets_goal())
 
 
 def effects_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error under each shrinkage from 0 to 10, all learned in the same three passes."""
-    (effects, _), arrived = _model_and_new_ratings(spark, data_dir, shrinkage=SHRINKAGES)
+    effects, _, arrived = _model_and_new_ratings(spark, data_dir, SHRINKAGES)
     candidates = {str(value): effects.prediction(variant=at) for at, value in enumerate(SHRINKAGES)}
     best = place_by(F.round("rmse", 9).asc_nulls_last(), "shrinkage") == 1
     return (
@@ -42,23 +43,28 @@ def effects_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_and_new_ratings(
-    spark: SparkSession, data_dir: str, **options: object
-) -> tuple[tuple[Effects, DataFrame], DataFrame]:
-    steps = {
-        "model": lambda: learn_effects(spark, data_dir, **options),
-        "arrived": lambda: new_feed_ratings(spark, data_dir),
-    }
-    return tuple(concurrently(spark, steps).values())
+    spark: SparkSession, data_dir: str, shrinkage: float | Sequence[float]
+) -> tuple[Effects, DataFrame, DataFrame]:
+    """The effects, the ratings they were learned from, and the ratings that arrived later."""
+    learned, arrived = together(
+        spark,
+        lambda: learn_effects(spark, data_dir, shrinkage),
+        lambda: new_feed_ratings(spark, data_dir),
+    )
+    return *learned, arrived
 
 
 def _with_known_effects(ratings: DataFrame, effects: Effects) -> DataFrame:
     """The ratings whose user and movie were learned, with their effects."""
-    aged = lookup(ratings, effects.tables[MOVIE].select("movie_id", "movie_age"), "movie_id")
+    ages = effects.tables[MOVIE].select("movie_id", "movie_age")
+    aged = reusable_lookup(ratings, ages, "movie_id")
     return effects.attach(aged).where("b_movie IS NOT NULL AND b_user IS NOT NULL")
 
 
 def _errors(ratings: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
     """Regression metrics per named ``candidate``, from one pass, also if there is no rating."""
-    names = local_frame(ratings.sparkSession, enumerate(predictions), "setting int, candidate string")
+    names = local_frame(
+        ratings.sparkSession, enumerate(predictions), "setting int, candidate string"
+    )
     metrics = metrics_per_setting(ratings, "rating", F.array(*predictions.values()))
     return names.join(metrics, "setting", "left").fillna({"n": 0})

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,7 +49,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Measured:
-    """A table whose size has been counted, so that a plan can be chosen for it."""
+    """A table with counted upper bounds on its size, so that a plan can be chosen for it."""
 
     frame: DataFrame
     rows: int
@@ -65,6 +65,11 @@ class Measured:
         """Project the table; the columns may not hold more text than was measured."""
         return Measured(self.frame.select(*columns), self.rows, self.text_bytes, self.figures)
 
+    def where(self, condition: str, at_most: int | None = None) -> Measured:
+        """Filter the table, by a condition that may be known to keep ``at_most`` so many rows."""
+        rows = self.rows if at_most is None else min(self.rows, at_most)
+        return Measured(self.frame.where(condition), rows, self.text_bytes)
+
 
 def size_figures(frame: DataFrame) -> list[Column]:
     """Aggregates ``rows`` and ``text_bytes``, the room taken by values of varying length."""
@@ -109,10 +114,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame) -> DataFrame:
+@contextmanager
+def broadcasting(spark: SparkSession, value: V) -> Iterator[Broadcast[V]]:
+    """Share a model-sized value with all tasks for the length of a block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of heavy row work."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -130,11 +145,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Submit independent Spark actions side by side, so that short stages overlap."""
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that their short stages overlap."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
+    """Like :func:`together`, for actions and results that have names."""
+    return dict(zip(actions, together(spark, *actions.values())))

@@ -45,13 +45,17 @@ class Store:
         if output is None:
             return cls(spark, new_folder(spark, job))
         store = cls(spark, output)
-        run = repr((job, [Location(spark, path).fingerprint() for path in inputs], settings))
-        mark = hashlib.sha256(run.encode()).hexdigest()
-        if set(store.names("_run")) - {mark}:
-            raise ValueError(f"{output} holds the results of other inputs or settings")
-        Location(spark, store.path(f"_run/{mark}")).make_folder()
+        store.claim("_run", inputs, (job, settings))
         return store
 
+    def claim(self, name: str, inputs: Sequence[str], settings: object = None) -> None:
+        """Tie a name to these input files and settings, and refuse it if it is tied to others."""
+        origin = repr(([Location(self.spark, path).fingerprint() for path in inputs], settings))
+        mark = hashlib.sha256(origin.encode()).hexdigest()
+        if set(self.names(name)) - {mark}:
+            raise ValueError(f"{self.root} holds the results of other inputs or settings")
+        Location(self.spark, self.path(f"{name}/{mark}")).make_folder()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -102,23 +106,27 @@ class Snapshots:
     def numbers(self) -> list[int]:
         return sorted(int(name) for name in self._store.names(self._name) if name.isdigit())
 
-    def has(self, number: int) -> bool:
-        return self._store.has(self._snapshot(number))
+    def read(self, number: int) -> DataFrame:
+        return self._store.read(self._snapshot(number))
 
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest snapshot, or the newest numbered below ``before``; None if there is none."""
-        numbers = [number for number in self.numbers() if before is None or number < before]
-        return self._store.read(self._snapshot(numbers[-1])) if numbers else None
+    def latest(self) -> DataFrame | None:
+        """The newest snapshot; None if there is none."""
+        numbers = self.numbers()
+        return self.read(numbers[-1]) if numbers else None
 
-    def advance(self, number: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Publish ``update(latest snapshot)`` as snapshot ``number``, unless that exists."""
+    def publish(self, number: int, build: Build) -> DataFrame:
+        """Publish the result of ``build`` as snapshot ``number``, unless that exists."""
 
-        def build() -> DataFrame:
+        def build_in_turn() -> DataFrame:
             if any(existing > number for existing in self.numbers()):
                 raise ValueError(f"{self._name} has already moved past batch {number}")
-            return update(self.latest())
+            return build()
 
-        return self._store.table(self._snapshot(number), build)
+        return self._store.table(self._snapshot(number), build_in_turn)
+
+    def advance(self, number: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Like :meth:`publish`, for a snapshot that is ``update(latest snapshot)``."""
+        return self.publish(number, lambda: update(self.latest()))
 
     def _snapshot(self, number: int) -> str:
         return f"{self._name}/{number:010d}"

@@ -52,6 +52,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    return [table_path(data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))

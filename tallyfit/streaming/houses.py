@@ -28,12 +28,13 @@ def start_house_scoring(
     period = year_month(F.col("sale_year"), F.col("sale_month"))
 
     def absorb(batch: DataFrame, number: int) -> None:
-        scored = store.write(f"scored_sales/batch={number}", batch).withColumn("sale_period", period)
+        scored = store.write(f"scored_sales/batch={number}", batch)
         Snapshots(store, FIGURES).advance(
             number, lambda earlier: running_errors(scored, "sale_period", LABEL, earlier)
         )
 
-    sales = score_sale_lines(stream_lines(spark, sale_files, pace), load_price_model(spark, model_dir))
+    lines, model = stream_lines(spark, sale_files, pace), load_price_model(spark, model_dir)
+    sales = score_sale_lines(lines, model).withColumn("sale_period", period)
     return start(sales.writeStream.foreachBatch(absorb), store, pace)
 
 
@@ -54,7 +55,7 @@ def start_price_model_refresh(
 
         moments = Moments.from_frame(Snapshots(store, "moments").advance(number, add))
         fit = least_squares(moments, LABEL, FINAL)
-        Snapshots(store, FIGURES).advance(number, lambda _: fit.coefficients(spark))
+        Snapshots(store, FIGURES).publish(number, lambda: fit.coefficients(spark))
 
     sales = clean_complete_sales(stream_table(spark, house_files, "houses", pace))
     return start(sales.select(*FINAL, LABEL).writeStream.foreachBatch(absorb), store, pace)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfit.functions.dates import utc_date, year_month
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.means import mean_parts, pool, standard_error
-from tallyfit.operators.reshape import separate_rows
-from tallyfit.plans.ratings.effects import RMSE_GOAL, movie_totals, with_movie_effects
-from tallyfit.plans.ratings.enrichment import GENRE_SEPARATOR, is_usable, rating_date, rating_year
-from tallyfit.plans.ratings.loading import parse_rating_lines
+from tallyfit.plans.ratings.effects import meets_goal, movie_totals, with_movie_effects
+from tallyfit.plans.ratings.enrichment import is_usable, per_genre, rating_date, rating_year
+from tallyfit.plans.ratings.loading import sort_out_rating_lines
 from tallyfit.plans.ratings.scoring import RatingScorer
 from tallyfit.runtime import measure
 from tallyfit.sources.store import Store
@@ -20,12 +19,14 @@ from tallyfit.sources.tables import RATING_FIELDS, ddl
 from tallyfit.streaming.errors import running_errors
 from tallyfit.streaming.running import (
     Pace,
+    follow,
     keep_figures,
     start,
     stream_lines,
     stream_table,
     with_earlier,
 )
+from tallyfit.streaming.sums import RunningSums
 
 _INGESTED = {"raw_line": "string", **RATING_FIELDS, "rating_year": "string", "status": "string"}
 
@@ -37,13 +38,9 @@ def start_rating_ingest(
 
     Both kinds are partitions of one table, so a batch commits them together.
     """
-    lines = parse_rating_lines(stream_lines(spark, rating_files, pace)).withColumns(
-        {
-            "raw_line": F.when(~is_usable(), F.col("raw_line")),
-            "rating_year": rating_year(),
-            "status": F.when(is_usable(), "accepted").otherwise("set_aside"),
-        }
-    )
+    status = F.when(is_usable(), "accepted").otherwise("set_aside")
+    parsed = sort_out_rating_lines(stream_lines(spark, rating_files, pace))
+    lines = parsed.withColumns({"rating_year": rating_year(), "status": status})
     store = Store(spark, output)
     writer = lines.writeStream.format("parquet").partitionBy("status")
     return start(writer.option("path", store.path("lines")), store, pace)
@@ -67,15 +64,23 @@ def _ingested(spark: SparkSession, output: str, status: str) -> DataFrame:
 def start_movie_effects(
     spark: SparkSession, feed_files: str, output: str, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep the overall mean and every movie's shrunken effect current."""
+    """Keep every movie's count and total current, for :func:`current_movie_effects` to read.
 
-    def update(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        parts = with_earlier(movie_totals(batch), earlier)
-        totals = parts.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        return with_movie_effects(totals)
+    A batch stores sums for its own movies only, so its cost does not grow with the catalogue.
+    """
+    store = Store(spark, output)
+    totals = RunningSums(store, "movie_id")
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        totals.add(number, movie_totals(batch))
 
     feed = stream_table(spark, feed_files, "rating_feed", pace).where(is_usable())
-    return keep_figures(_each_once(feed), output, update, pace)
+    return follow(_each_once(feed, "movie_id", "rating"), store, absorb, pace)
+
+
+def current_movie_effects(spark: SparkSession, output: str) -> DataFrame:
+    """The overall mean and the shrunken movie effects after the stream's last finished batch."""
+    return with_movie_effects(RunningSums(Store(spark, output), "movie_id").current())
 
 
 def start_genre_stats(
@@ -83,16 +88,17 @@ def start_genre_stats(
 ) -> StreamingQuery:
     """Keep the count, mean and standard error of ratings per month and genre current."""
     genres = measure(movies.select("movie_id", "genres"))
-    month, keys = year_month(F.year(rating_date()), F.month(rating_date())), ["rating_month", "genre"]
+    month = year_month(F.year(rating_date()), F.month(rating_date()))
 
     def update(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         dated = batch.withColumn("rating_month", month)
-        per_movie = lookup(mean_parts(dated, ["rating_month", "movie_id"], "rating"), genres, "movie_id")
-        parts = separate_rows(per_movie, "genres", GENRE_SEPARATOR, "genre").drop("movie_id", "ordinal")
-        return pool(with_earlier(parts, earlier), keys).withColumn("se", standard_error())
+        per_movie = mean_parts(dated, ["rating_month", "movie_id"], "rating")
+        parts = per_genre(lookup(per_movie, genres, "movie_id")).drop("movie_id", "ordinal")
+        pooled = pool(with_earlier(parts, earlier), ["rating_month", "genre"])
+        return pooled.withColumn("se", standard_error())
 
     feed = stream_table(spark, feed_files, "rating_feed", pace).where("rated_at IS NOT NULL")
-    return keep_figures(_each_once(feed), output, update, pace)
+    return keep_figures(_each_once(feed, "movie_id", "rating", "rated_at"), output, update, pace)
 
 
 def start_error_monitor(
@@ -108,13 +114,13 @@ def start_error_monitor(
 
     def update(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         scored = scorer.score(batch).withColumn("sent_day", utc_date("sent_at"))
-        days = running_errors(scored, "sent_day", "rating", earlier)
-        return days.withColumn("meets_goal", F.col("rmse") < RMSE_GOAL)
+        return running_errors(scored, "sent_day", "rating", earlier).select("*", meets_goal())
 
     feed = stream_table(spark, feed_files, "rating_feed", pace)
-    return keep_figures(_each_once(feed), output, update, pace)
+    ratings = _each_once(feed, "user_id", "movie_id", "rating", "sent_at")
+    return keep_figures(ratings, output, update, pace)
 
 
-def _each_once(feed: DataFrame) -> DataFrame:
-    """Drop redeliveries. They can come any time later, so no id is ever forgotten."""
-    return feed.dropDuplicates(["rating_id"])
+def _each_once(feed: DataFrame, *columns: str) -> DataFrame:
+    """The columns without redeliveries. Those can come any time later, so no id is forgotten."""
+    return feed.select("rating_id", *columns).dropDuplicates(["rating_id"]).drop("rating_id")

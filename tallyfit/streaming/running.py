@@ -1,4 +1,4 @@
-"""What the streaming jobs share: pacing, sources, and a sink for figures that keep changing."""
+"""What the streaming jobs share: pacing, sources, and sinks for figures that keep changing."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,7 +59,21 @@ def start(writer: DataStreamWriter, store: Store, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     # A query copies the session's settings when it starts.
     with overridden(store.spark, settings):
-        return writer.option("checkpointLocation", store.path("_checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=store.path("_checkpoint"))
+
+
+def follow(
+    stream: DataFrame, store: Store, absorb: Callable[[DataFrame, int], object], pace: Pace
+) -> StreamingQuery:
+    """Hand each batch of a stateful stream, with its number, to a function that may skip it."""
+
+    def absorb_cached(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # State is committed by reading the whole batch, so that is due on a replay as well.
+            batch.count()
+            absorb(batch, number)
+
+    return start(stream.writeStream.foreachBatch(absorb_cached), store, pace)
 
 
 def keep_figures(
@@ -69,18 +84,15 @@ def keep_figures(
 ) -> StreamingQuery:
     """After each batch, publish ``update(batch, earlier figures)`` as the current figures.
 
-    A batch that is replayed after a stop finds its snapshot there and adds nothing.
+    The figures are rewritten whole, which suits a row per day or month. A batch that is replayed
+    after a stop finds its snapshot there and adds nothing.
     """
     store = Store(stream.sparkSession, output)
-    snapshots = Snapshots(store, FIGURES)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # State is committed by reading the whole batch, so that is due on a replay as well.
-            batch.count()
-            snapshots.advance(number, lambda earlier: update(batch, earlier))
+        Snapshots(store, FIGURES).advance(number, lambda earlier: update(batch, earlier))
 
-    return start(stream.writeStream.foreachBatch(absorb), store, pace)
+    return follow(stream, store, absorb, pace)
 
 
 def current_figures(spark: SparkSession, output: str) -> DataFrame:

@@ -70,7 +70,9 @@ class RatingModel:
         self.regression = Regression(self.attach(ratings), "rating", list(EFFECT_KEYS))
 
     def attach(self, ratings: pd.DataFrame) -> pd.DataFrame:
-        return ratings.assign(**{b: ratings[key].map(self.effects[b]) for b, key in EFFECT_KEYS.items()})
+        return ratings.assign(
+            **{b: ratings[key].map(self.effects[b]) for b, key in EFFECT_KEYS.items()}
+        )
 
     def score(self, ratings: pd.DataFrame) -> pd.DataFrame:
         return self.attach(ratings).assign(prediction=self.regression.predict)
@@ -116,7 +118,9 @@ def squared_error(values: pd.Series) -> float:
     return float(((values - values.mean()) ** 2).sum())
 
 
-def best_gain(rows: pd.DataFrame, label: str, predictors: Sequence[str], min_leaf: int = 7) -> float:
+def best_gain(
+    rows: pd.DataFrame, label: str, predictors: Sequence[str], min_leaf: int = 7
+) -> float:
     """The most squared error that any threshold on any predictor removes."""
     best, n = 0.0, len(rows)
     for name in predictors:

@@ -60,7 +60,9 @@ def extra():
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
-    return Tables(made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables()))
+    return Tables(
+        made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
+    )
 
 
 @pytest.fixture(scope="session")

@@ -28,20 +28,40 @@ def evaluate(spark):
 
 def test_doubles(evaluate):
     cases = {" 2 ": 2.0, "+.5": 0.5, "5.": 5.0, "-1.5E3": -1500.0, "1e-400": 0.0}
-    cases |= dict.fromkeys([None, "", ".", "NaN", "inf", "3,5", "1d", "0x1p3", "\t4", "4\u0085", "٤", "1e400"])
+    cases |= dict.fromkeys(
+        [None, "", ".", "NaN", "inf", "3,5", "1d", "0x1p3", "\t4", "4\u0085", "٤", "1e400"]
+    )
     assert evaluate(parsing.parse_as("x", "double"), cases) == list(cases.values())
 
 
 def test_whole_numbers_drop_the_fraction_and_stay_exact(evaluate):
-    cases = {"5.5": 5, "-2.9": -2, "1.6e3": 1600, " +007 ": 7, ".9": 0, "0." + "9" * 30: 0, "1e-999999999": 0}
-    cases |= {"9007199254740993.5": 2**53 + 1, "9.007199254740993e15": 2**53 + 1, str(-(2**63)): -(2**63)}
-    cases |= dict.fromkeys([None, "", "-", "NA", str(2**63), "9.3e18", "1e999999999", "1 2", "9" * 5_000])
+    cases = {
+        "5.5": 5,
+        "-2.9": -2,
+        "1.6e3": 1600,
+        " +007 ": 7,
+        ".9": 0,
+        "0." + "9" * 30: 0,
+        "1e-999999999": 0,
+    }
+    cases |= {
+        "9007199254740993.5": 2**53 + 1,
+        "9.007199254740993e15": 2**53 + 1,
+        str(-(2**63)): -(2**63),
+    }
+    cases |= dict.fromkeys(
+        [None, "", "-", "NA", str(2**63), "9.3e18", "1e999999999", "1 2", "9" * 5_000]
+    )
     assert evaluate(parsing.parse_as("x", "bigint"), cases) == list(cases.values())
-    assert evaluate(parsing.parse_each_as(["'1'", "x"], "bigint")[1], cases) == list(cases.values())
 
 
 def test_a_number_beyond_its_type_is_null(evaluate):
-    cases = {"2147483647.9": 2**31 - 1, "2147483648": None, "2.147483648e9": None, "-2147483648": -(2**31)}
+    cases = {
+        "2147483647.9": 2**31 - 1,
+        "2147483648": None,
+        "2.147483648e9": None,
+        "-2147483648": -(2**31),
+    }
     assert evaluate(parsing.parse_as("x", "int"), cases) == list(cases.values())
 
 
@@ -65,19 +85,25 @@ def test_title_year(evaluate):
 
 def test_compact_dates(evaluate):
     cases = {"20141013T000000": date(2014, 10, 13), "20240229": date(2024, 2, 29)}
-    cases |= dict.fromkeys(["20230229", "20141301", "20141000", "2014-10-13", "2014101", " 20141013", "", None])
+    cases |= dict.fromkeys(
+        ["20230229", "20141301", "20141000", "2014-10-13", "2014101", " 20141013", "", None]
+    )
     assert evaluate(dates.compact_date("x"), cases) == list(cases.values())
 
 
 def test_epoch_dates_turn_at_midnight_of_the_fixed_offset(evaluate):
-    cases = {0: date(1969, 12, 31), 1_577_854_799: date(2019, 12, 31), 1_577_854_800: date(2020, 1, 1)}
+    cases = {
+        0: date(1969, 12, 31),
+        1_577_854_799: date(2019, 12, 31),
+        1_577_854_800: date(2020, 1, 1),
+    }
     cases |= {-(2**31): date(1901, 12, 13), None: None}
     assert evaluate(dates.epoch_date("x", -5), cases, "int") == list(cases.values())
 
 
 def test_halfway_values_fall_into_the_lower_bin(evaluate):
     cases = {0.5: 0, 1.5: 1, math.nextafter(1.5, 2): 2, -0.5: -1, math.nextafter(-0.5, 0): 0}
-    assert evaluate(numbers.centred_bin(F.col("x"), 1), cases, "double") == list(cases.values())
+    assert evaluate(numbers.centred_bin("x", 1), cases, "double") == list(cases.values())
 
 
 def test_plain_decimals(evaluate):
@@ -88,12 +114,16 @@ def test_plain_decimals(evaluate):
 def test_normal_quantiles(evaluate):
     probabilities = [1e-300, 1e-13, 1e-6, 0.01, 0.075, 0.3, 0.5, 0.9, 0.99, 1 - 1e-12]
     expected = [NormalDist().inv_cdf(p) for p in probabilities]
-    assert_close(evaluate(normal_quantile("x"), probabilities, "double"), expected, rtol=1e-14, atol=0)
+    assert_close(
+        evaluate(normal_quantile("x"), probabilities, "double"), expected, rtol=1e-14, atol=0
+    )
 
 
 def test_literals_survive_any_characters(evaluate):
     texts = ["plain", "it's", "back\\slash", '"', "${x}", "", "🎬"]
-    assert evaluate(F.expr(f"x IN ({', '.join(map(sql_text, texts))})"), texts) == [True] * len(texts)
+    assert evaluate(
+        F.expr(f"x IN ({', '.join(map(sql_text, texts))})"), texts
+    ) == [True] * len(texts)
     weights = {text: at / 3 for at, text in enumerate(texts)}
     assert evaluate(number_by_text(weights, "x"), [*texts, "other"]) == [*weights.values(), None]
     assert evaluate(F.expr(sql_double(0.1 + 0.2)), [""]) == [0.1 + 0.2]

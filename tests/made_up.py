@@ -24,7 +24,9 @@ _ARROW_TYPES = {
 _ODD_TITLES = [None, "", "Up", "1984)", "Blank (1990) ", "Wide (１９９０)", "Soon (2031)", "🎬 1975🎬"]
 _ODD_GENRES = [None, "", "(unlisted)", "Heist|Heist", "Heist|", "heist| Heist", "Ωmega|🎭", "|"]
 _ODD_NUMBERS = ["", "NA", "NaN", " 2 ", "3,5", "5.5", "1.6e3", "-0.5", "1e400", "0x1F", "7d", "\t4"]
-_ODD_PRICES = [None, "", "$506k", " $385,250 ", "5.7775e+05", "$10", "Infinity", "$206,250.25", "$506k"]
+_ODD_PRICES = [
+    None, "", "$506k", " $385,250 ", "5.7775e+05", "$10", "Infinity", "$206,250.25", "$506k"
+]
 _ODD_DATES = [None, "", "2021-01-05", "20210230T000000", "20221301", "2022010", "20240229 noon"]
 
 
@@ -134,7 +136,12 @@ def _sale(chance: random.Random, dirt: float = 1) -> list:
         "sqft_living15": chance.randrange(900, 3_000, 10),
         "sqft_lot15": chance.randint(2_000, 20_000),
     }
-    odd = {"price": _ODD_PRICES, "sale_date": _ODD_DATES, "bathrooms": [math.nan], "lat": [math.inf]}
+    odd = {
+        "price": _ODD_PRICES,
+        "sale_date": _ODD_DATES,
+        "bathrooms": [math.nan],
+        "lat": [math.inf],
+    }
     for name, values in odd.items():
         if chance.random() < 0.05 * dirt:
             sale[name] = chance.choice(values)
@@ -142,7 +149,9 @@ def _sale(chance: random.Random, dirt: float = 1) -> list:
 
 
 def _rating_lines(chance: random.Random) -> list[str]:
-    lines = ["", "::", "1;2;3;4", "1::2", "1::2::3::4::tablet", "1:::2::3", "1::2::3::1546316574000"]
+    lines = [
+        "", "::", "1;2;3;4", "1::2", "1::2::3::4::tablet", "1:::2::3", "1::2::3::1546316574000"
+    ]
     for _ in range(900):
         fields = ["" if value is None else str(value) for value in _rating(chance)]
         if chance.random() < 0.1:
@@ -152,7 +161,9 @@ def _rating_lines(chance: random.Random) -> list[str]:
 
 
 def _movie_lines(chance: random.Random, movies: Sequence[Sequence]) -> list[str]:
-    lines = ["", "x::No id (1999)::Heist", f" {BIG + 1}.0 ::Two: parts:::Heist", "7::No genres (2001)"]
+    lines = [
+        "", "x::No id (1999)::Heist", f" {BIG + 1}.0 ::Two: parts:::Heist", "7::No genres (2001)"
+    ]
     lines += [f'{BIG + 2}:: "Quoted", The (1950)::Nature::surplus', f"{BIG + 2}::Again (1951)::"]
     revised = [*movies[:60], *(_movie(chance, number) for number in range(120, 155)), movies[30]]
     return lines + ["::".join(str(value or "") for value in movie) for movie in revised]

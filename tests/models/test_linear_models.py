@@ -19,7 +19,11 @@ PREDICTORS = ["a", "b", "c"]
 @pytest.fixture
 def rows(spark):
     return spark.range(60).selectExpr(
-        "sin(id) AS a", "id / 10 AS b", "cos(id * id) AS c", "a + b AS total", "1 + 2 * a - b + sin(7 * id) AS y"
+        "sin(id) AS a",
+        "id / 10 AS b",
+        "cos(id * id) AS c",
+        "a + b AS total",
+        "1 + 2 * a - b + sin(7 * id) AS y",
     )
 
 
@@ -31,7 +35,9 @@ def dense_moments(table):
 
 def fit_with_spark_ml(rows, **settings):
     assembled = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(rows)
-    return LinearRegression(labelCol="y", solver="normal", tol=1e-14, maxIter=500, **settings).fit(assembled)
+    return LinearRegression(
+        labelCol="y", solver="normal", tol=1e-14, maxIter=500, **settings
+    ).fit(assembled)
 
 
 def test_least_squares_agrees_with_spark_ml(spark, rows):
@@ -46,15 +52,25 @@ def test_least_squares_agrees_with_spark_ml(spark, rows):
 def test_penalised_fits_agree_with_spark_ml(rows, l1_share):
     theirs = fit_with_spark_ml(rows, regParam=0.3, elasticNetParam=l1_share)
     ours = fit_path(moments_of(rows, rows.columns), "y", PREDICTORS, l1_share, np.array([0.3]))
-    assert_close([ours.intercepts[0], *ours.coefficients[0]], [theirs.intercept, *theirs.coefficients], atol=1e-6)
+    assert_close(
+        [ours.intercepts[0], *ours.coefficients[0]],
+        [theirs.intercept, *theirs.coefficients],
+        atol=1e-6,
+    )
 
 
 @pytest.mark.parametrize("statistic", [1e-6, 0.3, 1.0, 1.9, 4.0, 7.5])
 def test_p_values_match_closed_forms(statistic):
     assert_close(t_test_p_value(statistic, 1), 1 - 2 * math.atan(statistic) / math.pi, atol=0)
     for df in (3, 500, 50_000, 10**8):
-        assert_close(f_test_p_value(statistic, 2, df), math.exp(-df / 2 * math.log1p(2 * statistic / df)), atol=0)
-    assert_close(t_test_p_value(statistic, 10**12), math.erfc(statistic / 2**0.5), rtol=1e-5, atol=0)
+        assert_close(
+            f_test_p_value(statistic, 2, df),
+            math.exp(-df / 2 * math.log1p(2 * statistic / df)),
+            atol=0,
+        )
+    assert_close(
+        t_test_p_value(statistic, 10**12), math.erfc(statistic / 2**0.5), rtol=1e-5, atol=0
+    )
 
 
 def test_a_dependent_predictor_is_left_out_and_eliminated_first(spark, rows):
@@ -72,9 +88,15 @@ def test_a_perfect_fit_has_only_estimates(spark, rows):
 
 
 def test_a_stored_model_explains_what_it_cannot_score(spark):
-    model = LinearModel.from_frame(LinearModel(1.0, {"x": 2.0}, {"kind": {"a": 0.0, "b": 5.0}}).to_frame(spark))
-    rows = local_frame(spark, [(1, "a"), (1, "b"), (1, "c"), (None, "c"), (1, None)], "x int, kind string")
-    expected = [(3.0, "scored"), (8.0, "scored"), (None, "unseen_kind")] + [(None, "missing_input")] * 2
+    model = LinearModel.from_frame(
+        LinearModel(1.0, {"x": 2.0}, {"kind": {"a": 0.0, "b": 5.0}}).to_frame(spark)
+    )
+    rows = local_frame(
+        spark, [(1, "a"), (1, "b"), (1, "c"), (None, "c"), (1, None)], "x int, kind string"
+    )
+    expected = [
+        (3.0, "scored"), (8.0, "scored"), (None, "unseen_kind")
+    ] + [(None, "missing_input")] * 2
     assert_same_rows(rows.select(model.prediction(), model.status()), expected)
 
 
@@ -82,9 +104,13 @@ def test_a_stored_model_explains_what_it_cannot_score(spark):
 def test_lasso_is_optimal_with_copied_constant_and_surplus_predictors(seed):
     chance = np.random.default_rng(seed)
     base = chance.integers(0, 3, (int(chance.integers(2, 30)), 8)).astype(float)
-    x = np.column_stack([base, base[:, :2], -base[:, 2], base[:, 3] + base[:, 4], np.ones(len(base))])
+    x = np.column_stack(
+        [base, base[:, :2], -base[:, 2], base[:, 3] + base[:, 4], np.ones(len(base))]
+    )
     y = base @ chance.normal(size=8) + chance.normal(size=len(base))
-    path = fit_path(dense_moments(np.column_stack([x, y])), "y", [f"x{at}" for at in range(13)], 1.0)
+    path = fit_path(
+        dense_moments(np.column_stack([x, y])), "y", [f"x{at}" for at in range(13)], 1.0
+    )
     z = (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 0, x.std(axis=0), 1)
     for penalty, intercept, b in zip(path.penalties, path.intercepts, path.coefficients):
         slope = z.T @ (y - intercept - x @ b) / len(y)
@@ -94,14 +120,22 @@ def test_lasso_is_optimal_with_copied_constant_and_surplus_predictors(seed):
 
 def test_fold_errors_from_moments_equal_those_of_the_rows():
     chance = np.random.default_rng(1)
-    table, fold = chance.normal(size=(90, 4)) @ chance.normal(size=(4, 4)) + 5, chance.integers(0, 3, 90)
+    table, fold = chance.normal(size=(90, 4)) @ chance.normal(size=(4, 4)) + 5, chance.integers(
+        0, 3, 90
+    )
     names = ["x0", "x1", "x2"]
-    validated = cross_validate_path({k: dense_moments(table[fold == k]) for k in range(3)}, "y", names, 0.5)
+    validated = cross_validate_path(
+        {k: dense_moments(table[fold == k]) for k in range(3)}, "y", names, 0.5
+    )
     errors = []
     for k in range(3):
         path = fit_path(dense_moments(table[fold != k]), "y", names, 0.5, validated.path.penalties)
         held_out = table[fold == k]
-        errors.append((held_out[:, -1:] - path.intercepts - held_out[:, :-1] @ path.coefficients.T) ** 2)
+        errors.append(
+            (held_out[:, -1:] - path.intercepts - held_out[:, :-1] @ path.coefficients.T) ** 2
+        )
     assert_close(validated.mse, np.vstack(errors).mean(axis=0))
-    assert_close(validated.se, np.std([part.mean(axis=0) for part in errors], axis=0, ddof=1) / 3**0.5)
+    assert_close(
+        validated.se, np.std([part.mean(axis=0) for part in errors], axis=0, ddof=1) / 3**0.5
+    )
     assert validated.one_se_step <= validated.best_step == np.argmin(validated.mse) + 1

@@ -15,7 +15,9 @@ from tests.support import assert_close, assert_same_rows, fetch
 
 def skewed(spark, hot="7", rows=6_000):
     """Half of the rows share one key."""
-    return spark.range(rows, numPartitions=16).selectExpr("id", f"if(id % 2 = 0, {hot}, id % 300) AS key")
+    return spark.range(rows, numPartitions=16).selectExpr(
+        "id", f"if(id % 2 = 0, {hot}, id % 300) AS key"
+    )
 
 
 def largest_share(frame):
@@ -40,13 +42,17 @@ def test_a_large_lookup_spreads_identical_rows_over_tasks(spark, large_plans, ho
 
 def test_long_texts_count_against_the_broadcast_limit(spark):
     assert measure(spark.range(100).selectExpr("id", "repeat('x', 10) AS text")).fits_broadcast
-    assert not measure(spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text")).fits_broadcast
+    assert not measure(
+        spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text")
+    ).fits_broadcast
 
 
 def test_upsert_and_anti_join(spark, either_plan):
     stored = spark.range(4).selectExpr("id", "'old' AS text")
     batch = measure(local_frame(spark, [(3, None), (4, "new")], "id bigint, text string"))
-    assert_same_rows(upsert(stored, batch, "id"), [(0, "old"), (1, "old"), (2, "old"), (3, None), (4, "new")])
+    assert_same_rows(
+        upsert(stored, batch, "id"), [(0, "old"), (1, "old"), (2, "old"), (3, None), (4, "new")]
+    )
     assert_same_rows(without_keys(batch, stored, "id"), [(4, "new")])
 
 
@@ -54,18 +60,30 @@ def test_running_totals_equal_those_of_a_window(spark, either_plan):
     rows = skewed(spark, "NULL").selectExpr("key", "xxhash64(id) AS value", "id % 5 AS n")
     ordered = Window.partitionBy("key").orderBy("value")
     expected = rows.select(
-        "*", F.sum("n").over(ordered), F.sum("n").over(Window.partitionBy("key")), F.lead("value").over(ordered)
+        "*", F.sum("n").over(ordered), F.sum("n").over(
+            Window.partitionBy("key")
+        ), F.lead("value").over(ordered)
     )
     assert_same_rows(running_totals(rows, ["key"], ["value"], ["n"], lead="value"), expected)
 
 
+def test_places_are_counted_within_groups(spark, either_plan):
+    rows, group = skewed(spark, "NULL"), Window.partitionBy("key")
+    expected = rows.select("*", F.row_number().over(group.orderBy("id")), F.count("*").over(group))
+    assert_same_rows(with_place(measure(rows), ["id"], ["key"]), expected)
+
+
 def test_a_large_ranking_is_not_gathered_in_one_task(spark, large_plans):
-    ranked = with_place(skewed(spark), [F.desc("key"), "id"])
-    assert list(fetch(ranked).sort_values(["key", "id"], ascending=[False, True]).place) == list(range(1, 6_001))
+    ranked = with_place(measure(skewed(spark)), [F.desc("key"), "id"])
+    assert list(
+        fetch(ranked).sort_values(["key", "id"], ascending=[False, True]).place
+    ) == list(range(1, 6_001))
     assert largest_share(ranked.where("place > 0")) < 0.5
 
 
-@pytest.mark.parametrize("values", [[4.0], [2.0, 2.0, 2.0], [1.0, 10.0], [0.0] * 400 + list(range(-90, 700))])
+@pytest.mark.parametrize(
+    "values", [[4.0], [2.0, 2.0, 2.0], [1.0, 10.0], [0.0] * 400 + list(range(-90, 700))]
+)
 def test_exact_quantiles_interpolate_like_numpy(spark, either_plan, values):
     counts = count_values(local_frame(spark, zip([*values, None]), "x double"), [], "x")
     probabilities = {"low": 0.0, "tenth": 0.1, "half": 0.5, "most": 0.75, "high": 1.0}
@@ -74,6 +92,20 @@ def test_exact_quantiles_interpolate_like_numpy(spark, either_plan, values):
     assert_close(figures[-5:], np.quantile(values, list(probabilities.values())))
 
 
+def test_exact_quantiles_of_values_that_share_one_band_or_span_all_sizes(spark, large_plans):
+    groups = {
+        "narrow": [1e9 + step for step in range(500)],
+        "wide": [sign * 10.0**power for sign in (-1, 1) for power in range(-320, 300, 3)],
+        None: [-0.0, 0.0, 5e-324, 7.0],
+    }
+    rows = [(name, value) for name, values in groups.items() for value in values]
+    counts = count_values(local_frame(spark, rows, "kind string, x double"), ["kind"], "x")
+    result = {kind: figures for kind, *figures in exact_quantiles(counts, ["kind"], "x").collect()}
+    for name, values in groups.items():
+        expected = [len(values), *np.quantile(values, [0.25, 0.5, 0.75])]
+        assert_close(result[name], expected, rtol=1e-14, atol=1e-320)
+
+
 def test_pooled_errors_survive_a_huge_offset(spark):
     rows = spark.range(1_000).selectExpr("1 AS all", "int(sqrt(id)) AS part", "1e9 + id % 7 AS x")
     pooled = pool(mean_parts(rows, ["all", "part"], "x"), ["all"]).select(standard_error()).first()
@@ -81,7 +113,9 @@ def test_pooled_errors_survive_a_huge_offset(spark):
 
 
 def test_row_keys_part_copies_and_ignore_the_layout(spark, either_plan):
-    rows = local_frame(spark, [(1, None), (None, 1), (None, None)] + [(2, 2)] * 1_000, "a int, b int")
+    rows = local_frame(
+        spark, [(1, None), (None, 1), (None, None)] + [(2, 2)] * 1_000, "a int, b int"
+    )
     keyed = with_row_key(rows.repartition(3), "key")
     assert keyed.select("key").distinct().count() == 1_003
     assert_same_rows(keyed.drop("key"), rows)
@@ -102,7 +136,9 @@ def test_top_unseen_follows_avid_users_down_the_ranking(spark, count):
     }
     pairs = [(user, item) for user, own in seen.items() for item in own] * 2
     result = top_unseen(
-        local_frame(spark, pairs, "user int, id bigint"), spark.range(300), "user", "id", ["id"], count
+        local_frame(
+            spark, pairs, "user int, id bigint"
+        ), spark.range(300), "user", "id", ["id"], count
     )
     expected = [
         (user, place, item)

@@ -16,7 +16,8 @@ def rows(spark):
     return spark.range(900, numPartitions=40).selectExpr(
         "id % 3 AS fold",
         "1e9 + id % 11 AS far",
-        "CASE id WHEN 5 THEN NULL WHEN 6 THEN double('nan') WHEN 7 THEN double('inf') ELSE sin(id) END AS x",
+        "CASE id WHEN 5 THEN NULL WHEN 6 THEN double('nan') WHEN 7 THEN double('inf') "
+        "ELSE sin(id) END AS x",
         "0.1D AS flat",
         "string(id DIV 200) AS colour",
         "if(id % 4 = 0, '', 'é') AS shape",
@@ -30,7 +31,9 @@ def usable(rows):
 
 def test_moments_match_a_dense_design(rows):
     moments = moments_of(rows, COLUMNS)
-    dense = pd.get_dummies(usable(rows), prefix_sep="", dtype=float)[[term.name for term in moments.terms]]
+    dense = pd.get_dummies(usable(rows), prefix_sep="", dtype=float)[
+        [term.name for term in moments.terms]
+    ]
     assert moments.n == len(dense) and len(moments.terms) == 10
     assert_close(moments.mean, dense.mean())
     assert_close(moments.scatter, dense.cov(ddof=0) * len(dense), atol=1e-4)
@@ -46,7 +49,10 @@ def test_narrow_moments_use_the_same_rows(rows):
 
 def test_folds_add_up_and_survive_storing(spark, rows):
     whole = moments_of(rows, COLUMNS)
-    stored = [Moments.from_frame(part.to_frame(spark)) for part in moments_by(rows, COLUMNS, "fold").values()]
+    stored = [
+        Moments.from_frame(part.to_frame(spark))
+        for part in moments_by(rows, COLUMNS, "fold").values()
+    ]
     added = sum(stored, Moments()).select(whole.terms)
     assert added.n == whole.n
     assert_close(added.scatter, whole.scatter, atol=1e-4)
@@ -61,11 +67,17 @@ def test_array_sums_over_many_partitions(spark):
     def count_and_total(batch):
         return np.array([batch.num_rows, batch[0].to_numpy().sum()], dtype=float)
 
-    assert list(sum_over_batches(spark.range(30, numPartitions=40), count_and_total, 40)) == [30, 435]
+    assert list(
+        sum_over_batches(spark.range(30, numPartitions=40), count_and_total, 40)
+    ) == [30, 435]
 
 
-@pytest.mark.parametrize("n_points, has_smooth, has_error", [(4, False, False), (7, True, False), (8, True, True)])
+@pytest.mark.parametrize(
+    "n_points, has_smooth, has_error", [(4, False, False), (7, True, False), (8, True, True)]
+)
 def test_loess_reproduces_a_parabola_given_enough_points(spark, n_points, has_smooth, has_error):
-    result = fetch(loess(spark.range(n_points).selectExpr("id AS x", "double(id * id) AS y"), "x", "y"))
+    result = fetch(
+        loess(spark.range(n_points).selectExpr("id AS x", "double(id * id) AS y"), "x", "y")
+    )
     assert_close(result.smooth, result.y if has_smooth else np.nan)
     assert_close(result.se, 0 if has_error else np.nan)

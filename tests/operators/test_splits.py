@@ -31,7 +31,9 @@ def test_a_repeated_key_cannot_be_split_exactly(spark):
         exact_split(spark.range(10).selectExpr("1L AS id"), "id", 0.8, seed=1)
 
 
-@pytest.mark.parametrize("value", ["3D", "id % 2", "if(id = 0, 1, 5)", "if(id = 0, 5, 1)", "id / 7"])
+@pytest.mark.parametrize(
+    "value", ["3D", "id % 2", "if(id = 0, 1, 5)", "if(id = 0, 5, 1)", "id / 7"]
+)
 def test_strata_merge_equal_quartiles(spark, value):
     rows = spark.range(30).selectExpr("id", f"double({value}) AS rating")
     drawn = fetch(stratified_draw(rows, "id", "rating", 0.1, seed=1))

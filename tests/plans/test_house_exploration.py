@@ -2,9 +2,20 @@ import numpy as np
 
 from tallyfit.plans.houses import exploration, sql
 from tallyfit.plans.houses.loading import load_sale_files
-from tallyfit.plans.houses.report import REPORT_TABLES, house_exploration_report
+from tallyfit.plans.houses.report import house_exploration_report
 from tests.support import assert_close, fetch
 
+REPORT_TABLES = {
+    "house_clean": sql.HOUSE_CLEAN,
+    "house_conversion_audit": sql.HOUSE_CONVERSION_AUDIT,
+    "house_summary": sql.HOUSE_SUMMARY,
+    "house_correlation_matrix": sql.HOUSE_CORRELATION_MATRIX,
+    "price_feature_screen": sql.PRICE_FEATURE_SCREEN,
+    "price_histogram": sql.PRICE_HISTOGRAM,
+    "price_box_stats": sql.PRICE_BOX_STATS,
+    "price_geo_grid": sql.PRICE_GEO_GRID,
+}
+
 
 def assert_quartiles(values, row, rank_error):
     assert values.min() <= row.q1 <= row["median"] <= row.q3 <= values.max()
@@ -24,7 +35,9 @@ def test_approximate_summary_keeps_its_rank_error(spark, larger_sample):
     assert len(result) == 22
     for name, row in result.iterrows():
         values = sales[name].dropna()
-        assert_close(row[["n", "minimum", "mean", "maximum"]], values.agg(["count", "min", "mean", "max"]))
+        assert_close(
+            row[["n", "minimum", "mean", "maximum"]], values.agg(["count", "min", "mean", "max"])
+        )
         assert_quartiles(values, row, 0.001)
 
 
@@ -44,9 +57,8 @@ def test_approximate_box_figures_are_exact_given_their_quartiles(spark, tables):
 
 def test_report_stores_every_table_and_digests_it(spark, awkward, tmp_path):
     digest = house_exploration_report(spark, awkward.path, str(tmp_path))
-    for query in REPORT_TABLES:
-        stored = spark.read.parquet(f"{tmp_path}/{query.__name__}")
-        awkward.check(stored, getattr(sql, query.__name__.upper()))
+    for name, statement in REPORT_TABLES.items():
+        awkward.check(spark.read.parquet(f"{tmp_path}/{name}"), statement)
     figures = ["minimum", "q1", "median", "mean", "q3", "maximum"]
     sections = {
         "missing": f"""SELECT column_name, unnest(['before', 'after']),
@@ -57,7 +69,8 @@ def test_report_stores_every_table_and_digests_it(spark, awkward, tmp_path):
         "scatter": f"SELECT predictor, 'slope', slope FROM ({sql.PRICE_FEATURE_SCREEN})",
         "histogram": f"SELECT 'price', bin, n FROM ({sql.PRICE_HISTOGRAM})",
         "box_median": f"SELECT category, printf('%g', level), median FROM ({sql.PRICE_BOX_STATS})",
-        "map": f"SELECT 'price', lon_cell || ',' || lat_cell, mean_price FROM ({sql.PRICE_GEO_GRID})",
+        "map": f"""SELECT 'price', lon_cell || ',' || lat_cell, mean_price
+            FROM ({sql.PRICE_GEO_GRID})""",
     }
     expected = " UNION ALL ".join(
         f"""SELECT '{name}' AS section, #1 AS variable, #2::VARCHAR AS item, #3::DOUBLE AS value

@@ -1,9 +1,20 @@
 import numpy as np
 
 from tallyfit.plans.ratings import exploration, sql
-from tallyfit.plans.ratings.report import REPORT_TABLES, rating_exploration_report
+from tallyfit.plans.ratings.report import rating_exploration_report
 from tests.support import assert_close, assert_same_rows, fetch
 
+REPORT_TABLES = (
+    exploration.rating_distinct_counts,
+    exploration.rating_missing_counts,
+    exploration.activity_histogram,
+    exploration.rating_histogram,
+    exploration.movie_age_means,
+    exploration.movie_age_loess,
+    exploration.genre_counts,
+    exploration.genre_error_bars,
+)
+
 
 def test_loess_matches_the_smoother_matrix(spark, tables):
     points = tables.frame(sql.MOVIE_AGE_MEANS).dropna().sort_values("movie_age")
@@ -30,7 +41,10 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, any_tables):
         f"""SELECT 'all', NULL, {counts} FROM ratings UNION ALL
         SELECT 'genre', genre, {counts} FROM ({sql.RATING_GENRE_ROWS}) GROUP BY genre"""
     )
-    result = {row[:2]: row[2:] for row in exploration.approx_distinct_counts(spark, any_tables.path).collect()}
+    result = {
+        row[:2]: row[2:]
+        for row in exploration.approx_distinct_counts(spark, any_tables.path).collect()
+    }
     assert len(result) == len(exact)
     for scope, genre, n, *distinct in exact:
         assert result[scope, genre][0] == n
@@ -41,13 +55,16 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, any_tables):
 def test_report_stores_every_table_and_digests_it(spark, awkward, tmp_path):
     digest = rating_exploration_report(spark, awkward.path, str(tmp_path))
     for query in REPORT_TABLES:
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{query.__name__}"), query(spark, awkward.path))
+        assert_same_rows(
+            spark.read.parquet(f"{tmp_path}/{query.__name__}"), query(spark, awkward.path)
+        )
+    activity = f"SELECT bin, n_keys FROM ({sql.ACTIVITY_HISTOGRAM})"
     sections = {
-        "distinct": f"""SELECT unnest(['user_id', 'movie_id']), unnest([unique_users, unique_movies])
-            FROM ({sql.RATING_DISTINCT_COUNTS})""",
+        "distinct": f"""SELECT unnest(['user_id', 'movie_id']),
+            unnest([unique_users, unique_movies]) FROM ({sql.RATING_DISTINCT_COUNTS})""",
         "missing": f"SELECT column_name, n_missing FROM ({sql.RATING_MISSING_COUNTS})",
-        "user_activity": f"SELECT bin, n_keys FROM ({sql.ACTIVITY_HISTOGRAM}) WHERE key_column = 'user_id'",
-        "movie_activity": f"SELECT bin, n_keys FROM ({sql.ACTIVITY_HISTOGRAM}) WHERE key_column = 'movie_id'",
+        "user_activity": f"{activity} WHERE key_column = 'user_id'",
+        "movie_activity": f"{activity} WHERE key_column = 'movie_id'",
         "rating": f"SELECT centre, n FROM ({sql.RATING_HISTOGRAM})",
         "age_mean": f"SELECT movie_age, mean_rating FROM ({sql.MOVIE_AGE_MEANS})",
         "age_smooth": f"SELECT movie_age, smooth FROM '{tmp_path}/movie_age_loess/*.parquet'",

@@ -5,7 +5,7 @@ from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.dataset import build_rating_dataset
 from tallyfit.plans.ratings.loading import load_movie_file, load_rating_files
 from tallyfit.plans.ratings.model_job import run_rating_model_job
-from tallyfit.plans.ratings.upkeep import Catalogue, RatingLedger
+from tallyfit.plans.ratings.upkeep import Catalogue, RatingLedger, merge_feed_delivery
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import read_table
 from tests import brute_force
@@ -38,7 +38,9 @@ def test_dataset_keeps_every_row_and_holds_out_known_ones(spark, tables, tmp_pat
     brute_force.assert_stratified_tenth(rows)
     assert (rows.subset == np.where(brute_force.closed_world(rows), "holdout", "work")).all()
     set_aside = spark.read.parquet(f"{tmp_path}/out/set_aside")
-    tables.check(set_aside.drop("raw_line"), f"FROM ({sql.PARSED_RATING_LINES}) WHERE NOT ({USABLE})")
+    tables.check(
+        set_aside.drop("raw_line"), f"FROM ({sql.PARSED_RATING_LINES}) WHERE NOT ({USABLE})"
+    )
     assert set_aside.where("raw_line IS NULL").isEmpty()
 
 
@@ -53,7 +55,9 @@ def test_dataset_does_not_depend_on_how_lines_are_cut_into_files(spark, awkward,
 
 def test_model_job_predictions_follow_from_its_subsets(spark, tables, tmp_path):
     result = run_rating_model_job(spark, *archive(tables, tmp_path), f"{tmp_path}/out")
-    tables.check(result.select(result.columns[:4]), f"SELECT * EXCLUDE (title, genres) FROM ({JOINED})")
+    tables.check(
+        result.select(result.columns[:4]), f"SELECT * EXCLUDE (title, genres) FROM ({JOINED})"
+    )
     rows = fetch(result.fillna(brute_force.UNKNOWN, ["movie_age"]))
     train, test, holdout = (rows[rows.subset == name] for name in ("train", "test", "holdout"))
     work = rows.drop(holdout.index)
@@ -68,7 +72,16 @@ def test_model_job_predictions_follow_from_its_subsets(spark, tables, tmp_path):
     metrics = fetch(spark.read.parquet(f"{tmp_path}/out/metrics"), "subset")
     for name, part in (("test", test), ("holdout", holdout)):
         error = brute_force.rmse(part.rating, part.prediction)
-        assert_close(metrics.loc[name], [len(part), part.prediction.isna().sum(), error, error < 0.8649])
+        assert_close(
+            metrics.loc[name], [len(part), part.prediction.isna().sum(), error, error < 0.8649]
+        )
+
+
+def test_model_job_can_refit_the_regression_for_the_holdout(spark, awkward, tmp_path):
+    result = run_rating_model_job(spark, *archive(awkward, tmp_path), refit=True)
+    rows = fetch(result.fillna(brute_force.UNKNOWN, ["movie_age"]))
+    holdout, work = rows[rows.subset == "holdout"], rows[rows.subset != "holdout"]
+    assert_close(holdout.prediction, brute_force.RatingModel(work).score(holdout).prediction)
 
 
 @pytest.mark.parametrize("table", ["holdout", "blend", "metrics"])
@@ -92,6 +105,14 @@ def test_a_catalogue_delivery_applied_again_changes_nothing(spark, awkward, tmp_
     assert {row.raw_line for row in set_aside.collect()} == {"", "x::No id (1999)::Heist"}
 
 
+def test_a_delivery_number_cannot_be_used_for_other_files(spark, awkward, sample, tmp_path):
+    for _ in range(2):
+        effects = merge_feed_delivery(spark, awkward.path, awkward.path, 1, str(tmp_path))
+        awkward.check(effects.drop("total", "mu"), sql.RATINGS_FEED_MERGE)
+    with pytest.raises(ValueError, match="other inputs"):
+        merge_feed_delivery(spark, awkward.path, sample.path, 1, str(tmp_path))
+
+
 def test_feed_merge_does_not_depend_on_batches(spark, awkward, either_plan, tmp_path):
     feed = read_table(spark, awkward.path, "rating_feed")
     ledger = RatingLedger(Store(spark, str(tmp_path)), read_table(spark, awkward.path, "ratings"))

@@ -32,7 +32,9 @@ def test_stage_metrics_on_later_ratings(spark, tables):
     for stage, predicted in stages.items():
         error = rmse(rows.rating, predicted)
         r2 = 1 - error**2 / rows.rating.var(ddof=0)
-        assert_close(result.loc[stage], [len(rows), len(rows) * error**2, error, r2, error < 0.8649])
+        assert_close(
+            result.loc[stage], [len(rows), len(rows) * error**2, error, r2, error < 0.8649]
+        )
 
 
 def _converged(spark, tables):
@@ -45,16 +47,22 @@ def test_converged_effects_agree_with_each_other(spark, tables):
     keys = {"movie": ratings.movie_id, "user": ratings.user_id, "age": ratings.movie_age}
     parts = pd.DataFrame({kind: key.map(result.effect[kind]) for kind, key in keys.items()})
     for kind, key in keys.items():
-        rest = (ratings.rating - ratings.rating.mean() - parts.drop(columns=kind).sum(axis=1)).groupby(key)
+        rest = (
+            ratings.rating - ratings.rating.mean() - parts.drop(columns=kind).sum(axis=1)
+        ).groupby(key)
         assert_close(result.n[kind], rest.count())
         assert_close(result.effect[kind], rest.sum() / (rest.count() + 5), atol=0.005)
 
 
 def test_converged_effects_are_near_the_ridge_solution(spark, awkward):
     ratings, result = usable(aged_ratings(awkward)), _converged(spark, awkward)
-    design = np.hstack([pd.get_dummies(ratings[key], dtype=float) for key in ("movie_age", "movie_id", "user_id")])
+    design = np.hstack(
+        [pd.get_dummies(ratings[key], dtype=float) for key in ("movie_age", "movie_id", "user_id")]
+    )
     pull = design.T @ (ratings.rating - ratings.rating.mean())
-    assert_close(result.effect, np.linalg.solve(design.T @ design + 5 * np.eye(len(pull)), pull), atol=0.02)
+    assert_close(
+        result.effect, np.linalg.solve(design.T @ design + 5 * np.eye(len(pull)), pull), atol=0.02
+    )
 
 
 def test_batch_scoring_keeps_and_counts_unscored_rows(spark, tables, tmp_path):

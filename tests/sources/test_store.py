@@ -39,7 +39,9 @@ def test_snapshots_apply_each_batch_once_and_in_order(spark, tmp_path):
     snapshots = Snapshots(Store(spark, str(tmp_path)), "rows")
     assert snapshots.latest() is None
     for number in (0, 2, 2, 10):
-        snapshots.advance(number, lambda earlier: spark.range(1 + (earlier.count() if earlier else 0)))
+        snapshots.advance(
+            number, lambda earlier: spark.range(1 + (earlier.count() if earlier else 0))
+        )
     assert snapshots.numbers() == [0, 2, 10] and snapshots.latest().count() == 3
     with pytest.raises(ValueError, match="moved past"):
         snapshots.advance(1, lambda earlier: earlier)

@@ -9,7 +9,7 @@ from tallyfit.plans.houses.scoring import save_price_model
 from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.scoring import save_rating_model
 from tallyfit.sources.tables import read_table
-from tallyfit.streaming import houses, ratings
+from tallyfit.streaming import houses, ratings, sums
 from tallyfit.streaming.running import Pace, current_figures
 from tests import brute_force, made_up
 from tests.support import assert_close, fetch, stop_before_publishing, write_text
@@ -23,7 +23,7 @@ def replay(spark, awkward, tmp_path):
     source, output = tmp_path / "source", str(tmp_path / "output")
     source.mkdir()
 
-    def run(start, table, *inputs, order="hash(row_number() OVER ())", kill=True):
+    def run(start, table, *inputs, order="hash(row_number() OVER ())", stop_at="figures"):
         rows = awkward.rows(f"FROM {table} ORDER BY {order}")
 
         def deliver(number):
@@ -40,11 +40,12 @@ def replay(spark, awkward, tmp_path):
         drain()
         deliver(1)
         deliver(2)
-        if kill:
-            so_far = current_figures(spark, output).count()
-            with stop_before_publishing("figures/0000000001"), pytest.raises(StreamingQueryException):
-                drain()
-            assert current_figures(spark, output).count() == so_far
+        if stop_at:
+            so_far = sorted(tmp_path.glob(f"output/{stop_at}/*/*"))
+            with stop_before_publishing(f"{stop_at}/0000000001"):
+                with pytest.raises(StreamingQueryException):
+                    drain()
+            assert sorted(tmp_path.glob(f"output/{stop_at}/*/*")) == so_far
         drain()
         # Without its commit record, the last batch is replayed although its output is there.
         for record in (tmp_path / "output/_checkpoint/commits").glob("*2*"):
@@ -62,11 +63,12 @@ def expected_errors(rows, period, actual):
 
 
 def test_ingest_accepts_or_sets_aside_every_line(spark, awkward, replay):
-    output = replay(ratings.start_rating_ingest, "rating_lines", kill=False)
+    output = replay(ratings.start_rating_ingest, "rating_lines", stop_at=None)
     accepted = ratings.ingested_ratings(spark, output)
     awkward.check(
         accepted,
-        f"""SELECT *, strftime({sql.LOCAL_TIME}, '%Y') AS rating_year FROM ({sql.PARSED_RATING_LINES})
+        f"""SELECT *, strftime({sql.LOCAL_TIME}, '%Y') AS rating_year
+        FROM ({sql.PARSED_RATING_LINES})
         WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL""",
     )
     set_aside = [line for (line,) in ratings.set_aside_lines(spark, output).collect()]
@@ -74,14 +76,19 @@ def test_ingest_accepts_or_sets_aside_every_line(spark, awkward, replay):
     assert {"", "1;2;3;4", "1::2"} <= set(set_aside)
 
 
-def test_movie_effects_count_redelivered_rows_once(spark, awkward, replay):
-    figures = current_figures(spark, replay(ratings.start_movie_effects, "rating_feed"))
+@pytest.mark.parametrize("stop_at", ["additions", "totals"])
+def test_movie_effects_count_redelivered_rows_once(spark, awkward, replay, monkeypatch, stop_at):
+    monkeypatch.setattr(sums, "FOLD_EVERY", 2)
+    output = replay(ratings.start_movie_effects, "rating_feed", stop_at=stop_at)
+    figures = ratings.current_movie_effects(spark, output)
     of_feed = sql.MOVIE_EFFECTS.replace("FROM ratings", "FROM (SELECT DISTINCT * FROM rating_feed)")
     awkward.check(figures.drop("total"), of_feed)
 
 
 def test_genre_figures_per_month(spark, awkward, either_plan, replay):
-    output = replay(ratings.start_genre_stats, "rating_feed", read_table(spark, awkward.path, "movies"))
+    output = replay(
+        ratings.start_genre_stats, "rating_feed", read_table(spark, awkward.path, "movies")
+    )
     awkward.check(
         current_figures(spark, output).drop("squares"),
         f"""SELECT rating_month, genre, count(*) AS n, avg(rating) AS mean,
@@ -101,7 +108,9 @@ def test_daily_error_of_the_stored_rating_model(spark, awkward, either_plan, rep
 
     model = brute_force.RatingModel(brute_force.usable(brute_force.aged_ratings(awkward)))
     feed = model.score(brute_force.aged_ratings(awkward, "rating_feed"))
-    days = dict(awkward.rows("SELECT rating_id, make_timestamp(epoch_us(sent_at))::DATE FROM rating_feed"))
+    days = dict(
+        awkward.rows("SELECT rating_id, make_timestamp(epoch_us(sent_at))::DATE FROM rating_feed")
+    )
     expected = expected_errors(feed, feed.index.map(days), "rating")
     result = fetch(current_figures(spark, output), "sent_day")
     assert list(result.index) == list(expected.index)
@@ -122,7 +131,9 @@ def test_monthly_error_of_the_stored_price_model(spark, awkward, replay, tmp_pat
     assert spark.read.parquet(f"{output}/scored_sales").count() == len(sales)
 
 
-def test_refreshed_model_equals_the_batch_fit_when_the_baseline_arrives_last(spark, awkward, replay):
+def test_refreshed_model_equals_the_batch_fit_when_the_baseline_arrives_last(
+    spark, awkward, replay
+):
     output = replay(houses.start_price_model_refresh, "houses", order="zipcode::VARCHAR DESC")
     expected = brute_force.Regression(awkward.complete_sales, "price", FINAL)
     result = fetch(current_figures(spark, output), "ordinal")

@@ -10,11 +10,16 @@ from tests.support import write_text
 
 
 def test_a_query_is_run_by_name_and_written(spark, sample, tmp_path):
-    name = "ratings.exploration.genre_counts"
+    name = "genre_counts"
     cli.main(["query", "--name", name, "--data-dir", sample.path, "--output", f"{tmp_path}/out"])
     sample.check(spark.read.parquet(f"{tmp_path}/out"), sql.GENRE_COUNTS)
     with pytest.raises(SystemExit, match="no such query"):
-        cli.main(["query", "--name", "ratings.exploration.absent", "--data-dir", sample.path])
+        cli.main(["query", "--name", "absent", "--data-dir", sample.path])
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    cli.main(["queries"])
+    assert "price_histogram: Sales in 30 price bins" in capsys.readouterr().out
 
 
 def test_jobs_and_streams_take_their_locations_as_options(spark, tmp_path):
@@ -23,7 +28,9 @@ def test_jobs_and_streams_take_their_locations_as_options(spark, tmp_path):
     for command in ("load-ratings", "stream-rating-ingest"):
         cli.main([command, "--rating-files", f"{tmp_path}/in", "--output", f"{tmp_path}/{command}"])
     assert spark.read.parquet(f"{tmp_path}/load-ratings/ratings").count() == 2
-    assert ingested_ratings(spark, f"{tmp_path}/stream-rating-ingest").collect() == [(1, 2, 3.5, 0, "1969")]
+    assert ingested_ratings(spark, f"{tmp_path}/stream-rating-ingest").collect() == [
+        (1, 2, 3.5, 0, "1969")
+    ]
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
