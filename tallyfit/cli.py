@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -96,6 +97,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in find_queries().items():
             print(f"{name}: {_purpose(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyfit").setLevel(logging.INFO)
     function, spark = options.pop("function"), get_session()
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))

@@ -8,6 +8,8 @@ groups, which has a closed form, and one solves the users.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tallyfit.models.effects import Effects, Factor
 from tallyfit.operators.joins import lookup
 from tallyfit.runtime import Measured, materialise
 
+log = logging.getLogger(__name__)
+
 MAX_SWEEPS = 1_000
 
 
@@ -43,10 +47,11 @@ def fit_joint_effects(
     groups_of = item_groups.selectExpr(f"{item.key} AS item", f"{group.key} AS family")
 
     users = None
-    for _ in range(MAX_SWEEPS):
+    for sweep in range(1, MAX_SWEEPS + 1):
         items, groups = _solve_items(_less(centred, users, "person"), groups_of, shrinkage)
         both = items.select("item", F.expr("effect + group_effect AS effect"))
         solved = _solve_users(_less(centred, both, "item"), users, shrinkage)
+        log.info("sweep %d: largest change %s", sweep, solved.figures["change"])
         # Items and groups are exact for the earlier users, so only the users can still be off.
         if users is not None and (solved.figures["change"] or 0.0) <= tolerance:
             parts = {item: (items, "item"), user: (users, "person"), group: (groups, "family")}

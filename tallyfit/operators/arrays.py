@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyfit.runtime import in_few_tasks, task_count
+
 # The most task results that are fetched; beyond that they are first added up on the executors.
 FETCHED_PARTS = 32
-# Every task hands on a whole array, so their number follows the cluster and not the table.
-TASKS_PER_CORE = 4
 
 
 def sum_over_batches(
@@ -25,9 +25,8 @@ def sum_over_batches(
     def add_parts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_record(_arrays_in(records))
 
-    n_tasks = TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism
-    parts = frame.coalesce(n_tasks).mapInArrow(add_batches, "total binary")
-    if n_tasks > FETCHED_PARTS:
+    parts = in_few_tasks(frame).mapInArrow(add_batches, "total binary")
+    if task_count(frame.sparkSession) > FETCHED_PARTS:
         parts = parts.repartition(FETCHED_PARTS).mapInArrow(add_parts, "total binary")
     return sum(_arrays_in(parts.toArrow().to_batches()))
 

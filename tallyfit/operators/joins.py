@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyfit.runtime import Measured, concurrently, materialise
 from tallyfit.session import TASK_ROWS
 
+log = logging.getLogger(__name__)
+
 # Only the most frequent keys are salted. Any other holds under 1/10,000 of the rows and is
 # joined unsalted, so this bounds a broadcast and never the result.
 MAX_HOT_KEYS = 10_000
@@ -30,7 +33,8 @@ def lookup(
     """Left-join the columns of ``table`` to ``rows``.
 
     A table within the broadcast limit is broadcast, so ``rows`` is not shuffled. A larger one is
-    shuffled, with the frequent keys of ``rows`` split over several tasks.
+    shuffled, with the frequent keys of ``rows`` split over several tasks. Finding those takes a
+    further pass over the keys.
 
     With ``match_nulls``, null is a key like any other. In a chain of lookups, give the rows from
     before the first as ``keys_as_in``, so that finding frequent keys repeats no join.
@@ -39,6 +43,7 @@ def lookup(
     if table.fits_broadcast:
         return _left_join(rows, F.broadcast(table.frame), keys, match_nulls)
     hot = _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
+    log.info("shuffling a lookup in %d rows by %s, salting %d keys", table.rows, keys, hot.rows)
     if not hot.rows:
         return _left_join(rows, table.frame, keys, match_nulls)
 

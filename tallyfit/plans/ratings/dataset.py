@@ -55,11 +55,16 @@ def store_dataset(store: Store, rating_files: str, movie_file: str, seed: int) -
 def _join_files(spark: SparkSession, rating_files: str, movie_file: str) -> DataFrame:
     """One keyed row per usable rating and matching catalogue line, and one per other line."""
     entries = parse_movie_lines(read_lines(spark, movie_file)).drop("raw_line")
-    catalogue = with_row_key(entries, "entry_key").withColumnRenamed("movie_id", "listed_as")
+    catalogue = materialise(
+        with_row_key(entries, "entry_key").withColumnRenamed("movie_id", "listed_as")
+    )
     lines = with_row_key(sort_out_rating_lines(read_lines(spark, rating_files)), "row_key")
+    if not catalogue.fits_broadcast:
+        # The lookup then reads the lines twice, and they are to be parsed only once.
+        lines = materialise(lines).frame
     named = lines.withColumn("listed_as", F.when(is_usable(), F.col("movie_id")))
     return (
-        lookup(named, materialise(catalogue), "listed_as")
+        lookup(named, catalogue, "listed_as")
         .withColumn("row_key", F.xxhash64("row_key", "entry_key"))
         .drop("entry_key", "listed_as")
     )

@@ -25,7 +25,8 @@ def new_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feed rows that correct no stored rating, each once."""
     feed = read_table(spark, data_dir, "rating_feed").where(is_usable())
     distinct = materialise(feed.select("rating_id", *ENTITIES, "rating").distinct())
-    return without_keys(distinct, read_table(spark, data_dir, "ratings"), "rating_id")
+    stored = read_table(spark, data_dir, "ratings")
+    return materialise(without_keys(distinct, stored, "rating_id")).frame
 
 
 def rating_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

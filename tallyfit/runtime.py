@@ -24,6 +24,7 @@ V = TypeVar("V")
 
 FIELD_BYTES = 8
 CONCURRENT_JOBS = 8
+TASKS_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -130,6 +131,16 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Merge partitions down to a few per core, for work whose output grows with their number."""
+    return frame.coalesce(task_count(frame.sparkSession))
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to keep every core busy to the end of a stage."""
+    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is meant to be small, and fail rather than fetch or cut a large one."""
     rows = frame.limit(limit + 1).collect()

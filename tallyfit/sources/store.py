@@ -9,6 +9,7 @@ per output folder at a time.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfit.runtime import concurrently, new_folder
 from tallyfit.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 Build = Callable[[], DataFrame]
 
 
@@ -74,11 +77,13 @@ class Store:
     def table(self, name: str, build: Build) -> DataFrame:
         """Return a stored table, calling ``build`` and publishing its result if it is absent."""
         if self.has(name):
+            log.info("reusing %s", self.path(name))
             return self.read(name)
         frame = build()
         staging = self.path(f"_staging/{uuid.uuid4().hex}")
         frame.write.parquet(staging)
         Location(self.spark, staging).move_to(Location(self.spark, self.path(name)))
+        log.info("published %s", self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def tables(self, builds: Mapping[str, Build]) -> dict[str, DataFrame]:
