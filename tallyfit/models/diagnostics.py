@@ -16,9 +16,9 @@ from tallyfit.functions.normal import normal_quantile
 from tallyfit.functions.numbers import equal_width_bin
 from tallyfit.models.linear import LeastSquares
 from tallyfit.operators.ordering import with_place
-from tallyfit.operators.quantiles import QUARTILES, count_values, exact_quantiles
-from tallyfit.operators.reshape import each_value, name_at
-from tallyfit.runtime import materialise
+from tallyfit.operators.quantiles import QUARTILES, exact_quantiles
+from tallyfit.operators.reshape import name_at
+from tallyfit.runtime import Measured, materialise
 
 # The fit passes through a row with a leverage above this, so its residual says nothing.
 FULL_LEVERAGE = 1 - 1e-6
@@ -123,12 +123,10 @@ def most_influential(frame: DataFrame, fit: LeastSquares, key: str, count: int)
 
 
 def residual_quartiles(frame: DataFrame, fits: Mapping[str, LeastSquares]) -> DataFrame:
-    """Per named ``model``, the extremes and exact quartiles of its ``n`` residuals."""
-    residuals = frame.select(
-        [(F.col(fit.label) - fit.model.prediction()).alias(name) for name, fit in fits.items()]
-    )
-    values = residuals.select(each_value([f"`{name}`" for name in fits], "model"))
+    """Per named ``model`` of these rows, the extremes and exact quartiles of its residuals."""
+    residuals = F.array(*(F.col(fit.label) - fit.model.prediction() for fit in fits.values()))
+    values = frame.select(F.posexplode(residuals).alias("model", "value"), F.lit(1).alias("copies"))
+    counts = Measured(values, rows=sum(fit.n for fit in fits.values()))
     probabilities = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}
-    counts = count_values(values, ["model"], "value")
     quartiles = exact_quantiles(counts, ["model"], "value", probabilities)
     return quartiles.withColumn("model", name_at("model", fits))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import Measured, concurrently, materialise
+from tallyfit.runtime import Measured, materialise
 from tallyfit.session import TASK_ROWS
 
 log = logging.getLogger(__name__)
@@ -68,14 +67,13 @@ def reusable_lookup(
     return joined if table.fits_broadcast else materialise(joined).frame
 
 
-def flag_members(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+def flag_members(rows: DataFrame, members: Mapping[str, Measured]) -> DataFrame:
     """Add a flag per entry of ``members``: whether the row's key is in that one-column table.
 
     Each table lists distinct keys, under the name of the column of ``rows`` that it is to match.
     """
-    storing = {flag: partial(materialise, keys) for flag, keys in members.items()}
     flagged = rows
-    for flag, keys in concurrently(rows.sparkSession, storing).items():
+    for flag, keys in members.items():
         marked = keys.select("*", F.lit(True).alias(flag))
         flagged = lookup(flagged, marked, keys.frame.columns, keys_as_in=rows)
     return flagged.fillna(False, list(members))

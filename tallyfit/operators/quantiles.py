@@ -1,7 +1,7 @@
 """Quantiles per group, exact or approximate, without gathering a group's values in one place.
 
-Exact quantiles sort very little. Rows are counted per value, and the counts are added up in
-narrow bands of values. Only the values of the few bands that hold a quantile are then ordered.
+Exact quantiles sort very little. Values are counted in narrow bands, and only those of the few
+bands that hold a quantile are then shuffled and ordered.
 """
 
 from __future__ import annotations
@@ -40,9 +40,11 @@ def exact_quantiles(
     value: str,
     probabilities: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
-    """Per group of :func:`count_values` with a non-null value: ``n`` and the named quantiles.
+    """Per group with a non-null value: ``n`` and the named quantiles.
 
     The p-quantile lies at position 1 + (n - 1)p of the sorted values, interpolated linearly.
+    Each row stands for so many ``copies`` of its value. The rows are read twice, so values that
+    repeat are best reduced by :func:`count_values` first.
     """
     values, largest = counts.frame.where(F.isnotnull(value)), counts.rows
     if largest > min(FEW_VALUES, TASK_ROWS.of(values.sparkSession)):
@@ -66,7 +68,7 @@ def sketched_quantiles(
 def _pool_other_bands(
     values: DataFrame, keys: Sequence[str], value: str, probabilities: Iterable[float]
 ) -> tuple[DataFrame, int]:
-    """Reduce each band without a quantile to one row. Returns the rows and how many they are."""
+    """Reduce each band without a quantile to one row. Returns the rows and a bound on them."""
     size = f"(log2(abs(double({value}))) + {_DOUBLINGS // 2}) * {_BANDS_PER_DOUBLING}"
     banded = values.selectExpr("*", f"coalesce(sign({value}) * rint({size}), 0) AS _band")
     bands = banded.groupBy(*keys, "_band").agg(
@@ -83,10 +85,14 @@ def _pool_other_bands(
         remaining=F.expr("coalesce(sum(if(_wanted, _values, 1)), 0)"),
     )
     wanted = marked.where("_wanted", marked.figures["wanted"]).select(*keys, "_band", "_wanted")
-    kept = lookup(banded, wanted, [*keys, "_band"], match_nulls=True).where("_wanted")
-    pooled = marked.frame.where("NOT _wanted")
-    rows = kept.select(*values.columns).union(pooled.select(*values.columns))
-    return rows, marked.figures["remaining"]
+    kept = (
+        lookup(banded, wanted, [*keys, "_band"], match_nulls=True)
+        .where("_wanted")
+        .groupBy(*keys, value)
+        .agg(F.sum("copies").alias("copies"))
+    )
+    pooled = marked.frame.where("NOT _wanted").select(*kept.columns)
+    return kept.union(pooled), marked.figures["remaining"]
 
 
 def _offset(probability: float) -> str:

@@ -49,16 +49,15 @@ def top_unseen(
     )
     if user_details is not None:
         users = users.join(user_details, user, "left")
-    masks = materialise(users, most_seen=F.max(F.bit_count("_mask")))
+    is_avid = f"bit_count(_mask) > {BLOCK - count if ranking.rows > BLOCK else BLOCK}"
+    masks = materialise(users, n_avid=F.expr(f"count_if({is_avid})"))
+    settled, avid = masks.where(f"NOT {is_avid}"), masks.where(is_avid, masks.figures["n_avid"])
 
-    room = BLOCK - count if ranking.rows > BLOCK else BLOCK
-    settled = masks.frame.where(F.bit_count("_mask") <= room)
-    found = _pick(settled.withColumn("_free", F.expr(_FREE_BITS)), top, count)
-    if (masks.figures["most_seen"] or 0) > room:
-        avid = masks.frame.where(F.bit_count("_mask") > room)
+    found = _pick(settled.frame.withColumn("_free", F.expr(_FREE_BITS)), top, count)
+    if avid.rows:
         their_pairs = flag_members(pairs, {"_avid": avid.select(user)}).where("_avid")
         ranks = lookup(their_pairs, ranking.select(item, "_rank"), item)
-        free = avid.join(_free_ranks(ranks, avid, user, count), user)
+        free = avid.frame.join(_free_ranks(ranks, avid.frame, user, count), user)
         found = found.unionByName(_pick(free, ranking, count))
     return found.select(*users.drop("_mask").columns, "place", *items.columns)
 

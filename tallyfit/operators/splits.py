@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.hashing import random_bits
 from tallyfit.operators.joins import flag_members
 from tallyfit.operators.quantiles import count_values, exact_quantiles
+from tallyfit.runtime import Measured, concurrently, materialise
 
 # The low bits that each pass ignores. A pass sees at most 2**16 buckets per stratum, and the
 # search stops once a bucket ends exactly at the quota: four passes serve a trillion rows.
@@ -86,18 +88,26 @@ def closed_world_holdout(
     """Add ``subset``: ``held`` for drawn rows whose entities all occur in undrawn rows.
 
     Every other row is ``kept``, so a model learned from those knows each entity it is tested on.
-    Only the drawn rows are joined, and only to the few entities that have no undrawn row.
+    Rows are joined only to the few entities that have no undrawn row. If even those are too many
+    to broadcast, only the drawn rows are shuffled.
     """
 
-    def unseen(entity: str) -> DataFrame:
+    def unseen(entity: str) -> Measured:
         per_entity = frame.groupBy(entity).agg(F.bool_and("drawn").alias("all_drawn"))
-        return per_entity.where("all_drawn").select(entity)
+        return materialise(per_entity.where("all_drawn").select(entity))
 
-    strangers = {f"_unseen_{entity}": unseen(entity) for entity in entities}
-    drawn = flag_members(frame.where("drawn"), strangers)
-    cold = F.expr(" OR ".join(f"_unseen_{entity} OR {entity} IS NULL" for entity in entities))
-    tested = drawn.select(*frame.columns, F.when(cold, kept).otherwise(held).alias("subset"))
-    return frame.where("NOT drawn").withColumn("subset", F.lit(kept)).unionByName(tested)
+    searches = {f"_unseen_{entity}": partial(unseen, entity) for entity in entities}
+    strangers = concurrently(frame.sparkSession, searches)
+    known = [f"{entity} IS NOT NULL AND NOT _unseen_{entity}" for entity in entities]
+    subset = F.when(F.expr(" AND ".join(["drawn", *known])), held).otherwise(kept)
+
+    def with_subset(rows: DataFrame) -> DataFrame:
+        return flag_members(rows, strangers).select(*frame.columns, subset.alias("subset"))
+
+    if all(table.fits_broadcast for table in strangers.values()):
+        return with_subset(frame)
+    undrawn = frame.where("NOT drawn").withColumn("subset", F.lit(kept))
+    return undrawn.unionByName(with_subset(frame.where("drawn")))
 
 
 def _draw(

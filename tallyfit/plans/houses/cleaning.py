@@ -25,6 +25,7 @@ CATEGORIES = ("zipcode", "sale_month")
 NUMERIC_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in CATEGORIES)
 PREDICTORS = tuple(name for name in CLEAN_COLUMNS if name != LABEL)
 _TEXT_FIELDS = ("price", "sale_date")
+_AUDITED_FIELDS = {name: kind for name, kind in SALE_FIELDS.items() if name != "house_id"}
 
 
 def clean_sales(sales: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -53,28 +54,17 @@ def is_complete() -> Column:
 
 
 def conversion_audit(sales: DataFrame) -> DataFrame:
-    """Missing values per column before and after cleaning, and the text most often lost.
-
-    One pass counts the gaps for each pair of lost price and lost date, mostly none of either.
-    """
-    fields = {name: kind for name, kind in SALE_FIELDS.items() if name != "house_id"}
-    missing = {name: is_missing(name, kind) for name, kind in fields.items()}
-    lost = {name: ~missing[name] & value.isNull() for name, value in _conversions().items()}
-    flags = sales.select(
-        *_TEXT_FIELDS,
-        *(missing[name].alias(f"missing_{name}") for name in fields),
-        *(lost[name].alias(f"lost_{name}") for name in lost),
-    )
-    texts = [F.expr(f"if(lost_{name}, {name}, NULL) AS {name}") for name in _TEXT_FIELDS]
-    counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flags.columns[len(texts) :]]
-    groups = materialise(flags.groupBy(*texts).agg(*counts)).frame
-
-    columns = ", ".join(
-        f"""struct('{name}' AS column_name, coalesce(sum(missing_{name}), 0) AS missing_before,
-            coalesce(sum({f"lost_{name}" if name in lost else 0}), 0) AS n_lost)"""
-        for name in fields
-    )
-    totals = groups.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+    """Missing values per column before and after cleaning, and the text most often lost."""
+    groups = materialise(_gaps_by_lost_texts(sales)).frame
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.sum(f"missing_{name}").alias("missing_before"),
+            F.sum(f"lost_{name}").alias("n_lost"),
+        )
+        for name in _AUDITED_FIELDS
+    ]
+    totals = groups.agg(F.array(*per_column).alias("totals")).select(F.inline("totals")).fillna(0)
     return totals.join(_commonest_lost(groups), "column_name", "left").selectExpr(
         "column_name",
         "missing_before",
@@ -118,6 +108,21 @@ def _with_derived(converted: DataFrame, as_of_year: int) -> DataFrame:
     return converted.withColumns(derived).selectExpr(*kept, *CLEAN_COLUMNS)
 
 
+def _gaps_by_lost_texts(sales: DataFrame) -> DataFrame:
+    """Count each field's ``missing`` and ``lost`` values, per pair of lost price and lost date.
+
+    Nearly all sales lose neither, so this one pass reduces them to a few rows.
+    """
+    conversions, flags = _conversions(), {}
+    for name, data_type in _AUDITED_FIELDS.items():
+        missing = is_missing(name, data_type)
+        lost = ~missing & conversions[name].isNull() if name in conversions else F.lit(False)
+        flags |= {f"missing_{name}": missing, f"lost_{name}": lost}
+    texts = [F.expr(f"if(lost_{name}, {name}, NULL) AS {name}") for name in _TEXT_FIELDS]
+    counts = [F.expr(f"count_if({flag}) AS {flag}") for flag in flags]
+    return sales.withColumns(flags).groupBy(*texts).agg(*counts)
+
+
 def _commonest_lost(groups: DataFrame) -> DataFrame:
     """Per text field, the text lost most often; of equals, the first in byte order."""
     losses = ", ".join(f"'{name}', {name}, lost_{name}" for name in _TEXT_FIELDS)

@@ -9,7 +9,7 @@ from tallyfit.functions.numbers import is_finite
 from tallyfit.operators.joins import flag_members, without_keys
 from tallyfit.operators.splits import closed_world_holdout, stratified_draw
 from tallyfit.plans.ratings.enrichment import ENTITIES, is_usable
-from tallyfit.runtime import materialise
+from tallyfit.runtime import materialise, together
 from tallyfit.sources.tables import read_table
 
 HELD_SHARE = 0.1
@@ -46,10 +46,12 @@ def rating_closed_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_closed_world_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """New ratings, as ``validation`` if their user and movie are known, else ``cold_start``."""
     learned = usable_ratings(spark, data_dir)
-    known = {
-        "user_known": learned.select("user_id").distinct(),
-        "movie_known": learned.select("movie_id").distinct(),
-    }
-    rows = flag_members(new_feed_ratings(spark, data_dir), known)
+    arrived, users, movies = together(
+        spark,
+        lambda: new_feed_ratings(spark, data_dir),
+        lambda: materialise(learned.select("user_id").distinct()),
+        lambda: materialise(learned.select("movie_id").distinct()),
+    )
+    rows = flag_members(arrived, {"user_known": users, "movie_known": movies})
     subset = F.expr("if(user_known AND movie_known, 'validation', 'cold_start')")
     return rows.withColumn("subset", subset)

@@ -1,6 +1,6 @@
 """Merging deliveries into the stored catalogue and the stored ratings.
 
-Deliveries are numbered from 1. Applying a number again, as after a stop, changes nothing.
+Deliveries are numbered from 1 without gaps. Applying one again, as after a stop, changes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ class Catalogue:
     def __init__(self, store: Store, initial: DataFrame):
         self._store = store
         self._snapshots = Snapshots(store, "catalogue")
-        self._snapshots.publish(0, lambda: initial.withColumn("status", F.lit("inserted")))
+        if not self._snapshots.numbers():
+            self._snapshots.publish(0, lambda: initial.withColumn("status", F.lit("inserted")))
 
     def current(self) -> DataFrame:
         return self._snapshots.latest().drop("status")
@@ -60,8 +61,8 @@ class RatingLedger:
 
     def __init__(self, store: Store, initial: DataFrame):
         self._base = store.write("base", initial.select(*TABLES["ratings"]))
-        self._overrides = Snapshots(store, "overrides")
-        self._effects = Snapshots(store, "movie_effects")
+        self._overrides = Snapshots(store, "overrides", first=1)
+        self._effects = Snapshots(store, "movie_effects", first=1)
 
     def current(self) -> DataFrame:
         """The merged ratings, with ``from_feed`` for those that a delivery brought."""

@@ -98,15 +98,16 @@ class Store:
 
 
 class Snapshots:
-    """A table that changes batch by batch, kept as one numbered snapshot per batch.
+    """A table that changes batch by batch, kept as one snapshot per batch number from ``first``.
 
     Readers always see the whole of one snapshot. Earlier snapshots are left for the owner of
     the folder to expire.
     """
 
-    def __init__(self, store: Store, name: str):
+    def __init__(self, store: Store, name: str, first: int = 0):
         self._store = store
         self._name = name
+        self._first = first
 
     def numbers(self) -> list[int]:
         return sorted(int(name) for name in self._store.names(self._name) if name.isdigit())
@@ -121,17 +122,19 @@ class Snapshots:
 
     def publish(self, number: int, build: Build) -> DataFrame:
         """Publish the result of ``build`` as snapshot ``number``, unless that exists."""
+        return self._store.table(self._snapshot(number), build)
 
-        def build_in_turn() -> DataFrame:
-            if any(existing > number for existing in self.numbers()):
-                raise ValueError(f"{self._name} has already moved past batch {number}")
-            return build()
+    def advance(self, number: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Like :meth:`publish`, for ``update(previous snapshot)``. No batch may be skipped."""
 
-        return self._store.table(self._snapshot(number), build_in_turn)
+        def build() -> DataFrame:
+            if self._store.has(self._snapshot(number - 1)):
+                return update(self.read(number - 1))
+            if number == self._first and not self.numbers():
+                return update(None)
+            raise ValueError(f"batch {number} is out of turn for {self._store.path(self._name)}")
 
-    def advance(self, number: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-        """Like :meth:`publish`, for a snapshot that is ``update(latest snapshot)``."""
-        return self.publish(number, lambda: update(self.latest()))
+        return self.publish(number, build)
 
     def _snapshot(self, number: int) -> str:
         return f"{self._name}/{number:010d}"

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import finite_or_null
-from tallyfit.streaming.running import with_earlier
+from tallyfit.streaming.running import current_figures, with_earlier
 
 
 def running_errors(
@@ -22,6 +22,12 @@ def running_errors(
         "error * error AS sse",
     )
     sums = [F.sum(name).alias(name) for name in parts.columns[1:]]
-    return with_earlier(parts, earlier).groupBy(period).agg(*sums).selectExpr(
+    totals = with_earlier(parts, earlier).groupBy(period).agg(*sums)
+    return totals.selectExpr(
         "*", "try_divide(error_sum, n_scored) AS bias", "sqrt(try_divide(sse, n_scored)) AS rmse"
     )
+
+
+def current_errors(spark: SparkSession, output: str) -> DataFrame:
+    """The error per period after the last finished batch of a stream that watches a model."""
+    return current_figures(spark, output).drop("error_sum", "sse")

@@ -14,7 +14,14 @@ from tallyfit.plans.houses.linear import FINAL
 from tallyfit.plans.houses.scoring import load_price_model, score_sale_lines
 from tallyfit.sources.store import Snapshots, Store
 from tallyfit.streaming.errors import running_errors
-from tallyfit.streaming.running import FIGURES, Pace, start, stream_lines, stream_table
+from tallyfit.streaming.running import (
+    FIGURES,
+    Pace,
+    current_figures,
+    start,
+    stream_lines,
+    stream_table,
+)
 
 
 def start_house_scoring(
@@ -59,3 +66,8 @@ def start_price_model_refresh(
 
     sales = clean_complete_sales(stream_table(spark, house_files, "houses", pace))
     return start(sales.select(*FINAL, LABEL).writeStream.foreachBatch(absorb), store, pace)
+
+
+def current_price_model(spark: SparkSession, output: str) -> DataFrame:
+    """Each term's estimate, from the ``n`` sales up to the stream's last finished batch."""
+    return current_figures(spark, output).orderBy("ordinal").select("term", "n", "estimate")

@@ -19,6 +19,7 @@ from tallyfit.sources.tables import RATING_FIELDS, ddl
 from tallyfit.streaming.errors import running_errors
 from tallyfit.streaming.running import (
     Pace,
+    current_figures,
     follow,
     keep_figures,
     start,
@@ -101,6 +102,11 @@ def start_genre_stats(
     return keep_figures(_each_once(feed, "movie_id", "rating", "rated_at"), output, update, pace)
 
 
+def current_genre_stats(spark: SparkSession, output: str) -> DataFrame:
+    """The figures per month and genre after the stream's last finished batch."""
+    return current_figures(spark, output).drop("squares").withColumnRenamed("mean", "mean_rating")
+
+
 def start_error_monitor(
     spark: SparkSession,
     feed_files: str,

@@ -121,9 +121,8 @@ def test_normal_quantiles(evaluate):
 
 def test_literals_survive_any_characters(evaluate):
     texts = ["plain", "it's", "back\\slash", '"', "${x}", "", "🎬"]
-    assert evaluate(
-        F.expr(f"x IN ({', '.join(map(sql_text, texts))})"), texts
-    ) == [True] * len(texts)
+    is_listed = F.expr(f"x IN ({', '.join(map(sql_text, texts))})")
+    assert evaluate(is_listed, texts) == [True] * len(texts)
     weights = {text: at / 3 for at, text in enumerate(texts)}
     assert evaluate(number_by_text(weights, "x"), [*texts, "other"]) == [*weights.values(), None]
     assert evaluate(F.expr(sql_double(0.1 + 0.2)), [""]) == [0.1 + 0.2]

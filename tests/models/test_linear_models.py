@@ -35,9 +35,8 @@ def dense_moments(table):
 
 def fit_with_spark_ml(rows, **settings):
     assembled = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(rows)
-    return LinearRegression(
-        labelCol="y", solver="normal", tol=1e-14, maxIter=500, **settings
-    ).fit(assembled)
+    estimator = LinearRegression(labelCol="y", solver="normal", tol=1e-14, maxIter=500, **settings)
+    return estimator.fit(assembled)
 
 
 def test_least_squares_agrees_with_spark_ml(spark, rows):
@@ -94,9 +93,8 @@ def test_a_stored_model_explains_what_it_cannot_score(spark):
     rows = local_frame(
         spark, [(1, "a"), (1, "b"), (1, "c"), (None, "c"), (1, None)], "x int, kind string"
     )
-    expected = [
-        (3.0, "scored"), (8.0, "scored"), (None, "unseen_kind")
-    ] + [(None, "missing_input")] * 2
+    expected = [(3.0, "scored"), (8.0, "scored"), (None, "unseen_kind")]
+    expected += [(None, "missing_input")] * 2
     assert_same_rows(rows.select(model.prediction(), model.status()), expected)
 
 
@@ -120,9 +118,8 @@ def test_lasso_is_optimal_with_copied_constant_and_surplus_predictors(seed):
 
 def test_fold_errors_from_moments_equal_those_of_the_rows():
     chance = np.random.default_rng(1)
-    table, fold = chance.normal(size=(90, 4)) @ chance.normal(size=(4, 4)) + 5, chance.integers(
-        0, 3, 90
-    )
+    table = chance.normal(size=(90, 4)) @ chance.normal(size=(4, 4)) + 5
+    fold = chance.integers(0, 3, 90)
     names = ["x0", "x1", "x2"]
     validated = cross_validate_path(
         {k: dense_moments(table[fold == k]) for k in range(3)}, "y", names, 0.5

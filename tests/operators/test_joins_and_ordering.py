@@ -42,9 +42,8 @@ def test_a_large_lookup_spreads_identical_rows_over_tasks(spark, large_plans, ho
 
 def test_long_texts_count_against_the_broadcast_limit(spark):
     assert measure(spark.range(100).selectExpr("id", "repeat('x', 10) AS text")).fits_broadcast
-    assert not measure(
-        spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text")
-    ).fits_broadcast
+    long_texts = spark.range(100).selectExpr("id", "repeat('x', 1000000) AS text")
+    assert not measure(long_texts).fits_broadcast
 
 
 def test_upsert_and_anti_join(spark, either_plan):
@@ -60,9 +59,10 @@ def test_running_totals_equal_those_of_a_window(spark, either_plan):
     rows = skewed(spark, "NULL").selectExpr("key", "xxhash64(id) AS value", "id % 5 AS n")
     ordered = Window.partitionBy("key").orderBy("value")
     expected = rows.select(
-        "*", F.sum("n").over(ordered), F.sum("n").over(
-            Window.partitionBy("key")
-        ), F.lead("value").over(ordered)
+        "*",
+        F.sum("n").over(ordered),
+        F.sum("n").over(Window.partitionBy("key")),
+        F.lead("value").over(ordered),
     )
     assert_same_rows(running_totals(rows, ["key"], ["value"], ["n"], lead="value"), expected)
 
@@ -75,9 +75,8 @@ def test_places_are_counted_within_groups(spark, either_plan):
 
 def test_a_large_ranking_is_not_gathered_in_one_task(spark, large_plans):
     ranked = with_place(measure(skewed(spark)), [F.desc("key"), "id"])
-    assert list(
-        fetch(ranked).sort_values(["key", "id"], ascending=[False, True]).place
-    ) == list(range(1, 6_001))
+    in_order = fetch(ranked).sort_values(["key", "id"], ascending=[False, True])
+    assert list(in_order.place) == list(range(1, 6_001))
     assert largest_share(ranked.where("place > 0")) < 0.5
 
 

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from tallyfit.operators.arrays import sum_over_batches
+from tallyfit.operators import arrays
 from tallyfit.operators.loess import loess
 from tallyfit.operators.moments import Moments, Term, moments_by, moments_of
 from tests.support import assert_close, fetch
@@ -63,13 +63,13 @@ def test_too_many_levels_are_refused(spark):
         moments_of(spark.range(5_000, numPartitions=1).selectExpr("string(id) AS name"), ["name"])
 
 
-def test_array_sums_over_many_partitions(spark):
+def test_array_sums_over_many_partitions(spark, monkeypatch):
     def count_and_total(batch):
         return np.array([batch.num_rows, batch[0].to_numpy().sum()], dtype=float)
 
-    assert list(
-        sum_over_batches(spark.range(30, numPartitions=40), count_and_total, 40)
-    ) == [30, 435]
+    monkeypatch.setattr(arrays, "FETCHED_PARTS", 2)
+    rows = spark.range(30, numPartitions=40)
+    assert list(arrays.sum_over_batches(rows, count_and_total)) == [30, 435]
 
 
 @pytest.mark.parametrize(

@@ -41,7 +41,7 @@ def test_strata_merge_equal_quartiles(spark, value):
     assert_stratified_tenth(drawn)
 
 
-def test_the_closed_world_rule_is_applied_once(spark):
+def test_the_closed_world_rule_is_applied_once(spark, either_plan):
     cases = [
         (1, 1, False, "train"),
         (1, 1, True, "test"),

@@ -16,9 +16,8 @@ def finished(spark, awkward, tmp_path_factory):
 
 def test_leaderboard_follows_from_the_stored_predictions(spark, finished):
     _, output, result = finished
-    board, split = fetch(result).set_index("model"), fetch(
-        spark.read.parquet(f"{output}/split"), "sale_id"
-    )
+    board = fetch(result).set_index("model")
+    split = fetch(spark.read.parquet(f"{output}/split"), "sale_id")
     predictions = fetch(spark.read.parquet(f"{output}/predictions"), "model", "sale_id")
     assert set(board.index) == MODELS
     assert list(board.place) == list(range(1, 8)) and board.rmse_test.is_monotonic_increasing

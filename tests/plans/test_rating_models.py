@@ -47,9 +47,8 @@ def test_converged_effects_agree_with_each_other(spark, tables):
     keys = {"movie": ratings.movie_id, "user": ratings.user_id, "age": ratings.movie_age}
     parts = pd.DataFrame({kind: key.map(result.effect[kind]) for kind, key in keys.items()})
     for kind, key in keys.items():
-        rest = (
-            ratings.rating - ratings.rating.mean() - parts.drop(columns=kind).sum(axis=1)
-        ).groupby(key)
+        others = parts.drop(columns=kind).sum(axis=1)
+        rest = (ratings.rating - ratings.rating.mean() - others).groupby(key)
         assert_close(result.n[kind], rest.count())
         assert_close(result.effect[kind], rest.sum() / (rest.count() + 5), atol=0.005)
 

@@ -36,12 +36,16 @@ def test_a_missing_input_is_reported_before_any_work(spark, tmp_path):
 
 
 def test_snapshots_apply_each_batch_once_and_in_order(spark, tmp_path):
-    snapshots = Snapshots(Store(spark, str(tmp_path)), "rows")
+    def add_a_row(earlier):
+        return spark.range(1 if earlier is None else earlier.count() + 1)
+
+    snapshots = Snapshots(Store(spark, str(tmp_path)), "rows", first=8)
     assert snapshots.latest() is None
-    for number in (0, 2, 2, 10):
-        snapshots.advance(
-            number, lambda earlier: spark.range(1 + (earlier.count() if earlier else 0))
-        )
-    assert snapshots.numbers() == [0, 2, 10] and snapshots.latest().count() == 3
-    with pytest.raises(ValueError, match="moved past"):
-        snapshots.advance(1, lambda earlier: earlier)
+    with pytest.raises(ValueError, match="out of turn"):
+        snapshots.advance(9, add_a_row)
+    for number in (8, 8, 9, 10, 9):
+        snapshots.advance(number, add_a_row)
+    assert snapshots.numbers() == [8, 9, 10] and snapshots.latest().count() == 3
+    for late_or_early in (5, 12):
+        with pytest.raises(ValueError, match="out of turn"):
+            snapshots.advance(late_or_early, add_a_row)

@@ -10,7 +10,8 @@ from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.scoring import save_rating_model
 from tallyfit.sources.tables import read_table
 from tallyfit.streaming import houses, ratings, sums
-from tallyfit.streaming.running import Pace, current_figures
+from tallyfit.streaming.errors import current_errors
+from tallyfit.streaming.running import Pace
 from tests import brute_force, made_up
 from tests.support import assert_close, fetch, stop_before_publishing, write_text
 
@@ -90,8 +91,8 @@ def test_genre_figures_per_month(spark, awkward, either_plan, replay):
         ratings.start_genre_stats, "rating_feed", read_table(spark, awkward.path, "movies")
     )
     awkward.check(
-        current_figures(spark, output).drop("squares"),
-        f"""SELECT rating_month, genre, count(*) AS n, avg(rating) AS mean,
+        ratings.current_genre_stats(spark, output),
+        f"""SELECT rating_month, genre, count(*) AS n, avg(rating) AS mean_rating,
                    stddev_samp(rating) / sqrt(count(*)) AS se
         FROM (SELECT strftime({sql.LOCAL_TIME}, '%Y-%m') AS rating_month,
                      unnest({sql.GENRE_PIECES}) AS genre, rating
@@ -112,7 +113,7 @@ def test_daily_error_of_the_stored_rating_model(spark, awkward, either_plan, rep
         awkward.rows("SELECT rating_id, make_timestamp(epoch_us(sent_at))::DATE FROM rating_feed")
     )
     expected = expected_errors(feed, feed.index.map(days), "rating")
-    result = fetch(current_figures(spark, output), "sent_day")
+    result = fetch(current_errors(spark, output), "sent_day")
     assert list(result.index) == list(expected.index)
     assert_close(result[["n", "n_scored", "bias", "rmse"]], expected)
     assert list(result.meets_goal) == list(expected.rmse < 0.8649)
@@ -125,7 +126,7 @@ def test_monthly_error_of_the_stored_price_model(spark, awkward, replay, tmp_pat
     sales = brute_force.scored_sale_lines(awkward)
     periods = (sales.sale_year.map("{:.0f}-".format) + sales.sale_month).fillna("undated")
     expected = expected_errors(sales, periods, "price")
-    result = fetch(current_figures(spark, output).fillna("undated"), "sale_period")
+    result = fetch(current_errors(spark, output).fillna("undated"), "sale_period")
     assert list(result.index) == list(expected.index)
     assert_close(result[["n", "n_scored", "bias", "rmse"]], expected)
     assert spark.read.parquet(f"{output}/scored_sales").count() == len(sales)
@@ -136,6 +137,6 @@ def test_refreshed_model_equals_the_batch_fit_when_the_baseline_arrives_last(
 ):
     output = replay(houses.start_price_model_refresh, "houses", order="zipcode::VARCHAR DESC")
     expected = brute_force.Regression(awkward.complete_sales, "price", FINAL)
-    result = fetch(current_figures(spark, output), "ordinal")
+    result = fetch(houses.current_price_model(spark, output))
     assert list(result.term) == expected.terms and set(result.n) == {len(awkward.complete_sales)}
     assert_close(result.estimate, expected.estimates.reindex(expected.terms))

@@ -1,10 +1,12 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit import cli
 from tallyfit.plans.ratings import sql
-from tallyfit.runtime import cached, collect_bounded, shared_folder
+from tallyfit.runtime import cached, collect_bounded, materialise, shared_folder
 from tallyfit.streaming.ratings import ingested_ratings
 from tests.support import write_text
 
@@ -28,9 +30,8 @@ def test_jobs_and_streams_take_their_locations_as_options(spark, tmp_path):
     for command in ("load-ratings", "stream-rating-ingest"):
         cli.main([command, "--rating-files", f"{tmp_path}/in", "--output", f"{tmp_path}/{command}"])
     assert spark.read.parquet(f"{tmp_path}/load-ratings/ratings").count() == 2
-    assert ingested_ratings(spark, f"{tmp_path}/stream-rating-ingest").collect() == [
-        (1, 2, 3.5, 0, "1969")
-    ]
+    ingested = ingested_ratings(spark, f"{tmp_path}/stream-rating-ingest")
+    assert ingested.collect() == [(1, 2, 3.5, 0, "1969")]
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -51,6 +52,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_on("yarn", None))
 
 
+def test_a_materialised_table_lives_in_the_shared_folder_alone(spark, tmp_path):
+    source = Path(write_text(tmp_path / "in.txt", ["one", "three"]))
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.rglob("rdd-*"))
+    stored = materialise(spark.read.text(str(source)), last=F.max("value"))
+    source.unlink()
+    spark.catalog.clearCache()
+    assert set(folder.rglob("rdd-*")) - earlier
+    assert (stored.rows, stored.text_bytes, stored.figures) == (2, 8, {"last": "three"})
+    assert stored.frame.collect() == [("one",), ("three",)]
+
+
 def test_a_large_table_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="more than 5 rows"):
