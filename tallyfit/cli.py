@@ -79,6 +79,7 @@ def run_query(
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job and stream, and two for queries."""
     parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, function in {**COMMANDS, "query": run_query}.items():
@@ -92,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of the process."""
     options = vars(build_parser().parse_args(arguments))
     if "function" not in options:
         for name, query in find_queries().items():

@@ -24,6 +24,7 @@ def sql_text(value: str) -> str:
 
 
 def text_array(values: Iterable[str]) -> Column:
+    """A constant array of exactly these texts."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 

@@ -26,10 +26,12 @@ def is_finite(column: str) -> Column:
 
 
 def finite_or_null(column: str) -> Column:
+    """A number, with null in place of NaN and the infinities."""
     return F.when(is_finite(column), F.expr(column))
 
 
 def nan_to_null(column: str) -> Column:
+    """A number, with null in place of NaN."""
     return F.expr(f"nanvl({column}, NULL)")
 
 

@@ -110,11 +110,15 @@ def fit_effects(
     factors: Sequence[Factor],
     shrinkage: float | Sequence[float],
     attributes: Mapping[Factor, DataFrame] | None = None,
+    *,
     keep: Sequence[str] = (),
+    reuse_rows: bool = False,
 ) -> tuple[Effects, DataFrame]:
     """Learn the effects of the factors in order.
 
-    Returns them, and the rows with their label, keys, effects and any columns to ``keep``.
+    Returns them, and the rows with their label, keys, effects and any columns to ``keep``. Set
+    ``reuse_rows`` if these will be read, so that no shuffled join is repeated for them.
+
     Several shrinkages are learned side by side in the same passes, as variants 0, 1, 2 and so on.
 
     ``attributes`` gives a factor a table with one row per level, holding columns that later
@@ -125,7 +129,7 @@ def fit_effects(
     rows = rows.select(*(column for column in rows.columns if column in needed))
     tables: dict[Factor, Measured] = {}
     n, mean = 0, None
-    for factor in factors:
+    for done, factor in enumerate(factors, 1):
         sums = _left_over_sums(rows, label, factor, list(tables), len(shrinkages))
         carried = []
         if attributes and factor in attributes:
@@ -140,7 +144,8 @@ def fit_effects(
             for variant, amount in enumerate(shrinkages)
         ]
         tables[factor] = summed.select(factor.key, "n", *carried, *effects)
-        attach = lookup if factor == factors[-1] else reusable_lookup
+        later_reads = len(factors) - done + reuse_rows
+        attach = reusable_lookup if later_reads > 1 else lookup
         attached = summed.select(factor.key, *carried, *effects)
         rows = attach(rows, attached, factor.key, match_nulls=factor.null_is_level)
     return Effects(n, mean, tables, len(shrinkages)), rows

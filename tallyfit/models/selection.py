@@ -1,4 +1,4 @@
-"""Which predictors a linear model needs. A category is always judged as a whole."""
+"""Which predictors a linear model needs. A category is always tested as a whole."""
 
 from __future__ import annotations
 

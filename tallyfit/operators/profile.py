@@ -17,6 +17,7 @@ SUMMARY_FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
 
 
 def numeric_columns(frame: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers, in table order."""
     return [column.name for column in frame.schema if isinstance(column.dataType, NumericType)]
 
 

@@ -34,18 +34,22 @@ _BOX_KEYS = ("category", "level")
 
 
 def screen_prices(sales: DataFrame) -> DataFrame:
+    """Relate each numeric column of cleaned sales to their price."""
     return screen_predictors(sales, NUMERIC_PREDICTORS, LABEL, SCREEN_THRESHOLD)
 
 
 def bin_prices(sales: DataFrame) -> DataFrame:
+    """The histogram of the prices of cleaned sales."""
     return histogram(sales.withColumn("series", F.lit(0)), "series", LABEL).drop("series")
 
 
 def box_prices(sales: DataFrame, rank_error: float | None = None) -> DataFrame:
+    """Box-plot figures of cleaned sales per category and level; exact without a rank error."""
     return _named(box_stats(_prices_by_level(sales), _BOX_KEYS, LABEL, rank_error))
 
 
 def map_prices(sales: DataFrame) -> DataFrame:
+    """The prices of cleaned sales per cell of the map grid."""
     return cell_grid(sales, "lon", "lat", LABEL, CELLS_PER_DEGREE)
 
 

@@ -20,6 +20,7 @@ FOLD_COUNTS = (5, 10)
 
 
 def split_sales(sales: DataFrame, seed: int = SEED) -> Split:
+    """An exact, repeatable 80/20 split by ``sale_id``."""
     return exact_split(sales, KEY, TRAIN_SHARE, seed)
 
 
@@ -39,6 +40,7 @@ def numeric_moments(sales: DataFrame) -> Moments:
 
 
 def with_numeric_zipcode(sales: DataFrame) -> DataFrame:
+    """Cleaned sales with the zipcode as its own number instead of a category."""
     return sales.withColumn("zipcode", F.expr("int(zipcode)"))
 
 

@@ -41,11 +41,13 @@ def fit_price(sales: DataFrame, predictors: Sequence[str]) -> LeastSquares:
 
 
 def fit_nested_models(sales: DataFrame) -> dict[str, LeastSquares]:
+    """The full, the reduced and the final model, from one pass over the sales."""
     moments = moments_of(sales, [*FULL, LABEL])
     return {name: least_squares(moments, LABEL, predictors) for name, predictors in MODELS.items()}
 
 
 def predict_linear(study: Study) -> DataFrame:
+    """Every sale of a study with the prediction of the final linear model."""
     return predictions_of(study.split, fit_price(study.split.train, FINAL).model.prediction())
 
 

@@ -22,6 +22,7 @@ def save_price_model(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 def load_price_model(spark: SparkSession, model_dir: str) -> LinearModel:
+    """The model that :func:`save_price_model` stored."""
     return LinearModel.from_frame(Store(spark, model_dir).read("weights"))
 
 

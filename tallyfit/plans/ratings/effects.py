@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfit.models.backfitting import fit_joint_effects
 from tallyfit.models.blend import regress_on_effects
 from tallyfit.models.effects import Effects, Factor, fit_effects, shrunken_effect
+from tallyfit.models.linear import LeastSquares
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.recommend import top_unseen
 from tallyfit.plans.ratings.enrichment import movie_age, movie_ages, rating_year
@@ -40,14 +42,16 @@ def meets_goal() -> Column:
 
 
 def learn_effects(
-    spark: SparkSession,
-    data_dir: str,
-    shrinkage: float | Sequence[float] = SHRINKAGE,
-    keep: Sequence[str] = (),
-) -> tuple[Effects, DataFrame]:
-    """The three effects learned from all usable ratings, and those ratings with them attached."""
-    ages = {MOVIE: movie_ages(read_table(spark, data_dir, "movies"))}
-    return fit_effects(usable_ratings(spark, data_dir), "rating", FACTORS, shrinkage, ages, keep)
+    spark: SparkSession, data_dir: str, shrinkage: float | Sequence[float] = SHRINKAGE
+) -> Effects:
+    """The three effects, learned from all usable ratings."""
+    return _fit(spark, data_dir, shrinkage)[0]
+
+
+def learn_regression(spark: SparkSession, data_dir: str) -> tuple[Effects, LeastSquares]:
+    """The three effects, and the regression of the same ratings on them."""
+    effects, rows = _fit(spark, data_dir, SHRINKAGE, reuse_rows=True)
+    return effects, regress_on_effects(rows, "rating", effects)
 
 
 def movie_totals(usable: DataFrame, *further: Column) -> DataFrame:
@@ -76,22 +80,21 @@ def movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequential_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the movie, user and age effects, each from what the earlier ones leave."""
-    effects, _ = learn_effects(spark, data_dir)
+    effects = learn_effects(spark, data_dir)
     return effects.by_level("bigint").unionByName(effects.overall(), allowMissingColumns=True)
 
 
 def effects_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable rating with its three effects and the residual they leave."""
-    effects, rows = learn_effects(spark, data_dir, keep=["rating_id"])
+    effects, rows = _fit(spark, data_dir, SHRINKAGE, keep=["rating_id"], reuse_rows=True)
     residual = (F.col("rating") - effects.prediction()).alias("residual")
     return rows.select("rating_id", "rating", *(factor.effect() for factor in FACTORS), residual)
 
 
 def effects_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression of the rating on its three effects, with standard errors."""
-    effects, rows = learn_effects(spark, data_dir)
-    table = regress_on_effects(rows, "rating", effects).coefficients(spark)
-    return table.select("term", "n", "estimate", "std_error", "t_value")
+    _, regression = learn_regression(spark, data_dir)
+    return regression.coefficients(spark).select("term", "n", "estimate", "std_error", "t_value")
 
 
 def effects_extended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +123,7 @@ def effects_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the ten movies they have not rated that the model scores highest."""
-    effects, _ = learn_effects(spark, data_dir)
+    effects = learn_effects(spark, data_dir)
     ages = effects.tables[AGE].select("movie_age", "b_age")
     movies = lookup(effects.tables[MOVIE].frame, ages, "movie_age", match_nulls=True)
     # The user's effect moves all their scores alike, so one ranking of movies serves everyone.
@@ -134,3 +137,11 @@ def top_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         user_details=effects.tables[USER].frame.select("user_id", "b_user"),
     )
     return picks.select("user_id", "place", "movie_id", effects.prediction().alias("score"))
+
+
+def _fit(
+    spark: SparkSession, data_dir: str, shrinkage: float | Sequence[float], **options: Any
+) -> tuple[Effects, DataFrame]:
+    ratings = usable_ratings(spark, data_dir)
+    ages = {MOVIE: movie_ages(read_table(spark, data_dir, "movies"))}
+    return fit_effects(ratings, "rating", FACTORS, shrinkage, ages, **options)

@@ -28,10 +28,12 @@ def is_usable() -> Column:
 
 
 def rating_date() -> Column:
+    """The day of ``rated_at`` at the fixed offset from UTC."""
     return epoch_date("rated_at", UTC_OFFSET_HOURS)
 
 
 def rating_year() -> Column:
+    """The year of :func:`rating_date`, as text."""
     return F.year(rating_date()).cast("string")
 
 
@@ -41,6 +43,7 @@ def movie_age(as_of_year: int = AS_OF_YEAR) -> Column:
 
 
 def movie_ages(movies: DataFrame) -> DataFrame:
+    """The catalogue reduced to ``movie_id`` and ``movie_age``."""
     return movies.select("movie_id", movie_age().alias("movie_age"))
 
 

@@ -52,20 +52,24 @@ def activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_entities(frequencies: DataFrame) -> DataFrame:
+    """The numbers of ratings, users and movies, from :func:`activity`."""
     return distinct_counts(frequencies, ENTITIES).toDF("n_ratings", "unique_users", "unique_movies")
 
 
 def count_gaps(profiles: DataFrame) -> DataFrame:
+    """Missing values per column of the joined ratings, from :func:`movie_profiles`."""
     gaps = {name: F.col(f"missing_{name}") for name in RATING_FIELDS}
     gaps |= {name: F.when(F.isnull(name), F.col("n_rows")) for name in ("title", "genres")}
     return total_missing(profiles, gaps, F.col("n_rows"))
 
 
 def rank_genres_by_count(profiles: DataFrame) -> DataFrame:
+    """Each genre's number of ratings and its place, from :func:`movie_profiles`."""
     return _ranked(per_genre(profiles).groupBy("genre").agg(F.sum("n_rows").alias("n")), "n")
 
 
 def rank_genres_by_mean(profiles: DataFrame) -> DataFrame:
+    """Each genre's mean rating, error bar and place, from :func:`movie_profiles`."""
     bars = (
         pool(per_genre(profiles), ["genre"])
         .select("genre", "n", F.col("mean").alias("mean_rating"), standard_error().alias("se"))
@@ -79,6 +83,7 @@ def rank_genres_by_mean(profiles: DataFrame) -> DataFrame:
 
 
 def average_by_age(profiles: DataFrame) -> DataFrame:
+    """Counts and the mean rating per movie age, from :func:`movie_profiles`."""
     return profiles.groupBy(movie_age().alias("movie_age")).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n").alias("n_rated"),
@@ -87,6 +92,7 @@ def average_by_age(profiles: DataFrame) -> DataFrame:
 
 
 def smooth_over_age(profiles: DataFrame) -> DataFrame:
+    """The local quadratic curve through :func:`average_by_age`."""
     return loess(average_by_age(profiles), "movie_age", "mean_rating")
 
 

@@ -14,6 +14,7 @@ FIELD_SEPARATOR = "::"
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of ``user_id::movie_id::rating::rated_at`` to every line."""
     return parse_delimited(lines, RATING_FIELDS, FIELD_SEPARATOR)
 
 
@@ -23,6 +24,7 @@ def sort_out_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of ``movie_id::title::genres`` to every line."""
     return parse_delimited(lines, MOVIE_FIELDS, FIELD_SEPARATOR)
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.models.blend import BlendedEffects, regress_on_effects
+from tallyfit.models.blend import BlendedEffects
 from tallyfit.operators.joins import reusable_lookup
-from tallyfit.plans.ratings.effects import FACTORS, learn_effects
+from tallyfit.plans.ratings.effects import FACTORS, learn_regression
 from tallyfit.plans.ratings.enrichment import movie_ages
 from tallyfit.runtime import measure
 from tallyfit.sources.store import Store
@@ -18,8 +18,8 @@ def save_rating_model(spark: SparkSession, data_dir: str, output: str) -> None:
     inputs = table_paths(data_dir, "ratings", "movies")
     store = Store.for_job(spark, "rating-model", output, inputs)
     if not BlendedEffects.is_saved(store):
-        effects, rows = learn_effects(spark, data_dir)
-        BlendedEffects(effects, regress_on_effects(rows, "rating", effects).model).save(store)
+        effects, regression = learn_regression(spark, data_dir)
+        BlendedEffects(effects, regression.model).save(store)
 
 
 class RatingScorer:

@@ -1,4 +1,4 @@
-"""Which ratings a model learns from, and which it may be judged on."""
+"""Which ratings a model learns from, and which it may be tested on."""
 
 from __future__ import annotations
 

@@ -1,17 +1,22 @@
-"""The rating model judged on ratings that arrived after it was learned."""
+"""The rating model tested on ratings that arrived after it was learned."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.models.blend import regress_on_effects
 from tallyfit.models.effects import Effects
 from tallyfit.operators.joins import reusable_lookup
 from tallyfit.operators.metrics import metrics_per_setting, place_by
-from tallyfit.plans.ratings.effects import FACTORS, MOVIE, SHRINKAGE, learn_effects, meets_goal
+from tallyfit.plans.ratings.effects import (
+    FACTORS,
+    MOVIE,
+    learn_effects,
+    learn_regression,
+    meets_goal,
+)
 from tallyfit.plans.ratings.splits import new_feed_ratings
 from tallyfit.runtime import local_frame, together
 
@@ -20,11 +25,13 @@ SHRINKAGES = range(11)
 
 def effects_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each added effect, and then the regression, improves the predictions."""
-    effects, training, arrived = _model_and_new_ratings(spark, data_dir, SHRINKAGE)
+    (effects, regression), arrived = together(
+        spark, lambda: learn_regression(spark, data_dir), lambda: new_feed_ratings(spark, data_dir)
+    )
     stages = {"mean": effects.prediction([])}
     for count, factor in enumerate(FACTORS, 1):
         stages[factor.name] = effects.prediction(FACTORS[:count])
-    stages["regression"] = regress_on_effects(training, "rating", effects).model.prediction()
+    stages["regression"] = regression.model.prediction()
     errors = _errors(_with_known_effects(arrived, effects), stages)
     named = errors.withColumnsRenamed({"candidate": "stage", "r2_sse": "r2"})
     return named.select("stage", "n", "sse", "rmse", "r2", meets_goal())
@@ -32,7 +39,11 @@ def effects_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effects_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error under each shrinkage from 0 to 10, all learned in the same three passes."""
-    effects, _, arrived = _model_and_new_ratings(spark, data_dir, SHRINKAGES)
+    effects, arrived = together(
+        spark,
+        lambda: learn_effects(spark, data_dir, SHRINKAGES),
+        lambda: new_feed_ratings(spark, data_dir),
+    )
     candidates = {str(value): effects.prediction(variant=at) for at, value in enumerate(SHRINKAGES)}
     best = place_by(F.round("rmse", 9).asc_nulls_last(), "shrinkage") == 1
     return (
@@ -42,18 +53,6 @@ def effects_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _model_and_new_ratings(
-    spark: SparkSession, data_dir: str, shrinkage: float | Sequence[float]
-) -> tuple[Effects, DataFrame, DataFrame]:
-    """The effects, the ratings they were learned from, and the ratings that arrived later."""
-    learned, arrived = together(
-        spark,
-        lambda: learn_effects(spark, data_dir, shrinkage),
-        lambda: new_feed_ratings(spark, data_dir),
-    )
-    return *learned, arrived
-
-
 def _with_known_effects(ratings: DataFrame, effects: Effects) -> DataFrame:
     """The ratings whose user and movie were learned, with their effects."""
     ages = effects.tables[MOVIE].select("movie_id", "movie_age")

@@ -22,6 +22,7 @@ from tallyfit.session import BROADCAST_BYTES
 K = TypeVar("K")
 V = TypeVar("V")
 
+# What Spark's row format takes per field, besides any text.
 FIELD_BYTES = 8
 CONCURRENT_JOBS = 8
 TASKS_PER_CORE = 4

@@ -6,11 +6,13 @@ DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
 def number(text: str) -> str:
+    """SQL for a text as a finite double; null if it is not decimal notation."""
     value = f"TRY_CAST({text} AS DOUBLE)"
     return f"if(regexp_full_match({text}, '{DECIMAL}') AND isfinite({value}), {value}, NULL)"
 
 
 def whole(text: str, whole_type: str) -> str:
+    """SQL for a text as a whole number without its fraction; null if it does not fit."""
     digits = rf"regexp_extract({text}, '^ *([+-]?[0-9]+)(\.[0-9]*)? *$', 1)"
     return f"""if({digits} != '', TRY_CAST({digits} AS {whole_type}),
         TRY_CAST(trunc({number(text)}) AS {whole_type}))"""

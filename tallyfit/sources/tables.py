@@ -49,10 +49,12 @@ def ddl(fields: Mapping[str, str]) -> str:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the named table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def table_paths(data_dir: str, *names: str) -> list[str]:
+    """The locations of several tables, such as the inputs of a job."""
     return [table_path(data_dir, name) for name in names]
 
 
