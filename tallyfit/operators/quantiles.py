@@ -18,7 +18,7 @@ from tallyfit.session import TASK_ROWS
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Up to this many distinct values, ordering them all is quicker than finding the bands.
-FEW_VALUES = 100_000
+FEW_VALUES = 500_000
 # A band spans about half a percent. Doubles of either sign cover fewer than 2,200 doublings,
 # which bounds the bands of a group whatever the data.
 _BANDS_PER_DOUBLING = 128
