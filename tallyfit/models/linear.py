@@ -223,8 +223,8 @@ def out_of_fold_prediction(
 def complements(folds: Mapping[int, Moments]) -> dict[int, Moments]:
     """For each fold, the moments of all the others."""
     return {
-        held_out: sum((part for fold, part in folds.items() if fold != held_out), Moments())
-        for held_out in folds
+        held_out: sum((part for fold, part in folds.items() if fold != held_out), own.emptied())
+        for held_out, own in folds.items()
     }
 
 

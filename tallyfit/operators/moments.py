@@ -84,6 +84,10 @@ class Moments:
         mean, scatter = np.pad(self.mean, (0, 1)), np.pad(self.scatter, (0, 1))
         return Moments(self.n, tuple(terms), mean[picked], scatter[np.ix_(picked, picked)])
 
+    def emptied(self) -> Moments:
+        """The moments of no rows of the same table: its numeric columns, but no levels."""
+        return Moments().select([term for term in self.terms if term.level is None])
+
     def with_ordinal_codes(self, variable: str) -> Moments:
         """Turn a category into a number: its level's position, from 1, among those that occur."""
         others = [term for term in self.terms if term.variable != variable]

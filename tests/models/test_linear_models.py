@@ -5,11 +5,11 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from tallyfit.models.linear import LinearModel, least_squares
+from tallyfit.models.linear import LinearModel, least_squares, out_of_fold_prediction
 from tallyfit.models.penalised import cross_validate_path, fit_path
 from tallyfit.models.selection import backward_elimination, inflation_factors
 from tallyfit.models.significance import f_test_p_value, t_test_p_value
-from tallyfit.operators.moments import Moments, Term, moments_of
+from tallyfit.operators.moments import Moments, Term, moments_by, moments_of
 from tallyfit.runtime import local_frame
 from tests.support import assert_close, assert_same_rows, fetch
 
@@ -136,3 +136,10 @@ def test_fold_errors_from_moments_equal_those_of_the_rows():
         validated.se, np.std([part.mean(axis=0) for part in errors], axis=0, ddof=1) / 3**0.5
     )
     assert validated.one_se_step <= validated.best_step == np.argmin(validated.mse) + 1
+
+
+def test_a_fold_that_holds_every_row_gets_no_predictions(rows):
+    dealt = rows.selectExpr("*", "string(a > 0) AS kind", "1 AS fold")
+    folds = moments_by(dealt, ["a", "kind", "y"], "fold")
+    prediction = out_of_fold_prediction(folds, "fold", "y", ["a", "kind"])
+    assert dealt.select(prediction).distinct().collect() == [(None,)]
