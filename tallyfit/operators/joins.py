@@ -41,10 +41,22 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if table.fits_broadcast:
         return _left_join(rows, F.broadcast(table.frame), keys, match_nulls)
+    return shuffled_lookup(rows, table.frame, keys, match_nulls=match_nulls, keys_as_in=keys_as_in)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    match_nulls: bool = False,
+    keys_as_in: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` in a table of any size, with the frequent keys of ``rows`` salted."""
     hot = _hot_keys(rows if keys_as_in is None else keys_as_in, keys)
-    log.info("shuffling a lookup in %d rows by %s, salting %d keys", table.rows, keys, hot.rows)
+    log.info("shuffling a lookup by %s, salting %d keys", keys, hot.rows)
     if not hot.rows:
-        return _left_join(rows, table.frame, keys, match_nulls)
+        return _left_join(rows, table, keys, match_nulls)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(F.broadcast(hot.frame), F.xxhash64(*keys) == F.col("_hot"), "left")
@@ -52,7 +64,7 @@ def lookup(
 
     # The partition number also parts identical rows, and stays the same when a task is rerun.
     left = salted(rows, "pmod(spark_partition_id(), _salts)")
-    right = salted(table.frame, "explode(sequence(0, _salts - 1))")
+    right = salted(table, "explode(sequence(0, _salts - 1))")
     return _left_join(left, right, [*keys, "_salt"], match_nulls).drop("_salt")
 
 

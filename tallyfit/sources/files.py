@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, with the scheme that this session would use for it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
