@@ -7,13 +7,14 @@ windows mostly share their home, and travel there as one excerpt. A suffix array
 of a home then finds the repeats byte for byte: hashes only decide where text meets.
 
 A home that attracts too much text is split into parts. What is first in its part goes through
-another round with whole windows as anchors, until no home is split.
+further rounds with longer anchors, in the end whole windows, until no home is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,14 @@ from tallyfit.llm.suffix_array import common_prefixes, suffix_array
 from tallyfit.runtime import Measured
 from tallyfit.session import Limit
 
-# The text under one suffix array. It is raised for long windows, so that rounds always shrink.
-ARRAY_BYTES = Limit("spark.tallyfit.llm.suffixArrayBytes", 1 << 18)
+# The text of one part of a home. It is raised for long windows, so that rounds always shrink.
+ARRAY_BYTES = Limit("spark.tallyfit.llm.suffixArrayBytes", 1 << 16)
+# A home is sized so that this many copies of it fit one part.
+_COPIES_PER_PART = 64
 _MIN_WINDOW = 8
 _PIECE_WINDOWS = 1 << 16
+# A run's start within its piece and its length travel as two digits of one number.
+_RUN_BASE = 2 * _PIECE_WINDOWS
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -51,18 +56,19 @@ def dedup_passages(
     if window < _MIN_WINDOW:
         raise ValueError(f"the window must have {_MIN_WINDOW} bytes or more")
     texts = identified_texts(docs, carry)
-    array_bytes = max(ARRAY_BYTES.of(docs.sparkSession), 64 * window)
-    pieces = Measured(_pieces(texts, window), texts.count())
-    anchor_bytes, repeats = max(_MIN_WINDOW, window // 3 // 8 * 8), []
-    while not repeats or pieces.rows:
-        excerpts = _excerpts(pieces, window, anchor_bytes, array_bytes)
+    array_bytes = max(ARRAY_BYTES.of(docs.sparkSession), _COPIES_PER_PART * window)
+    pieces, repeats = Measured(_pieces(texts, window), texts.count()), []
+    # Longer anchors tell more contexts apart, but there are more of them.
+    for anchor_bytes in chain([window // 24 * 8, window - window // 8], repeat(window)):
+        excerpts = _excerpts(pieces, window, max(anchor_bytes, _MIN_WINDOW), array_bytes)
         found = stored(_search(excerpts, window, array_bytes), undecided=F.count("data"))
         repeats.append(found.frame.where("data IS NULL"))
         undecided = found.frame.where("data IS NOT NULL")
         pieces = Measured(
             undecided.selectExpr("doc_id", "start AS origin", "data"), found.figures["undecided"]
         )
-        anchor_bytes = window
+        if not pieces.rows:
+            break
     covered = (
         reduce(DataFrame.union, repeats)
         .groupBy("doc_id")
@@ -121,8 +127,7 @@ def _anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
                 data, offsets = batches.flat_bytes(batch["data"])
                 keys, starts, ends = anchor_runs(data, offsets, window, anchor_bytes)
                 rows = np.searchsorted(offsets, starts, "right") - 1
-                # Both ends of a run, counted within its piece, travel in one number.
-                run = (starts - offsets[rows]) * (2 * _PIECE_WINDOWS) + (ends - starts)
+                run = (starts - offsets[rows]) * _RUN_BASE + (ends - starts)
                 places = batch.select(["doc_id", "origin"]).take(rows)
                 found.append(batches.with_columns(places, key=keys, run=run))
             yield pa.concat_batches(found)
@@ -132,9 +137,11 @@ def _anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
 
 def _excerpts(pieces: Measured, window: int, anchor_bytes: int, array_bytes: int) -> DataFrame:
     """The stretches of text whose anchors recur, each with the ``meeting`` that it goes to."""
-    first = f"run div {2 * _PIECE_WINDOWS}"
-    # Even as separate excerpts, the distinct windows of a home fill under half of a part.
-    home_windows = array_bytes * 2 // (5 * window)
+    first, count = f"run div {_RUN_BASE}", f"run % {_RUN_BASE}"
+    home_windows = array_bytes // _COPIES_PER_PART
+    if anchor_bytes == window:
+        # Even as separate excerpts, the distinct windows of a home then fill a third of a part.
+        home_windows = array_bytes // (3 * window)
     home = F.expr(f"shiftleft(doc_id, 20) ^ ((origin + {first}) div {home_windows})")
     runs = with_shared_keys(pieces, lambda some: _anchors(some, window, anchor_bytes), home)
 
@@ -143,7 +150,7 @@ def _excerpts(pieces: Measured, window: int, anchor_bytes: int, array_bytes: int
     has_gap = F.col("first") > F.lag("stop").over(along)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = stored(
-        runs.selectExpr(*same_way, f"{first} AS first", f"first + run % {2 * _PIECE_WINDOWS} AS stop")
+        runs.selectExpr(*same_way, f"{first} AS first", f"first + {count} AS stop")
         .withColumn("gaps", F.count_if(has_gap).over(so_far))
         .groupBy(*same_way, "gaps")
         .agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
@@ -166,7 +173,7 @@ def _search(excerpts: DataFrame, window: int, array_bytes: int) -> DataFrame:
     """Byte ranges that repeat, and with their ``data`` those that are still undecided."""
 
     def search(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.whole_groups(arriving, "meeting", "data", array_bytes // 2):
+        for batch in batches.whole_groups(arriving, "meeting", "data", array_bytes):
             yield _judged_ranges(batch, window)
 
     gathered = excerpts.repartition("meeting").sortWithinPartitions("meeting")
