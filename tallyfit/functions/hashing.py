@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
+
 
 def random_bits(key: str, seed: int, purpose: str) -> Column:
     """64 random bits per key, independent between purposes. Distinct bigint keys never collide."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), named(key))
 
 
 def random_fold(key: str, n_folds: int, seed: int) -> Column:

@@ -7,11 +7,16 @@ plan of a model with thousands of levels as small as that of a model with two.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
+
+_ENTRIES_PER_MAP = 4
+
 
 def sql_double(value: float | None) -> str:
     """SQL for exactly this double."""
@@ -29,5 +34,13 @@ def text_array(values: Iterable[str]) -> Column:
 
 
 def number_by_text(numbers: Mapping[str, float], text: str) -> Column:
-    """The number that belongs to a text; null for a text that is not listed."""
-    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string, double>"), text)
+    """The number that belongs to a text; null for a text that is not listed.
+
+    Spark searches a map entry by entry, so the texts are hashed into many small maps.
+    """
+    maps = [{} for _ in range(len(numbers) // _ENTRIES_PER_MAP + 1)]
+    for key, number in numbers.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = number
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string, double>>")
+    place = (F.crc32(named(text).cast("binary")) % len(maps)).cast("int")
+    return F.try_element_at(F.get(table, place), named(text))

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import inspect
+import re
+from collections.abc import Callable, Iterable
+from functools import wraps
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Operator = Callable[..., DataFrame]
+
+_STAND_IN = re.compile(r"_given(\d+)_")
+
 
 def quoted(name: str) -> str:
     """The name as a SQL identifier, so that blanks, dots and signs in it mean nothing."""
@@ -14,3 +23,52 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))
+
+
+def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The wanted names, with underscores added until none equals another, whatever the case."""
+    used, names = {name.lower() for name in taken}, []
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def any_names(*parameters: str) -> Callable[[Operator], Operator]:
+    """Let an operator take columns of any name, even those of its own work columns.
+
+    The operator sees its first argument, a table, under plain stand-in names, as it does the
+    names in the listed ``parameters``. Its result gets the caller's names back; a column of its
+    own that would clash with one of these gets a trailing underscore.
+    """
+
+    def decorate(operator: Operator) -> Operator:
+        signature = inspect.signature(operator)
+
+        @wraps(operator)
+        def guarded(frame: DataFrame, *arguments: object, **options: object) -> DataFrame:
+            given = frame.columns
+            stand_ins = {name: f"_given{at}_" for at, name in enumerate(given)}
+            call = signature.bind(frame.toDF(*stand_ins.values()), *arguments, **options)
+            call.apply_defaults()
+            for parameter in parameters:
+                names = call.arguments[parameter]
+                if isinstance(names, str):
+                    call.arguments[parameter] = stand_ins[names]
+                elif names is not None:
+                    call.arguments[parameter] = [stand_ins[name] for name in names]
+            return _restored(operator(*call.args, **call.kwargs), given)
+
+        return guarded
+
+    return decorate
+
+
+def _restored(result: DataFrame, given: list[str]) -> DataFrame:
+    names = {name: _STAND_IN.sub(lambda at: given[int(at[1])], name) for name in result.columns}
+    own = [name for name in names if not _STAND_IN.fullmatch(name)]
+    callers = [names[name] for name in names if name not in own]
+    names.update(zip(own, distinct_names([names[name] for name in own], callers)))
+    return result.toDF(*names.values())

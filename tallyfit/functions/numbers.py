@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named, quoted
+
 # Keeps a value that lies on a bin's edge from slipping into the bin below through rounding.
 EDGE_NUDGE = 1e-9
 # A standard deviation this small next to the mean is rounding noise in a constant column.
@@ -16,23 +18,23 @@ _PLAIN_FORMAT = "0." + "#" * 340
 def is_missing(column: str, data_type: str) -> Column:
     """Whether a value is null or NaN. Empty text and infinities are values."""
     if data_type in ("double", "float"):
-        return F.expr(f"{column} IS NULL OR isnan({column})")
-    return F.isnull(column)
+        return F.expr(f"{quoted(column)} IS NULL OR isnan({quoted(column)})")
+    return named(column).isNull()
 
 
 def is_finite(column: str) -> Column:
     """Whether a number is neither NaN nor infinite, as two bounds that a scan can apply."""
-    return F.expr(f"{column} > double('-inf') AND {column} < double('inf')")
+    return F.expr(f"{quoted(column)} > double('-inf') AND {quoted(column)} < double('inf')")
 
 
 def finite_or_null(column: str) -> Column:
     """A number, with null in place of NaN and the infinities."""
-    return F.when(is_finite(column), F.expr(column))
+    return F.when(is_finite(column), named(column))
 
 
 def nan_to_null(column: str) -> Column:
     """A number, with null in place of NaN."""
-    return F.expr(f"nanvl({column}, NULL)")
+    return F.expr(f"nanvl({quoted(column)}, NULL)")
 
 
 def equal_width_bin(value: str, least: str, greatest: str, bins: int) -> Column:
@@ -43,7 +45,7 @@ def equal_width_bin(value: str, least: str, greatest: str, bins: int) -> Column:
 
 def centred_bin(value: str, width: float) -> Column:
     """Which multiple of ``width`` a value is nearest to; halfway values go to the lower one."""
-    scaled = F.expr(value) / width
+    scaled = named(value) / width
     below = F.floor(scaled)
     return F.when(scaled > below + 0.5, F.ceil(scaled)).otherwise(below)
 
@@ -54,8 +56,9 @@ def midpoint(lower: str, upper: str) -> Column:
     return F.expr(f"if({halfway} > {lower}, {halfway}, {upper})")
 
 
-def denoised_variance(value: str) -> Column:
+def denoised_variance(column: str) -> Column:
     """Aggregate: the population variance, exactly 0 for a constant column."""
+    value = quoted(column)
     variance, noise = f"var_pop({value})", f"pow(avg({value}) * {CONSTANT_NOISE}D, 2)"
     return F.expr(f"if({variance} <= {noise}, 0D, {variance})")
 

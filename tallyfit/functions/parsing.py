@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
+
 WHOLE_TYPES = ("int", "bigint")
 # Spark's casts also take 'NaN', '1d' and hexadecimal, so the notation is checked first.
 # Possessive quantifiers keep the check linear on very long fields.
@@ -60,5 +62,5 @@ def narrowest_type(text: str) -> Column:
 
 def title_year(title: str) -> Column:
     """The four digits before a title's last character, as in ``Harbour Lights (1987)``."""
-    digits = F.substring(title, -5, 4)
+    digits = F.substring(named(title), -5, 4)
     return F.when(digits.rlike("[0-9]{4}"), digits.try_cast("int"))

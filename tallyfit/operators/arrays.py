@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfit.runtime import in_few_tasks, task_count
-
-# The most task results that are fetched; beyond that they are first added up on the executors.
+# The most task results that are fetched; beyond that they are first added up in a tree.
 FETCHED_PARTS = 32
+_PARTS_PER_TASK = 64
 
 
 def sum_over_batches(
     frame: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray:
-    """Add up ``of_batch``, a flat array of doubles, over a table that has rows."""
+    """Add up ``of_batch``, a flat array of doubles, over a stored table that has rows."""
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_record(map(of_batch, batches))
@@ -25,9 +25,10 @@ def sum_over_batches(
     def add_parts(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_record(_arrays_in(records))
 
-    parts = in_few_tasks(frame).mapInArrow(add_batches, "total binary")
-    if task_count(frame.sparkSession) > FETCHED_PARTS:
-        parts = parts.repartition(FETCHED_PARTS).mapInArrow(add_parts, "total binary")
+    parts, n_parts = frame.mapInArrow(add_batches, "total binary"), frame.rdd.getNumPartitions()
+    while n_parts > FETCHED_PARTS:
+        n_parts = math.ceil(n_parts / _PARTS_PER_TASK)
+        parts = parts.repartition(n_parts).mapInArrow(add_parts, "total binary")
     return sum(_arrays_in(parts.toArrow().to_batches()))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import any_names
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.quantiles import count_values, exact_quantiles, sketched_quantiles
 from tallyfit.runtime import materialise
@@ -15,6 +16,7 @@ from tallyfit.runtime import materialise
 FENCE_REACH = 1.5
 
 
+@any_names("keys", "value")
 def box_stats(
     frame: DataFrame, keys: Sequence[str], value: str, rank_error: float | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def box_stats(
     )
 
 
+@any_names("keys", "value")
 def box_outliers(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The rows strictly outside their group's fences, with the ``side`` and ``fence`` crossed."""
     quartiles = exact_quantiles(count_values(frame, keys, value), keys, value)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterator, Sequence
+from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
 from tallyfit.functions.numbers import denoised_variance, is_finite
-from tallyfit.operators.moments import Term, moments_of
+from tallyfit.operators.moments import Moments, Term, added_up, batch_moments, moments_of
 from tallyfit.operators.reshape import each_value, name_at
 from tallyfit.runtime import local_frame
 
@@ -29,6 +32,37 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_frame(frame.sparkSession, cells, schema)
 
 
+def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's ``r`` for each ordered pair of different columns, over the rows that have both.
+
+    ``n_missing`` of all ``n`` rows lack one of the two. ``r`` is null if either is constant.
+    """
+    pairs = list(combinations(columns, 2))
+    complete, everything = len(pairs), len(pairs) + 1
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
+        """Complete rows serve all pairs at once; only the others are taken pair by pair."""
+        known = {name: np.isfinite(batch[name].to_numpy(zero_copy_only=False)) for name in columns}
+        is_complete = np.logical_and.reduce(list(known.values()))
+        yield everything, Moments(batch.num_rows)
+        yield complete, batch_moments(batch.filter(is_complete))
+        others = batch.filter(~is_complete)
+        for at, (first, second) in enumerate(pairs):
+            has_both = (known[first] & known[second])[~is_complete]
+            yield at, batch_moments(others.select([first, second]).filter(has_both))
+
+    numbers = frame.select(*(named(name).cast("double").alias(name) for name in columns))
+    found, cells = added_up(numbers, parts), []
+    n = found.get(everything, Moments()).n
+    for at, pair in enumerate(pairs):
+        terms = [Term(name) for name in pair]
+        both = found.get(complete, Moments()).select(terms) + found.get(at, Moments())
+        figures = n, n - both.n, both.correlation[0, 1] if both.deviation.all() else None
+        cells += [(*pair, *figures), (*pair[::-1], *figures)]
+    schema = "column_a string, column_b string, n bigint, n_missing bigint, r double"
+    return local_frame(frame.sparkSession, cells, schema)
+
+
 def screen_predictors(
     frame: DataFrame, predictors: Sequence[str], label: str, threshold: float
 ) -> DataFrame:
@@ -38,16 +72,16 @@ def screen_predictors(
     predictors whose correlation exceeds ``threshold`` in size.
     """
     sums = (
-        frame.select(label, each_value(predictors, "predictor", "x"))
-        .where(is_finite("x") & is_finite(label))
+        frame.select(named(label).alias("y"), each_value(predictors, "predictor", "x"))
+        .where(is_finite("x") & is_finite("y"))
         .groupBy("predictor")
         .agg(
             F.count("*").alias("n"),
             F.avg("x").alias("x_mean"),
-            F.avg(label).alias("y_mean"),
+            F.avg("y").alias("y_mean"),
             denoised_variance("x").alias("x_variance"),
-            denoised_variance(label).alias("y_variance"),
-            F.covar_pop("x", label).alias("covariance"),
+            denoised_variance("y").alias("y_variance"),
+            F.covar_pop("x", "y").alias("covariance"),
         )
         .withColumn("predictor", name_at("predictor", predictors))
     )

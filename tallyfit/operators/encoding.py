@@ -7,24 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.functions.literals import text_array
+from tallyfit.functions.literals import number_by_text
+from tallyfit.functions.names import named
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.ordering import with_place
-from tallyfit.runtime import collect_bounded, materialise
-
-# A model holds parameters for every level, so a category with more is refused.
-MAX_LEVELS = 4_096
+from tallyfit.runtime import materialise
 
 
 def levels_of(frame: DataFrame, column: str) -> list[str]:
-    """The sorted non-null levels of a category that a model is to use."""
-    levels = frame.select(column).dropna().distinct()
-    return sorted(level for (level,) in collect_bounded(levels, MAX_LEVELS, f"levels of {column}"))
+    """The sorted non-null levels of a category, for a model that holds a parameter for each."""
+    levels = frame.select(named(column).alias("level")).dropna().distinct()
+    return sorted(level for (level,) in levels.collect())
 
 
 def ordinal_code(column: str, levels: Sequence[str]) -> Column:
     """A value's position, from 1, among the levels; null if it is not one of them."""
-    return F.nullif(F.array_position(text_array(levels), F.col(column)), F.lit(0))
+    return number_by_text({level: at for at, level in enumerate(levels, 1)}, column).cast("long")
 
 
 def indicator_slots(frame: DataFrame, key: str, variables: Sequence[str]) -> DataFrame:
@@ -39,5 +37,5 @@ def indicator_slots(frame: DataFrame, key: str, variables: Sequence[str]) -> Dat
     coding = with_place(levels, ["level"], ["variable"]).selectExpr(
         "variable", "level", "int(places - 1) AS width", "int(nullif(place - 1, 0)) AS slot"
     )
-    named = coding.withColumn("term", F.expr("if(slot IS NULL, NULL, concat(variable, level))"))
-    return lookup(values, materialise(named), ["variable", "level"])
+    terms = coding.withColumn("term", F.expr("if(slot IS NULL, NULL, concat(variable, level))"))
+    return lookup(values, materialise(terms), ["variable", "level"])

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import any_names, distinct_names, named
 from tallyfit.functions.numbers import centred_bin, equal_width_bin, is_finite
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.reshape import each_value, name_at
 from tallyfit.runtime import materialise
 
 
+@any_names("series", "value", "weight")
 def histogram(
     frame: DataFrame, series: str, value: str, bins: int = 30, weight: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def histogram(
     )
 
 
+@any_names("value")
 def centred_histogram(frame: DataFrame, value: str, width: float = 1) -> DataFrame:
     """Count finite values in bins centred on the multiples of ``width`` and closed on the right.
 
@@ -73,8 +76,8 @@ def scatter_grid(
     frame: DataFrame, predictors: Sequence[str], label: str, bins: int = 30
 ) -> DataFrame:
     """Reduce each predictor's scatter plot against the label to the occupied cells of a grid."""
-    pairs, axes = frame.select(label, each_value(predictors, "predictor", "x")), ("x", label)
-    points = pairs.where(is_finite("x") & is_finite(label))
+    pairs = frame.select(named(label).alias("y"), each_value(predictors, "predictor", "x"))
+    points, axes = pairs.where(is_finite("x") & is_finite("y")), ("x", "y")
     ranges = points.groupBy("predictor").agg(
         *(F.min(axis).cast("double").alias(f"min_{axis}") for axis in axes),
         *(F.max(axis).cast("double").alias(f"max_{axis}") for axis in axes),
@@ -82,15 +85,18 @@ def scatter_grid(
     cell = {
         f"{axis}_bin": equal_width_bin(axis, f"min_{axis}", f"max_{axis}", bins) for axis in axes
     }
+    of_label = distinct_names([f"{label}_bin", f"mean_{label}"], taken=["x_bin", "mean_x"])
     return (
         lookup(points, materialise(ranges), "predictor")
         .withColumns(cell)
         .groupBy("predictor", *cell)
         .agg(F.count("*").alias("n"), *(F.avg(axis).alias(f"mean_{axis}") for axis in axes))
         .withColumn("predictor", name_at("predictor", predictors))
+        .withColumnsRenamed(dict(zip(["y_bin", "mean_y"], of_label)))
     )
 
 
+@any_names("x", "y", "value")
 def cell_grid(frame: DataFrame, x: str, y: str, value: str, cells_per_unit: float) -> DataFrame:
     """Count and describe a value in each occupied square cell of a plane, such as a map."""
     return (

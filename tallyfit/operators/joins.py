@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import quoted
 from tallyfit.runtime import Measured, materialise
 from tallyfit.session import TASK_ROWS
 
@@ -59,7 +60,7 @@ def shuffled_lookup(
         return _left_join(rows, table, keys, match_nulls)
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(F.broadcast(hot.frame), F.xxhash64(*keys) == F.col("_hot"), "left")
+        marked = frame.join(F.broadcast(hot.frame), _key_hash(keys) == F.col("_hot"), "left")
         return marked.fillna({"_salts": 1}).withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
 
     # The partition number also parts identical rows, and stays the same when a task is rerun.
@@ -108,13 +109,17 @@ def without_keys(batch: Measured, stored: DataFrame, key: str) -> DataFrame:
     return batch.frame.join(taken, key, "left_anti")
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
     """The hashes of keys too frequent for one task, and over how many tasks to split each."""
     task_rows = TASK_ROWS.of(rows.sparkSession)
     probes = min(_PROBES_PER_TASK, task_rows)
     salts = F.least(F.ceil(F.col("count") / probes), F.lit(MAX_SALTS))
     return materialise(
-        rows.select(F.xxhash64(*keys).alias("_hot"))
+        rows.select(_key_hash(keys).alias("_hot"))
         .sample(probes / task_rows, seed=0)
         .groupBy("_hot")
         .count()
@@ -128,8 +133,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
 def _left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], match_nulls: bool
 ) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_right_{at}" for at, key in enumerate(keys)}
     equals = "<=>" if match_nulls else "="
-    condition = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
+    condition = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), "left")
     return joined.drop(*renamed.values())

@@ -10,23 +10,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.runtime import collect_bounded, materialise
+from tallyfit.functions.names import any_names
+from tallyfit.runtime import materialise
 
 DEGREE = 2
-# Every local fit reads most of the curve, so the curve is sent to each task.
-MAX_POINTS = 20_000
 # With fewer points the local fits pass through them and leave no residual to measure.
 MIN_POINTS_FOR_ERROR = 8
+_PAIRS_PER_TASK = 50_000_000
 
 
+@any_names("x", "y")
 def loess(points: DataFrame, x: str, y: str, span: float = 0.75) -> DataFrame:
     """Add ``smooth`` and its standard error ``se`` to a curve with one point per ``x``.
 
     Each point gets the value of a quadratic fitted with tricube weights to the nearest ``span``
-    of all points; null if fewer than three of them carry weight. Aggregate rows to points first.
+    of all points; null if fewer than three of them carry weight.
+
+    Every local fit reads most of the curve, so it is sent to each task, at 16 bytes per point.
+    Aggregate rows to points first.
     """
     curve = materialise(points.select(x, y).dropna()).frame
-    known = sorted(collect_bounded(curve, MAX_POINTS, "points to smooth"))
+    known = sorted(curve.collect())
     xs, ys = np.array(known, dtype=float).reshape(-1, 2).T
     neighbours = min(math.floor(span * len(xs)), len(xs))
 
@@ -37,7 +41,7 @@ def loess(points: DataFrame, x: str, y: str, span: float = 0.75) -> DataFrame:
 
     schema = f"{curve.schema.toDDL()}, smooth double, weight_norm double, freedom double"
     fitted = materialise(
-        curve.mapInPandas(fit, schema),
+        curve.repartition(len(xs) ** 2 // _PAIRS_PER_TASK + 1).mapInPandas(fit, schema),
         sigma=F.expr(f"sqrt(try_divide(sum(pow({y} - smooth, 2)), sum(freedom)))"),
     )
     sigma = fitted.figures["sigma"] if len(xs) >= MIN_POINTS_FOR_ERROR else None

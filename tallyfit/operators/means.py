@@ -58,3 +58,8 @@ def pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def standard_error() -> Column:
     """The standard error of a part's mean; null for a single value."""
     return F.expr("sqrt(try_divide(squares, n - 1) / n)")
+
+
+def strictly(figure: str, n_missing: str) -> Column:
+    """A figure under the rule that a single missing input voids it."""
+    return F.when(F.col(n_missing) == 0, F.col(figure))

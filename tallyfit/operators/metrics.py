@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import any_names
 from tallyfit.functions.numbers import denoised_variance, is_finite
 
 
+@any_names("actual", "predicted", "by")
 def regression_metrics(
     frame: DataFrame, actual: str, predicted: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:

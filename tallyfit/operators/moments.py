@@ -5,42 +5,44 @@ paths and their cross-validation then cost nothing that grows with the table. Mo
 folds combine into training sets and a stream adds each batch to the stored ones.
 
 A text column is a category and contributes one 0/1 term per level. Levels are discovered in the
-same pass, and no baseline is dropped until a model is fitted.
+same pass, and no baseline is dropped until a model is fitted. Between levels only the counts of
+the pairs that occur are kept, so moments grow with the number of levels, not with its square.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import product
+from functools import cached_property, reduce
+from itertools import permutations, product
 from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyfit.functions.names import named
 from tallyfit.functions.numbers import CONSTANT_NOISE, is_finite
 
-# A set of moments holds a square matrix of terms, so a wider design is refused.
-MAX_TERMS = 4_096
 # Up to this many numeric columns, Spark's own aggregates beat a trip through Arrow.
 NARROW_COLUMNS = 6
-# Task results are added up in this many lanes, so what is fetched does not grow with the table.
-MERGE_LANES = 32
+# Task results are added up in this many lanes, and the lanes into the one result that is fetched.
+MERGE_LANES = 256
 
+_PAIR = np.dtype([("one", "<i4"), ("other", "<i4"), ("rows", "<f8")])
 _RECORD = pa.schema(
     {
         "group": pa.int64(),
-        "n": pa.int64(),
+        "n": pa.float64(),
         "variables": pa.list_(pa.string()),
         "levels": pa.list_(pa.string()),
         "mean": pa.list_(pa.float64()),
-        "scatter": pa.list_(pa.float64()),
+        "cross": pa.list_(pa.float64()),
+        "pairs": pa.binary(),
     }
 )
 
@@ -58,31 +60,60 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """``scatter[i, j]`` sums the products of the deviations of terms i and j from ``mean``."""
+    """``cross[i, j]`` sums the products of the deviations of term i and the j-th numeric term.
 
-    n: int = 0
+    ``pairs`` counts the rows that have both of two levels, given as positions in ``terms``.
+    For weighted rows, ``n`` and all counts are sums of weights.
+    """
+
+    n: float = 0
     terms: tuple[Term, ...] = ()
     mean: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    scatter: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    cross: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, _PAIR))
 
     def __add__(self, other: Moments) -> Moments:
         """The moments of both sets of rows together (Chan, Golub and LeVeque 1979)."""
         if not self.n or not other.n:
-            return other if other.n or not self.terms else self
+            return other if other.n or not (self.terms or self.n) else self
         terms = tuple(dict.fromkeys(self.terms + other.terms))
-        _check_width(len(terms))
         first, second, n = self.select(terms), other.select(terms), self.n + other.n
         gap = second.mean - first.mean
-        between = np.outer(gap, gap) * (self.n * other.n / n)
-        mean = first.mean + gap * (other.n / n)
-        return Moments(n, terms, mean, first.scatter + second.scatter + between)
+        between = np.outer(gap, gap[first._numeric]) * (self.n * other.n / n)
+        mean, both = first.mean + gap * (other.n / n), np.append(first.pairs, second.pairs)
+        pairs = _count_pairs(both["one"], both["other"], both["rows"])
+        return Moments(n, terms, mean, first.cross + second.cross + between, pairs)
 
     def select(self, terms: Sequence[Term]) -> Moments:
         """The moments of the given terms; a level that no row has is a column of zeros."""
+        if tuple(terms) == self.terms:
+            return self
         position = {term: at for at, term in enumerate(self.terms)}
-        picked = np.array([position.get(term, len(position)) for term in terms], dtype=int)
-        mean, scatter = np.pad(self.mean, (0, 1)), np.pad(self.scatter, (0, 1))
-        return Moments(self.n, tuple(terms), mean[picked], scatter[np.ix_(picked, picked)])
+        picked = np.array([position.get(term, -1) for term in terms], dtype=int)
+        numbers = self._places_in(self._numeric)[picked[[term.level is None for term in terms]]]
+        mean, cross = np.pad(self.mean, (0, 1)), np.pad(self.cross, (0, 1))
+        moved, pairs = self._places_in(picked), self.pairs.copy()
+        pairs["one"], pairs["other"] = moved[pairs["one"]], moved[pairs["other"]]
+        pairs = pairs[(pairs["one"] >= 0) & (pairs["other"] >= 0)]
+        return Moments(self.n, tuple(terms), mean[picked], cross[np.ix_(picked, numbers)], pairs)
+
+    def scatter_with(self, columns: Sequence[int]) -> np.ndarray:
+        """The summed products of the deviations of every term and the terms at these positions."""
+        columns = np.array(columns, dtype=int)
+        places = self._places_in(columns)
+        block = -self.n * np.outer(self.mean, self.mean[columns])
+        block[columns, places[columns]] += self.n * self.mean[columns]
+        pairs = self.pairs[places[self.pairs["other"]] >= 0]
+        block[pairs["one"], places[pairs["other"]]] += pairs["rows"]
+        block[self._numeric] = self.cross[columns].T
+        wanted = places[self._numeric] >= 0
+        block[:, places[self._numeric][wanted]] = self.cross[:, wanted]
+        return block
+
+    @property
+    def scatter(self) -> np.ndarray:
+        """The full square of :meth:`scatter_with`. Select the terms that are needed first."""
+        return self.scatter_with(range(len(self.terms)))
 
     def emptied(self) -> Moments:
         """The moments of no rows of the same table: its numeric columns, but no levels."""
@@ -93,10 +124,12 @@ class Moments:
         others = [term for term in self.terms if term.variable != variable]
         indicators = [Term(variable, level) for level in self.levels(variable)]
         ordered = self.select([*others, *indicators])
-        coding = np.eye(len(others) + 1, len(ordered.terms))
-        coding[-1, len(others) :] = np.arange(1, len(indicators) + 1)
-        terms = (*others, Term(variable))
-        return Moments(self.n, terms, coding @ ordered.mean, coding @ ordered.scatter @ coding.T)
+        codes, kept, start = np.arange(1, len(indicators) + 1), self.select(others), len(others)
+        with_code = ordered.scatter_with(range(start, len(ordered.terms))) @ codes
+        own = np.append(codes @ ordered.cross[start:], codes @ with_code[start:])
+        cross = np.vstack([np.column_stack([kept.cross, with_code[:start]]), own])
+        mean = np.append(kept.mean, codes @ ordered.mean[start:])
+        return Moments(self.n, (*others, Term(variable)), mean, cross, kept.pairs)
 
     def is_numeric(self, variable: str) -> bool:
         return Term(variable) in self.terms
@@ -108,7 +141,9 @@ class Moments:
     @property
     def deviation(self) -> np.ndarray:
         """Population standard deviations, exactly 0 for constant terms."""
-        deviation = np.sqrt(np.diag(self.scatter) / max(self.n, 1))
+        variance = np.maximum(self.mean * (1 - self.mean), 0)
+        variance[self._numeric] = np.diag(self.cross[self._numeric]) / (self.n or 1)
+        deviation = np.sqrt(variance)
         return np.where(deviation > CONSTANT_NOISE * np.abs(self.mean), deviation, 0.0)
 
     @property
@@ -116,7 +151,7 @@ class Moments:
         """Pearson correlations, with zeros in the rows and columns of constant terms."""
         varies = self.deviation > 0
         scale = np.where(varies, self.deviation, np.inf)
-        correlation = np.clip(self.scatter / max(self.n, 1) / np.outer(scale, scale), -1, 1)
+        correlation = np.clip(self.scatter / (self.n or 1) / np.outer(scale, scale), -1, 1)
         np.fill_diagonal(correlation, varies)
         return correlation
 
@@ -128,65 +163,82 @@ class Moments:
     def from_frame(frame: DataFrame) -> Moments:
         return _add_records(frame.toArrow().to_batches())[0]
 
+    @cached_property
+    def _numeric(self) -> np.ndarray:
+        return np.flatnonzero([term.level is None for term in self.terms])
 
-def moments_of(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of the rows that have a finite value or a level in all the columns."""
-    numeric = [name for name, kind in frame.select(*columns).dtypes if kind != "string"]
-    if len(numeric) == len(columns) <= NARROW_COLUMNS:
-        return _narrow_moments(frame, columns)
-    groups = moments_by(frame.withColumn("_group", F.lit(0)), columns, "_group")
-    return groups.get(0) or Moments().select([Term(name) for name in numeric])
+    def _places_in(self, positions: np.ndarray) -> np.ndarray:
+        """For each term, where it stands among ``positions``, or -1; and a last -1."""
+        places = np.full(len(self.terms) + 1, -1)
+        places[positions] = np.arange(len(positions))
+        places[-1] = -1
+        return places
 
 
-def moments_by(frame: DataFrame, columns: Sequence[str], group: str) -> dict[int, Moments]:
-    """Moments for each of the few values of a whole-number column, such as a fold."""
-    rows = frame.selectExpr(f"bigint({group}) AS _group", *columns)
-    schema = from_arrow_schema(_RECORD)
-    lanes = (
-        rows.mapInArrow(_summarise_partition, schema)
-        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
-        .groupBy("group", "lane")
-        .applyInArrow(_merge_lane, schema)
-    )
-    return dict(sorted(_add_records(lanes.toArrow().to_batches()).items()))
+def moments_of(frame: DataFrame, columns: Sequence[str], weight: Column | None = None) -> Moments:
+    """The moments of the rows that have a finite value or a level in all the columns.
 
+    With a positive ``weight``, each row counts so many times.
+    """
+    numeric = [name for name, kind in frame.select(*map(named, columns)).dtypes if kind != "string"]
+    if weight is None and len(numeric) == len(columns) <= NARROW_COLUMNS:
+        return _narrow_moments(frame, columns)
+    groups = moments_by(frame.withColumn("_group", F.lit(0)), columns, "_group", weight)
+    return groups.get(0) or Moments().select([Term(name) for name in numeric])
 
-def _narrow_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
-    pairs = [sorted(pair) for pair in product(columns, repeat=2)]
-    n, mean, covariance = (
-        frame.where(reduce(and_, map(is_finite, columns)))
-        .agg(
-            F.count("*"),
-            F.array(*(F.avg(column) for column in columns)),
-            F.array(*(F.covar_pop(*pair) for pair in pairs)),
-        )
-        .first()
-    )
-    terms = tuple(Term(column) for column in columns)
-    if not n:
-        return Moments().select(terms)
-    return Moments(n, terms, np.array(mean), n * np.reshape(covariance, (len(terms), -1)))
 
+def moments_by(
+    frame: DataFrame, columns: Sequence[str], group: str, weight: Column | None = None
+) -> dict[int, Moments]:
+    """Moments for each of the few values of a whole-number column, such as a fold."""
+    weights = [] if weight is None else [weight.cast("double").alias("_weight")]
+    rows = frame.select(*map(named, columns), named(group).cast("long").alias("_group"), *weights)
+    width = len(columns)
 
-def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, Moments] = defaultdict(Moments)
-    for batch in batches:
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, Moments]]:
         complete = batch.drop_null()
-        groups = complete["_group"].to_numpy()
+        groups = complete[width].to_numpy()
         usable = np.ones(len(groups), dtype=bool)
         for column in complete.columns:
             if pa.types.is_floating(column.type):
                 usable &= np.isfinite(column.to_numpy())
-        for group in np.unique(groups[usable]).tolist():
-            rows = complete.drop_columns("_group").filter(usable & (groups == group))
-            totals[group] += _batch_moments(rows)
-    if totals:
+        for number in np.unique(groups[usable]).tolist():
+            own = complete.filter(usable & (groups == number))
+            weighing = [column.to_numpy() for column in own.columns[width + 1 :]]
+            yield number, batch_moments(own.select(range(width)), *weighing)
+
+    return added_up(rows, parts)
+
+
+def added_up(
+    frame: DataFrame, parts: Callable[[pa.RecordBatch], Iterable[tuple[int, Moments]]]
+) -> dict[int, Moments]:
+    """Add up, by their numbers, the moments that ``parts`` finds in each batch of a table."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, Moments] = defaultdict(Moments)
+        for batch in batches:
+            for number, moments in parts(batch):
+                totals[number] += moments
         yield _to_records(totals)
 
+    schema = from_arrow_schema(_RECORD)
+    merged = (
+        frame.mapInArrow(summarise, schema)
+        .withColumn("lane", F.expr(f"spark_partition_id() div {MERGE_LANES} % {MERGE_LANES}"))
+        .groupBy("lane")
+        .applyInArrow(_merge_records, schema)
+        .repartition(1)
+        .mapInArrow(_merge_records, schema)
+    )
+    return dict(sorted(_add_records(merged.toArrow().to_batches()).items()))
+
 
-def _batch_moments(batch: pa.RecordBatch) -> Moments:
-    """Moments of complete rows. Indicator blocks come from counts, not from a dense matrix."""
-    n, numbers, indicators, slots = batch.num_rows, {}, [], []
+def batch_moments(batch: pa.RecordBatch, weights: np.ndarray | None = None) -> Moments:
+    """The moments of a batch of complete rows."""
+    if not batch.num_rows:
+        return Moments()
+    numbers, indicators, slots = {}, [], []
     for name, column in zip(batch.schema.names, batch.columns):
         if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
             coded = column.dictionary_encode()
@@ -194,46 +246,57 @@ def _batch_moments(batch: pa.RecordBatch) -> Moments:
             indicators += [Term(name, level) for level in coded.dictionary.to_pylist()]
         else:
             numbers[name] = column.to_numpy(zero_copy_only=False)
-    _check_width(len(numbers) + len(indicators))
 
     # Measuring from the first row leaves exact zeros in a constant column.
-    values = np.array(list(numbers.values()), dtype=float).reshape(-1, n)
+    values = np.array(list(numbers.values()), dtype=float).reshape(-1, batch.num_rows)
     shifted = values - values[:, :1]
-    centred = shifted - shifted.mean(axis=1, keepdims=True)
+    shift = np.average(shifted, axis=1, weights=weights) if numbers else np.zeros(0)
+    centred = shifted - shift[:, None]
+    weighed = centred if weights is None else centred * weights
+    n = batch.num_rows if weights is None else float(weights.sum())
 
-    sums, pairs = _level_sums(centred, slots, len(indicators))
-    counts = np.diag(pairs)
-    among_levels = pairs - np.outer(counts, counts) / n
+    counts, sums = np.zeros(len(indicators)), np.zeros((len(numbers), len(indicators)))
+    for slot in slots:
+        counts += np.bincount(slot, weights, len(indicators))
+        for total, deviations in zip(sums, weighed):
+            total += np.bincount(slot, deviations, len(indicators))
+    positions = [len(numbers) + slot for slot in slots]
+    pairs = [_count_pairs(one, other, weights) for one, other in permutations(positions, 2)]
     return Moments(
         n,
         (*map(Term, numbers), *indicators),
-        np.concatenate([values[:, 0] + shifted.mean(axis=1), counts / n]),
-        np.block([[centred @ centred.T, sums], [sums.T, among_levels]]),
+        np.concatenate([values[:, 0] + shift, counts / n]),
+        np.vstack([weighed @ centred.T, sums.T]),
+        np.concatenate([np.zeros(0, _PAIR), *pairs]),
     )
 
 
-def _level_sums(
-    numbers: np.ndarray, slots: Sequence[np.ndarray], width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each number's sum per level, and the rows per pair of levels.
-
-    ``slots`` holds, per category, every row's position among all ``width`` levels.
-    """
-    sums, pairs = np.zeros((len(numbers), width)), np.zeros(width * width)
-    for slot in slots:
-        for total, values in zip(sums, numbers):
-            total += np.bincount(slot, values, width)
-        for other in slots:
-            pairs += np.bincount(slot * width + other, minlength=width * width)
-    return sums, pairs.reshape(width, width)
+def _narrow_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    pairs = [sorted(pair) for pair in product(columns, repeat=2)]
+    n, mean, covariance = (
+        frame.where(reduce(and_, map(is_finite, columns)))
+        .agg(
+            F.count("*"),
+            F.array(*(F.avg(named(column)) for column in columns)),
+            F.array(*(F.covar_pop(*map(named, pair)) for pair in pairs)),
+        )
+        .first()
+    )
+    terms = tuple(Term(column) for column in columns)
+    if not n:
+        return Moments().select(terms)
+    return Moments(n, terms, np.array(mean), n * np.reshape(covariance, (len(terms), -1)))
 
 
-def _check_width(n_terms: int) -> None:
-    if n_terms > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} numeric columns and category levels")
+def _count_pairs(one: np.ndarray, other: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    keys, places = np.unique(one.astype(np.int64) << 32 | other, return_inverse=True)
+    pairs = np.empty(len(keys), _PAIR)
+    pairs["one"], pairs["other"] = keys >> 32, keys & 0xFFFFFFFF
+    pairs["rows"] = np.bincount(places, rows, len(keys))
+    return pairs
 
 
-def _merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _to_records(_add_records(batches))
 
 
@@ -245,7 +308,8 @@ def _to_records(groups: Mapping[int, Moments]) -> pa.RecordBatch:
             "variables": [term.variable for term in moments.terms],
             "levels": [term.level for term in moments.terms],
             "mean": moments.mean,
-            "scatter": moments.scatter.ravel(),
+            "cross": moments.cross.ravel(),
+            "pairs": moments.pairs.tobytes(),
         }
         for group, moments in groups.items()
     ]
@@ -257,8 +321,9 @@ def _add_records(batches: Iterable[pa.RecordBatch]) -> dict[int, Moments]:
     for batch in batches:
         for record in batch.to_struct_array():
             terms = tuple(map(Term, record["variables"].as_py(), record["levels"].as_py()))
-            mean, scatter = (record[name].values.to_numpy() for name in ("mean", "scatter"))
-            totals[record["group"].as_py()] += Moments(
-                record["n"].as_py(), terms, mean, scatter.reshape(len(terms), len(terms))
-            )
+            mean, cross = (record[name].values.to_numpy() for name in ("mean", "cross"))
+            n, pairs = record["n"].as_py(), np.frombuffer(record["pairs"].as_py(), _PAIR)
+            cross = cross.reshape(len(terms), record["levels"].values.null_count)
+            moments = Moments(int(n) if n.is_integer() else n, terms, mean, cross, pairs)
+            totals[record["group"].as_py()] += moments
     return totals

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
 from tallyfit.operators.joins import lookup
 from tallyfit.runtime import Measured, materialise
 from tallyfit.session import TASK_ROWS
@@ -47,7 +48,8 @@ def running_totals(
             return _totals_by_slice(frame, keys, order, measures, lead)
     if keys:
         # Windows are slow per byte, so partitions that are sized by bytes would leave cores idle.
-        frame = frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+        tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        frame = frame.repartition(tasks, *keys)
     return _totals_by_window(frame, keys, order, measures, lead)
 
 
@@ -67,7 +69,7 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order, count:
     Up to a count of 1,000 Spark applies the limit in every map task as well, so a large group
     is cut down before it is shuffled.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(*order))
     return frame.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
 
 

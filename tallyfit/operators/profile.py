@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallyfit.functions.names import named
 from tallyfit.functions.numbers import is_missing, nan_to_null
 from tallyfit.operators.quantiles import count_values, exact_quantiles, sketched_quantiles
-from tallyfit.operators.reshape import each_value, name_at, stack_named
+from tallyfit.operators.reshape import name_at, stack_named
 from tallyfit.runtime import local_frame
 
 SUMMARY_FIGURES = ("minimum", "q1", "median", "mean", "q3", "maximum")
@@ -62,7 +63,7 @@ def key_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
 
     def frequencies(column: str) -> DataFrame:
-        per_key = frame.groupBy(column).agg(F.count("*").alias("n_rows"))
+        per_key = frame.groupBy(named(column).alias("key")).agg(F.count("*").alias("n_rows"))
         return per_key.groupBy("n_rows").agg(F.count("*").alias("n_keys"))
 
     return stack_named("key_column", {column: frequencies(column) for column in columns})
@@ -83,10 +84,11 @@ def summary(frame: DataFrame) -> DataFrame:
     numeric = numeric_columns(frame)
     # Other columns are reduced to present or missing, so that one scan counts them too.
     numbers = [
-        f"nanvl({name}, NULL)" if name in numeric else f"if({name} IS NULL, NULL, 0)"
+        nan_to_null(name) if name in numeric else F.when(named(name).isNotNull(), 0)
         for name in frame.columns
     ]
-    counts = count_values(frame.select(each_value(numbers, "position")), ["position"], "value")
+    values = F.posexplode(F.array(*(number.cast("double") for number in numbers)))
+    counts = count_values(frame.select(values.alias("position", "value")), ["position"], "value")
     totals = counts.frame.groupBy("position").agg(
         F.expr("sum(if(value IS NULL, copies, 0)) AS n_missing"),
         F.expr("sum(value * copies) AS total"),
@@ -116,18 +118,18 @@ def approximate_summary(frame: DataFrame, rank_error: float) -> DataFrame:
     """Per numeric column: ``n``, exact extremes and mean, and quartiles within ``rank_error``."""
 
     def figures(name: str) -> Column:
-        q1, median, q3 = sketched_quantiles(name, rank_error)
+        value = nan_to_null(name).cast("double")
+        q1, median, q3 = sketched_quantiles(value, rank_error)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.min(name).alias("minimum"),
+            F.count(value).alias("n"),
+            F.min(value).alias("minimum"),
             q1,
             median,
-            F.avg(name).alias("mean"),
+            F.avg(value).alias("mean"),
             q3,
-            F.max(name).alias("maximum"),
+            F.max(value).alias("maximum"),
         )
 
-    numeric = numeric_columns(frame)
-    values = frame.withColumns({name: nan_to_null(f"double({name})") for name in numeric})
-    return values.agg(F.array(*map(figures, numeric)).alias("figures")).select(F.inline("figures"))
+    per_column = F.array(*map(figures, numeric_columns(frame)))
+    return frame.agg(per_column.alias("figures")).select(F.inline("figures"))

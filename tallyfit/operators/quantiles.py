@@ -55,7 +55,7 @@ def exact_quantiles(
 
 
 def sketched_quantiles(
-    value: str, rank_error: float, probabilities: Mapping[str, float] = QUARTILES
+    value: Column | str, rank_error: float, probabilities: Mapping[str, float] = QUARTILES
 ) -> list[Column]:
     """Aggregates: values whose ranks are off by at most ``rank_error`` times n.
 

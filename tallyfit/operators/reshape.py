@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import text_array
+from tallyfit.functions.names import any_names, quoted
 from tallyfit.session import TASK_ROWS
 
 
@@ -27,7 +28,7 @@ def each_value(columns: Sequence[str], position: str, value: str = "value") -> C
 
     Grouping by position is cheaper than by name, which :func:`name_at` restores afterwards.
     """
-    values = ", ".join(f"double({column})" for column in columns)
+    values = ", ".join(f"double({quoted(column)})" for column in columns)
     return F.posexplode(F.expr(f"array({values})")).alias(position, value)
 
 
@@ -41,12 +42,14 @@ def pieces(text: str, separator: str) -> Column:
     return F.coalesce(F.split(text, rf"\Q{separator}\E"), F.expr("array(string(NULL))"))
 
 
+@any_names("column")
 def separate_rows(frame: DataFrame, column: str, separator: str, piece: str) -> DataFrame:
     """Replace a list column by one row per ``piece``, with its ``ordinal`` from 1."""
     exploded = frame.select("*", F.posexplode(pieces(column, separator)).alias("ordinal", piece))
     return exploded.withColumn("ordinal", F.col("ordinal") + 1).drop(column)
 
 
+@any_names()
 def with_row_key(frame: DataFrame, key: str) -> DataFrame:
     """Give every row, copies included, a 64-bit key that depends only on the table's content.
 
@@ -60,11 +63,11 @@ def with_row_key(frame: DataFrame, key: str) -> DataFrame:
     frequent = (
         counted.where(f"_copies > {run}")
         .selectExpr("*", f"explode(sequence(1L, _copies, {run}L)) AS _first")
-        .repartition(spark.sparkContext.defaultParallelism, "_first", *columns)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_first", *columns)
     )
     copies = rare.unionByName(frequent).selectExpr(
         *columns, f"explode(sequence(_first, least(_first + {run - 1}, _copies))) AS _copy"
     )
     # The hash skips nulls, so the flags tell apart rows that differ only in where a null is.
     content = ", ".join(f"{column}, isnull({column})" for column in columns)
-    return copies.selectExpr(f"xxhash64({content}, _copy) AS {key}", *columns)
+    return copies.selectExpr(f"xxhash64({content}, _copy) AS {quoted(key)}", *columns)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.hashing import random_bits
+from tallyfit.functions.names import named
 from tallyfit.operators.joins import flag_members
 from tallyfit.operators.quantiles import count_values, exact_quantiles
 from tallyfit.runtime import Measured, concurrently, materialise
@@ -62,10 +63,11 @@ def quartile_strata(frame: DataFrame, value: str) -> Column:
 
     An interval includes its upper end, and the first also its lower end.
     """
-    counts = count_values(frame, [], value, least=F.min(value), greatest=F.max(value))
-    quartiles = exact_quantiles(counts, [], value).drop("n").first()
+    values = frame.select(named(value).alias("value"))
+    counts = count_values(values, [], "value", least=F.min("value"), greatest=F.max("value"))
+    quartiles = exact_quantiles(counts, [], "value").drop("n").first()
     cuts = set(quartiles) - set(counts.figures.values())
-    return sum(((F.col(value) > cut).cast("int") for cut in sorted(cuts)), F.lit(1))
+    return sum(((named(value) > cut).cast("int") for cut in sorted(cuts)), F.lit(1))
 
 
 def stratified_draw(

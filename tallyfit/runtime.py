@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from tallyfit.session import BROADCAST_BYTES
+from tallyfit.functions.names import named
+from tallyfit.session import BROADCAST_BYTES, TASK_ROWS
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -25,25 +29,30 @@ V = TypeVar("V")
 # What Spark's row format takes per field, besides any text.
 FIELD_BYTES = 8
 CONCURRENT_JOBS = 8
-TASKS_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting.
+    Only a session on a single machine may go without the setting. It gets a temporary folder,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallyfit-")
+        folder = _own_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyfit-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused location in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -78,9 +87,9 @@ def size_figures(frame: DataFrame) -> list[Column]:
     lengths = []
     for column in frame.schema:
         if isinstance(column.dataType, (StringType, BinaryType)):
-            lengths.append(F.octet_length(column.name))
+            lengths.append(F.octet_length(named(column.name)))
         elif not isinstance(column.dataType, AtomicType):
-            lengths.append(F.octet_length(F.to_json(column.name)) * FIELD_BYTES)
+            lengths.append(F.octet_length(F.to_json(named(column.name))) * FIELD_BYTES)
     text_bytes = sum((F.coalesce(F.sum(length), F.lit(0)) for length in lengths), F.lit(0))
     return [F.count("*").alias("rows"), text_bytes.alias("text_bytes")]
 
@@ -98,8 +107,8 @@ def materialise(frame: DataFrame, **figures: Column) -> Measured:
     """
     shared_folder(frame.sparkSession)
     observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    stored = frame.observe(observation, *size_figures(frame), *named).checkpoint()
+    wanted = [figure.alias(name) for name, figure in figures.items()]
+    stored = frame.observe(observation, *size_figures(frame), *wanted).checkpoint()
     observed = dict(observation.get)
     return Measured(stored, observed.pop("rows"), observed.pop("text_bytes"), observed)
 
@@ -132,14 +141,9 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
-def in_few_tasks(frame: DataFrame) -> DataFrame:
-    """Merge partitions down to a few per core, for work whose output grows with their number."""
-    return frame.coalesce(task_count(frame.sparkSession))
-
-
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks to keep every core busy to the end of a stage."""
-    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks so many rows call for: none overfilled, and no core idle."""
+    return max(math.ceil(rows / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -164,6 +168,17 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+def once(action: Callable[[], V]) -> Callable[[], V]:
+    """Run an action when its result is first needed, however many threads need it."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> V:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Like :func:`together`, for actions and results that have names."""
     return dict(zip(actions, together(spark, *actions.values())))

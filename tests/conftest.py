@@ -16,8 +16,9 @@ EXTRA = ["extra"] if "EXTRA_TABLES_DIR" in os.environ else []
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -42,15 +43,21 @@ def either_plan(request):
         request.getfixturevalue("large_plans")
 
 
+def _sample_tables(size: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample():
     """Enough sales to hold models to a standard of accuracy."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tallyfit.operators import arrays
 from tallyfit.operators.loess import loess
@@ -58,9 +58,34 @@ def test_folds_add_up_and_survive_storing(spark, rows):
     assert_close(added.scatter, whole.scatter, atol=1e-4)
 
 
-def test_too_many_levels_are_refused(spark):
-    with pytest.raises(PythonException, match="more than 4096"):
-        moments_of(spark.range(5_000, numPartitions=1).selectExpr("string(id) AS name"), ["name"])
+def test_moments_grow_with_the_levels_and_not_with_their_square(spark):
+    rows = spark.range(30_000).selectExpr("id", "string(id) AS name", "string(id % 2) AS side")
+    moments = moments_of(rows, rows.columns)
+    assert len(moments.levels("name")) == 30_000
+    assert moments.cross.size + len(moments.pairs) < 100_000
+
+
+def test_a_weight_counts_like_copies_of_its_row(rows):
+    copies = moments_of(rows.withColumn("copy", F.expr("explode(sequence(0, fold))")), COLUMNS)
+    weighted = moments_of(rows, COLUMNS, F.col("fold") + 1).select(copies.terms)
+    assert weighted.n == copies.n
+    assert_close(weighted.scatter, copies.scatter, atol=1e-4)
+
+
+def test_tasks_follow_the_input_while_the_fetch_stays_fixed(spark, monkeypatch):
+    fetched, to_arrow = [], type(spark.range(1)).toArrow
+
+    def counted(frame):
+        table = to_arrow(frame)
+        fetched.append(table.num_rows)
+        return table
+
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", counted)
+    for partitions in (40, 60):
+        rows = spark.range(600, numPartitions=partitions).selectExpr("string(id % 3) AS kind")
+        assert arrays.sum_over_batches(rows, lambda batch: np.ones(1)) == partitions
+        assert moments_of(rows, ["kind"]).n == 600
+    assert fetched == [1] * 4
 
 
 def test_array_sums_over_many_partitions(spark, monkeypatch):
