@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
+from tallyfit.functions.names import any_names, named
 from tallyfit.functions.normal import normal_quantile
 from tallyfit.functions.numbers import equal_width_bin
 from tallyfit.models.linear import LeastSquares
@@ -29,9 +30,10 @@ SMALL_SAMPLE = 10
 def residual_diagnostics(frame: DataFrame, fit: LeastSquares, key: str) -> DataFrame:
     """For each fitted row, the figures of the four classical diagnostic plots."""
     sigma = sql_double(math.sqrt(fit.sigma2) if fit.sigma2 else None)
+    fitted = fit.model.prediction()
+    figures = {"fitted": fitted, "residual": named(fit.label) - fitted, "leverage": leverage(fit)}
     return (
-        frame.withColumns({"fitted": fit.model.prediction(), "leverage": leverage(fit)})
-        .selectExpr(key, "fitted", f"{fit.label} - fitted AS residual", "leverage")
+        frame.select(named(key), *(figure.alias(name) for name, figure in figures.items()))
         .selectExpr(
             "*",
             f"""if(leverage > {FULL_LEVERAGE}D, NULL, residual / {sigma} / sqrt(1 - leverage))
@@ -47,34 +49,46 @@ def residual_diagnostics(frame: DataFrame, fit: LeastSquares, key: str) -> DataF
 
 
 def leverage(fit: LeastSquares) -> Column:
-    """A row's diagonal entry of the hat matrix: its squared whitened distance from the centre."""
-    floor, centre = 1 / max(fit.n, 1), fit.design.mean @ fit.whitening
+    """A row's diagonal entry of the hat matrix.
+
+    That is its share of its group, plus its squared whitened distance from the group's centre.
+    """
+    design, width = fit.design, len(fit.design.terms)
+    shares, centres = 1 / design.counts, design.centres @ design.whitening
     numeric, categories = {}, {}
-    for term, direction in zip(fit.design.terms, fit.whitening):
+    for term, direction in zip(design.terms, design.whitening):
         if term.level is None:
             numeric[term.variable] = direction
         else:
             categories.setdefault(term.variable, {})[term.level] = direction
-    if not fit.design.terms:
-        return F.lit(floor)
-    slopes = np.array(list(numeric.values())).reshape(-1, len(centre))
-    # The last row of each table, all zeros, serves the baseline and the redundant levels.
+    names = [*numeric, *categories, *([design.category] if design.levels else [])]
+    if not names:
+        return F.lit(float(shares[0]))
+    slopes = np.array(list(numeric.values())).reshape(len(numeric), width)
+    # The first row of each table serves the baseline and the redundant levels.
     tables = [
-        (pa.array(list(levels)), np.vstack([*levels.values(), np.zeros(len(centre))]))
+        (pa.array(list(levels)), np.vstack([np.zeros(width), *levels.values()]))
         for levels in categories.values()
     ]
+    grouping = pa.array(design.levels, pa.string())
+
+    def places(column: pa.Array, levels: pa.Array) -> np.ndarray:
+        return pc.index_in(column, levels).fill_null(-1).to_numpy() + 1
 
     @F.arrow_udf("double")
     def hat_diagonal(*columns: pa.Array) -> pa.Array:
+        groups = places(columns[-1], grouping) if len(grouping) else 0
         values = [column.to_numpy(zero_copy_only=False) for column in columns[: len(slopes)]]
-        whitened = np.array(values, dtype=float).reshape(-1, len(columns[0])).T @ slopes - centre
+        numbers = np.array(values, dtype=float).reshape(-1, len(columns[0])).T
+        whitened = numbers @ slopes - centres[groups]
         for column, (levels, table) in zip(columns[len(slopes) :], tables):
-            whitened += table[pc.index_in(column, levels).fill_null(-1).to_numpy()]
-        return pa.array(floor + np.einsum("ij,ij->i", whitened, whitened))
+            whitened += table[places(column, levels)]
+        return pa.array(shares[groups] + np.einsum("ij,ij->i", whitened, whitened))
 
-    return hat_diagonal(*numeric, *categories)
+    return hat_diagonal(*map(named, names))
 
 
+@any_names("value", "key")
 def normal_qq(frame: DataFrame, value: str, key: str) -> DataFrame:
     """Set the sorted non-null values against the normal quantiles of their ``ordinal`` places.
 
@@ -124,7 +138,7 @@ def most_influential(frame: DataFrame, fit: LeastSquares, key: str, count: int)
 
 def residual_quartiles(frame: DataFrame, fits: Mapping[str, LeastSquares]) -> DataFrame:
     """Per named ``model`` of these rows, the extremes and exact quartiles of its residuals."""
-    residuals = F.array(*(F.col(fit.label) - fit.model.prediction() for fit in fits.values()))
+    residuals = F.array(*(named(fit.label) - fit.model.prediction() for fit in fits.values()))
     values = frame.select(F.posexplode(residuals).alias("model", "value"), F.lit(1).alias("copies"))
     counts = Measured(values, rows=sum(fit.n for fit in fits.values()))
     probabilities = {"minimum": 0.0, **QUARTILES, "maximum": 1.0}

@@ -6,18 +6,17 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import number_by_text, sql_double
+from tallyfit.functions.names import quoted
+from tallyfit.models.design import Design, solve
 from tallyfit.models.significance import t_test_p_value
 from tallyfit.operators.moments import Moments, Term
 from tallyfit.runtime import local_frame
 
 INTERCEPT = "intercept"
-# A term is redundant if earlier terms leave no more than this share of its variance unexplained.
-ALIAS_TOLERANCE = 1e-9
 # A share of the label's variance below this is rounding error.
 RESIDUAL_NOISE = 1e-13
 
@@ -32,19 +31,27 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The model's value; null if an input is null or a level is unknown."""
-        products = [f"{sql_double(slope)} * {name}" for name, slope in sorted(self.slopes.items())]
+        slopes = sorted(self.slopes.items())
+        products = [f"{sql_double(slope)} * {quoted(name)}" for name, slope in slopes]
         lookups = [number_by_text(self.offsets[name], name) for name in sorted(self.offsets)]
         return sum(lookups, F.expr(" + ".join([sql_double(self.intercept), *products])))
 
     def status(self) -> Column:
         """Why a row has a prediction or not: ``missing_input``, ``unseen_<name>`` or ``scored``."""
-        gaps = [f"{name} IS NULL" for name in (*self.slopes, *self.offsets)]
+        gaps = [f"{quoted(name)} IS NULL" for name in (*self.slopes, *self.offsets)]
         status = F.when(F.expr(" OR ".join(["false", *gaps])), "missing_input")
         for name in sorted(self.offsets):
             offset = number_by_text(self.offsets[name], name)
             status = status.when(offset.isNull(), f"unseen_{name}")
         return status.otherwise("scored")
 
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """One row per ``term`` with its ``estimate``, which is 0 for a baseline level."""
+        rows = [(INTERCEPT, self.intercept), *self.slopes.items()]
+        for name, offsets in self.offsets.items():
+            rows += [(Term(name, level).name, offset) for level, offset in offsets.items()]
+        return local_frame(spark, rows, "term string, estimate double")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model with its category levels as a table of one row, for storing."""
         return local_frame(
@@ -63,16 +70,14 @@ class LinearModel:
 class LeastSquares:
     """A least-squares fit with an intercept.
 
-    ``terms`` are all columns of the design and ``design`` the moments of those that were
-    estimated. ``whitening`` times its transpose is the inverse of the design's scatter.
+    ``terms`` are all columns of the design, and ``estimates`` lacks the redundant ones.
     """
 
     moments: Moments
     label: str
     predictors: tuple[str, ...]
     terms: tuple[Term, ...]
-    design: Moments
-    whitening: np.ndarray
+    design: Design
     estimates: Mapping[Term, float]
     intercept: float | None
     sst: float
@@ -121,8 +126,7 @@ class LeastSquares:
 
         A redundant term has only nulls. Without residual variance there are only estimates.
         """
-        spreads = dict(zip(self.design.terms, np.sum(self.whitening**2, axis=1)))
-        at_origin = 1 / max(self.n, 1) + np.sum((self.design.mean @ self.whitening) ** 2)
+        at_origin, spreads = self.design.spreads()
         listed = [(INTERCEPT, self.intercept, at_origin)]
         listed += [(term.name, self.estimates.get(term), spreads.get(term)) for term in self.terms]
         rows = [
@@ -173,29 +177,20 @@ def least_squares(moments: Moments, label: str, predictors: Sequence[str]) -> Le
     combination of earlier ones is left out instead of making the fit fail.
     """
     terms = tuple(term for name in predictors for term in design_terms(moments, name))
-    joint = moments.select([*terms, Term(label)])
-    correlation, lengths = joint.correlation, joint.deviation * math.sqrt(moments.n)
-    kept, root = _independent_columns(correlation[:-1, :-1])
-
-    unmix = np.linalg.inv(root)
-    explained = unmix @ correlation[kept, -1]
-    whitening = unmix.T / lengths[kept, None]
-    slopes = whitening @ explained * lengths[-1]
-    unexplained = 1 - explained @ explained
-    exact = unexplained <= RESIDUAL_NOISE or moments.n <= len(kept) + 1
-
-    design = joint.select([terms[at] for at in kept])
+    solution = solve(moments, label, terms)
+    estimates = {term: solution.estimates[term] for term in terms if term in solution.estimates}
+    sst = float(moments.select([Term(label)]).deviation[0] ** 2 * moments.n)
+    exact = solution.unexplained <= RESIDUAL_NOISE or moments.n <= len(estimates) + 1
     return LeastSquares(
         moments=moments,
         label=label,
         predictors=tuple(predictors),
         terms=terms,
-        design=design,
-        whitening=whitening,
-        estimates=dict(zip(design.terms, slopes.tolist())),
-        intercept=float(joint.mean[-1] - design.mean @ slopes) if moments.n else None,
-        sst=float(lengths[-1] ** 2),
-        sse=0.0 if exact else float(lengths[-1] ** 2 * unexplained),
+        design=solution.design,
+        estimates=estimates,
+        intercept=solution.intercept if moments.n else None,
+        sst=sst,
+        sse=0.0 if exact else sst * solution.unexplained,
     )
 
 
@@ -228,17 +223,5 @@ def complements(folds: Mapping[int, Moments]) -> dict[int, Moments]:
     }
 
 
-def _independent_columns(correlation: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Cholesky factorisation that skips, in order, the columns that add nothing new."""
-    factor, kept = np.zeros_like(correlation), []
-    for column in range(len(correlation)):
-        earlier = factor[column:, : len(kept)]
-        remainder = correlation[column:, column] - earlier @ earlier[0]
-        if remainder[0] > ALIAS_TOLERANCE:
-            factor[column:, len(kept)] = remainder / math.sqrt(remainder[0])
-            kept.append(column)
-    return kept, factor[kept, : len(kept)]
-
-
 def _six_places(value: float) -> str:
     return f"{round(value, 6) + 0.0:.6f}".rstrip("0").rstrip(".")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,26 @@ def inflation_factors(spark: SparkSession, fit: LeastSquares, high: float = 5.0)
     ``gvif_scaled`` is comparable between predictors with different numbers ``df`` of columns.
     The factors are null throughout if a predictor is constant or the columns are dependent.
     """
-    blocks = {
-        name: [at for at, term in enumerate(fit.terms) if term.variable == name]
-        for name in fit.predictors
-    }
-    defined = fit.design.terms == fit.terms and all(blocks.values())
-    correlation = fit.design.correlation
-    inverse = np.linalg.inv(correlation)
-
-    def factors(block: list[int]) -> tuple[float | bool | None, ...]:
+    widths, design = Counter(term.variable for term in fit.terms), fit.design
+    defined = len(fit.estimates) == len(fit.terms) and all(map(widths.get, fit.predictors))
+    dense = fit.moments.select(design.terms)
+    whitening = design.whitening * dense.deviation[:, None] * math.sqrt(fit.n)
+    correlation, inverse = dense.correlation, whitening @ whitening.T
+
+    def factors(name: str) -> tuple[float | bool | None, ...]:
         if not defined:
             return None, None, None
-        # The other predictors' determinant over the whole one equals that of the inverse's block.
+        # The factor is the same for a predictor and for all the others taken as one, and the
+        # other predictors' determinant over the whole one equals that of the inverse's block.
+        block = np.flatnonzero([name in (term.variable, design.category) for term in design.terms])
         cells = np.ix_(block, block)
         log_gvif = np.linalg.slogdet(correlation[cells])[1] + np.linalg.slogdet(inverse[cells])[1]
-        return math.exp(log_gvif), math.exp(log_gvif / (2 * len(block))), math.exp(log_gvif) > high
+        gvif = math.exp(log_gvif)
+        return gvif, math.exp(log_gvif / (2 * widths[name])), gvif > high
 
     return local_frame(
         spark,
-        [(name, len(block), *factors(block)) for name, block in blocks.items()],
+        [(name, widths[name], *factors(name)) for name in fit.predictors],
         "predictor string, df int, gvif double, gvif_scaled double, is_high boolean",
     )
 

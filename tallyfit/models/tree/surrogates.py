@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import named
 from tallyfit.functions.numbers import midpoint
 from tallyfit.models.tree.model import ROOT, Rule, Tree
 from tallyfit.operators.ordering import running_totals
@@ -22,6 +23,7 @@ from tallyfit.runtime import local_frame
 
 # A stand-in has to send at least this many rows each way.
 MIN_SIDE = 2
+PER_SPLIT = 5
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,9 @@ class Surrogates:
         )
 
 
-def find_surrogates(frame: DataFrame, tree: Tree, per_split: int = 5) -> Surrogates:
+def find_surrogates(frame: DataFrame, tree: Tree, per_split: int = PER_SPLIT) -> Surrogates:
     """Search the rows a tree was grown on for each split's best numeric stand-ins, in one pass."""
-    numeric = numeric_columns(frame.select(*tree.predictors))
+    numeric = numeric_columns(frame.select(*map(named, tree.predictors)))
     by_node: dict[int, list[Surrogate]] = defaultdict(list)
     offers = _best_agreements(frame, tree, numeric).collect() if tree.rules and numeric else []
     for offer in sorted(offers, key=lambda offer: (-offer.agreeing, offer.predictor)):

@@ -5,12 +5,14 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
+from tallyfit.models.diagnostics import leverage
 from tallyfit.models.linear import LinearModel, least_squares, out_of_fold_prediction
 from tallyfit.models.penalised import cross_validate_path, fit_path
 from tallyfit.models.selection import backward_elimination, inflation_factors
 from tallyfit.models.significance import f_test_p_value, t_test_p_value
 from tallyfit.operators.moments import Moments, Term, moments_by, moments_of
 from tallyfit.runtime import local_frame
+from tests.brute_force import Regression
 from tests.support import assert_close, assert_same_rows, fetch
 
 PREDICTORS = ["a", "b", "c"]
@@ -143,3 +145,42 @@ def test_a_fold_that_holds_every_row_gets_no_predictions(rows):
     folds = moments_by(dealt, ["a", "kind", "y"], "fold")
     prediction = out_of_fold_prediction(folds, "fold", "y", ["a", "kind"])
     assert dealt.select(prediction).distinct().collect() == [(None,)]
+
+
+def test_ten_thousand_levels_give_the_estimates_and_errors_of_a_fit_within_levels(spark):
+    rows = spark.range(35_000).selectExpr(
+        "sin(id) + id % 7 AS x", "string(10000 + id % 10000) AS area", "x + id % 10 + cos(id * id) AS y"
+    )
+    fit = least_squares(moments_of(rows, rows.columns), "y", ["x", "area"])
+    table = fetch(rows.withColumns({"fitted": fit.model.prediction(), "leverage": leverage(fit)}))
+    groups = table.groupby("area")[["x", "y"]]
+    means, sizes, within = groups.mean(), groups.size(), table[["x", "y"]] - groups.transform("mean")
+    spread = (within.x**2).sum()
+    slope = (within.x * within.y).sum() / spread
+    residuals, offsets = within.y - slope * within.x, means.y - slope * means.x
+    of_levels = 1 / sizes + 1 / sizes.iloc[0] + (means.x - means.x.iloc[0]) ** 2 / spread
+    variances = np.array([1 / spread, *of_levels[1:]]) * (residuals**2).sum() / (35_000 - 10_001)
+
+    found = fetch(fit.coefficients(spark))
+    assert_close(found.estimate, [offsets.iloc[0], slope, *(offsets[1:] - offsets.iloc[0])])
+    assert_close(found.std_error[1:], np.sqrt(variances))
+    assert_close(table.y - table.fitted, residuals)
+    assert_close(table.leverage, 1 / table.area.map(sizes) + within.x**2 / spread)
+
+
+@pytest.mark.parametrize("order", ["x u v area side", "u area v x side", "side area x", "area"])
+def test_terms_that_levels_determine_are_left_out_in_their_order(spark, order):
+    rows = spark.range(200).selectExpr(
+        "string(id % 9) AS area",
+        "string(id % 9 IN (1, 4)) AS side",
+        "sin(id) AS x",
+        "if(id % 9 IN (2, 5), id % 9, 0) + x AS u",
+        "pow(id % 9, 2) AS v",
+        "x + id % 9 + cos(id * id) AS y",
+    )
+    fit = least_squares(moments_of(rows, rows.columns), "y", order.split())
+    own = Regression(fetch(rows).astype({"area": object, "side": object}), "y", order.split())
+    found = fetch(fit.coefficients(spark)).dropna()
+    assert list(found.term) == own.kept
+    assert_close(found[["estimate", "std_error"]].T, [own.estimates, own.std_errors])
+    assert_close(fetch(rows.select(leverage(fit).alias("hat"))).hat, np.sum(own.q**2, axis=1))
