@@ -20,6 +20,10 @@ class Location:
         """The full address, with the scheme that this session would use for it."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def depth(self) -> int:
+        """How many names the full path has."""
+        return self._system.makeQualified(self._path).depth()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
