@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfit import plans
+from tallyfit.plans.houses.champion import house_champion_job
 from tallyfit.plans.houses.loading import load_sale_files
 from tallyfit.plans.houses.price_job import run_house_price_job
 from tallyfit.plans.houses.report import house_exploration_report
@@ -20,10 +21,11 @@ from tallyfit.plans.houses.scoring import save_price_model
 from tallyfit.plans.ratings.dataset import build_rating_dataset
 from tallyfit.plans.ratings.loading import load_movie_file, load_rating_files
 from tallyfit.plans.ratings.model_job import run_rating_model_job
-from tallyfit.plans.ratings.report import rating_exploration_report
+from tallyfit.plans.ratings.report import rating_exploration_report, report_working_set
 from tallyfit.plans.ratings.scoring import save_rating_model
 from tallyfit.plans.ratings.upkeep import merge_catalogue_delivery, merge_feed_delivery
 from tallyfit.session import get_session
+from tallyfit.sources.csv_tables import load_csv_files
 from tallyfit.streaming import houses, ratings
 from tallyfit.streaming.running import Pace
 
@@ -32,11 +34,14 @@ COMMANDS: dict[str, Callable] = {
     "load-ratings": load_rating_files,
     "load-movies": load_movie_file,
     "load-sales": load_sale_files,
+    "load-csv": load_csv_files,
     "rating-report": rating_exploration_report,
+    "working-set-report": report_working_set,
     "house-report": house_exploration_report,
     "rating-dataset": build_rating_dataset,
     "rating-model-job": run_rating_model_job,
     "house-price-job": run_house_price_job,
+    "house-champion-job": house_champion_job,
     "merge-catalogue": merge_catalogue_delivery,
     "merge-feed": merge_feed_delivery,
     "save-rating-model": save_rating_model,
@@ -50,7 +55,6 @@ COMMANDS: dict[str, Callable] = {
 }
 PREVIEW_ROWS = 20
 _NUMBER_TYPES = {"int": int, "float": float}
-_QUERY_PARAMETERS = (["spark", "data_dir"], ["spark", "data_dir", "output"])
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -115,7 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _is_query(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
-    takes_folder = list(signature.parameters) in _QUERY_PARAMETERS
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    takes_folder = required == ["spark", "data_dir"]
     return takes_folder and signature.return_annotation == "DataFrame" and not name.startswith("_")
 
 

@@ -2,40 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyfit.operators.metrics import on_subset, place_by, regression_metrics
-from tallyfit.operators.reshape import stack_named, with_row_key
+from tallyfit.operators.reshape import with_row_key
 from tallyfit.plans.houses.cleaning import (
     KEY,
-    LABEL,
     clean_complete_sales,
     clean_sales,
     conversion_audit,
     is_complete,
 )
+from tallyfit.plans.houses.contest import Contest, leaderboard
 from tallyfit.plans.houses.features import SEED
-from tallyfit.plans.houses.forests import predict_forest
-from tallyfit.plans.houses.linear import predict_linear
 from tallyfit.plans.houses.loading import parse_sale_lines
-from tallyfit.plans.houses.penalised import L1_SHARES, validate_penalties
-from tallyfit.plans.houses.study import Study, predictions_of
-from tallyfit.plans.houses.svr import predict_svr
-from tallyfit.plans.houses.trees import predict_tree
-from tallyfit.runtime import local_frame, spread, together
+from tallyfit.plans.houses.study import Study
+from tallyfit.runtime import spread, together
 from tallyfit.sources.store import Store
 from tallyfit.sources.text import read_lines
 
-SINGLE_MODELS = {
-    "tree": predict_tree,
-    "svr": predict_svr,
-    "forest": predict_forest,
-    "linear": predict_linear,
-}
-
 
 def run_house_price_job(
     spark: SparkSession, sale_files: str, output: str | None = None, seed: int = SEED
@@ -48,38 +32,9 @@ def run_house_price_job(
     """
     store = Store.for_job(spark, "house-price-job", output, [sale_files], seed)
     study = Study(store, _store_sales(store, sale_files), seed)
-    split = study.numeric_split.rows.select(KEY, "subset")
-    *single, penalised, _ = together(
-        spark,
-        *(partial(_predict_with, study, name) for name in SINGLE_MODELS),
-        lambda: _predict_penalised(study),
-        lambda: store.write("split", split),
-    )
-    return store.write("leaderboard", leaderboard(dict(zip(SINGLE_MODELS, single)) | penalised))
-
-
-def leaderboard(predictions: dict[str, DataFrame]) -> DataFrame:
-    """Rank models by test RMSE, from their predictions for one split.
-
-    R2 is the squared correlation, except that the linear model's test R2 compares variances.
-    """
-    metrics = regression_metrics(stack_named("model", predictions), LABEL, by=["model", "subset"])
-    board = metrics.groupBy("model").agg(
-        on_subset("train", "n").alias("n_train"),
-        on_subset("test", "n").alias("n_test"),
-        on_subset("test", "n_scored").alias("n_scored"),
-        on_subset("train", "r2_corr").alias("r2_train"),
-        on_subset("test", "if(model = 'linear', r2_var, r2_corr)").alias("r2_test"),
-        on_subset("test", "rmse").alias("rmse_test"),
-        on_subset("test", "sse").alias("sse_test"),
-    )
-    return (
-        local_frame(board.sparkSession, zip(predictions), "model string")
-        .join(board, "model", "left")
-        .fillna(0, ["n_train", "n_test", "n_scored"])
-        .withColumn("place", place_by(F.asc_nulls_last("rmse_test"), "model"))
-        .orderBy("place")
-    )
+    contest, split = Contest(study), study.split.rows.select(KEY, "subset")
+    predictions, _ = together(spark, contest.predictions, lambda: store.write("split", split))
+    return store.write("leaderboard", leaderboard(predictions))
 
 
 def _store_sales(store: Store, sale_files: str) -> DataFrame:
@@ -92,22 +47,3 @@ def _store_sales(store: Store, sale_files: str) -> DataFrame:
         "missing_values": lambda: conversion_audit(parsed),
     }
     return store.tables(tables)["sales"]
-
-
-def _predict_with(study: Study, model: str) -> DataFrame:
-    return study.store.table(_predictions_table(model), lambda: SINGLE_MODELS[model](study))
-
-
-def _predict_penalised(study: Study) -> dict[str, DataFrame]:
-    """The three penalised models, which share one pass over the training rows."""
-    tables, split = {name: _predictions_table(name) for name in L1_SHARES}, study.numeric_split
-    if all(map(study.store.has, tables.values())):
-        return {name: study.store.read(table) for name, table in tables.items()}
-    return {
-        name: study.store.write(tables[name], predictions_of(split, fit.best_model.prediction()))
-        for name, fit in validate_penalties(split.train, study.seed).items()
-    }
-
-
-def _predictions_table(model: str) -> str:
-    return f"predictions/model={model}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from tallyfit.operators.metrics import regression_metrics
 from tallyfit.operators.splits import Split
 from tallyfit.plans.houses.cleaning import KEY, LABEL, clean_complete_sales
 from tallyfit.plans.houses.features import SEED, numeric_sales, split_sales
-from tallyfit.runtime import spread
+from tallyfit.runtime import materialise, spread
 from tallyfit.sources.store import Store
 from tallyfit.sources.tables import read_table, table_paths
 
@@ -27,11 +27,23 @@ class Study:
     seed: int = SEED
 
     @staticmethod
-    def open(spark: SparkSession, job: str, data_dir: str, output: str | None = None) -> Study:
-        """Start or resume a job on the ``houses`` table, which is cleaned once into ``sales``."""
-        store = Store.for_job(spark, job, output, table_paths(data_dir, "houses"))
-        raw = read_table(spark, data_dir, "houses")
-        return Study(store, store.table("sales", lambda: clean_complete_sales(spread(raw, KEY))))
+    def open(
+        spark: SparkSession,
+        job: str,
+        data_dir: str,
+        output: str | None = None,
+        settings: object = None,
+        also_reads: Sequence[str] = (),
+    ) -> Study:
+        """Start or resume a job on the ``houses`` table, which is cleaned once into ``sales``.
+
+        Without an ``output`` there is nothing to resume. The sales are then only a checkpoint,
+        which Spark removes when it is no longer used.
+        """
+        inputs = table_paths(data_dir, "houses", *also_reads)
+        store = Store.for_job(spark, job, output, inputs, settings)
+        sales = clean_complete_sales(spread(read_table(spark, data_dir, "houses"), KEY))
+        return Study(store, store.write("sales", sales) if output else materialise(sales).frame)
 
     @property
     def spark(self) -> SparkSession:

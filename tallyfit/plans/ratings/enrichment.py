@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.dates import epoch_date
+from tallyfit.functions.names import named, quoted
 from tallyfit.functions.numbers import is_finite, nan_to_null
 from tallyfit.functions.parsing import title_year
 from tallyfit.operators.joins import lookup
@@ -27,19 +28,35 @@ def is_usable() -> Column:
     return filled & is_finite("rating")
 
 
-def rating_date() -> Column:
-    """The day of ``rated_at`` at the fixed offset from UTC."""
-    return epoch_date("rated_at", UTC_OFFSET_HOURS)
+def rating_date(time_column: str = "rated_at") -> Column:
+    """The day of a time in epoch seconds, at the fixed offset from UTC."""
+    return epoch_date(quoted(time_column), UTC_OFFSET_HOURS)
 
 
-def rating_year() -> Column:
+def rating_year(time_column: str = "rated_at") -> Column:
     """The year of :func:`rating_date`, as text."""
-    return F.year(rating_date()).cast("string")
-
-
-def movie_age(as_of_year: int = AS_OF_YEAR) -> Column:
-    """Years since the release year at the end of ``title``; null if there is none."""
-    return as_of_year - title_year("title")
+    return F.year(rating_date(time_column)).cast("string")
+
+
+def movie_age(as_of_year: int = AS_OF_YEAR, title_column: str = "title") -> Column:
+    """Years since the release year at the end of a title; null if there is none."""
+    return as_of_year - title_year(title_column)
+
+
+def with_years(
+    rows: DataFrame,
+    time_column: str = "rated_at",
+    title_column: str = "title",
+    as_of_year: int = AS_OF_YEAR,
+) -> DataFrame:
+    """Add ``rating_year``, ``release_year`` and ``movie_age`` to ratings that have their title."""
+    return rows.withColumns(
+        {
+            "rating_year": rating_year(time_column),
+            "release_year": title_year(title_column),
+            "movie_age": movie_age(as_of_year, title_column),
+        }
+    )
 
 
 def movie_ages(movies: DataFrame) -> DataFrame:
@@ -52,17 +69,26 @@ def per_genre(rows: DataFrame) -> DataFrame:
     return separate_rows(rows, "genres", GENRE_SEPARATOR, "genre")
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """Give every rating its movie's title, genres, release year and age, and its own year."""
-    dated = measure(movies).select("*", title_year("title").alias("release_year"))
-    return lookup(ratings, dated, "movie_id").select(
-        "rating_id",
-        "user_id",
-        "movie_id",
-        nan_to_null("rating").alias("rating"),
-        "title",
-        "genres",
-        rating_year().alias("rating_year"),
+def enrich(
+    ratings: DataFrame,
+    movies: DataFrame,
+    as_of_year: int = AS_OF_YEAR,
+    *,
+    movie_column: str = "movie_id",
+    rating_column: str = "rating",
+    time_column: str = "rated_at",
+    title_column: str = "title",
+) -> DataFrame:
+    """Give every rating its movie's columns, release year and age, and its own year for its time.
+
+    Titles are parsed once per movie, not once per rating.
+    """
+    dated = measure(movies).select("*", title_year(title_column).alias("release_year"))
+    rated = ratings.withColumn(rating_column, nan_to_null(rating_column))
+    joined = lookup(rated, dated, movie_column)
+    return joined.select(
+        *(named(name) for name in joined.columns if name not in (time_column, "release_year")),
+        rating_year(time_column).alias("rating_year"),
         "release_year",
         (as_of_year - F.col("release_year")).alias("movie_age"),
     )

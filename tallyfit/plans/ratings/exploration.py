@@ -28,8 +28,8 @@ ERROR_BAR_REACH = 2
 SKETCH_BITS = 14
 
 
-def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per rated movie, null included, with its title and genres.
+def profile_ratings(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Reduce ratings to one row per movie, as told apart by the ``keys``; null is a key.
 
     ``n_rows`` counts its ratings and ``missing_<field>`` their gaps. ``n``, ``mean`` and
     ``squares`` describe the finite ones.
@@ -38,11 +38,15 @@ def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_missing(name, data_type)).alias(f"missing_{name}")
         for name, data_type in RATING_FIELDS.items()
     ]
+    return ratings.groupBy(*keys).agg(F.count("*").alias("n_rows"), *part_figures("rating"), *gaps)
+
+
+def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rated movie with its ratings' counts and mean, its title, genres and age."""
     return (
-        read_table(spark, data_dir, "ratings")
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("n_rows"), *part_figures("rating"), *gaps)
+        profile_ratings(read_table(spark, data_dir, "ratings"), "movie_id")
         .join(read_table(spark, data_dir, "movies"), "movie_id", "left")
+        .withColumn("movie_age", movie_age())
     )
 
 
@@ -84,7 +88,7 @@ def rank_genres_by_mean(profiles: DataFrame) -> DataFrame:
 
 def average_by_age(profiles: DataFrame) -> DataFrame:
     """Counts and the mean rating per movie age, from :func:`movie_profiles`."""
-    return profiles.groupBy(movie_age().alias("movie_age")).agg(
+    return profiles.groupBy("movie_age").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n").alias("n_rated"),
         F.expr("try_divide(sum(n * mean), sum(n)) AS mean_rating"),

@@ -32,14 +32,14 @@ def run_rating_model_job(
     For the holdout, the effects are learned again from the whole working set. The regression on
     them keeps the coefficients from the training rows, unless ``refit`` is set.
 
-    Besides the dataset's tables this stores ``missing_values``, ``split``, ``model``,
-    ``final_model``, ``predictions`` and ``metrics``, which says whether the goal is met.
+    Besides the dataset's tables this stores the ``missing_values`` of all lines, ``split``,
+    ``model``, ``final_model``, ``predictions`` and ``metrics``, which says whether the goal is met.
     Returns the predictions.
     """
     inputs, settings = [rating_files, movie_file], (seed, float(shrinkage), refit)
     store = Store.for_job(spark, "rating-model-job", output, inputs, settings)
     full_work, full_holdout = store_dataset(store, rating_files, movie_file, seed)
-    gaps = missing_counts(full_work.select(*RATING_FIELDS, "title", "genres"))
+    gaps = missing_counts(store.read("joined").select(*RATING_FIELDS, "title", "genres"))
     work, holdout = _model_columns(full_work), _model_columns(full_holdout)
 
     (model, split), effects, _ = together(

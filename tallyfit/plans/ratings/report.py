@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.operators.histograms import frequency_histogram
+from tallyfit.operators.histograms import centred_histogram, frequency_histogram
+from tallyfit.operators.profile import key_frequencies
 from tallyfit.operators.reshape import stack
 from tallyfit.plans.ratings import exploration
+from tallyfit.plans.ratings.dataset import store_dataset
+from tallyfit.plans.ratings.enrichment import AS_OF_YEAR, ENTITIES, with_years
+from tallyfit.plans.ratings.splits import SEED
 from tallyfit.sources.store import Store
-from tallyfit.sources.tables import table_paths
+from tallyfit.sources.tables import read_table, table_paths
 
 # The digest: from which table to take which section, item and value.
 _DIGEST = (
@@ -35,11 +39,37 @@ def rating_exploration_report(
     """
     inputs = table_paths(data_dir, "ratings", "movies")
     store = Store.for_job(spark, "rating-report", output, inputs)
+    ratings = read_table(spark, data_dir, "ratings")
+    return _explore(store, ratings, exploration.movie_profiles(spark, data_dir))
+
+
+def report_working_set(
+    spark: SparkSession,
+    rating_files: str,
+    movie_file: str,
+    output: str | None = None,
+    seed: int = SEED,
+    as_of_year: int = AS_OF_YEAR,
+) -> DataFrame:
+    """Set the holdout of raw files aside, and explore only the working set.
+
+    So the holdout stays unseen while a model is designed. Stores the tables of the dataset and
+    those of the exploration report, and returns the report's main figures.
+    """
+    inputs = [rating_files, movie_file]
+    store = Store.for_job(spark, "working-set-report", output, inputs, (seed, as_of_year))
+    work, _ = store_dataset(store, rating_files, movie_file, seed)
+    aged = with_years(work, "rated_at", "title", as_of_year)
+    profiles = exploration.profile_ratings(aged, "movie_id", "title", "genres", "movie_age")
+    return _explore(store, work, profiles)
+
+
+def _explore(store: Store, ratings: DataFrame, movie_profiles: DataFrame) -> DataFrame:
     tables = store.tables(
         {
-            "movie_profiles": lambda: exploration.movie_profiles(spark, data_dir),
-            "activity": lambda: exploration.activity(spark, data_dir),
-            "rating_histogram": lambda: exploration.rating_histogram(spark, data_dir),
+            "movie_profiles": lambda: movie_profiles,
+            "activity": lambda: key_frequencies(ratings, ENTITIES),
+            "rating_histogram": lambda: centred_histogram(ratings, "rating"),
         }
     )
     profiles, activity = tables["movie_profiles"], tables["activity"]

@@ -1,9 +1,10 @@
 import numpy as np
+import pytest
 
 from tallyfit.plans.houses import exploration, sql
 from tallyfit.plans.houses.loading import load_sale_files
 from tallyfit.plans.houses.report import house_exploration_report
-from tests.support import assert_close, fetch
+from tests.support import Stopped, assert_close, fetch, stop_before_publishing
 
 REPORT_TABLES = {
     "house_clean": sql.HOUSE_CLEAN,
@@ -55,7 +56,10 @@ def test_approximate_box_figures_are_exact_given_their_quartiles(spark, tables):
         assert (row.whisker_low, row.whisker_high) == (inside.min(), inside.max())
 
 
-def test_report_stores_every_table_and_digests_it(spark, awkward, tmp_path):
+def test_report_stores_every_table_and_digests_it_despite_a_stop(spark, awkward, tmp_path):
+    with stop_before_publishing("price_histogram"), pytest.raises(Stopped):
+        house_exploration_report(spark, awkward.path, str(tmp_path))
+    assert not (tmp_path / "price_histogram").exists()
     digest = house_exploration_report(spark, awkward.path, str(tmp_path))
     for name, statement in REPORT_TABLES.items():
         awkward.check(spark.read.parquet(f"{tmp_path}/{name}"), statement)

@@ -47,3 +47,9 @@ def test_a_rerun_after_a_stop_gives_the_same_leaderboard(spark, finished, tmp_pa
         run_house_price_job(spark, files, str(tmp_path))
     assert not (tmp_path / "leaderboard").exists()
     assert_same_rows(run_house_price_job(spark, files, str(tmp_path)), expected)
+
+
+def test_every_model_beats_the_mean_price(spark, larger_sample, tmp_path):
+    board = fetch(run_house_price_job(spark, larger_sample.write_lines("house_lines", tmp_path)))
+    prices = scored_sale_lines(larger_sample).drop(columns="prediction").dropna().price
+    assert board.n_train.min() >= 2_000 and (board.rmse_test < prices.std()).all()

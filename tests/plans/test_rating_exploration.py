@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 
 from tallyfit.plans.ratings import exploration, sql
 from tallyfit.plans.ratings.report import rating_exploration_report
-from tests.support import assert_close, assert_same_rows, fetch
+from tests.support import Stopped, assert_close, assert_same_rows, fetch, stop_before_publishing
 
 REPORT_TABLES = (
     exploration.rating_distinct_counts,
@@ -52,7 +53,10 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, any_tables):
             assert abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
-def test_report_stores_every_table_and_digests_it(spark, awkward, tmp_path):
+def test_report_stores_every_table_and_digests_it_despite_a_stop(spark, awkward, tmp_path):
+    with stop_before_publishing("genre_counts"), pytest.raises(Stopped):
+        rating_exploration_report(spark, awkward.path, str(tmp_path))
+    assert not (tmp_path / "genre_counts").exists()
     digest = rating_exploration_report(spark, awkward.path, str(tmp_path))
     for query in REPORT_TABLES:
         assert_same_rows(

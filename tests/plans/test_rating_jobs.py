@@ -77,6 +77,15 @@ def test_model_job_predictions_follow_from_its_subsets(spark, tables, tmp_path):
         )
 
 
+def test_model_job_reports_the_missing_values_of_all_lines(spark, awkward, tmp_path):
+    run_rating_model_job(spark, *archive(awkward, tmp_path), f"{tmp_path}/out")
+    unusable = f"FROM ({sql.PARSED_RATING_LINES}) WHERE NOT ({USABLE})"
+    lines = awkward.frame(f"({JOINED}) UNION ALL BY NAME ({unusable})")
+    expected = [(name, len(lines), gaps) for name, gaps in lines.isna().sum().items()]
+    assert lines.user_id.isna().any()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/missing_values"), expected)
+
+
 def test_model_job_can_refit_the_regression_for_the_holdout(spark, awkward, tmp_path):
     result = run_rating_model_job(spark, *archive(awkward, tmp_path), refit=True)
     rows = fetch(result.fillna(brute_force.UNKNOWN, ["movie_age"]))
