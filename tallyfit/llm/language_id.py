@@ -8,23 +8,27 @@ tells it from the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.literals import number_by_text
 from tallyfit.llm import batches
 from tallyfit.llm.corpus import stored, texts_of
-from tallyfit.operators.ordering import first_per_group
 from tallyfit.runtime import broadcasting, collect_bounded
 
 UNDETERMINED = "und"
 # One regression and one share of the sample go to each; more labels are taken for a mistake.
 MAX_LANGUAGES = 2_000
+# Texts are counted in bands of their hash, each about 2% wider than the one before.
+_BANDS_PER_DOUBLING = 32
 _CELLS_PER_PORTION = 1 << 22
 _EXAMPLES_PER_TASK = 2_000
 
@@ -77,17 +81,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded, repeatable sample of the rows.
 
-    Each language gives up to ``examples_per_language`` rows, and an equal share of the
+    Each language gives up to ``examples_per_language`` texts, and an equal share of the
     ``landmarks``. Rows without a language or without a letter teach nothing.
     """
-    examples = stored(_examples(labelled, examples_per_language, spectrum))
-    languages = sorted(row.lang for row in examples.frame.select("lang").distinct().collect())
+    usable = _usable(labelled)
+    bands = _texts_per_band(usable)
+    languages = list(bands)
     if not languages:
         return LanguageModel(spectrum, [], np.zeros((1 << spectrum.bits, 0), np.float32))
-    share = -(-landmarks // len(languages))
-    chosen = first_per_group(examples.frame, ["lang"], ["draw"], share).toArrow()
-    marks = chosen.sort_by("draw")["grams"].combine_chunks()
-    basis = _unit_rows(_unpacked(marks))
+    examples = stored(_with_grams(usable.where(_drawn(bands, examples_per_language)), spectrum))
+    chosen = examples.frame.where(_drawn(bands, landmarks // len(languages))).toArrow()
+    basis = _unit_rows(_unpacked(chosen.sort_by("draw")["grams"].combine_chunks()))
 
     tasks = examples.rows // _EXAMPLES_PER_TASK + 1
     products = _kernel_products(examples.frame.coalesce(tasks), basis, languages, spectrum)
@@ -122,17 +126,38 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def _examples(labelled: DataFrame, per_language: int, spectrum: Spectrum) -> DataFrame:
-    """``lang``, ``draw`` and packed ``grams`` of the distinct texts with the smallest hashes."""
-    usable = (
+def _usable(labelled: DataFrame) -> DataFrame:
+    """The rows to learn from, with a ``draw`` that depends on the text alone, and its ``band``."""
+    return (
         texts_of(labelled, lang=F.col("lang").cast("string"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.xxhash64("text").alias("draw"), "text")
+        .select("lang", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), "text")
+        .withColumn("band", F.floor(F.log2(F.col("draw") + 1.0) * _BANDS_PER_DOUBLING))
     )
-    draws = first_per_group(usable.drop("text").distinct(), ["lang"], ["draw"], per_language)
-    last_draws = draws.groupBy("lang").agg(F.max("draw"))
-    limits = [value for row in collect_bounded(last_draws, MAX_LANGUAGES, "languages") for value in row]
-    is_drawn = F.col("draw") <= F.create_map(*map(F.lit, limits))[F.col("lang")]
+
+
+def _texts_per_band(usable: DataFrame) -> dict[str, dict[int, int]]:
+    counts = usable.groupBy("lang", "band").agg(F.count_distinct("draw"))
+    most = MAX_LANGUAGES * 64 * _BANDS_PER_DOUBLING
+    bands = defaultdict(dict)
+    for lang, band, texts in sorted(collect_bounded(counts, most, "bands of languages")):
+        bands[lang][band] = texts
+    if len(bands) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    return bands
+
+
+def _drawn(bands: Mapping[str, Mapping[int, int]], most: int) -> Column:
+    """Whether a row is in its language's first band, or in others that keep to ``most`` texts."""
+    last_bands = {}
+    for lang, own in bands.items():
+        within = (band for band, total in zip(own, accumulate(own.values())) if total <= most)
+        last_bands[lang] = max(within, default=min(own))
+    return F.col("band") <= number_by_text(last_bands, "lang")
+
+
+def _with_grams(drawn: DataFrame, spectrum: Spectrum) -> DataFrame:
+    """Replace each distinct text by its packed presence row, ``grams``."""
 
     def pack(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spectrum.portions(arriving, "text"):
@@ -140,8 +165,8 @@ def _examples(labelled: DataFrame, per_language: int, spectrum: Spectrum) -> Dat
             grams = batches.binary_array(packed.ravel(), np.arange(len(packed) + 1) * len(packed.T))
             yield batches.with_columns(batch.drop_columns("text"), grams=grams)
 
-    drawn = usable.where(is_drawn if limits else F.lit(False)).dropDuplicates(["lang", "draw"])
-    return drawn.mapInArrow(pack, "lang string, draw long, grams binary")
+    distinct = drawn.dropDuplicates(["lang", "draw"])
+    return distinct.mapInArrow(pack, "lang string, draw long, band long, grams binary")
 
 
 def _kernel_products(
