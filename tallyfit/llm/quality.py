@@ -13,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyfit.llm import batches
 from tallyfit.llm import text_profile as profile
 from tallyfit.llm.corpus import extended, stored, texts_of, with_carried
 from tallyfit.llm.text_profile import Kind
-from tallyfit.operators.ordering import first_per_group
 
 # A class's share of a document is tallied in so many steps, to take exact medians from.
 _SHARE_STEPS = 2000
+# A common word makes up one in so many words or more, which bounds the words that are fetched.
+_COMMON_ONE_IN = 1000
 _TALLY_ROWS = 500_000
 _TALLY_KEYS = ["lang", "word", "kind", "step"]
 _SCORES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -40,7 +41,7 @@ class Rules:
 
     A language gets a reference if ``min_documents`` of it pass the base rules, up to the
     ``max_languages`` largest. Its ``common_words`` are the most frequent among the words of up to
-    ``common_word_length`` characters.
+    ``common_word_length`` characters that make up a thousandth of its text or more.
     """
 
     min_words: int = 50
@@ -77,9 +78,12 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
         _tallies(_with_language(docs), rules).groupBy(*_TALLY_KEYS).agg(F.sum("n").alias("n"))
     ).frame
     languages = F.broadcast(
-        tallies.where("kind = 0")
+        tallies.where("word IS NULL")
         .groupBy("lang")
-        .agg(F.sum("n").alias("documents"))
+        .agg(
+            F.expr("sum(n) FILTER (WHERE kind = 0) AS documents"),
+            F.expr("sum(n) FILTER (WHERE kind IS NULL) AS words"),
+        )
         .where(F.col("documents") >= rules.min_documents)
         .orderBy(F.desc("documents"), "lang")
         .limit(rules.max_languages)
@@ -93,13 +97,10 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
         .groupBy("lang", "word", "kind")
         .agg(F.min("step").alias("n"))
     )
-    words = tallies.where("kind IS NULL").select(*medians.columns)
-    # The tally without a word counts all words of its language, and so comes first.
-    order = [F.desc("n"), F.asc_nulls_first("word")]
-    commonest = first_per_group(words, ["lang"], order, rules.common_words + 1)
-    rows = medians.union(commonest).collect()
+    frequent = tallies.where(f"kind IS NULL AND n * {_COMMON_ONE_IN} >= words")
+    rows = medians.union(frequent.select(*medians.columns)).collect()
     return {
-        lang: _reference([row for row in rows if row.lang == lang])
+        lang: _reference([row for row in rows if row.lang == lang], rules.common_words)
         for lang in sorted({row.lang for row in rows})
     }
 
@@ -187,7 +188,7 @@ def _portion_tallies(texts: pa.Array, langs: pa.Array, rules: Rules) -> list[pa.
     ]
 
 
-def _reference(rows: list) -> Reference:
+def _reference(rows: Sequence[Row], common_words: int) -> Reference:
     steps, counts = np.zeros(len(Kind)), {}
     for row in rows:
         if row.kind is None:
@@ -195,8 +196,8 @@ def _reference(rows: list) -> Reference:
         else:
             steps[row.kind] = row.n
     total = max(counts.pop(None), 1)
-    words = sorted(counts)
-    word_counts = np.array([*map(counts.get, words), total - sum(counts.values())])
+    words = sorted(counts, key=lambda word: (-counts[word], word))[:common_words]
+    word_counts = np.array([*map(counts.get, words), total - sum(map(counts.get, words))])
     return Reference(steps / max(steps.sum(), 1), words, word_counts / total)
 
 
