@@ -1,10 +1,15 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyfit import cli
+from tallyfit.models.forest import Forest
+from tallyfit.models.svr import Svr
 from tallyfit.plans.ratings import sql
 from tallyfit.runtime import cached, collect_bounded, materialise, shared_folder
 from tallyfit.streaming.ratings import ingested_ratings
@@ -77,3 +82,9 @@ def test_only_the_block_that_cached_a_table_releases_it(spark):
             assert rows.storageLevel.useMemory
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
+
+
+def test_tasks_run_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; sys.modules['tallyfit'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([Forest, Svr, materialise])
+    subprocess.run([sys.executable, "-c", program], input=shipped, cwd=tmp_path, check=True)
