@@ -67,7 +67,7 @@ def encode(docs: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PATTERN)
 
 
 def decode(encoded: DataFrame, rank_file: str | Path) -> DataFrame:
-    """``doc_id`` and the bytes ``decoded`` from ``ids``: empty for null, null if an id is unknown."""
+    """``doc_id`` and the bytes ``decoded`` from ``ids``: none for null, null for an unknown id."""
     codec = per_worker(encoded.sparkSession, Codec, Path(rank_file).read_bytes())
 
     def work(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +86,7 @@ def round_trip(docs: DataFrame, rank_file: str | Path, pattern: str = SPLIT_PATT
     def work(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.portions(arriving):
             ids = codec().encode(batch["text"])
-            yield batches.with_columns(batch.select(["doc_id"]), ids=ids, decoded=codec().decode(ids))
+            decoded = codec().decode(ids)
+            yield batches.with_columns(batch.select(["doc_id"]), ids=ids, decoded=decoded)
 
     return texts_of(docs).mapInArrow(work, "doc_id long, ids array<int>, decoded binary")

@@ -98,7 +98,8 @@ def _grow(rows: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
             distinct = np.unique(values)
             for threshold in (distinct[1:] + distinct[:-1]) / 2:
                 low = values <= threshold
-                candidates.append((impurity(labels[low]) + impurity(labels[~low]), column, threshold))
+                remaining = impurity(labels[low]) + impurity(labels[~low])
+                candidates.append((remaining, column, threshold))
     if not candidates:
         return bool(labels.mean() >= 0.5)
     _, column, threshold = min(candidates)

@@ -101,8 +101,8 @@ def _components(originals: Measured, texts: DataFrame, scheme: MinHash) -> DataF
     circles = attach(members, split.frame, "leader").fillna({"blocks": 1})
 
     # The leader sits in every block of its circle.
-    own_block = F.array(_share_of(F.col("blocks")))
-    seats = F.when(F.expr("doc_id = leader"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)
+    own_block, all_blocks = F.array(_share_of(F.col("blocks"))), F.expr("sequence(0, blocks - 1)")
+    seats = F.when(F.expr("doc_id = leader"), all_blocks).otherwise(own_block)
     seated = circles.join(suspects, "doc_id").withColumn("block", F.explode(seats))
     in_blocks = seated.selectExpr(
         "xxhash64(leader, block) AS meeting", "doc_id AS label", "true AS asks", "marks", "text"

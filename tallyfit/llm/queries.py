@@ -76,7 +76,8 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = cut_documents(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, SEQUENCE_TOKENS).select(*summed.columns, "sequence_id", "offset", "gap")
+    placed = pack_pieces(summed, SEQUENCE_TOKENS)
+    return placed.select(*summed.columns, "sequence_id", "offset", "gap")
 
 
 def best_fit_packing(

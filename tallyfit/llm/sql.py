@@ -1,6 +1,8 @@
 """DuckDB statements over ``documents`` that say what the corpus queries return."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 EXACT_COPIES = f"""

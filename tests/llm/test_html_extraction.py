@@ -29,7 +29,8 @@ PAGES = {
     <section id="comments"><article><p>{LONG}</p></article></section></article>
     <div><p>{LONG}</p></div></div>""": f"Flood {LONG} End",
     f"""<div>{MENU}</div><div><h2>Flood warning</h2><p>{LONG}</p><p>Stay home.</p><p>{LONG}</p>
-    </div><div>{MENU}</div><div>All rights reserved</div>""": f"Flood warning {LONG} Stay home. {LONG}",
+    </div><div>{MENU}</div>
+    <div>All rights reserved</div>""": f"Flood warning {LONG} Stay home. {LONG}",
     f"<table><tr><td>{MENU}<tr><td>{LONG}<br><br>{LONG}<td>{MENU}<tr><td>Page 2": f"{LONG} {LONG}",
     "<article>" + "<div><b>" * 20_000 + "<p>Deep" + "</i>" * 20_000: "Deep",
 }

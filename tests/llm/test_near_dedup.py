@@ -37,7 +37,8 @@ def test_groups_match_brute_force(spark, draw, either_limits):
     texts += [prose(draw, 60) for _ in range(20)]
     # Exactly at the threshold, and just below it.
     texts += [" ".join(words[:44]), " ".join(words[:34]), " ".join(words[10:])]
-    rows = numbered([*texts, *ODD_TEXTS, long_text, long_text[:-20_000].upper(), long_text[:90_000]])
+    texts += [long_text, long_text[:-20_000].upper(), long_text[:90_000]]
+    rows = numbered([*texts, *ODD_TEXTS])
     assert_same_rows(near_duplicates(documents(spark, rows)), brute_force.near_copy_groups(rows))
 
 

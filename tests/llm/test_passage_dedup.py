@@ -47,8 +47,8 @@ def test_matches_never_cross_documents(spark, draw):
 def test_whole_characters_stay_valid(spark):
     middle = "".join(map(str, range(60)))
     docs = documents(spark, [(1, f"é{middle}é"), (2, f"ĩ{middle}è")])
-    kept = dict(dedup_passages(docs, whole_characters=True).select("doc_id", "kept_bytes").collect())
-    assert kept[2].decode() == "ĩè"
+    later = dedup_passages(docs, whole_characters=True).where("doc_id = 2").first()
+    assert later.kept_bytes.decode() == "ĩè"
 
 
 def test_sample_matches_brute_force(spark, sample, sample_texts):
