@@ -30,7 +30,8 @@ def strict_missing_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _genre_figures(profiles: DataFrame) -> DataFrame:
-    parts = per_genre(materialise(profiles.select("genres", "n_rows", "n", "mean", "squares")).frame)
+    per_movie = materialise(profiles.select("genres", "n_rows", "n", "mean", "squares"))
+    parts = per_genre(per_movie.frame)
     counts = parts.groupBy(F.col("genre").alias("item")).agg(
         F.sum("n_rows").alias("n"), F.expr("sum(n_rows - n) AS n_missing")
     )

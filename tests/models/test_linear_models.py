@@ -149,12 +149,15 @@ def test_a_fold_that_holds_every_row_gets_no_predictions(rows):
 
 def test_ten_thousand_levels_give_the_estimates_and_errors_of_a_fit_within_levels(spark):
     rows = spark.range(35_000).selectExpr(
-        "sin(id) + id % 7 AS x", "string(10000 + id % 10000) AS area", "x + id % 10 + cos(id * id) AS y"
+        "sin(id) + id % 7 AS x",
+        "string(10000 + id % 10000) AS area",
+        "x + id % 10 + cos(id * id) AS y",
     )
     fit = least_squares(moments_of(rows, rows.columns), "y", ["x", "area"])
     table = fetch(rows.withColumns({"fitted": fit.model.prediction(), "leverage": leverage(fit)}))
     groups = table.groupby("area")[["x", "y"]]
-    means, sizes, within = groups.mean(), groups.size(), table[["x", "y"]] - groups.transform("mean")
+    means, sizes = groups.mean(), groups.size()
+    within = table[["x", "y"]] - groups.transform("mean")
     spread = (within.x**2).sum()
     slope = (within.x * within.y).sum() / spread
     residuals, offsets = within.y - slope * within.x, means.y - slope * means.x

@@ -43,11 +43,12 @@ def test_the_working_set_is_explored_like_any_ratings(spark, awkward, tmp_path):
     # As stored tables, each catalogue line has to pass for a movie of its own.
     rows = work.withColumn("movie_id", F.xxhash64("movie_id", "title", "genres"))
     rows.write.parquet(f"{tmp_path}/ratings.parquet")
-    rows.select("movie_id", "title", "genres").distinct().write.parquet(f"{tmp_path}/movies.parquet")
-    counts_movies = F.expr("section = 'movie_activity' OR section = 'distinct' AND item = 'movie_id'")
+    movies = rows.select("movie_id", "title", "genres").distinct()
+    movies.write.parquet(f"{tmp_path}/movies.parquet")
+    by_movie = F.expr("section = 'movie_activity' OR section = 'distinct' AND item = 'movie_id'")
     expected = rating_exploration_report(spark, str(tmp_path))
-    assert_same_rows(found.where(~counts_movies), expected.where(~counts_movies))
-    totals = found.where(counts_movies).groupBy("section").sum("value").collect()
+    assert_same_rows(found.where(~by_movie), expected.where(~by_movie))
+    totals = found.where(by_movie).groupBy("section").sum("value").collect()
     assert [total for _, total in totals] == [work.select("movie_id").distinct().count()] * 2
 
 
