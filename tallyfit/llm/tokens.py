@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Callable, Sequence
-from itertools import repeat
+from itertools import batched, chain, compress, repeat
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,11 @@ _ENTRY_BYTES = 120
 _CACHE_LIFE_BYTES = 1 << 29
 # UTF-8 lead bytes under which white space beyond ASCII lies.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# A blank and Latin letters, whose bytes neither normal forms nor lower case change in number.
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+_WORDS_PER_RUN = 512
+# How byte-level vocabularies spell a blank.
+_SPELLED_BLANK = "Ġ"
 _PROBE = "It's 12 o'clock,  isn't it?\n\n Yes; über-early... \tof the New York Times. "
 
 
@@ -110,24 +116,61 @@ class WordCache:
         return pool, offsets[slots], offsets[slots + 1] - offsets[slots]
 
 
+class LibraryTokenizer:
+    """A tokenizer of the ``tokenizers`` library, applied to many words at a time."""
+
+    def __init__(self, definition: str):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        ids, word_end = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._letter_bytes = np.zeros(max(ids.values()) + 1, np.int64)
+        for token, at in ids.items():
+            self._letter_bytes[at] = len(token.removesuffix(word_end or "").lstrip(_SPELLED_BLANK))
+
+    def encode_each(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, np.int32), np.bincount(owners, minlength=len(words))
+
+    def encode_in_runs(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode_each`, but faster: plain words are encoded as running text.
+
+        Their ids are then told apart by the bytes that they spell, provided that these add up.
+        """
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, words)), bool, len(words))
+        plain = list(compress(words, is_plain))
+        runs = list(map("".join, batched(plain, _WORDS_PER_RUN)))
+        encodings = self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)
+        plain_ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), np.int32)
+        spelled = batches.offsets_of(self._letter_bytes[plain_ids])
+        written = batches.offsets_of(np.fromiter(map(len, map(str.encode, plain)), np.int64) - 1)
+        offsets = np.searchsorted(spelled, written)
+        if offsets[-1] != len(plain_ids) or not np.array_equal(spelled[offsets], written):
+            return self.encode_each(words)
+
+        counts = np.empty(len(words), np.int64)
+        counts[is_plain] = np.diff(offsets)
+        other_ids, counts[~is_plain] = self.encode_each(list(compress(words, ~is_plain)))
+        ids, from_plain = np.empty(counts.sum(), np.int32), np.repeat(is_plain, counts)
+        ids[from_plain], ids[~from_plain] = plain_ids, other_ids
+        return ids, counts
+
+
 def text_encoder(definition: str) -> WordCache:
     """An encoder that gives the ids of the ``tokenizers`` library for a tokenizer's JSON.
 
     No special tokens are added, and their names in a text are ordinary text. A tokenizer whose
     ids for a trial text change when it is cut into words is given whole texts instead.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        return np.array(encoding.ids, np.int32), np.bincount(owners, minlength=len(words))
-
-    in_words = WordCache(encode_words).encode(pa.array([_PROBE]))[0]
-    return WordCache(encode_words, by_word=np.array_equal(in_words, encode_words([_PROBE])[0]))
+    tokenizer = LibraryTokenizer(definition)
+    by_word = WordCache(tokenizer.encode_in_runs)
+    if np.array_equal(by_word.encode(pa.array([_PROBE]))[0], tokenizer.encode_each([_PROBE])[0]):
+        return by_word
+    return WordCache(tokenizer.encode_each, by_word=False)
 
 
 def shared_encoder(spark: SparkSession, path: str | Path) -> Callable[[], WordCache]:
