@@ -189,11 +189,12 @@ def _rewritten(judged: DataFrame) -> DataFrame:
         .withColumn("near", F.array_intersect("worded", F.coalesce("near", none)))
     )
     kept = F.array_except(numbers, F.concat("exact", "near"))
-    return sorted_out.select(
-        "doc_id",
+    result = F.struct(
         F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("text"),
         F.size("worded").cast("long").alias("n_lines"),
         F.size("exact").cast("long").alias("n_exact"),
         F.size("near").cast("long").alias("n_near"),
-        *(name for name in judged.columns if name == "carried"),
     )
+    # A caller's filter stops at a generator. Pushed further, it would split the text once per line.
+    carried = [name for name in judged.columns if name == "carried"]
+    return sorted_out.select("doc_id", F.inline(F.array(result)), *carried)
