@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
+from tallyfit.functions.names import quoted
 from tallyfit.models.effects import Effects, Factor
 from tallyfit.operators.joins import lookup
 from tallyfit.runtime import Measured, materialise
@@ -40,11 +41,12 @@ def fit_joint_effects(
     """
     if shrinkage <= 0:
         raise ValueError("joint effects are unique only with a positive shrinkage")
-    n, mean = rows.agg(F.count("*"), F.avg(label)).first()
+    value, user_key, item_key, group_key = map(quoted, (label, user.key, item.key, group.key))
+    n, mean = rows.agg(F.count("*"), F.avg(value)).first()
     centred = rows.selectExpr(
-        f"{user.key} AS person", f"{item.key} AS item", f"{label} - {sql_double(mean)} AS rest"
+        f"{user_key} AS person", f"{item_key} AS item", f"{value} - {sql_double(mean)} AS rest"
     )
-    groups_of = item_groups.selectExpr(f"{item.key} AS item", f"{group.key} AS family")
+    groups_of = item_groups.selectExpr(f"{item_key} AS item", f"{group_key} AS family")
 
     users = None
     for sweep in range(1, MAX_SWEEPS + 1):

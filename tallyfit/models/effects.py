@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
+from tallyfit.functions.names import named, quoted
 from tallyfit.operators.joins import lookup, reusable_lookup
 from tallyfit.operators.reshape import stack
 from tallyfit.runtime import Measured, local_frame, materialise, size_figures
 
 MEAN_KIND = "mean"
+# The columns that stand beside the keys in a table of effects.
+_OWN_COLUMNS = ("kind", "n", "effect")
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,10 @@ class Factor:
     key: str
     null_is_level: bool = False
 
+    def __post_init__(self) -> None:
+        if self.key.lower() in _OWN_COLUMNS:
+            raise ValueError(f"rename the column {self.key}: a table of effects has its own")
+
     def effect(self, variant: int = 0) -> str:
         """The column with this factor's effect under the ``variant``-th shrinkage."""
         return f"b_{self.name}_{variant}" if variant else f"b_{self.name}"
@@ -48,7 +55,8 @@ class Effects:
         """Add every factor's effect to new rows; null for a level that was not learned."""
         joined = rows
         for factor, table in self.tables.items():
-            effects = table.select(factor.key, *map(factor.effect, range(self.n_variants)))
+            columns = [factor.key, *map(factor.effect, range(self.n_variants))]
+            effects = table.select(*map(named, columns))
             joined = lookup(
                 joined, effects, factor.key, match_nulls=factor.null_is_level, keys_as_in=rows
             )
@@ -57,13 +65,13 @@ class Effects:
     def prediction(self, factors: Sequence[Factor] | None = None, variant: int = 0) -> Column:
         """The mean plus the attached effects of some factors, by default all."""
         chosen = self.tables if factors is None else factors
-        effects = [factor.effect(variant) for factor in chosen]
+        effects = [quoted(factor.effect(variant)) for factor in chosen]
         return F.expr(" + ".join([sql_double(self.mean), *effects]))
 
     def by_level(self, level_type: str, factors: Sequence[Factor] | None = None) -> DataFrame:
         """The effects in long form: ``kind``, ``level``, ``n`` and ``effect``."""
         return stack(
-            self._listed(factor, f"CAST({factor.key} AS {level_type}) AS level")
+            self._listed(factor, named(factor.key).cast(level_type).alias("level"))
             for factor in factors or self.tables
         )
 
@@ -75,7 +83,7 @@ class Effects:
 
     def to_frame(self) -> DataFrame:
         """The mean and all effects as one table, for storing. Keys keep their own columns."""
-        levels = [self._listed(factor, factor.key) for factor in self.tables]
+        levels = [self._listed(factor, named(factor.key)) for factor in self.tables]
         return stack([*levels, self.overall()])
 
     @staticmethod
@@ -89,19 +97,16 @@ class Effects:
         kinds = {row.kind: row for row in figures.collect()}
         tables = {}
         for factor in factors:
-            levels = frame.where(F.col("kind") == factor.name).selectExpr(
-                factor.key, "n", f"effect AS {factor.effect()}"
+            levels = frame.where(F.col("kind") == factor.name).select(
+                named(factor.key), "n", F.col("effect").alias(factor.effect())
             )
             size = kinds.get(factor.name, Row(rows=0, text_bytes=0))
             tables[factor] = Measured(levels, size.rows, size.text_bytes)
         return Effects(kinds[MEAN_KIND].n, kinds[MEAN_KIND].effect, tables)
 
-    def _listed(self, factor: Factor, level: str) -> DataFrame:
-        return self.tables[factor].frame.select(
-            F.lit(factor.name).alias("kind"), F.expr(level), "n", F.col(factor.effect()).alias(
-                "effect"
-            )
-        )
+    def _listed(self, factor: Factor, level: Column) -> DataFrame:
+        kind, effect = F.lit(factor.name).alias("kind"), named(factor.effect()).alias("effect")
+        return self.tables[factor].frame.select(kind, level, "n", effect)
 
 
 def fit_effects(
@@ -126,7 +131,7 @@ def fit_effects(
     """
     shrinkages = list(shrinkage) if isinstance(shrinkage, Sequence) else [shrinkage]
     needed = {label, *keep, *(factor.key for factor in factors)}
-    rows = rows.select(*(column for column in rows.columns if column in needed))
+    rows = rows.select(*(named(column) for column in rows.columns if column in needed))
     tables: dict[Factor, Measured] = {}
     n, mean = 0, None
     for done, factor in enumerate(factors, 1):
@@ -134,7 +139,7 @@ def fit_effects(
         carried = []
         if attributes and factor in attributes:
             sums = sums.join(attributes[factor], factor.key, "left")
-            carried = attributes[factor].drop(factor.key).columns
+            carried = [named(name) for name in attributes[factor].columns if name != factor.key]
         summed = materialise(sums, n=F.sum("n"), total=F.sum("_sum_0"))
         if not tables and summed.rows:
             n, mean = summed.figures["n"], summed.figures["total"] / summed.figures["n"]
@@ -143,10 +148,10 @@ def fit_effects(
             shrunken_effect(f"_sum_{variant}", mean, amount).alias(factor.effect(variant))
             for variant, amount in enumerate(shrinkages)
         ]
-        tables[factor] = summed.select(factor.key, "n", *carried, *effects)
+        tables[factor] = summed.select(named(factor.key), "n", *carried, *effects)
         later_reads = len(factors) - done + reuse_rows
         attach = reusable_lookup if later_reads > 1 else lookup
-        attached = summed.select(factor.key, *carried, *effects)
+        attached = summed.select(named(factor.key), *carried, *effects)
         rows = attach(rows, attached, factor.key, match_nulls=factor.null_is_level)
     return Effects(n, mean, tables, len(shrinkages)), rows
 
@@ -162,6 +167,6 @@ def _left_over_sums(
     """Per level: ``n``, and for each variant the sum of the label less the earlier effects."""
     sums = []
     for variant in range(n_variants):
-        left_over = " - ".join([label, *(done.effect(variant) for done in earlier)])
+        left_over = " - ".join(map(quoted, [label, *(done.effect(variant) for done in earlier)]))
         sums.append(F.expr(f"sum({left_over}) AS _sum_{variant}"))
-    return rows.groupBy(factor.key).agg(F.count("*").alias("n"), *sums)
+    return rows.groupBy(named(factor.key)).agg(F.count("*").alias("n"), *sums)

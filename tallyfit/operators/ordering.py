@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfit.functions.names import named
+from tallyfit.functions.names import named, quoted
 from tallyfit.operators.joins import lookup
 from tallyfit.runtime import Measured, materialise
 from tallyfit.session import TASK_ROWS
@@ -49,7 +49,7 @@ def running_totals(
     if keys:
         # Windows are slow per byte, so partitions that are sized by bytes would leave cores idle.
         tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frame = frame.repartition(tasks, *keys)
+        frame = frame.repartition(tasks, *_columns(keys))
     return _totals_by_window(frame, keys, order, measures, lead)
 
 
@@ -57,7 +57,7 @@ def with_place(table: Measured, order: Order, keys: Sequence[str] = ()) -> DataF
     """Add ``place``, from 1 along ``order`` within each group, and the group's ``places``."""
     if table.rows > min(SMALL_RANKING, TASK_ROWS.of(table.frame.sparkSession)):
         return _places_by_slice(table.frame, keys, order)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
+    ordered = _window(keys, order)
     return table.frame.withColumns(
         {"place": F.count("*").over(_so_far(ordered)), "places": F.count("*").over(_whole(ordered))}
     )
@@ -69,12 +69,13 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Order, count:
     Up to a count of 1,000 Spark applies the limit in every map task as well, so a large group
     is cut down before it is shuffled.
     """
-    position = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(*order))
+    position = F.row_number().over(_window(keys, order))
     return frame.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
 
 
 def _largest_group(frame: DataFrame, keys: Sequence[str]) -> int:
-    return frame.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    sizes = frame.groupBy(*_columns(keys)).agg(F.count("*").alias("_rows"))
+    return sizes.agg(F.max("_rows")).first()[0]
 
 
 def _totals_by_window(
@@ -84,11 +85,11 @@ def _totals_by_window(
     measures: Sequence[str],
     lead: str | None = None,
 ) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    added = {f"{name}_upto": F.sum(name).over(_so_far(ordered)) for name in measures}
-    added |= {f"{name}_total": F.sum(name).over(_whole(ordered)) for name in measures}
+    ordered = _window(keys, order)
+    added = {f"{name}_upto": F.sum(named(name)).over(_so_far(ordered)) for name in measures}
+    added |= {f"{name}_total": F.sum(named(name)).over(_whole(ordered)) for name in measures}
     if lead:
-        added[f"{lead}_next"] = F.lead(lead).over(ordered)
+        added[f"{lead}_next"] = F.lead(named(lead)).over(ordered)
     return frame.withColumns(added)
 
 
@@ -101,41 +102,54 @@ def _totals_by_slice(
 ) -> DataFrame:
     sliced, slice_keys = _sliced(frame, keys, order), [*keys, "_slice"]
     # Each slice is reduced to one row, and these few rows are totalled across the group.
-    own = {f"_slice_{name}": F.sum(name) for name in measures}
-    start = F.min_by(lead or order[0], F.struct(*order)).alias("_start")
-    slices = sliced.groupBy(*slice_keys).agg(start, *(own[name].alias(name) for name in own))
+    own = {f"_slice_{name}": F.sum(named(name)) for name in measures}
+    start = F.min_by(named(lead or order[0]), F.struct(*_columns(order))).alias("_start")
+    sums = (total.alias(name) for name, total in own.items())
+    slices = sliced.groupBy(*_columns(slice_keys)).agg(start, *sums)
     across = materialise(_totals_by_window(slices, keys, ["_slice"], list(own), "_start"))
 
     corrected = {}
     for name in measures:
-        corrected[f"{name}_upto"] = F.expr(f"_slice_{name}_upto - _slice_{name} + {name}_upto")
-        corrected[f"{name}_total"] = F.col(f"_slice_{name}_total")
+        before = named(f"_slice_{name}_upto") - named(f"_slice_{name}")
+        corrected[f"{name}_upto"] = before + named(f"{name}_upto")
+        corrected[f"{name}_total"] = named(f"_slice_{name}_total")
     if lead:
-        corrected[f"{lead}_next"] = F.coalesce(f"{lead}_next", "_start_next")
+        corrected[f"{lead}_next"] = F.coalesce(named(f"{lead}_next"), "_start_next")
     within = _totals_by_window(sliced.drop("_line"), slice_keys, order, measures, lead)
     joined = lookup(within, across, slice_keys, match_nulls=True, keys_as_in=sliced)
-    return joined.withColumns(corrected).select(*within.columns).drop("_slice")
+    return joined.withColumns(corrected).select(*_columns(within.columns)).drop("_slice")
 
 
 def _places_by_slice(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     sliced, slice_keys = _sliced(frame, keys, order), [*keys, "_slice"]
-    slices = sliced.groupBy(*slice_keys).agg(
+    slices = sliced.groupBy(*_columns(slice_keys)).agg(
         F.count("*").alias("_rows"), F.max("_line").alias("_last_line")
     )
     across = materialise(_totals_by_window(slices, keys, ["_slice"], ["_rows"]))
     return lookup(sliced, across, slice_keys, match_nulls=True).selectExpr(
-        *frame.columns, "_rows_upto - (_last_line - _line) AS place", "_rows_total AS places"
+        *map(quoted, frame.columns),
+        "_rows_upto - (_last_line - _line) AS place",
+        "_rows_total AS places",
     )
 
 
 def _sliced(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort the rows into numbered slices, within which ``_line`` rises in steps of one."""
-    ranges = frame.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    sorting = _columns([*keys, *order])
+    ranges = frame.repartitionByRange(*sorting).sortWithinPartitions(*sorting)
     numbers = {"_slice": F.spark_partition_id(), "_line": F.monotonically_increasing_id()}
     # The range bounds come from a sample, so the slices are stored before they are read twice.
     return materialise(ranges.withColumns(numbers)).frame
 
 
+def _columns(given: Order) -> list[Column]:
+    return [named(each) if isinstance(each, str) else each for each in given]
+
+
+def _window(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*_columns(keys)).orderBy(*_columns(order))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.names import any_names, named
 from tallyfit.operators.joins import lookup
 from tallyfit.operators.ordering import running_totals
 from tallyfit.runtime import Measured, materialise
@@ -31,7 +32,8 @@ def count_values(frame: DataFrame, keys: Sequence[str], value: str, **figures: C
 
     Any ``figures`` are taken over the reduced rows, as by :func:`materialise`.
     """
-    return materialise(frame.groupBy(*keys, value).agg(F.count("*").alias("copies")), **figures)
+    groups = frame.groupBy(*map(named, [*keys, value]))
+    return materialise(groups.agg(F.count("*").alias("copies")), **figures)
 
 
 def exact_quantiles(
@@ -46,12 +48,7 @@ def exact_quantiles(
     Each row stands for so many ``copies`` of its value. The rows are read twice, so values that
     repeat are best reduced by :func:`count_values` first.
     """
-    values, largest = counts.frame.where(F.isnotnull(value)), counts.rows
-    if largest > min(FEW_VALUES, TASK_ROWS.of(values.sparkSession)):
-        values, largest = _pool_other_bands(values, keys, value, probabilities.values())
-    quantiles = [_interpolated(value, p).alias(name) for name, p in probabilities.items()]
-    ranked = running_totals(values, keys, [value], ["copies"], largest_group=largest)
-    return ranked.groupBy(*keys).agg(F.sum("copies").alias("n"), *quantiles)
+    return _quantiles(counts.frame, keys, value, "copies", probabilities, counts.rows)
 
 
 def sketched_quantiles(
@@ -61,10 +58,28 @@ def sketched_quantiles(
 
     They share one sketch of bounded size, so no value is shuffled.
     """
-    sketch = F.percentile_approx(value, list(probabilities.values()), round(2 / rank_error))
+    column = named(value) if isinstance(value, str) else value
+    sketch = F.percentile_approx(column, list(probabilities.values()), round(2 / rank_error))
     return [sketch[at].alias(name) for at, name in enumerate(probabilities)]
 
 
+@any_names("keys", "value", "copies")
+def _quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    copies: str,
+    probabilities: Mapping[str, float],
+    largest: int,
+) -> DataFrame:
+    values = counts.where(F.isnotnull(value)).withColumnRenamed(copies, "copies")
+    if largest > min(FEW_VALUES, TASK_ROWS.of(values.sparkSession)):
+        values, largest = _pool_other_bands(values, keys, value, probabilities.values())
+    quantiles = [_interpolated(value, p).alias(name) for name, p in probabilities.items()]
+    ranked = running_totals(values, keys, [value], ["copies"], largest_group=largest)
+    return ranked.groupBy(*keys).agg(F.sum("copies").alias("n"), *quantiles)
+
+
 def _pool_other_bands(
     values: DataFrame, keys: Sequence[str], value: str, probabilities: Iterable[float]
 ) -> tuple[DataFrame, int]:
