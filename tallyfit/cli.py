@@ -107,7 +107,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyfit").setLevel(logging.INFO)
     function, spark = options.pop("function"), get_session()
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+        pacing = ("every", "files_per_batch", "keep_snapshots")
+        options["pace"] = Pace(**{name: options.pop(name) for name in pacing})
     if "movies" in options:
         options["movies"] = spark.read.parquet(options["movies"])
     result = function(spark, **options)
@@ -134,6 +135,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "pace":
         command.add_argument("--every", help="such as '1 minute'; by default stop once caught up")
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        command.add_argument("--keep-snapshots", type=int, default=Pace.keep_snapshots)
     elif parameter.annotation == "bool":
         command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty:

@@ -39,6 +39,10 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.url} to {target.url}")
 
+    def remove(self) -> None:
+        """Delete a folder that the caller made, with all that it holds."""
+        self._system.delete(self._path, True)
+
     def fingerprint(self) -> list[tuple[str, int, int, int]]:
         """Name, time of change, file count and size of all that this path or pattern matches."""
         found = []

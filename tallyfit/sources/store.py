@@ -1,9 +1,9 @@
 """Output folders whose tables appear whole or not at all.
 
-A table is written under ``_staging`` and renamed into place, and is never overwritten or
-removed. A job that was stopped can therefore be run again: it reuses the tables that are there
-and writes the others. This needs a file system that renames folders atomically, and one writer
-per output folder at a time.
+A table is written under ``_staging`` and renamed into place, and is never overwritten. A job
+that was stopped can therefore be run again: it reuses the tables that are there and writes the
+others. This needs a file system that renames folders atomically, and one writer per output
+folder at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -100,14 +101,18 @@ class Store:
 class Snapshots:
     """A table that changes batch by batch, kept as one snapshot per batch number from ``first``.
 
-    Readers always see the whole of one snapshot. Earlier snapshots are left for the owner of
-    the folder to expire.
+    Readers always see the whole of one snapshot. With ``keep``, only so many of the snapshots
+    that this object published stay. Those that it found, as from an earlier run, always do.
     """
 
-    def __init__(self, store: Store, name: str, first: int = 0):
+    def __init__(self, store: Store, name: str, first: int = 0, keep: int | None = None):
+        if keep is not None and keep < 2:
+            raise ValueError("keep at least two snapshots, so that readers of the last can finish")
         self._store = store
         self._name = name
         self._first = first
+        self._keep = keep
+        self._published: deque[Location] = deque()
 
     def numbers(self) -> list[int]:
         return sorted(int(name) for name in self._store.names(self._name) if name.isdigit())
@@ -122,7 +127,14 @@ class Snapshots:
 
     def publish(self, number: int, build: Build) -> DataFrame:
         """Publish the result of ``build`` as snapshot ``number``, unless that exists."""
-        return self._store.table(self._snapshot(number), build)
+        name = self._snapshot(number)
+        is_own = self._keep is not None and not self._store.has(name)
+        snapshot = self._store.table(name, build)
+        if is_own:
+            self._published.append(Location(self._store.spark, self._store.path(name)))
+            if len(self._published) > self._keep:
+                self._published.popleft().remove()
+        return snapshot
 
     def advance(self, number: int, update: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Like :meth:`publish`, for ``update(previous snapshot)``. No batch may be skipped."""

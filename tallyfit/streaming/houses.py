@@ -32,11 +32,12 @@ def start_house_scoring(
     Every sale is appended to ``scored_sales``, with one partition per batch.
     """
     store = Store(spark, output)
+    figures = Snapshots(store, FIGURES, keep=pace.keep_snapshots)
     period = year_month(F.col("sale_year"), F.col("sale_month"))
 
     def absorb(batch: DataFrame, number: int) -> None:
         scored = store.write(f"scored_sales/batch={number}", batch)
-        Snapshots(store, FIGURES).advance(
+        figures.advance(
             number, lambda earlier: running_errors(scored, "sale_period", LABEL, earlier)
         )
 
@@ -54,15 +55,17 @@ def start_price_model_refresh(
     zipcode, which lets the baseline change when a lower one first appears.
     """
     store = Store(spark, output)
+    carried = Snapshots(store, "moments", keep=pace.keep_snapshots)
+    figures = Snapshots(store, FIGURES, keep=pace.keep_snapshots)
 
     def absorb(batch: DataFrame, number: int) -> None:
         def add(earlier: DataFrame | None) -> DataFrame:
             so_far = Moments() if earlier is None else Moments.from_frame(earlier)
             return (so_far + moments_of(batch, [*FINAL, LABEL])).to_frame(spark)
 
-        moments = Moments.from_frame(Snapshots(store, "moments").advance(number, add))
+        moments = Moments.from_frame(carried.advance(number, add))
         fit = least_squares(moments, LABEL, FINAL)
-        Snapshots(store, FIGURES).publish(number, lambda: fit.coefficients(spark))
+        figures.publish(number, lambda: fit.coefficients(spark))
 
     sales = clean_complete_sales(stream_table(spark, house_files, "houses", pace))
     return start(sales.select(*FINAL, LABEL).writeStream.foreachBatch(absorb), store, pace)

@@ -31,12 +31,14 @@ class Pace:
 
     A stream looks for files ``every`` so often, such as ``"1 minute"``. If that is None, it works
     through the files that are there and stops. ``state_partitions`` is fixed by the first start
-    and defaults to the session's number of shuffle partitions.
+    and defaults to the session's number of shuffle partitions. Of the figures that it publishes
+    after each batch, a run keeps the last ``keep_snapshots``, or all if that is None.
     """
 
     every: str | None = None
     files_per_batch: int = 1_000
     state_partitions: int | None = None
+    keep_snapshots: int | None = 100
 
 
 def stream_lines(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
@@ -88,9 +90,10 @@ def keep_figures(
     after a stop finds its snapshot there and adds nothing.
     """
     store = Store(stream.sparkSession, output)
+    figures = Snapshots(store, FIGURES, keep=pace.keep_snapshots)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        Snapshots(store, FIGURES).advance(number, lambda earlier: update(batch, earlier))
+        figures.advance(number, lambda earlier: update(batch, earlier))
 
     return follow(stream, store, absorb, pace)
 

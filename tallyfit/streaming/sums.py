@@ -13,13 +13,16 @@ FOLD_EVERY = 16
 
 
 class RunningSums:
-    """Sums per key, stored as occasional ``totals`` and each batch's ``additions`` since then."""
+    """Sums per key, stored as occasional ``totals`` and each batch's ``additions`` since then.
+
+    What a run wrote before its last two totals is no longer read, and goes.
+    """
 
     def __init__(self, store: Store, key: str):
         self._root = store.root
         self._key = key
-        self._additions = Snapshots(store, "additions")
-        self._totals = Snapshots(store, "totals")
+        self._additions = Snapshots(store, "additions", keep=2 * FOLD_EVERY)
+        self._totals = Snapshots(store, "totals", keep=2)
 
     def add(self, number: int, sums: DataFrame) -> None:
         """Add a batch's own sums. Adding the same batch number again changes nothing."""

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyfit.sources.store import Snapshots, Store
+from tallyfit.streaming import sums
 from tests.support import write_text
 
 
@@ -49,3 +50,22 @@ def test_snapshots_apply_each_batch_once_and_in_order(spark, tmp_path):
     for late_or_early in (5, 12):
         with pytest.raises(ValueError, match="out of turn"):
             snapshots.advance(late_or_early, add_a_row)
+
+
+def test_a_run_expires_its_own_old_snapshots_and_no_others(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    Snapshots(store, "rows").publish(0, lambda: spark.range(1))
+    snapshots = Snapshots(store, "rows", keep=2)
+    for number in (0, 1, 2, 3, 4, 4):
+        snapshots.advance(number, lambda earlier: earlier.union(spark.range(1)))
+    assert snapshots.numbers() == [0, 3, 4] and snapshots.latest().count() == 5
+
+
+def test_running_sums_do_not_pile_up_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sums, "FOLD_EVERY", 2)
+    store = Store(spark, str(tmp_path))
+    running = sums.RunningSums(store, "id")
+    for number in range(7):
+        running.add(number, spark.range(1).selectExpr("id", f"{number}L AS total"))
+    assert running.current().collect() == [(0, 21)]
+    assert (len(store.names("additions")), len(store.names("totals"))) == (4, 2)
