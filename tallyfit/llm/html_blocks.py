@@ -1,42 +1,28 @@
-"""A web page as a flat list of text blocks, each with the figures that describe it."""
+"""A web page as a flat list of text blocks, each with the figures that describe it.
+
+Markup often misleads: a wrapper is called "sidebar-left", or a reader's comment is an ``article``.
+So what elements claim is weighed against where the page's prose and headline lie.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-# Elements of HTML: those without an end tag, those whose text is not shown as prose, and those
-# that start a new block.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-_HEADINGS = {f"h{level}" for level in range(1, 7)}
-_BLOCKS = _HEADINGS | set(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form header hr legend li main menu nav ol p pre section summary"
-    " table tbody td tfoot th thead tr ul".split()
-)
-# Elements that end without an end tag when one of their siblings begins.
-_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
-_SIBLINGS |= {"td": {"td", "th"}, "th": {"td", "th"}}
-
-# Tags, roles and words of class names that pages use for what surrounds an article.
-_FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot"
-    " footer header login masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply search share side sidebar signup social sponsor sponsored"
-    " subscribe teaser toolbar widget".split()
+from tallyfit.llm.html_markup import ARTICLE, MAIN, Page, Passage, read_page
+
+# Kinds of furniture that hold a title without being the article, or articles that are not it.
+_TITLE_HOLDERS = {"banner", "header", "logo", "masthead"}
+_ARTICLE_LISTS = {"aside", "comment", "discussion", "related", "replies", "reply", "teaser"}
+# Headings above readers' comments, in English, German, French and Spanish.
+_COMMENTS_TITLE = re.compile(
+    r"(\d+ )?(readers?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"[ :(\d)]*|leave a (comment|reply)",
+    re.IGNORECASE,
 )
-# A class such as "has-sidebar" or "tag-social" describes the page, not the element.
-_MODIFIERS = set("category has no tag with without".split())
-_BODY_NAMES = set("article content entry main post story".split())
-_BODY_RANKS = {"main": 2, "article": 3}
 # An element that claims to be the article is believed if it has this share of the page's prose.
 _CREDIBLE_SHARE = 0.1
 
@@ -54,130 +40,129 @@ class Block(NamedTuple):
     off_body: int
 
 
-class _Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
-
-    tag: str = ""
-    block: str = ""
-    furniture: str = ""
-    body_rank: int = 0
-    is_link: bool = False
-    is_unshown: bool = False
-
-
 def text_blocks(html: str) -> list[Block]:
     """The visible text of a page, cut at block elements. Malformed markup is tolerated."""
-    reader = _BlockReader()
-    # Browsers read a marked section as a comment; the parser would refuse unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-
-    prose = Counter()
-    for text, linked, element in reader.found:
-        if not element.furniture:
-            prose.update(dict.fromkeys(range(element.body_rank + 1), len(text) - linked))
-    credible = [rank for rank in prose if prose[rank] >= _CREDIBLE_SHARE * prose[0]]
-    body_rank = max(credible, default=0)
+    page = read_page(html)
+    ranks = _body_ranks(page, _furniture(page))
+    body = _marked_body(page, ranks) or _headlined_body(page, ranks)
     return [
         Block(
-            text,
-            words=text.count(" ") + 1,
-            link_density=linked / (len(text) - text.count(" ")),
-            is_heading=int(element.block in _HEADINGS),
-            is_paragraph=int(element.block == "p"),
-            in_furniture=int(bool(element.furniture)),
-            in_body=int(not element.furniture and 0 < body_rank <= element.body_rank),
-            off_body=int(not element.furniture and element.body_rank < body_rank),
+            passage.text,
+            words=passage.text.count(" ") + 1,
+            link_density=passage.linked / (passage.linked + passage.unlinked),
+            is_heading=int(passage.is_heading),
+            is_paragraph=int(passage.block == "p"),
+            in_furniture=int(place not in ranks),
+            in_body=int(place in body),
+            off_body=int(bool(body) and place in ranks and place not in body),
         )
-        for text, linked, element in reader.found
+        for place, passage in enumerate(page.passages)
     ]
 
 
-class _BlockReader(HTMLParser):
-    """Collects each block's text, its number of linked characters, and where it stands."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.found: list[tuple[str, int, _Element]] = []
-        self._open, self._open_tags = [_Element()], Counter()
-        self._parts, self._linked = [], 0
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.found.append((text, self._linked, self._open[-1]))
-        self._parts, self._linked = [], 0
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unshown:
-            self._parts.append(data)
-            if self._open[-1].is_link:
-                self._linked += len("".join(data.split()))
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.handle_data(" ")
-        elif tag == "a":
-            self.handle_endtag("a")
-        elif tag in _BLOCKS:
-            self._close_implied(tag)
-        element = _opened(self._open[-1], tag, dict(attrs))
-        if self._is_border(element, self._open[-1]):
-            self.end_block()
-        if tag not in _VOID:
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag] and (tag in _BLOCKS or tag == "br"):
-            self.handle_data(" ")
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(remaining, 0):
-            if self._is_border(self._open[-1], self._open[-2]):
-                self.end_block()
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def _close_implied(self, tag: str) -> None:
-        if self._open[-1].block == "p":
-            self.handle_endtag("p")
-        if self._open[-1].block in _SIBLINGS.get(tag, ()):
-            self.handle_endtag(self._open[-1].block)
-
-    @staticmethod
-    def _is_border(element: _Element, parent: _Element) -> bool:
-        is_apart = element.tag in _BLOCKS or element.furniture != parent.furniture
-        return is_apart and not element.is_unshown
-
-
-def _opened(parent: _Element, tag: str, attrs: dict[str, str | None]) -> _Element:
-    """What holds inside an element, given what holds around it."""
-    names = set() if tag in ("html", "body") or not attrs else _names(tag, attrs)
-    role = attrs.get("role") or tag
-    own_rank = _BODY_RANKS.get(role, int(tag in _BLOCKS and not names.isdisjoint(_BODY_NAMES)))
-    furniture = parent.furniture
-    wraps_page = role == "main" or (furniture == "form" and own_rank > parent.body_rank)
-    if wraps_page or (furniture == "header" and parent.body_rank and tag in _HEADINGS):
-        furniture = ""
-    if not furniture and role != "main":
-        furniture = tag if tag in _FURNITURE_TAGS else min(names & _FURNITURE_NAMES, default="")
-    style = (attrs.get("style") or "").replace(" ", "").lower()
-    is_hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
-    return _Element(
-        tag,
-        block=tag if tag in _BLOCKS or tag in _UNSHOWN else parent.block,
-        furniture=furniture,
-        body_rank=parent.body_rank if furniture else max(parent.body_rank, own_rank),
-        is_link=parent.is_link or (tag == "a" and "href" in attrs),
-        is_unshown=parent.is_unshown or tag in _UNSHOWN or is_hidden,
-    )
-
-
-def _names(tag: str, attrs: dict[str, str | None]) -> set[str]:
-    """The words in an element's classes, role and id. A heading's id only repeats its text."""
-    keys = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    found = set()
-    for name in " ".join(attrs.get(key) or "" for key in keys).split():
-        words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-        if _MODIFIERS.isdisjoint(words):
-            found.update(words)
-    return found
+def _furniture(page: Page) -> set[int]:
+    """The elements that stand beside the article: menus, adverts, comments and the like."""
+    marked = {number for number, element in enumerate(page.elements) if element.furniture}
+    marked -= page.holders(_of_rank(page, MAIN))
+    marked -= {*page.lineage(_misnamed_wrapper(page, marked))}
+    headlined = page.holders(passage.element for passage in page.passages if passage.block == "h1")
+    marked |= {*_comment_sections(page)} - headlined
+
+    # Beside the article with the headline, further ones are comments on it or teasers.
+    articles = _of_rank(page, ARTICLE)
+    owners, principal = page.innermost(marked | articles), (articles & headlined) - marked
+    if any(owners[each.element] in principal for each in page.passages if not each.is_heading):
+        marked |= articles - headlined
+    return marked
+
+
+def _of_rank(page: Page, rank: int) -> set[int]:
+    return {number for number, element in enumerate(page.elements) if element.body_rank == rank}
+
+
+def _misnamed_wrapper(page: Page, marked: set[int]) -> int:
+    """The marked element that holds the article, or 0 if the article lies outside all of them.
+
+    It has a headline or an ``article`` of its own, and more prose than the unmarked page.
+    """
+    kinds = {number: page.elements[number].furniture for number in marked}
+    owners, in_article = page.innermost(marked), page.innermost(_of_rank(page, ARTICLE))
+    title_owners = page.innermost({at for at in marked if kinds[at] not in _TITLE_HOLDERS})
+    in_main, prose, hopeful = page.innermost(_of_rank(page, MAIN)), Counter(), {0}
+    for passage in page.passages:
+        element, owner = passage.element, owners[passage.element]
+        if passage.block == "h1":
+            hopeful.add(title_owners[element])
+        if not owner and (in_article[element] or (in_main[element] and not passage.is_heading)):
+            return 0
+        if passage.is_heading:
+            continue
+        if in_article[element] >= owner and kinds.get(owner) not in _ARTICLE_LISTS:
+            hopeful.add(owner)
+        prose[owner] += passage.unlinked
+    return max(sorted(hopeful), key=prose.__getitem__)
+
+
+def _comment_sections(page: Page) -> Iterator[int]:
+    """The elements that begin with a heading such as "3 comments"."""
+    for before, passage in pairwise(page.passages):
+        if passage.is_heading and _COMMENTS_TITLE.fullmatch(passage.text):
+            section = page.elements[passage.element].parent
+            if section > before.element:
+                yield section
+
+
+def _body_ranks(page: Page, furniture: set[int]) -> dict[int, int]:
+    """For each passage outside furniture, how firmly the markup claims it for the main text.
+
+    A heading in the header of an article counts as outside.
+    """
+    in_any = page.innermost(furniture)
+    in_other = page.innermost({at for at in furniture if page.elements[at].furniture != "header"})
+    claims = [0] * len(page.elements)
+    for number, element in enumerate(page.elements):
+        claims[number] = max(claims[element.parent], 0 if in_any[number] else element.body_rank)
+
+    def is_outside(passage: Passage) -> bool:
+        titles_body = passage.is_heading and claims[passage.element]
+        return not (in_other if titles_body else in_any)[passage.element]
+
+    return {at: claims[each.element] for at, each in enumerate(page.passages) if is_outside(each)}
+
+
+def _marked_body(page: Page, ranks: dict[int, int]) -> set[int]:
+    """The passages under the firmest credible claim, with a headline that stands just before."""
+    prose = Counter()
+    for place, rank in ranks.items():
+        for lower in range(rank + 1):
+            prose[lower] += page.passages[place].unlinked
+    firmest = max((rank for rank in prose if prose[rank] >= _CREDIBLE_SHARE * prose[0]), default=0)
+    body = {place for place, rank in ranks.items() if 0 < firmest <= rank}
+    if body and not page.passages[min(body)].is_heading:
+        for place in reversed(range(min(body))):
+            if _is_menu(page.passages[place]):
+                break
+            if place in ranks and page.passages[place].block == "h1":
+                return body | {place}
+    return body
+
+
+def _headlined_body(page: Page, ranks: dict[int, int]) -> set[int]:
+    """On a page without claims, the passages of the column that a headline opens after a menu.
+
+    The column is believed only if it has most of the page's prose.
+    """
+    menu = None
+    for place, passage in enumerate(page.passages):
+        if menu is not None and place in ranks and passage.block == "h1":
+            column = page.innermost({at for at in page.lineage(passage.element) if at > menu})
+            body = {at for at in ranks if column[page.passages[at].element]}
+            inside, total = (sum(page.passages[at].unlinked for at in of) for of in (body, ranks))
+            return body if 2 * inside > total else set()
+        if _is_menu(passage):
+            menu = passage.element
+    return set()
+
+
+def _is_menu(passage: Passage) -> bool:
+    return passage.linked > passage.unlinked

@@ -35,6 +35,35 @@ PAGES = {
     "<article>" + "<div><b>" * 20_000 + "<p>Deep" + "</i>" * 20_000: "Deep",
 }
 
+ASIDE = "<p>" + "I think that this is quite wrong, and somebody should say so. " * 3 + "</p>"
+TEXT = f"<p>{LONG}</p><p>Stay home.</p><p>{LONG}</p>"
+STORY = f"<h1>Flood</h1>{TEXT}"
+# The same story in markup that says too little, or the wrong thing.
+MISLEADING = {
+    "state as a class": f'<article class="post comments-open">{STORY}</article>',
+    "wrapper named after its side column": f"""<div class="content-sidebar-wrap">
+        <article>{STORY}</article><div class=sidebar>{ASIDE}</div></div>""",
+    "nested wrappers without an article": f"""<form><div>{MENU}</div><div class="sidebar-left">
+        <div>{STORY}</div><div class=sidebar>{ASIDE}</div></div></form>""",
+    "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
+    "names run together": f"""<article>{STORY}<div class=commentlist>{ASIDE}</div>
+        <div class=adbox>Buy</div><div id=topnav>Up</div></article>""",
+    "names for screen readers": f"""<article>{STORY}<div aria-label=Advertisement>{ASIDE}</div>
+        <div aria-hidden=true>icon</div></article>""",
+    "comments as inner articles": f"<article>{STORY}<article>{ASIDE}</article></article>",
+    "teaser as a further article": f"<article>{STORY}</article><article><h3>Also</h3>{ASIDE}",
+    "comments known by their title": f"<div>{STORY}</div><div><h3>Comments (9)</h3>{ASIDE * 9}",
+    "comments that outweigh the story": f"""<div>{STORY}</div>
+        <div class=comments>{f"<article>{ASIDE}</article>" * 40}</div>""",
+    "unnamed columns": f"<table><tr><td>{MENU}<td>{STORY}<td><h3>About us</h3>{ASIDE}</table>",
+    "unnamed sections": f"""<div><div><h1>Flood</h1><p>{LONG}</div>
+        <div><p>Stay home.<p>{LONG}</div></div>""",
+    "headline named as a header": f"<article><h1 class=article-header>Flood</h1>{TEXT}</article>",
+    "headline before the body": f"<h1>Flood</h1><div itemprop=articleBody>{TEXT}</div>{ASIDE}",
+    "comment in source code": f"""<article><h1>Flood</h1><p>{LONG}
+        <pre>Stay <span class=comment>home.</span></pre><p>{LONG}</article>""",
+}
+
 
 def pages_of(spark, markups):
     rows = [(number or None, None, markup) for number, markup in enumerate(markups)]
@@ -55,6 +84,22 @@ def test_unseen_layouts(spark, draw):
     assert_same_rows(extract_main_text(table.union(table)), expected * 2)
 
 
+def test_misleading_markup_neither_loses_nor_pads_the_story(spark):
+    pages = pages_of(spark, [f"<div>{MENU}</div>{markup}" for markup in MISLEADING.values()])
+    found = [row.text for row in extract_main_text(pages).orderBy("page_id").collect()]
+    story = f"Flood {LONG} Stay home. {LONG}"
+    assert dict(zip(MISLEADING, found)) == dict.fromkeys(MISLEADING, story)
+
+
+def test_furniture_never_stands_in_for_a_missing_story(spark):
+    markups = [
+        f"<header><h1>Site</h1>{ASIDE}</header><footer>{ASIDE}</footer>",
+        f"<div class=comments><article>{ASIDE}</article></div>",
+        f"<aside><article>{ASIDE}</article></aside>",
+    ]
+    assert [row.text for row in extract_main_text(pages_of(spark, markups)).collect()] == [""] * 3
+
+
 def test_the_labels_decide_and_neighbours_count(spark):
     markup = f"<p>a</p><p>{MENU}</p><p>b</p><p>c</p><p>{MENU}</p><p>d</p><p>e</p>"
     after_a_menu = [(block, block.text in "bd") for block in text_blocks(markup)]
