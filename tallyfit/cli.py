@@ -7,7 +7,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,11 +62,19 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`tallyfit.plans` that turn a data folder into a table."""
     found = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        found |= {name: function for name, function in members if _is_query(name, function)}
+        found |= queries_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(name, function)
+    }
+
+
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -73,6 +82,13 @@ def run_query(
     query = find_queries().get(name)
     if query is None:
         raise SystemExit(f"no such query: {name}")
+    return query_result(spark, query, data_dir, output)
+
+
+def query_result(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, output: str | None
+) -> DataFrame:
+    """Run a query. Given an ``output``, it stores its tables there, or else its result is."""
     if "output" in inspect.signature(query).parameters:
         return query(spark, data_dir, output)
     result = query(spark, data_dir)
@@ -82,30 +98,40 @@ def run_query(
     return spark.read.parquet(output)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job and stream, and two for queries."""
-    parser = argparse.ArgumentParser(prog="tallyfit", description=__doc__)
+def list_queries() -> None:
+    """List the queries by name, with what each returns."""
+    for name, query in find_queries().items():
+        print(f"{name}: {_purpose(query)}")
+
+
+def build_parser(program: str, functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    """A parser with one command per function, whose options are its parameters after ``spark``."""
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in {**COMMANDS, "query": run_query}.items():
+    for name, function in functions.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=_purpose(function), description=description)
+        summary = _purpose(function).replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
-    commands.add_parser("queries", help="List the queries by name, with what each returns.")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, by default those of the process."""
-    options = vars(build_parser().parse_args(arguments))
-    if "function" not in options:
-        for name, query in find_queries().items():
-            print(f"{name}: {_purpose(query)}")
+    functions = {**COMMANDS, "query": run_query, "queries": list_queries}
+    run_command(**vars(build_parser("tallyfit", functions).parse_args(arguments)))
+
+
+def run_command(function: Callable, **options: object) -> None:
+    """Call a command's function with its parsed options, and show or await what it returns."""
+    if not options:
+        function()
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)
-    function, spark = options.pop("function"), get_session()
+    spark = get_session()
     if "every" in options:
         pacing = ("every", "files_per_batch", "keep_snapshots")
         options["pace"] = Pace(**{name: options.pop(name) for name in pacing})
