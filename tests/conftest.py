@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyfit.session import get_session, overridden
 from tests import made_up
@@ -17,6 +18,9 @@ EXTRA = ["extra"] if "EXTRA_TABLES_DIR" in os.environ else []
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A running session keeps the checkpoint folder that it started with.
+    if running := SparkSession.getActiveSession():
+        return running
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
