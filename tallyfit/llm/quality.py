@@ -7,6 +7,7 @@ second pass without a shuffle.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,10 @@ from tallyfit.llm import batches
 from tallyfit.llm import text_profile as profile
 from tallyfit.llm.corpus import extended, stored, texts_of, with_carried
 from tallyfit.llm.text_profile import Kind
+from tallyfit.runtime import collect_bounded, local_frame
 
+# More labels than there are languages are taken for a mistake, and refused.
+MAX_LANGUAGES = 10_000
 # A class's share of a document is tallied in so many steps, to take exact medians from.
 _SHARE_STEPS = 2000
 # A common word makes up one in so many words or more, which bounds the words that are fetched.
@@ -39,9 +43,14 @@ class Rules:
     repeated windows of three. The limits on the distances hold for very long documents, and are
     widened for shorter ones by ``noise_allowance`` times the divergence that chance alone causes.
 
-    A language gets a reference if ``min_documents`` of it pass the base rules, up to the
-    ``max_languages`` largest. Its ``common_words`` are the most frequent among the words of up to
-    ``common_word_length`` characters that make up a thousandth of its text or more.
+    Every language gets a reference if ``min_documents`` of it pass the base rules. Its
+    ``common_words`` are the most frequent among the words of up to ``common_word_length``
+    characters that make up a thousandth of its text or more.
+
+    A reference with under ``min_letter_share`` of small or caseless letters was counted on junk,
+    and vouches for nothing. One whose common words make up under ``min_common_share`` of its text
+    would fit any gibberish, and vouches only for its own documents. Of the others, the
+    ``stand_ins`` largest vouch for any document, since its label may be wrong.
     """
 
     min_words: int = 50
@@ -52,7 +61,9 @@ class Rules:
     common_words: int = 32
     common_word_length: int = 6
     min_documents: int = 5
-    max_languages: int = 256
+    min_letter_share: float = 0.5
+    min_common_share: float = 0.1
+    stand_ins: int = 64
 
     def base_failed(self, n_words: np.ndarray, n_repeat_words: np.ndarray) -> np.ndarray:
         too_repetitive = 100 * n_repeat_words > self.max_repeat_percent * n_words
@@ -66,6 +77,15 @@ class Reference:
     kind_shares: np.ndarray
     words: list[str]
     word_shares: np.ndarray
+    n_words: int
+
+    @property
+    def letter_share(self) -> float:
+        return self.kind_shares[Kind.VOWEL] + self.kind_shares[Kind.OTHER_LETTER]
+
+    @property
+    def common_share(self) -> float:
+        return 1 - self.word_shares[-1]
 
 
 def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Reference]:
@@ -77,7 +97,7 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
     tallies = stored(
         _tallies(_with_language(docs), rules).groupBy(*_TALLY_KEYS).agg(F.sum("n").alias("n"))
     ).frame
-    languages = F.broadcast(
+    sizes = (
         tallies.where("word IS NULL")
         .groupBy("lang")
         .agg(
@@ -85,10 +105,10 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
             F.expr("sum(n) FILTER (WHERE kind IS NULL) AS words"),
         )
         .where(F.col("documents") >= rules.min_documents)
-        .orderBy(F.desc("documents"), "lang")
-        .limit(rules.max_languages)
     )
-    tallies = tallies.join(languages, "lang")
+    languages = collect_bounded(sizes, MAX_LANGUAGES, "languages")
+    listed = local_frame(docs.sparkSession, languages, "lang string, documents long, words long")
+    tallies = tallies.join(F.broadcast(listed), "lang")
     so_far = F.sum("n").over(Window.partitionBy("lang", "kind").orderBy("step"))
     medians = (
         tallies.where("kind IS NOT NULL")
@@ -98,11 +118,10 @@ def fit_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, Referen
         .agg(F.min("step").alias("n"))
     )
     frequent = tallies.where(f"kind IS NULL AND n * {_COMMON_ONE_IN} >= words")
-    rows = medians.union(frequent.select(*medians.columns)).collect()
-    return {
-        lang: _reference([row for row in rows if row.lang == lang], rules.common_words)
-        for lang in sorted({row.lang for row in rows})
-    }
+    figures = defaultdict(list)
+    for row in medians.union(frequent.select(*medians.columns)).collect():
+        figures[row.lang].append(row)
+    return {lang: _reference(figures[lang], rules.common_words) for lang in sorted(figures)}
 
 
 def score_quality(
@@ -114,24 +133,49 @@ def score_quality(
     """Judge every document, by references counted on ``docs`` unless others are given.
 
     Returns ``doc_id``; the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
-    ``n_repeat_words``; ``base_failed``; ``kept``; the distances to the nearest references; and
-    the columns of ``carry``. As the nearest reference counts, a wrong ``lang`` does no harm.
-    Where a document's language has no reference, the base rules alone decide.
+    ``n_repeat_words``; ``base_failed``; ``kept``; the distances to the nearest references that
+    may vouch for the document (see :class:`Rules`); and the columns of ``carry``. Where its
+    language has no reference, or none may vouch, the base rules alone decide.
 
     A null text has no words and fails. Texts of any length are counted whole. Each row is judged
     on its own, so null ids and repeated rows pass through.
     """
-    references = fit_references(docs, rules) if references is None else dict(references)
-    texts = _with_language(docs, carry)
+    references = fit_references(docs, rules) if references is None else references
+    texts, panel = _with_language(docs, carry), _Panel.of(references, rules)
 
     def score(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.portions(arriving):
-            scores = _scores(batch["text"], batch["lang"], references, rules)
+            scores = _scores(batch["text"], batch["lang"], panel, rules)
             yield batches.with_columns(batch.drop_columns(["text", "lang"]), **scores)
 
     return with_carried(texts.mapInArrow(score, extended(texts.drop("text", "lang"), _SCORES)))
 
 
+@dataclass(frozen=True)
+class _Panel:
+    """The languages that are ``judged``, the ``sound`` references, and those that stand in."""
+
+    judged: list[str]
+    sound: Mapping[str, Reference]
+    stand_ins: set[str]
+
+    @staticmethod
+    def of(references: Mapping[str, Reference], rules: Rules) -> _Panel:
+        sound = {
+            lang: reference
+            for lang, reference in references.items()
+            if reference.letter_share >= rules.min_letter_share
+        }
+        telling = [lang for lang in sound if sound[lang].common_share >= rules.min_common_share]
+        telling.sort(key=lambda lang: (-sound[lang].n_words, lang))
+        return _Panel(list(references), sound, set(telling[: rules.stand_ins]))
+
+    def vouching_for(self, langs: pa.Array) -> dict[str, Reference]:
+        """The references that documents with these labels are compared with."""
+        wanted = self.stand_ins.union(langs.unique().to_pylist())
+        return {lang: self.sound[lang] for lang in sorted(wanted) if lang in self.sound}
+
+
 def _with_language(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     return texts_of(docs, carry, lang=F.coalesce(lang, F.lit("")))
@@ -198,20 +242,23 @@ def _reference(rows: Sequence[Row], common_words: int) -> Reference:
     total = max(counts.pop(None), 1)
     words = sorted(counts, key=lambda word: (-counts[word], word))[:common_words]
     word_counts = np.array([*map(counts.get, words), total - sum(map(counts.get, words))])
-    return Reference(steps / max(steps.sum(), 1), words, word_counts / total)
+    return Reference(steps / max(steps.sum(), 1), words, word_counts / total, total)
 
 
 def _scores(
-    texts: pa.Array, langs: pa.Array, references: Mapping[str, Reference], rules: Rules
+    texts: pa.Array, langs: pa.Array, panel: _Panel, rules: Rules
 ) -> dict[str, np.ndarray | pa.Array]:
     words, kinds = batches.split_words(texts), profile.kind_counts(texts)
     n_words, n_repeat_words = np.diff(words.offsets), profile.repeated_words(words)
     base_failed = rules.base_failed(n_words, n_repeat_words)
 
     by_kinds, by_words = np.full((2, len(texts)), np.nan)
-    for reference, counts in zip(references.values(), _common_word_counts(words, references)):
-        by_kinds = np.fmin(by_kinds, profile.jensen_shannon(kinds, reference.kind_shares))
-        by_words = np.fmin(by_words, profile.jensen_shannon(counts, reference.word_shares))
+    references = panel.vouching_for(langs)
+    for lang, counts in zip(references, _common_word_counts(words, references)):
+        is_own = pc.equal(langs, lang).to_numpy(zero_copy_only=False)
+        rows, reference = np.flatnonzero(is_own | (lang in panel.stand_ins)), references[lang]
+        np.fmin.at(by_kinds, rows, profile.jensen_shannon(kinds[rows], reference.kind_shares))
+        np.fmin.at(by_words, rows, profile.jensen_shannon(counts[rows], reference.word_shares))
 
     def exceeds(distance: np.ndarray, limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
         by_chance = bins / (8 * np.log(2) * np.maximum(draws, 1))
@@ -219,7 +266,7 @@ def _scores(
 
     diverges = exceeds(by_kinds, rules.max_character_distance, len(Kind), kinds.sum(axis=1))
     diverges |= exceeds(by_words, rules.max_word_distance, rules.common_words, n_words)
-    has_reference = pc.is_in(langs, pa.array(references, langs.type)).to_numpy(zero_copy_only=False)
+    is_judged = pc.is_in(langs, pa.array(panel.judged, langs.type)).to_numpy(zero_copy_only=False)
     return {
         "n_words": n_words,
         "word_chars": kinds.sum(axis=1) - kinds[:, Kind.SPACE] - kinds[:, Kind.LINE_BREAK],
@@ -227,7 +274,7 @@ def _scores(
         "n_dup_lines": np.fromiter(map(profile.repeated_lines, batches.as_bytes(texts)), np.int64),
         "n_repeat_words": n_repeat_words,
         "base_failed": base_failed,
-        "kept": ~base_failed & ~(diverges & has_reference),
+        "kept": ~base_failed & ~(diverges & is_judged),
         "character_distance": pa.array(by_kinds, mask=np.isnan(by_kinds) | (n_words == 0)),
         "word_distance": pa.array(by_words, mask=np.isnan(by_words) | (n_words == 0)),
     }

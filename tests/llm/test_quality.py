@@ -47,6 +47,37 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, draw):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def kept_ids(spark, labelled_texts):
+    rows = [(n, *row) for n, row in enumerate(labelled_texts)]
+    kept = score_quality(local_frame(spark, rows, SCHEMA)).where("kept")
+    return sorted(row.doc_id for row in kept.collect())
+
+
+def test_junk_with_a_label_of_its_own_is_no_reference(spark, draw):
+    def figures():
+        return " ".join(str(draw.randrange(10**6)) for _ in range(300))
+
+    clean = [(prose(draw, 200), "north") for _ in range(20)]
+    junk = [(figures(), lang) for lang in [None] * 8 + ["north"]]
+    assert kept_ids(spark, clean + junk) == list(range(len(clean)))
+
+
+def test_a_language_without_common_words_vouches_only_for_its_own_documents(spark, draw):
+    def long_words():
+        return " ".join(word for word in prose(draw, 900).split() if len(word) > 7)
+
+    clean = [(prose(draw, 200), "north") for _ in range(20)]
+    clean += [(long_words(), "compounding") for _ in range(8)]
+    assert kept_ids(spark, [*clean, (long_words(), "north")]) == list(range(len(clean)))
+
+
+def test_the_smallest_of_many_languages_is_judged_too(spark, draw):
+    clean = [(prose(draw, 60), f"dialect {n}") for n in range(300) for _ in range(7)]
+    clean += [(prose(draw, 60, "east"), "east") for _ in range(5)]
+    junk = " ".join(f"{word}###" for word in prose(draw, 60, "east").split())
+    assert kept_ids(spark, [*clean, (junk, "east")]) == list(range(len(clean)))
+
+
 def test_references_count_all_documents_in_any_partitioning(spark, draw):
     rows = [(n, prose(draw, 100), "north") for n in range(40)]
     docs = local_frame(spark, rows, SCHEMA)
