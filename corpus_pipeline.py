@@ -9,11 +9,13 @@ an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit import cli
 from tallyfit.functions.names import named
 from tallyfit.llm.corpus import has_word
 from tallyfit.llm.line_dedup import dedup_lines
@@ -81,6 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line: ``corpus_pipeline.py run --data-dir tables --output out/corpus``."""
+    cli.run_command(**vars(cli.build_parser("corpus_pipeline", {"run": run}).parse_args(arguments)))
+
+
 def _rest(docs: DataFrame) -> Column:
     """All columns but the text in one, so that no name can clash with an operator's results."""
     return F.struct(*(named(name) for name in docs.columns if name != "text")).alias("rest")
@@ -94,3 +101,7 @@ def _as_given(docs: DataFrame, result: DataFrame) -> DataFrame:
     """The rows of a result in the columns of ``docs``."""
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return result.select(*(renewed.get(n, F.col("rest")[n]).alias(n) for n in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
