@@ -5,9 +5,26 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A comment, a tag or a declaration. As in browsers, one that is never closed runs to the end of
+# the page, so that no page is scanned over and over.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The ends of the elements in which "<" opens no tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Eight digits already exceed every code point, and Python refuses to read thousands of them.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 # Elements of HTML: those without an end tag, those whose text is not shown as prose, and those
 # that start a new block.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -103,18 +120,29 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Cut the visible text of a page at block elements. Malformed markup is tolerated."""
-    reader = _Reader()
-    # Browsers read a marked section as a comment; the parser would refuse unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    """Cut the visible text of a page at block elements, in linear time however malformed it is."""
+    reader, position = _Reader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["end"]:
+            reader.close(tag)
+        elif tag:
+            attributes = _ATTRIBUTE.findall(markup["attrs"])
+            reader.open(tag, {key.lower(): value.strip("\"'") for key, value in attributes})
+            if markup["attrs"][-2:].lstrip() in ("/", '"/', "'/"):
+                reader.close_empty(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    reader.add_text(html[position:])
     reader.end_passage()
     return reader.page
 
 
-class _Reader(HTMLParser):
+class _Reader:
+    """Builds a page from its tags and texts, given in order."""
+
     def __init__(self) -> None:
-        super().__init__()
         self.page = Page([Element()], [])
         self._number, self._open_tags = 0, Counter()
         self._parts, self._linked = [], 0
@@ -131,20 +159,22 @@ class _Reader(HTMLParser):
             )
         self._parts, self._linked = [], 0
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.is_unshown:
-            self._parts.append(data)
+    def add_text(self, text: str) -> None:
+        if text and not self._current.is_unshown:
+            if "&" in text:
+                text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+            self._parts.append(text)
             if self._current.is_link:
-                self._linked += len("".join(data.split()))
+                self._linked += len("".join(text.split()))
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attrs: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag == "a":
-            self.handle_endtag("a")
+            self.close("a")
         elif tag in _BLOCKS:
             self._close_implied(tag)
-        element = _opened(self._number, self._current, tag, dict(attrs))
+        element = _opened(self._number, self._current, tag, attrs)
         if _is_border(element):
             self.end_passage()
         if tag not in _VOID:
@@ -152,9 +182,9 @@ class _Reader(HTMLParser):
             self.page.elements.append(element)
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not self._open_tags[tag] and (tag in _BLOCKS or tag == "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):
             closed = self._current
@@ -163,18 +193,22 @@ class _Reader(HTMLParser):
             self._open_tags[closed.tag] -= 1
             self._number = closed.parent
 
+    def close_empty(self, tag: str) -> None:
+        if tag not in _VOID:
+            self.close(tag)
+
     def _close_implied(self, tag: str) -> None:
         if self._current.block == "p":
-            self.handle_endtag("p")
+            self.close("p")
         if self._current.block in _SIBLINGS.get(tag, ()):
-            self.handle_endtag(self._current.block)
+            self.close(self._current.block)
 
 
 def _is_border(element: Element) -> bool:
     return bool(element.tag in _BLOCKS or element.furniture) and not element.is_unshown
 
 
-def _opened(number: int, parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
+def _opened(number: int, parent: Element, tag: str, attrs: dict[str, str]) -> Element:
     """A new child of ``parent``, the element of that ``number``."""
     # In source code, classes such as "comment" only colour the text.
     is_unnamed = not attrs or tag in ("html", "body") or (parent.is_code and tag not in _BLOCKS)
@@ -183,7 +217,7 @@ def _opened(number: int, parent: Element, tag: str, attrs: dict[str, str | None]
     if attrs.get("aria-hidden") == "true":
         claimed.append("ornament")
     named_rank = NAMED * (tag in _BLOCKS and not names.isdisjoint(_BODY_NAMES))
-    style = (attrs.get("style") or "").replace(" ", "").lower()
+    style = attrs.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in attrs or "display:none" in style or "visibility:hidden" in style
     return Element(
         number,
@@ -197,15 +231,15 @@ def _opened(number: int, parent: Element, tag: str, attrs: dict[str, str | None]
     )
 
 
-def _names(tag: str, attrs: dict[str, str | None]) -> set[str]:
+def _names(tag: str, attrs: dict[str, str]) -> set[str]:
     """The words that name an element. A heading's id, or a longer label, only repeats its text."""
     keys = ["class", "role", "itemprop"]
     if tag not in _HEADINGS:
         keys.append("id")
-    if " " not in (attrs.get("aria-label") or ""):
+    if " " not in attrs.get("aria-label", ""):
         keys.append("aria-label")
     found = set()
-    for name in " ".join(attrs.get(key) or "" for key in keys).split():
+    for name in " ".join(attrs.get(key, "") for key in keys).split():
         words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
         if _MODIFIERS.isdisjoint(words):
             found.update(words)

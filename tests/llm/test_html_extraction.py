@@ -1,7 +1,9 @@
 import html
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.llm import queries
@@ -76,6 +78,28 @@ def test_blocks_carry_words_and_link_density():
     assert [block[:4] for block in blocks] == [("one two", 2, 0.5, 0), ("three", 1, 0.0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("""<P title="a > b" CLASS = 'x'>one<BR/>two<svg/>s""", "one twos"),
+        ("<SCRIPT>if (a<b) '<!--'</Script >one<textarea><p></textarea>", "one"),
+        ("o<!-->n<!-- > --!>e<?php ?></ x>", "one"),
+        ("one <a title='never closed", "one"),
+        (f"&#{'0' * 5_000}65; &#{'9' * 5_000};", "A \ufffd"),
+    ],
+    ids=["tags", "raw text", "comments", "cut off", "long references"],
+)
+def test_markup_is_read_as_browsers_do(markup, text):
+    assert [block.text for block in text_blocks(markup)] == [text]
+
+
+@pytest.mark.parametrize("opening", ["<!--", "<a ", "<a b='", "</", "<?", "<script>", "<h1 id=ad>"])
+def test_markup_that_is_never_closed_takes_no_quadratic_time(opening):
+    started = time.process_time()
+    assert [block.text for block in text_blocks("<p>Kept" + opening * 50_000)] == ["Kept"]
+    assert time.process_time() - started < 10
+
+
 def test_unseen_layouts(spark, draw):
     paragraphs = [prose(draw, 30) for _ in range(5_000)]
     pages = {**PAGES, "<article><p>" + "<p>".join(paragraphs): " ".join(paragraphs)}
