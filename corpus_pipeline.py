@@ -9,6 +9,7 @@ an empty one.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Sequence
 from functools import partial
 
@@ -84,8 +85,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """The command line: ``corpus_pipeline.py run --data-dir tables --output out/corpus``."""
-    cli.run_command(**vars(cli.build_parser("corpus_pipeline", {"run": run}).parse_args(arguments)))
+    """Run the pipeline on the folders that the arguments name, by default those of the process."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", help="where the stages are stored; a rerun goes on from there")
+    options = parser.parse_args(arguments)
+    cli.run_command(run, sf_dir=options.data_dir, output=options.output)
 
 
 def _rest(docs: DataFrame) -> Column:
