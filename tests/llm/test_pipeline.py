@@ -60,6 +60,6 @@ def test_empty_table(spark, tmp_path):
 
 def test_the_command_stores_every_stage(spark, draw, tmp_path):
     table_of(spark, [(1, prose(draw, 80))]).write.parquet(f"{tmp_path}/documents.parquet")
-    corpus_pipeline.main(["run", "--data-dir", str(tmp_path), "--output", f"{tmp_path}/out"])
+    corpus_pipeline.main(["--data-dir", str(tmp_path), "--output", f"{tmp_path}/out"])
     for name, _ in corpus_pipeline.STAGES:
         assert spark.read.parquet(f"{tmp_path}/out/{name}").select("doc_id").collect() == [(1,)]
