@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.functions.literals import sql_double
 from tallyfit.functions.names import named, quoted
-from tallyfit.operators.joins import lookup, reusable_lookup
+from tallyfit.operators.joins import gathered, lookup, reusable_lookup
 from tallyfit.operators.reshape import stack
 from tallyfit.runtime import Measured, local_frame, materialise, size_figures
 
@@ -125,6 +126,8 @@ def fit_effects(
     ``reuse_rows`` if these will be read, so that no shuffled join is repeated for them.
 
     Several shrinkages are learned side by side in the same passes, as variants 0, 1, 2 and so on.
+    All variants of the first factor follow from a level's count and total. Rows then carry only
+    these two through the shuffles, instead of a number per variant.
 
     ``attributes`` gives a factor a table with one row per level, holding columns that later
     factors use as keys. These travel with the factor's effect, which saves a join of all rows.
@@ -133,9 +136,15 @@ def fit_effects(
     needed = {label, *keep, *(factor.key for factor in factors)}
     rows = rows.select(*(named(column) for column in rows.columns if column in needed))
     tables: dict[Factor, Measured] = {}
-    n, mean = 0, None
+    n, mean, unjoined = 0, None, rows
+    left_over, postponed = [named(label)], {}
     for done, factor in enumerate(factors, 1):
-        sums = _left_over_sums(rows, label, factor, list(tables), len(shrinkages))
+        to_sum = rows
+        if postponed and done == 2:
+            # Partial sums of scattered levels would be as many as the rows, and much wider.
+            keys = unjoined if factor.key in unjoined.columns else rows
+            to_sum = gathered(rows, factor.key, keys_as_in=keys)
+        sums = _left_over_sums(to_sum, factor, left_over)
         carried = []
         if attributes and factor in attributes:
             sums = sums.join(attributes[factor], factor.key, "left")
@@ -145,28 +154,32 @@ def fit_effects(
             n, mean = summed.figures["n"], summed.figures["total"] / summed.figures["n"]
 
         effects = [
-            shrunken_effect(f"_sum_{variant}", mean, amount).alias(factor.effect(variant))
-            for variant, amount in enumerate(shrinkages)
+            shrunken_effect(f"_sum_{at if tables else 0}", mean, amount).alias(factor.effect(at))
+            for at, amount in enumerate(shrinkages)
         ]
         tables[factor] = summed.select(named(factor.key), "n", *carried, *effects)
+        names = [factor.effect(at) for at in range(len(shrinkages))]
+        own = list(map(named, names))
+        if done == 1 and len(shrinkages) > 1:
+            effects = [F.col("n").alias("_first_n"), F.col("_sum_0").alias("_first_sum")]
+            own = [shrunken_effect("_first_sum", mean, each, "_first_n") for each in shrinkages]
+            postponed = dict(zip(names, own))
+        left_over = [rest - effect for rest, effect in zip(cycle(left_over), own)]
         later_reads = len(factors) - done + reuse_rows
         attach = reusable_lookup if later_reads > 1 else lookup
         attached = summed.select(named(factor.key), *carried, *effects)
         rows = attach(rows, attached, factor.key, match_nulls=factor.null_is_level)
+    if postponed:
+        rows = rows.withColumns(postponed).drop("_first_n", "_first_sum")
     return Effects(n, mean, tables, len(shrinkages)), rows
 
 
-def shrunken_effect(total: str, mean: float | None, shrinkage: float) -> Column:
+def shrunken_effect(total: str, mean: float | None, shrinkage: float, n: str = "n") -> Column:
     """A level's effect, from the ``total`` of its ``n`` values and the overall mean."""
-    return F.expr(f"({total} - n * {sql_double(mean)}) / (n + {sql_double(shrinkage)})")
+    return F.expr(f"({total} - {n} * {sql_double(mean)}) / ({n} + {sql_double(shrinkage)})")
 
 
-def _left_over_sums(
-    rows: DataFrame, label: str, factor: Factor, earlier: Sequence[Factor], n_variants: int
-) -> DataFrame:
+def _left_over_sums(rows: DataFrame, factor: Factor, left_over: Sequence[Column]) -> DataFrame:
     """Per level: ``n``, and for each variant the sum of the label less the earlier effects."""
-    sums = []
-    for variant in range(n_variants):
-        left_over = " - ".join(map(quoted, [label, *(done.effect(variant) for done in earlier)]))
-        sums.append(F.expr(f"sum({left_over}) AS _sum_{variant}"))
+    sums = [F.sum(rest).alias(f"_sum_{variant}") for variant, rest in enumerate(left_over)]
     return rows.groupBy(named(factor.key)).agg(F.count("*").alias("n"), *sums)
