@@ -9,6 +9,7 @@ groups, which has a closed form, and one solves the users.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.literals import sql_double
 from tallyfit.functions.names import quoted
 from tallyfit.models.effects import Effects, Factor
-from tallyfit.operators.joins import lookup
+from tallyfit.operators.joins import lookup, repeated_lookups
 from tallyfit.runtime import Measured, materialise
 
 log = logging.getLogger(__name__)
@@ -48,34 +49,46 @@ def fit_joint_effects(
     )
     groups_of = item_groups.selectExpr(f"{item_key} AS item", f"{group_key} AS family")
 
+    with repeated_lookups(centred, n, ["person", "item"]) as look_up:
+
+        def less(effects: Measured, key: str) -> DataFrame:
+            """Subtract one side's effects from the rows' ``rest``."""
+            joined = look_up(effects.select(key, "effect"), key)
+            return joined.selectExpr("person", "item", "rest - effect AS rest")
+
+        items, users, groups = _settle(centred, less, groups_of, shrinkage, tolerance)
+    parts = {item: (items, "item"), user: (users, "person"), group: (groups, "family")}
+    tables = {
+        factor: table.select(
+            F.col(key).alias(factor.key), "n", F.col("effect").alias(factor.effect())
+        )
+        for factor, (table, key) in parts.items()
+    }
+    return Effects(n, mean, tables)
+
+
+def _settle(
+    rows: DataFrame,
+    less: Callable[[Measured, str], DataFrame],
+    groups_of: DataFrame,
+    shrinkage: float,
+    tolerance: float,
+) -> tuple[Measured, Measured, Measured]:
+    """Sweep until the effects of the items, the users and the groups agree."""
     users = None
     for sweep in range(1, MAX_SWEEPS + 1):
-        items, groups = _solve_items(_less(centred, users, "person"), groups_of, shrinkage)
+        rest = rows if users is None else less(users, "person")
+        items, groups = _solve_items(rest, groups_of, shrinkage)
         both = items.select("item", F.expr("effect + group_effect AS effect"))
-        solved = _solve_users(_less(centred, both, "item"), users, shrinkage)
+        solved = _solve_users(less(both, "item"), users, shrinkage)
         log.info("sweep %d: largest change %s", sweep, solved.figures["change"])
         # Items and groups are exact for the earlier users, so only the users can still be off.
         if users is not None and (solved.figures["change"] or 0.0) <= tolerance:
-            parts = {item: (items, "item"), user: (users, "person"), group: (groups, "family")}
-            tables = {
-                factor: table.select(
-                    F.col(key).alias(factor.key), "n", F.col("effect").alias(factor.effect())
-                )
-                for factor, (table, key) in parts.items()
-            }
-            return Effects(n, mean, tables)
+            return items, users, groups
         users = _levelled(solved, groups)
     raise ArithmeticError(f"the effects did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _less(rows: DataFrame, effects: Measured | None, key: str) -> DataFrame:
-    """Subtract one side's effects from the rows' ``rest``."""
-    if effects is None:
-        return rows
-    joined = lookup(rows, effects.select(key, "effect"), key)
-    return joined.selectExpr("person", "item", "rest - effect AS rest")
-
-
 def _solve_items(
     rows: DataFrame, groups_of: DataFrame, shrinkage: float
 ) -> tuple[Measured, Measured]:

@@ -1,7 +1,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyfit.models.backfitting import fit_joint_effects
 from tallyfit.models.effects import Factor, fit_effects
 from tallyfit.session import overridden
 from tests.support import assert_close, fetch
@@ -28,3 +30,27 @@ def test_rows_are_not_shuffled_with_an_effect_per_shrinkage(spark, rows, large_p
     assert shuffled and not any("b_item" in columns for columns in shuffled)
     alone = fetch(fit_effects(rows, "y", [ITEM, USER], 7, keep=["id"])[1], "id")
     assert_close(fetch(together, "id")[["b_item_7", "b_user_7"]], alone[["b_item", "b_user"]])
+
+
+def test_sweeps_over_many_rows_broadcast_no_users_or_items(spark, rows, monkeypatch):
+    def fit():
+        effects = fit_joint_effects(
+            rows,
+            "y",
+            item=ITEM,
+            user=USER,
+            group=Factor("shelf", "shelf"),
+            item_groups=spark.range(25).selectExpr("id AS item_id", "id % 4 AS shelf"),
+            shrinkage=5,
+            tolerance=0.02,
+        )
+        return fetch(effects.by_level("bigint"), "kind", "level")
+
+    def only_shelves(frame):
+        assert frame.count() <= 4
+        return broadcast(frame)
+
+    expected, broadcast = fit(), F.broadcast
+    monkeypatch.setattr(F, "broadcast", only_shelves)
+    with overridden(spark, {"spark.tallyfit.taskRows": 200}):
+        assert_close(fit(), expected)
