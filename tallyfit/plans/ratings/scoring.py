@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.models.blend import BlendedEffects
@@ -23,11 +25,16 @@ def save_rating_model(spark: SparkSession, data_dir: str, output: str) -> None:
 
 
 class RatingScorer:
-    """A stored rating model with the catalogue that gives new ratings their movie's age."""
+    """A stored rating model with the catalogue that gives new ratings their movie's age.
+
+    A table is broadcast only if the limit allows that for each of so many ``batches``.
+    """
 
-    def __init__(self, model_dir: str, movies: DataFrame):
-        self._model = BlendedEffects.load(Store(movies.sparkSession, model_dir), FACTORS)
-        self._ages = measure(movie_ages(movies))
+    def __init__(self, model_dir: str, movies: DataFrame, batches: int = 1):
+        model = BlendedEffects.load(Store(movies.sparkSession, model_dir), FACTORS)
+        tables = {kind: replace(own, uses=batches) for kind, own in model.effects.tables.items()}
+        self._model = replace(model, effects=replace(model.effects, tables=tables))
+        self._ages = replace(measure(movie_ages(movies)), uses=batches)
 
     def score(self, ratings: DataFrame) -> DataFrame:
         """Add the effects and the ``prediction``; rows that cannot be scored stay, with nulls."""

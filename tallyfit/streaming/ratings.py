@@ -30,6 +30,8 @@ from tallyfit.streaming.running import (
 from tallyfit.streaming.sums import RunningSums
 
 _INGESTED = {"raw_line": "string", **RATING_FIELDS, "rating_year": "string", "status": "string"}
+# A stream has no end. It broadcasts only tables so small that this many batches fit the limit.
+_PLANNED_BATCHES = 100
 
 
 def start_rating_ingest(
@@ -116,7 +118,7 @@ def start_error_monitor(
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Score arriving ratings with a stored model, and keep its error per UTC day of sending."""
-    scorer = RatingScorer(model_dir, movies)
+    scorer = RatingScorer(model_dir, movies, _PLANNED_BATCHES)
 
     def update(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         scored = scorer.score(batch).withColumn("sent_day", utc_date("sent_at"))

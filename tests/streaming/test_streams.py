@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyfit.plans.houses.linear import FINAL
 from tallyfit.plans.houses.scoring import save_price_model
 from tallyfit.plans.ratings import sql
 from tallyfit.plans.ratings.scoring import save_rating_model
+from tallyfit.session import overridden
 from tallyfit.sources.tables import read_table
 from tallyfit.streaming import houses, ratings, sums
 from tallyfit.streaming.errors import current_errors
@@ -140,3 +142,28 @@ def test_refreshed_model_equals_the_batch_fit_when_the_baseline_arrives_last(
     result = fetch(houses.current_price_model(spark, output))
     assert list(result.term) == expected.terms and set(result.n) == {len(awkward.complete_sales)}
     assert_close(result.estimate, expected.estimates.reindex(expected.terms))
+
+
+def test_a_large_model_is_not_broadcast_with_every_batch(spark, tmp_path, monkeypatch):
+    def only_small(frame):
+        assert frame.count() < 100
+        return broadcast(frame)
+
+    # Ratings and titles made up for the test.
+    rated = spark.range(2_000, numPartitions=1).selectExpr(
+        "id AS rating_id",
+        "id % 301 AS user_id",
+        "id % 200 AS movie_id",
+        "3 + sin(id * id) AS rating",
+        "timestamp_seconds(0) AS sent_at",
+    )
+    movies = spark.range(200).selectExpr("id AS movie_id", "concat('A (199', id % 3, ')') AS title")
+    feed, model, output = (f"{tmp_path}/{name}" for name in ("ratings.parquet", "model", "output"))
+    rated.write.parquet(feed)
+    movies.write.parquet(f"{tmp_path}/movies.parquet")
+    save_rating_model(spark, str(tmp_path), model)
+    broadcast = F.broadcast
+    monkeypatch.setattr(F, "broadcast", only_small)
+    with overridden(spark, {"spark.tallyfit.broadcastBytes": 20_000}):
+        ratings.start_error_monitor(spark, feed, model, movies, output, PACE).awaitTermination()
+    assert current_errors(spark, output).select("n", "n_scored").collect() == [(2_000, 2_000)]
